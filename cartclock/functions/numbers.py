@@ -1,4 +1,4 @@
-"""Rounding, percentages and bands."""
+"""Rounding, percentages, bands and repeatable random numbers."""
 
 from collections.abc import Sequence
 
@@ -21,6 +21,12 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(100.0 * part, whole)
 
 
+def hashed_uniform(*content: Column | str) -> Column:
+    """Return a number in [0, 1) that looks random, but unlike ``rand`` depends only on ``content``."""
+    steps = 2**52
+    return F.pmod(F.xxhash64(*content), F.lit(steps)) / steps
+
+
 def band_number(value: Column, edges: Sequence[float]) -> Column:
     """Return the band, from 1, that holds a value. Bands are open below and closed above; null outside."""
     band = F.when(value <= edges[0], F.lit(None).cast("int"))

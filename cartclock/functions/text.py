@@ -14,21 +14,21 @@ _PLAIN_WHOLE_NUMBER = r"\A *+[+-]?\d++(?:\.0*+)? *\z"
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """Split a line into its fields, which keep their enclosing quotes.
+    """Split a line into its fields, and take off their enclosing quotes.
 
-    A separator inside quotes doesn't split, and a quote that is never closed ends with the line.
+    Inside quotes a separator doesn't split, and a doubled quote stands for one. A quote that is never
+    closed ends with the line.
     """
     escaped = re.escape(separator)
     field = f'{escaped}((?:"{_QUOTED_TEXT}"?)?[^{escaped}]*)'
     with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, escaped))
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, escaped))
 
 
-def unquote(field: Column) -> Column:
-    """Take the enclosing quotes off a field and turn each doubled quote inside them into one."""
-    parts = f'(?s)"({_QUOTED_TEXT})"?(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+def _unquote(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def null_if_missing(text: Column) -> Column:

@@ -14,6 +14,7 @@ _TWO_DIGITS = r" *0*\d{1,2} *"
 _LOG_DATE = rf"\A{_YEAR}-{_TWO_DIGITS}-{_TWO_DIGITS}-"
 _LOG_CLOCK = rf"{_TWO_DIGITS}\.{_TWO_DIGITS}\. *0*[0-5]?\d *\. *0*\d{{1,6}} *\z"
 _NO_LOG_CLOCK = r"(?!(?:[^.]*\.){3}[^.]*\z)[^-]*\z"
+_PADDED_LOG_TIME = r"\A[1-9]\d{3}-\d\d-\d\d-\d\d\.\d\d\.[0-5]\d\.\d{6}\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d(?:\.\d{1,6})?\z"
 
 
@@ -23,6 +24,13 @@ def log_time(text: Column) -> Column:
     The last piece counts microseconds, so ``.5`` is five of them. Numbers need no padding and may
     have blanks around them. A clock that doesn't have exactly four pieces means midnight.
     """
+    # Nearly all times are fully padded. They differ from ISO text by three characters, and cast much faster.
+    clock = F.concat_ws(":", text.substr(12, 2), text.substr(15, 2), text.substr(18, 9))
+    as_iso = F.concat_ws(" ", text.substr(1, 10), clock)
+    return F.when(text.rlike(_PADDED_LOG_TIME), as_iso.try_cast("timestamp_ntz")).otherwise(_any_log_time(text))
+
+
+def _any_log_time(text: Column) -> Column:
     date = _pieces(text, "-", 3)
     hour, minute, second, micros = _pieces(F.substring_index(text, "-", -1), ".", 4)
     zero = F.lit(0)

@@ -11,14 +11,11 @@ from functools import partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartclock.functions.accuracy import pooled_banded, squared_log_error
-from cartclock.functions.numbers import percent
-from cartclock.models import NothingToLearnError, challengers
-from cartclock.models.challengers import Family, Scorer
-from cartclock.models.encoding import Encoder, fitting_tasks
+from cartclock.functions.accuracy import squared_log_error
+from cartclock.models.encoding import Encoder
 from cartclock.models.forest import LIGHT_FOREST, Forest, ForestSettings, TrainingSet
 from cartclock.models.yardsticks import LinearModel
 from cartclock.operators.cleaning import with_positive_duration
@@ -30,13 +27,11 @@ from cartclock.operators.features import (
     with_serial_number,
 )
 from cartclock.operators.frequencies import top_ids, with_frequencies, with_top_categories
-from cartclock.operators.quantiles import quantile_of
-from cartclock.operators.scoring import percentage_errors
 from cartclock.operators.splitting import STUDY_SPLIT, Calendar, split_by_date
-from cartclock.schema import DURATION, MEASURES, PREDICTED_SECONDS, TRUE_SECONDS
+from cartclock.schema import DURATION, MEASURES, PREDICTED_SECONDS
 from cartclock.session import run_together
 from cartclock.sources.tables import small_table
-from cartclock.workspace import materialize, stage
+from cartclock.workspace import stage
 
 TUNING_SCHEMA = (
     "max_depth int, feature_share double, train_rows bigint, validation_rows bigint, "
@@ -46,7 +41,6 @@ FEATURE_SET_SCHEMA = (
     "feature_set string, train_rows bigint, test_rows bigint, baseline_error double, test_error double"
 )
 LINEAR_SCHEMA = "term string, coefficient double, train_rows bigint, test_rows bigint, test_error double"
-FAMILY_SCHEMA = "task string, model string, train_rows bigint, test_rows bigint, measure string, value double"
 
 
 class Errors(NamedTuple):
@@ -125,65 +119,3 @@ def fit_log_linear(picks: DataFrame) -> DataFrame:
     tested = test.agg(F.count("*"), F.avg((F.col("log_seconds") - model.prediction()) ** 2)).first()
     terms = {"intercept": model.intercept, **model.coefficients}
     return small_table(picks.sparkSession, [(*term, model.rows, *tested) for term in terms.items()], LINEAR_SCHEMA)
-
-
-def compare_families(
-    picks: DataFrame,
-    regressors: Sequence[Family] = challengers.REGRESSORS,
-    detectors: Sequence[Family] = challengers.DETECTORS,
-    outlier_fraction: float = 0.05,
-) -> DataFrame:
-    """Fit every family to the same training dates and inputs, and measure it on the same test dates.
-
-    A detector flags the test picks whose score is beyond that of all but ``outlier_fraction`` of the
-    training picks. There is no ground truth for that, so it is measured by how many it flags, how much
-    slower those picks are, and how far it agrees with the first detector.
-    """
-    spark = picks.sparkSession
-    early, late = (side.select(*PICK_FEATURES, DURATION) for side in split_by_date(with_positive_duration(picks)))
-    train_rows, test_rows = run_together(spark, [early.count, late.count])
-    if not train_rows:
-        raise NothingToLearnError("No training pick has a positive duration")
-    add_inputs = challengers.model_inputs(early)
-    train = materialize(add_inputs(early).repartition(fitting_tasks(train_rows)))
-    test = add_inputs(late)
-
-    def fit_detector(family: Family) -> Scorer:
-        scorer = family(train)
-        flag = F.col("score") > quantile_of(scorer(train), "score", 1 - outlier_fraction)
-        return lambda rows: scorer(rows).withColumn(family.__name__, flag).drop("score")
-
-    def try_regressor(family: Family) -> dict[str, float]:
-        return _regression_measures(family(train)(test))
-
-    trials = [*(partial(try_regressor, f) for f in regressors), *(partial(fit_detector, f) for f in detectors)]
-    outcomes = run_together(spark, trials)
-    results = {("regression", f.__name__): measures for f, measures in zip(regressors, outcomes)}
-    flagged = test
-    for add_flag in outcomes[len(regressors) :]:
-        flagged = add_flag(flagged)
-    for name, measures in _detection_measures(flagged, [family.__name__ for family in detectors]).items():
-        results["outlier_detection", name] = measures
-    rows = [(*model, train_rows, test_rows, *entry) for model, measures in results.items() for entry in measures.items()]
-    return small_table(spark, rows, FAMILY_SCHEMA)
-
-
-def _regression_measures(predicted: DataFrame) -> dict[str, float]:
-    pairs = materialize(predicted.select(F.col(DURATION).alias(TRUE_SECONDS), PREDICTED_SECONDS))
-    true, guess = F.col(TRUE_SECONDS), F.col(PREDICTED_SECONDS)
-    error = F.avg(squared_log_error(true, guess)).alias("squared_log_error")
-    accuracy = pooled_banded(true, guess, 2.0).alias("accuracy_at_two_seconds")
-    return percentage_errors(pairs, [], error, accuracy).drop("pair_count").first().asDict()
-
-
-def _detection_measures(flagged: DataFrame, flags: Sequence[str]) -> dict[str, dict[str, float]]:
-    def measures(name: str) -> Column:
-        flag, first, log_seconds = F.col(name), F.col(flags[0]), F.log(DURATION)
-        slowdown = F.exp(F.avg(F.when(flag, log_seconds)) - F.avg(F.when(~flag, log_seconds)))
-        return F.struct(
-            percent(F.count_if(flag), F.count("*")).alias("flagged_percent"),
-            slowdown.alias("flagged_slowdown"),
-            percent(F.count_if(flag & first), F.count_if(flag | first)).alias("overlap_percent"),
-        ).alias(name)
-
-    return flagged.agg(*map(measures, flags)).first().asDict(recursive=True) if flags else {}

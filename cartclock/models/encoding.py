@@ -16,7 +16,7 @@ from cartclock.schema import DURATION
 
 # Every row carries one indicator per category. A column with more values than this is refused, since
 # it is an id or free text, and no category is ever dropped to make it fit.
-MAX_CATEGORIES = 100_000
+MAX_CATEGORIES = 10_000
 
 _ROWS_PER_FITTING_TASK = 250_000
 
@@ -60,11 +60,9 @@ class Encoder:
         from_code_zero = F.concat(F.array_repeat(zero, code), F.lit([1]), F.array_repeat(zero, size - code))
         return F.slice(from_code_zero, 2, size)
 
-    def vector(self, scales: Sequence[float] | None = None) -> Column:
-        """Return all inputs as one MLlib vector. ``scales`` holds a divisor for each number."""
+    def vector(self) -> Column:
+        """Return all inputs as one MLlib vector."""
         numbers = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in self.numbers]
-        if scales is not None:
-            numbers = [number / scale for number, scale in zip(numbers, scales, strict=True)]
         return array_to_vector(F.concat(F.array(*numbers).cast("array<double>"), *map(self.flags, self.categories)))
 
 

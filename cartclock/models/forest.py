@@ -29,8 +29,10 @@ log = logging.getLogger(__name__)
 
 IMPORTANCE_SCHEMA = "feature string, importance double, place int"
 
-# Up to eight folds are made as long as each keeps enough rows for a good tree; more only for large data.
+# Up to eight folds are made as long as each keeps enough rows for a good tree, and more only for large
+# data. Every task writes a file per fold, which limits their number.
 _USUAL_GROVES = 8
+_MAX_GROVES = 64
 _MIN_FOLD_ROWS = 10_000
 _LARGE_FOLD_ROWS = 250_000
 # Rows with equal features merge into this many weighted examples per fold at most. One would be enough
@@ -92,7 +94,7 @@ class TrainingSet:
             raise NothingToLearnError("No training pick has a positive duration")
 
         wanted = max(1, min(_USUAL_GROVES, distinct // _MIN_FOLD_ROWS), distinct // _LARGE_FOLD_ROWS)
-        fold_count = min(trees, wanted)
+        fold_count = min(trees, wanted, _MAX_GROVES)
         lot = F.pmod(content, F.lit(fold_count * _EXAMPLES_PER_FOLD)).alias("lot")
         # A decimal mean is exact, and so doesn't depend on the order of the rows.
         label = F.avg(F.log(duration).cast("decimal(11,8)")).cast("double").alias("label")

@@ -17,7 +17,7 @@ from cartclock.functions.times import (
     new_year,
     whole_days,
 )
-from cartclock.operators.frames import computed_once
+from cartclock.operators.frames import convert_columns
 from cartclock.schema import DURATION, END, START, SUBSECOND
 
 FIRST_YEAR = 2001
@@ -33,14 +33,11 @@ def parse_times(
 ) -> DataFrame:
     """Turn text columns into timestamps. Unreadable text becomes null, or fails the job if ``strict``."""
 
-    def parse(column: str) -> Column:
-        text = F.col(column)
-        if not strict:
-            return parser(text)
-        failure = F.raise_error(F.concat(F.lit(f"Unreadable time in {column}: "), text))
+    def parse_or_fail(text: Column) -> Column:
+        failure = F.raise_error(F.concat(F.lit("Unreadable time: "), text))
         return F.when(text.isNotNull(), F.coalesce(parser(text), failure))
 
-    return computed_once(rows, {column: parse(column) for column in columns})
+    return convert_columns(rows, dict.fromkeys(columns, parse_or_fail if strict else parser))
 
 
 def parse_beside_text(rows: DataFrame) -> DataFrame:

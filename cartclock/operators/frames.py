@@ -1,6 +1,7 @@
 """General ways of reshaping a DataFrame that several operators share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,15 +27,29 @@ def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*values)
 
 
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for expressions that are too costly to repeat.
+def convert_columns(rows: DataFrame, converters: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Replace text columns by their conversions, which are too costly to evaluate more than once.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, once for
-    each mention. It doesn't do so below a generator, so the columns come from one that yields one row.
+    each mention. It doesn't do so below a generator, so the results come from one that yields one row.
+    Columns with the same converter share one copy of its expression, which keeps the generated code
+    small enough for the JVM to compile.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    generated = rows.withColumn("_computed", F.explode(F.array(values)))
-    return generated.withColumns({name: F.col("_computed")[name] for name in columns}).drop("_computed")
+    shared = defaultdict(list)
+    for name, converter in converters.items():
+        shared[converter].append(name)
+    arrays = (F.transform(F.array(*names), converter).alias(names[0]) for converter, names in shared.items())
+    generated = rows.withColumn("_converted", F.explode(F.array(F.struct(*arrays))))
+    results = {
+        name: F.col("_converted")[names[0]][index] for names in shared.values() for index, name in enumerate(names)
+    }
+    return generated.withColumns(results).drop("_converted")
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores, ahead of costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:

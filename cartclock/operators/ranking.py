@@ -31,10 +31,12 @@ def running_totals(
     else:
         marked = mark_large(rows, large, keys)
         needed = math.ceil(large.agg(F.sum(GROUP_ROWS)).first()[0] / task_rows(rows.sparkSession))
-        sliced = _slice(marked.where(F.isnotnull(GROUP_ROWS)), [*keys, *order], min(needed, _MAX_SLICES))
+        oversized = marked.where(F.isnotnull(GROUP_ROWS)).drop(GROUP_ROWS)
+        sliced = _slice(oversized, [*keys, *order], min(needed, _MAX_SLICES))
         ordinary = _in_one_window(marked.where(F.isnull(GROUP_ROWS)), keys, order, amounts)
         totals = ordinary.unionByName(_across_slices(sliced, keys, order, amounts))
-    return totals.withColumnRenamed(GROUP_ROWS, size_as) if size_as else totals.drop(GROUP_ROWS)
+    size = [F.col(GROUP_ROWS).alias(size_as)] if size_as else []
+    return totals.select(*rows.columns, *amounts, *size)
 
 
 def row_numbers(
@@ -80,10 +82,12 @@ def _slice(rows: DataFrame, order: Order, slices: int) -> DataFrame:
 
 def _across_slices(sliced: DataFrame, keys: Sequence[str], order: Order, amounts: Amounts) -> DataFrame:
     slice_keys = [*keys, "_slice"]
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     offset = F.struct(*(F.sum(F.sum(amount)).over(earlier).alias(name) for name, amount in amounts.items()))
+    size = F.sum(F.count("*")).over(by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     # At most one row per slice plus one per large group.
-    offsets = sliced.groupBy(*slice_keys).agg(offset.alias("_offset"))
+    offsets = sliced.groupBy(*slice_keys).agg(offset.alias("_offset"), size.alias(GROUP_ROWS))
     within = attach_bounded(sliced.withColumns(_sums_so_far(slice_keys, order, amounts)), offsets, slice_keys)
     totals = {name: F.col(name) + F.coalesce(F.col("_offset")[name], F.lit(0)) for name in amounts}
     return within.withColumns(totals).drop("_slice", "_offset")

@@ -14,6 +14,8 @@ GROUP_ROWS = "_group_rows"
 # ten-thousandth of the rows, and goes through the ordinary plan like a small one.
 MAX_LARGE_GROUPS = 10_000
 
+# A group at the limit has about this many rows in the sample, which gives its size to within 10%.
+_SAMPLED_ROWS_AT_LIMIT = 1_000
 _MAX_SALTS = 10_000
 _BYTES_PER_ROW = 24
 _BYTES_PER_FIELD = 8
@@ -22,13 +24,16 @@ _BYTES_PER_FIELD = 8
 def large_groups(rows: DataFrame, keys: Sequence[str], count_column: str | None = None) -> DataFrame | None:
     """Return keys and ``GROUP_ROWS`` of the groups that exceed one task's limit, or None without any.
 
-    If ``rows`` already has one row per group, ``count_column`` names the column with the group's size.
+    Sizes are estimated from a sample, which saves shuffling every key. They only choose between plans
+    that give the same result. If ``rows`` already has one row per group, ``count_column`` names the
+    column with the group's size.
     """
+    spark = rows.sparkSession
     if count_column is None:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
+        rate = min(1.0, _SAMPLED_ROWS_AT_LIMIT / task_rows(spark))
+        sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias(GROUP_ROWS))
     else:
         sizes = rows.select(*keys, F.col(count_column).alias(GROUP_ROWS))
-    spark = rows.sparkSession
     too_large = sizes.where(F.col(GROUP_ROWS) > task_rows(spark))
     largest = too_large.orderBy(F.desc(GROUP_ROWS)).limit(MAX_LARGE_GROUPS).toArrow()
     return spark.createDataFrame(largest, sizes.schema) if largest.num_rows else None

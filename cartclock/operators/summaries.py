@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from cartclock.functions.times import mean_seconds
-from cartclock.operators.frames import VALUE_COLUMNS, has_value, stack_columns
+from cartclock.functions.times import day_of, mean_seconds
+from cartclock.operators.frames import VALUE_COLUMNS, has_value, stack_columns, value_column
 from cartclock.operators.quantiles import exact_quantiles, summarise
 from cartclock.operators.ranking import top_per_group
-from cartclock.operators.skew import attach_bounded
-from cartclock.schema import DURATION
+from cartclock.schema import DURATION, START, extended
 from cartclock.sources.tables import small_table
+from cartclock.workspace import materialize
 
 MEDIAN = {"median_seconds": 0.5}
 
@@ -51,17 +52,29 @@ def duration_at_extremes(picks: DataFrame, columns: Sequence[str], count: int =
     Rows are in stacked form, and ``place`` numbers a column's kept values in ascending order. The
     values are chosen first, so that medians are computed for those few groups only.
     """
-    keys = ["column_name", *VALUE_COLUMNS]
-    cells = stack_columns(picks, columns, keep=[DURATION]).where(has_value())
-    values = cells.select(*keys).distinct()
+    picks = materialize(picks.select(*columns, DURATION))
+    values = stack_columns(picks, columns).where(has_value()).distinct()
     lowest = top_per_group(values, ["column_name"], VALUE_COLUMNS, count)
     highest = top_per_group(values, ["column_name"], [F.desc(name) for name in VALUE_COLUMNS], count)
-    extremes = set(lowest.union(highest).select(*keys).collect())
-    kept = small_table(picks.sparkSession, extremes, values.schema).withColumn("_kept", F.lit(True))
-
-    summary = mean_and_median_duration(attach_bounded(cells, kept, keys).where("_kept"), keys)
-    place = F.row_number().over(Window.partitionBy("column_name").orderBy(*VALUE_COLUMNS))
-    return summary.withColumn("place", place)
+    extremes = set(lowest.union(highest).drop("place").collect())
+
+    # Each kept value gets a small group number, which is much cheaper to aggregate by than the value.
+    labels, numbers = [], []
+    for column in columns:
+        kept = sorted(row for row in extremes if row.column_name == column)
+        place = F.array_position(F.lit([row[value_column(picks, column)] for row in kept]), F.col(column))
+        numbers.append(F.when(place > 0, place.cast("int") + len(labels)))
+        labels += [(*row, place, len(labels) + place) for place, row in enumerate(kept, start=1)]
+    cells = picks.select(F.explode(F.array(*numbers)).alias("_group"), DURATION).where(F.isnotnull("_group"))
+    schema = extended(values.schema, place=IntegerType(), _group=IntegerType())
+    labelled = small_table(picks.sparkSession, labels, schema)
+    return labelled.join(mean_and_median_duration(cells, ["_group"]), "_group").drop("_group")
+
+
+def slowest_days(picks: DataFrame, count: int) -> DataFrame:
+    """Return the ``count`` start dates with the highest mean pick time. Ties go to the earlier date."""
+    days = mean_duration(picks.withColumn("pick_date", day_of(START)), "pick_date")
+    return days.orderBy(F.desc("mean_seconds"), "pick_date").limit(count)
 
 
 def trimming_effect(picks: DataFrame, key: str, factor: float = 2.0) -> DataFrame:

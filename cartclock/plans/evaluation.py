@@ -13,8 +13,9 @@ from cartclock.operators.cleaning import with_positive_duration
 from cartclock.operators.scoring import STUDY_MARGINS
 from cartclock.operators.splitting import split_by_date
 from cartclock.plans.inputs import read_valid_picks
-from cartclock.schema import DURATION, TRUE_SECONDS
+from cartclock.schema import DURATION, PREDICTED_SECONDS, TRUE_SECONDS
 from cartclock.sources.tables import read_table
+from cartclock.workspace import materialize
 
 
 def score_report(
@@ -58,5 +59,5 @@ def median_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the baseline that predicts later picks by earlier medians for their quantity and box type."""
     train, test = split_by_date(with_positive_duration(read_valid_picks(spark, data_dir)))
     predicted = predict_by_medians(train, test, ["to_pick", "box_type"])
-    scores = scoring.score(predicted.withColumnRenamed(DURATION, TRUE_SECONDS))
+    scores = scoring.score(materialize(predicted.select(F.col(DURATION).alias(TRUE_SECONDS), PREDICTED_SECONDS)))
     return scores.select("margin", F.col("pair_count").alias("test_rows"), "accuracy", "mape", "median_ape")

@@ -13,9 +13,10 @@ from cartclock.operators.frames import numeric_value
 from cartclock.operators.frequencies import Rarity, collapse_rare_ids, with_frequencies
 from cartclock.operators.quantiles import summarise
 from cartclock.operators.ranking import top_per_group
+from cartclock.operators.splitting import on_dates
 from cartclock.operators.summaries import MEDIAN, pick_count
 from cartclock.plans.inputs import STUDY_YEAR, read_valid_picks
-from cartclock.schema import DURATION, END, ID_COLUMNS, MEASURES, START
+from cartclock.schema import DURATION, END, ID_COLUMNS, MEASURES, SNAPSHOT_COLUMNS, START
 from cartclock.workspace import materialize
 
 
@@ -86,6 +87,12 @@ def slowest_picks(spark: SparkSession, data_dir: str, count: int = 20) -> DataFr
     return slowest.select("pick_month", "place", *details, START, DURATION)
 
 
+def picks_on_slow_days(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
+    """List all picks of the slowest days, to see whether a few picks or the whole day caused a spike."""
+    picks = read_valid_picks(spark, data_dir)
+    return on_dates(picks, summaries.slowest_days(picks, days)).select(*SNAPSHOT_COLUMNS)
+
+
 def trim_outbursts(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
     """Show what removing all picks slower than a multiple of the mean would do to each month."""
     picks = read_valid_picks(spark, data_dir).withColumn("pick_month", month_of(START))

@@ -82,6 +82,12 @@ SELECT {_MONTH} AS pick_month,
        los_pick_id, art_id, to_pick, pick_start_date, pick_diff_seconds
 FROM valid QUALIFY place <= 20"""
 
+PICKS_ON_SLOW_DAYS = f"""
+WITH {VALID}
+SELECT * EXCLUDE (export_date) FROM valid
+WHERE pick_start_date::DATE IN (
+    SELECT pick_start_date::DATE FROM valid GROUP BY 1 ORDER BY avg(pick_diff_seconds) DESC, 1 LIMIT 5)"""
+
 TRIM_OUTBURSTS = f"""
 WITH {VALID},
 cut AS (SELECT {_MONTH} AS pick_month, pick_diff_seconds AS d, 2 * avg(d) OVER () AS cutoff_seconds FROM valid)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartclock.functions.times import total_seconds
-from cartclock.jobs import experiments, serving, study
+from cartclock.jobs import comparison, experiments, serving, study
 from cartclock.models.forest import IMPORTANCE_SCHEMA
 from cartclock.operators.cleaning import in_year, with_positive_duration
 from cartclock.operators.splitting import split_by_date
@@ -82,7 +82,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, year: int = STUDY_Y
     return experiments.compare_features(in_year(read_valid_picks(spark, data_dir), year))
 
 
-@empty_if_nothing_trains(experiments.FAMILY_SCHEMA)
+@empty_if_nothing_trains(comparison.COMPARISON_SCHEMA)
 def compare_model_families(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
     """Compare the forest and the cluster-based flags with other regressors and anomaly detectors."""
-    return experiments.compare_families(in_year(read_valid_picks(spark, data_dir), year))
+    return comparison.compare_families(in_year(read_valid_picks(spark, data_dir), year))

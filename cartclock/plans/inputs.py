@@ -13,6 +13,7 @@ from cartclock.sources.tables import read_table, small_table
 log = logging.getLogger(__name__)
 
 STUDY_YEAR = 2020
+SAMPLE_SEED = 55
 
 Query = Callable[..., DataFrame]
 

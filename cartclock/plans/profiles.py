@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from cartclock.functions.numbers import volume_weight_product
 from cartclock.functions.times import month_of
 from cartclock.jobs.profile import as_one_table, write_profile
+from cartclock.jobs.study import staged_features
 from cartclock.operators import correlation, profiling, sketches
 from cartclock.operators.cleaning import in_year
-from cartclock.operators.features import PRODUCT
+from cartclock.operators.distributions import band_edges, with_duration_band
+from cartclock.operators.features import NUMERIC_FEATURES, PRODUCT
 from cartclock.operators.repeats import repeated_ids
 from cartclock.operators.sampling import draw_sample
-from cartclock.plans.inputs import STUDY_YEAR, read_valid_picks
+from cartclock.plans.inputs import SAMPLE_SEED, STUDY_YEAR, read_valid_picks
 from cartclock.schema import DURATION, ID_COLUMNS, LOG_COLUMNS, MEASURES, START
 from cartclock.sources.tables import read_table
 from cartclock.workspace import fresh_folder, materialize
 
-SAMPLE_SEED = 55
+# Picks of half an hour or more would bend a trend line by themselves.
+TREND_LIMIT = 1800.0
 
 
 def profile_report(
@@ -41,6 +44,12 @@ def frequent_values(spark: SparkSession, data_dir: str, count: int = 10) -> Data
     return profiling.most_frequent(profiling.count_values(picks), count)
 
 
+def extreme_values(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """List the lowest and highest values of each numeric column, with how often they occur."""
+    picks = profiling.profiled_columns(read_valid_picks(spark, data_dir)).select(*profiling.PROFILED_NUMBERS)
+    return profiling.most_extreme(profiling.count_values(picks), count)
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the profile's overview: rows, columns, missing cells and duplicate rows."""
     picks = profiling.profiled_columns(read_valid_picks(spark, data_dir))
@@ -52,6 +61,11 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_together(read_table(spark, data_dir, "picks").select(*LOG_COLUMNS))
 
 
+def missing_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure for each pair of log columns how much their gaps coincide, which points to a common cause."""
+    return correlation.missingness_correlations(read_table(spark, data_dir, "picks").select(*LOG_COLUMNS))
+
+
 def repeated_pick_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find picks that were delivered more than once, and tell plain copies from conflicting versions."""
     return repeated_ids(read_table(spark, data_dir, "picks"))
@@ -64,6 +78,19 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.rank_by_correlation(picks, DURATION, numbers, ["box_type"])
 
 
+def feature_correlations(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+    """Rank a year's model features, frequencies and collapsed ids among them, by correlation with pick time."""
+    features = staged_features(read_table(spark, data_dir, "picks"), year)
+    return correlation.rank_by_correlation(features, DURATION, NUMERIC_FEATURES, ["box_type"])
+
+
+def category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how closely box type, cart position, quantity and duration band go together."""
+    picks = read_valid_picks(spark, data_dir)
+    banded = with_duration_band(picks, band_edges(picks))
+    return correlation.cramers_v(banded, ["band", "box_position_on_cart", "box_type", "to_pick"])
+
+
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of numeric columns and flag the highly correlated ones."""
     return correlation.correlate_all(read_valid_picks(spark, data_dir), profiling.PROFILED_NUMBERS)
@@ -74,11 +101,20 @@ def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.spearman(read_valid_picks(spark, data_dir), DURATION, MEASURES)
 
 
-def linear_trend(spark: SparkSession, data_dir: str, below_seconds: float = 1800.0) -> DataFrame:
+def linear_trend(spark: SparkSession, data_dir: str, below_seconds: float = TREND_LIMIT) -> DataFrame:
     """Fit a straight line of pick time on the volume-weight product, leaving out the longest picks."""
+    return _trend(spark, data_dir, below_seconds).select("pair_count", "slope", "intercept")
+
+
+def trend_confidence_band(spark: SparkSession, data_dir: str, below_seconds: float = TREND_LIMIT) -> DataFrame:
+    """Trace the line of ``linear_trend`` at a hundred points, with its 95% confidence band."""
+    band = correlation.confidence_band(_trend(spark, data_dir, below_seconds))
+    return band.toDF("point", PRODUCT, "fitted_seconds", "lower_seconds", "upper_seconds")
+
+
+def _trend(spark: SparkSession, data_dir: str, below_seconds: float) -> DataFrame:
     picks = read_valid_picks(spark, data_dir).where(F.col(DURATION) < below_seconds)
-    line = correlation.fit_line(picks.withColumn(PRODUCT, volume_weight_product()), PRODUCT, DURATION)
-    return line.select("pair_count", "slope", "intercept")
+    return correlation.fit_line(picks.withColumn(PRODUCT, volume_weight_product()), PRODUCT, DURATION)
 
 
 def seeded_sample(

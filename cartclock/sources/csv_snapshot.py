@@ -44,6 +44,8 @@ def read_csv_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def parse_saved_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every line of every file below ``folder``, whichever tool saved it or whoever edited it.
 
-    Columns are found by name in each file, and a field that is missing or unreadable is null.
+    Columns are found by name in each file, and a field that is missing or unreadable is null. Of a
+    folder that ``write_csv_snapshot`` keeps, only the current version is read.
     """
-    return delimited.parse_lines(delimited.read_lines(spark, folder, recursive=True), ",", CSV_SNAPSHOT)
+    path = versions.current(spark, folder) if versions.is_versioned(spark, folder) else folder
+    return delimited.parse_lines(delimited.read_lines(spark, path, recursive=True), ",", CSV_SNAPSHOT)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
-from cartclock.functions.text import null_if_missing, number, split_fields, unquote, whole_number
+from cartclock.functions.text import null_if_missing, number, split_fields, whole_number
 from cartclock.functions.times import iso_time
-from cartclock.operators.frames import computed_once, repeat_rows
+from cartclock.operators.frames import convert_columns, repeat_rows
 from cartclock.operators.skew import lookup
 from cartclock.sources import files
 from cartclock.workspace import materialize
@@ -25,7 +25,13 @@ log = logging.getLogger(__name__)
 
 Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
 
-_PARSERS = {LongType(): whole_number, DoubleType(): number, TimestampNTZType(): iso_time, StringType(): null_if_missing}
+_PARSERS = {
+    LongType(): whole_number,
+    DoubleType(): number,
+    TimestampNTZType(): iso_time,
+    StringType(): null_if_missing,
+}
+_LATER_SPLIT = 2**63 - 1
 
 
 def scan_text(spark: SparkSession, reader: Reader, folder: str, pattern: str, recursive: bool) -> DataFrame:
@@ -55,8 +61,8 @@ def scan_text(spark: SparkSession, reader: Reader, folder: str, pattern: str, re
 
 
 def in_file_order(text: DataFrame) -> DataFrame:
-    """Give unshuffled rows of ``scan_text`` a ``line_no`` that sorts each file's lines as they were read."""
-    line_no = F.struct("split_start", F.monotonically_increasing_id())
+    """Give unshuffled rows of ``scan_text`` a ``line_no`` that is lowest on each file's first line."""
+    line_no = F.when(F.col("split_start") == 0, F.monotonically_increasing_id()).otherwise(_LATER_SPLIT)
     return text.select("file_path", line_no.alias("line_no"), "line_text")
 
 
@@ -65,11 +71,6 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*", recursive:
     return in_file_order(scan_text(spark, spark.read, folder, pattern, recursive))
 
 
-def header_names(header: Column, separator: str) -> Column:
-    """Return the column names in a header line."""
-    return F.transform(split_fields(header, separator), lambda field: unquote(field))
-
-
 def parse_lines(lines: DataFrame, separator: str, schema: StructType) -> DataFrame:
     """Return every line as file_path, line_text, line_kind and the columns of ``schema``.
 
@@ -78,8 +79,9 @@ def parse_lines(lines: DataFrame, separator: str, schema: StructType) -> DataFra
     for the first line and its repetitions, or 'data'.
     """
     places = {name: f"_place_of_{name}" for name in schema.names}
-    headers = lines.groupBy("file_path").agg(F.min_by("line_text", "line_no").alias("_header"))
-    named = headers.withColumn("_names", header_names(F.col("_header"), separator))
+    beginnings = lines.where(F.col("line_no") < _LATER_SPLIT)
+    headers = beginnings.groupBy("file_path").agg(F.min_by("line_text", "line_no").alias("_header"))
+    named = headers.withColumn("_names", split_fields(F.col("_header"), separator))
     layouts = named.withColumns({place: F.array_position("_names", name) for name, place in places.items()})
     laid_out = lookup(lines.select("file_path", "line_text"), materialize(layouts.drop("_names")), ["file_path"])
 
@@ -88,9 +90,9 @@ def parse_lines(lines: DataFrame, separator: str, schema: StructType) -> DataFra
     split = laid_out.withColumns({"line_kind": kind, "_fields": split_fields(line, separator)})
     fields = split.select(
         *("file_path", "line_text", "line_kind"),
-        *(unquote(F.get("_fields", F.col(place).cast("int") - 1)).alias(name) for name, place in places.items()),
+        *(F.get("_fields", F.col(place).cast("int") - 1).alias(name) for name, place in places.items()),
     )
-    return computed_once(fields, {field.name: _PARSERS[field.dataType](F.col(field.name)) for field in schema})
+    return convert_columns(fields, {field.name: _PARSERS[field.dataType] for field in schema})
 
 
 def data_lines(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from cartclock.functions.text import split_fields
 from cartclock.operators.cleaning import triage
 from cartclock.schema import LOG_COLUMNS, RAW_LOG, START
 from cartclock.sources import delimited
+from cartclock.sources.tables import file_stream
 
 SEPARATOR = ";"
 SUFFIX = ".csv"
@@ -19,13 +20,9 @@ def export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.read_lines(spark, folder, f"*{SUFFIX}")
 
 
-def stream_export_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_export_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Watch a folder for exports. A batch holds whole files, and ``in_file_order`` turns it into lines."""
-    # By default a file stream ignores files that are dated a week before the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return delimited.scan_text(spark, reader, folder, f"*{SUFFIX}", recursive=False)
+    return delimited.scan_text(spark, file_stream(spark, files_per_batch), folder, f"*{SUFFIX}", recursive=False)
 
 
 def archived_export_lines(archive: DataFrame, folder: str) -> DataFrame:
@@ -66,7 +63,7 @@ def check_layouts(lines: DataFrame) -> DataFrame:
         F.count_if(line != "").alias("lines"), F.min(F.struct("line_no", "line_text")).alias("earliest")
     )
     header = F.min("earliest").over(Window.partitionBy("file_path")).line_text
-    named = shapes.withColumn("header", header).withColumn("names", delimited.header_names(F.col("header"), SEPARATOR))
+    named = shapes.withColumn("header", header).withColumn("names", split_fields(F.col("header"), SEPARATOR))
 
     names, expected = F.col("names"), F.lit(list(LOG_COLUMNS))
     surplus = F.col("fields") - F.size(names)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType
 
 from cartclock.operators.cleaning import with_duration
-from cartclock.schema import SNAPSHOT, SNAPSHOT_COLUMNS, START, extended
+from cartclock.schema import LOG, SNAPSHOT, SNAPSHOT_COLUMNS, START, extended
+from cartclock.sources import versions
 from cartclock.sources.stored import AppendTable
 
 _STORED = extended(
@@ -67,6 +68,13 @@ class Snapshot:
         return self._table.read().where(F.isnotnull("file_path"))
 
 
+def read_pick_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read the log columns from a snapshot's folder, or else from plain Parquet with parsed times."""
+    if versions.is_versioned(spark, path):
+        return Snapshot(spark, path).picks().select(*LOG.names)
+    return spark.read.schema(LOG).parquet(path)
+
+
 def _stored_lines(triaged: DataFrame) -> DataFrame:
     kept = F.isnull("reason")
     columns = {

@@ -5,23 +5,29 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cartclock.schema import TABLES
 
+# A backlog is worked off in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """Return a reader for arriving files that takes each one, however old it is."""
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read an input table as a stream: the files it has now, then those that are added later."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(TABLES[name])
     # A file stream refuses the plain path of a single file, but accepts a glob that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -43,6 +43,11 @@ def _list(spark: SparkSession, folder: str, containing: str = "") -> list[Versio
     return found
 
 
+def is_versioned(spark: SparkSession, folder: str) -> bool:
+    """Tell whether anything has ever begun to be published in a folder."""
+    return bool(_list(spark, folder))
+
+
 def live_versions(spark: SparkSession, folder: str) -> list[Version]:
     """Return the newest complete full version and the complete versions after it, oldest first."""
     complete = _list(spark, folder, f"/{_MARKER}")

@@ -9,6 +9,7 @@ from cartclock.schema import DURATION, START
 from cartclock.sources import exports
 from cartclock.sources.delimited import in_file_order
 from cartclock.sources.snapshot import Snapshot
+from cartclock.sources.tables import FILES_PER_BATCH
 from cartclock.streaming.sinks import StreamJob, append_rows, deliver_batches
 
 
@@ -17,7 +18,7 @@ def watch_exports(
     exports_folder: str,
     snapshot_folder: str,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamJob:
     """Add the valid picks of each export that appears in a folder to the snapshot, exactly once.
 

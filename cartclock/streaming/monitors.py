@@ -1,7 +1,8 @@
 """Running summaries of arriving picks and estimates.
 
 Rows come weeks late and must still count, so there is no watermark and a group's state is never
-dropped. That state is a few numbers per group. Each task pre-aggregates, so a hot key is no burden.
+dropped. That state is a few numbers per group, and lies on disk where the groups grow with the data.
+Each task pre-aggregates, so a hot key is no burden.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from cartclock.operators.frequencies import Rarity
 from cartclock.operators.scoring import complete_pairs
 from cartclock.operators.summaries import pick_count
 from cartclock.schema import DURATION, END, PREDICTED_SECONDS, START, TRUE_SECONDS
-from cartclock.streaming.sinks import StreamJob, upsert_groups
+from cartclock.streaming.sinks import StreamJob, state_on_disk, upsert_groups
 
 
 def hourly_duration(pick_log: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -37,7 +38,8 @@ def article_counts(
     articles = valid_picks(pick_log).dropna(subset=["los_order_id", "art_id"]).groupBy("art_id")
     counts = articles.agg(F.count("*").alias("art_amount"), F.max(START).alias("last_start"))
     mapping = counts.withColumn("collapsed_art_id", rarity.collapsed("art_id"))
-    return upsert_groups(mapping, ["art_id"], folder, every)
+    with state_on_disk(pick_log.sparkSession):
+        return upsert_groups(mapping, ["art_id"], folder, every)
 
 
 def order_progress(pick_log: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -50,7 +52,8 @@ def order_progress(pick_log: DataFrame, folder: str, every: str | None = None) -
         F.min(START).alias("first_start"),
         F.max(END).alias("last_end"),
     )
-    return upsert_groups(progress, ["los_order_id"], folder, every)
+    with state_on_disk(pick_log.sparkSession):
+        return upsert_groups(progress, ["los_order_id"], folder, every)
 
 
 def daily_accuracy(estimates: DataFrame, folder: str, every: str | None = None, margin: float = 1.0) -> StreamJob:

@@ -47,7 +47,8 @@ def slow_pick_alerts(
     alerts = AppendTable(spark, f"{folder}/table", _ALERTS)
 
     def store(picks: DataFrame, delivery: str) -> None:
-        judged = lookup(picks, usual, ["art_id"]).withColumn("usual_seconds", F.coalesce("usual_seconds", F.lit(overall)))
+        own_or_overall = F.coalesce("usual_seconds", F.lit(overall))
+        judged = lookup(picks, usual, ["art_id"]).withColumn("usual_seconds", own_or_overall)
         alerts.append(judged.where(F.col(DURATION) > factor * F.col("usual_seconds")), delivery)
 
     arriving = valid_picks(parse_times(feed)).select("los_pick_id", "art_id", START, DURATION)

@@ -4,14 +4,18 @@ Every sink keeps its table and its checkpoint side by side in one folder. ``ever
 as '1 minute' for a job that keeps running; without it the job takes what has arrived and ends.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartclock.sources.stored import KeyedTable
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -57,6 +61,22 @@ def upsert_groups(aggregated: DataFrame, key: Sequence[str], folder: str, every:
     return StreamJob([writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()], table.read_or_empty)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give queries started in this block RocksDB for their state, unless the session names a store itself.
+
+    Spark's default store holds all state on the heap, and a checkpoint can't change its store later.
+    """
+    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
+
+
 def deliver_batches(
     stream: DataFrame, store: Callable[[DataFrame, str], object], folder: str, every: str | None
 ) -> StreamingQuery:
