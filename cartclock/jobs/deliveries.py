@@ -50,19 +50,20 @@ def load_whole_exports(delivery: DataFrame, folder: str) -> DataFrame:
     A single unreadable time hints at a faulty exporter, so it refuses the whole export, which leaves the
     table as it was. The valid picks of an accepted export replace whatever that date had loaded before.
     """
-    triaged = cleaning.triage(delivery)
+    parsed = cleaning.parse_beside_text(delivery)
     unreadable = F.count_if(cleaning.has_unreadable_time())
-    verdicts = materialize(
-        triaged.groupBy("export_date").agg(
+    exports = materialize(
+        parsed.groupBy("export_date").agg(
             F.count("*").alias("row_count"), unreadable.alias("unreadable_rows"), (unreadable == 0).alias("accepted")
         )
     )
-    approved = verdicts.where("accepted").select("export_date")
+    approved = exports.where("accepted").select("export_date")
     table = loaded_exports(delivery.sparkSession, folder)
-    table.upsert(cleaning.accepted(cleaning.triage(lookup(delivery, approved, ["export_date"], "left_semi"))), approved)
+    approved_rows = lookup(delivery, approved, ["export_date"], "left_semi")
+    table.upsert(cleaning.valid_picks(cleaning.parse_times(approved_rows)), clearing=approved)
 
     loaded = table.read().groupBy("export_date").agg(F.count("*").alias("loaded_rows"))
-    return verdicts.join(loaded, "export_date", "left").fillna({"loaded_rows": 0})
+    return exports.join(loaded, "export_date", "left").fillna({"loaded_rows": 0})
 
 
 class LatestPicks:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartclock.operators.skew import GROUP_ROWS, attach_bounded, large_groups, mark_large
-from cartclock.session import task_rows
+from cartclock.session import part_rows
 from cartclock.workspace import materialize
 
 _MAX_SLICES = 20_000
@@ -30,7 +30,7 @@ def running_totals(
         totals = _in_one_window(rows, keys, order, amounts)
     else:
         marked = mark_large(rows, large, keys)
-        needed = math.ceil(large.agg(F.sum(GROUP_ROWS)).first()[0] / task_rows(rows.sparkSession))
+        needed = math.ceil(large.agg(F.sum(GROUP_ROWS)).first()[0] / part_rows(rows.sparkSession))
         oversized = marked.where(F.isnotnull(GROUP_ROWS)).drop(GROUP_ROWS)
         sliced = _slice(oversized, [*keys, *order], min(needed, _MAX_SLICES))
         ordinary = _in_one_window(marked.where(F.isnull(GROUP_ROWS)), keys, order, amounts)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cartclock.session import broadcast_bytes, task_rows
+from cartclock.session import broadcast_bytes, part_rows, task_rows
 
 GROUP_ROWS = "_group_rows"
 
@@ -74,7 +74,7 @@ def lookup(
     if large is None:
         return rows.join(table, list(keys), how)
 
-    needed = F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / task_rows(rows.sparkSession))
+    needed = F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / part_rows(rows.sparkSession))
     salts = F.least(needed, F.lit(_MAX_SALTS)).cast("int")
     # The partition id is the same when a task is retried, and unlike a hash it separates exact copies.
     salted = mark_large(rows, large, keys).withColumn("_salt", F.spark_partition_id() % salts)

@@ -1,4 +1,4 @@
-"""Splitting picks by date, so that a model is always judged on days after those it learned from."""
+"""Splitting picks by date, so that a model is always tested on days after those it learned from."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

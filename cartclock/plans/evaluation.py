@@ -24,17 +24,24 @@ def score_report(
     measure: str | Measure = "pooled_banded",
     margins: Sequence[float] = STUDY_MARGINS,
 ) -> DataFrame:
-    """Score each estimator: an accuracy measure at several margins, and the percentage errors."""
+    """Grade each planning rule's estimates against the measured times.
+
+    One row per estimator and margin, with the chosen accuracy measure and the mean and median percentage
+    error. ``skipped_count`` rows have no percentage error, as their true time isn't positive.
+    """
     return scoring.score(read_table(spark, data_dir, "time_estimates"), ["estimator"], measure, margins)
 
 
 def banded_accuracy_macro(spark: SparkSession, data_dir: str, margins: Sequence[float] = (1, 1.5, 2)) -> DataFrame:
-    """Give hit rates for short, middling and long picks separately, and their unweighted mean."""
+    """Grade estimators so that long picks count as much as the far more numerous short ones.
+
+    Each band has a hit rate of its own, and ``accuracy`` is their plain mean; null if a band is empty.
+    """
     return scoring.band_hit_rates(read_table(spark, data_dir, "time_estimates"), ["estimator"], margins)
 
 
 def relative_accuracy(spark: SparkSession, data_dir: str, margins: Sequence[float] = (0.1, 1)) -> DataFrame:
-    """Give the share of estimates within a relative margin of the true pick time."""
+    """Count an estimate as a hit if it is off by at most a share ``margin`` of the true time."""
     estimates = read_table(spark, data_dir, "time_estimates")
     return scoring.hit_rates(estimates, ["estimator"], accuracy.relative_tally, margins)
 
@@ -42,13 +49,13 @@ def relative_accuracy(spark: SparkSession, data_dir: str, margins: Sequence[floa
 def absolute_accuracy(
     spark: SparkSession, data_dir: str, margins: Sequence[float] = (0.1, *STUDY_MARGINS)
 ) -> DataFrame:
-    """Give the share of estimates within a fixed number of seconds of the true pick time."""
+    """Count an estimate as a hit if it is off by less than ``margin`` seconds."""
     estimates = read_table(spark, data_dir, "time_estimates")
     return scoring.hit_rates(estimates, ["estimator"], accuracy.absolute_tally, margins)
 
 
 def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where estimates go wrong: mean and median percentage error by box type and length of pick."""
+    """Locate each estimator's weak spots, by its percentage errors per box type and true length of pick."""
     true = F.col(TRUE_SECONDS)
     estimates = read_table(spark, data_dir, "time_estimates").where((true > 0) & F.isnotnull("box_type"))
     banded = estimates.withColumn("band", accuracy.length_band(true))
@@ -56,7 +63,10 @@ def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the baseline that predicts later picks by earlier medians for their quantity and box type."""
+    """Set the bar for any model: the scores of a mere table of earlier medians, on the later dates.
+
+    The table has one median per quantity and box type, and falls back on the overall median.
+    """
     train, test = split_by_date(with_positive_duration(read_valid_picks(spark, data_dir)))
     predicted = predict_by_medians(train, test, ["to_pick", "box_type"])
     scores = scoring.score(materialize(predicted.select(F.col(DURATION).alias(TRUE_SECONDS), PREDICTED_SECONDS)))

@@ -21,18 +21,18 @@ from cartclock.workspace import materialize
 
 
 def describe_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise pick time for each year: count, mean, spread, extremes and exact quartiles."""
+    """Compare the years by the centre and spread of their pick times. The quartiles are exact."""
     picks = read_valid_picks(spark, data_dir).withColumn("start_year", F.year(START))
     return summaries.describe(picks, ["start_year"])
 
 
 def whole_second_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count picks by their duration with the fraction cut off."""
+    """Trace the shape of the duration's distribution, with one count per whole second that occurs."""
     return read_valid_picks(spark, data_dir).groupBy(F.floor(DURATION).alias("whole_seconds")).agg(pick_count())
 
 
 def daily_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow pick time day by day, to spot spikes."""
+    """Return the fastest, mean and slowest pick of each start date, which makes bad days stand out."""
     days = read_valid_picks(spark, data_dir).groupBy(day_of(START).alias("pick_date"))
     return days.agg(
         pick_count(),
@@ -43,7 +43,7 @@ def daily_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the picks in each duration band, empty bands included."""
+    """Return the size of each band of ``duration_bands``, with 0 for a band that holds no pick."""
     picks = read_valid_picks(spark, data_dir)
     return distributions.band_counts(picks, distributions.band_edges(picks))
 
@@ -51,35 +51,39 @@ def duration_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def histogram_by_width(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ("to_pick", DURATION), width: float = 5.0
 ) -> DataFrame:
-    """Build histograms with bins of a chosen width, starting at each column's smallest value."""
+    """Count each column's values in steps of ``width`` from its minimum, leaving out no empty step."""
     return distributions.fixed_width_histogram(read_valid_picks(spark, data_dir), columns, width, {DURATION: 6})
 
 
 def histogram_ten_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build ten-bin histograms of quantity, weight, volume, cart position and pick time."""
+    """Cut the range of each measure, and of the duration, into ten equal bins and count their values."""
     return distributions.equal_bin_histogram(read_valid_picks(spark, data_dir), [*MEASURES, DURATION])
 
 
 def box_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each box type's count and percentage of picks, largest first."""
+    """Rank the box types by use, with each one's percentage of the picks that name a type.
+
+    Spellings that differ in case, blanks or Unicode form are different types, here and in all other
+    queries.
+    """
     return distributions.category_shares(read_valid_picks(spark, data_dir), "box_type")
 
 
 def box_share_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mix of box types at each cart position."""
+    """Show which boxes ride in which slot of the cart, as percentages that add up to 100 per slot."""
     picks = read_valid_picks(spark, data_dir)
     return distributions.segment_shares(picks, "box_position_on_cart", "box_type", total_as="position_count")
 
 
 def band_share_by_box_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare box types by how their picks spread over the duration bands."""
+    """Show whether a box type leans towards short or long picks, as its percentage in each duration band."""
     picks = read_valid_picks(spark, data_dir)
     banded = distributions.with_duration_band(picks, distributions.band_edges(picks))
     return distributions.segment_shares(banded, "box_type", "band", total_as="box_count")
 
 
 def slowest_picks(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """List each month's slowest picks, to look into the spikes."""
+    """Name the ``count`` longest picks of every month, with the article and quantity behind each."""
     picks = read_valid_picks(spark, data_dir).withColumn("pick_month", month_of(START))
     details = ["los_pick_id", "art_id", "to_pick"]
     order = [F.desc(DURATION), START, *map(F.asc_nulls_last, details)]
@@ -94,23 +98,27 @@ def picks_on_slow_days(spark: SparkSession, data_dir: str, days: int = 5) -> Dat
 
 
 def trim_outbursts(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
-    """Show what removing all picks slower than a multiple of the mean would do to each month."""
+    """Preview a cut at ``factor`` times the overall mean: per month, the picks lost and the change in the mean."""
     picks = read_valid_picks(spark, data_dir).withColumn("pick_month", month_of(START))
     return summaries.trimming_effect(picks, "pick_month", factor)
 
 
 def median_by_box_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact median pick time of each box type."""
+    """Compare the box types by their typical pick time: the exact median, which outbursts don't distort."""
     return summaries.median_duration(read_valid_picks(spark, data_dir), "box_type")
 
 
 def mean_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean pick time at every whole-number weight."""
+    """Show whether heavier articles take longer, as the mean duration per rounded weight."""
     return summaries.mean_duration(with_rounded_measures(read_valid_picks(spark, data_dir)), "rounded_weight")
 
 
 def duration_by_article(spark: SparkSession, data_dir: str, rarity: Rarity = Rarity()) -> DataFrame:
-    """Give mean and median pick time per article, with the rarely picked ones pooled as -1."""
+    """Find slow articles by their mean and median duration.
+
+    Articles with too few picks for a figure of their own share the row with id -1, and ``article_count``
+    tells how many they are.
+    """
     counted = with_frequencies(read_valid_picks(spark, data_dir).select("art_id", DURATION), ["art_id"])
     pooled = counted.withColumns({"article": F.col("art_id"), "art_id": rarity.collapsed("art_id")})
     articles = F.count_distinct("article").alias("article_count")
@@ -118,7 +126,10 @@ def duration_by_article(spark: SparkSession, data_dir: str, rarity: Rarity = Rar
 
 
 def duration_by_tour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every tour: its picks, orders, time span, and total and median pick time."""
+    """Condense each tour into one row: its size, when it ran, and how much of that was spent picking.
+
+    Picks that overlap in time each count in full towards ``total_seconds``.
+    """
     return summarise(
         read_valid_picks(spark, data_dir).where(F.isnotnull("tour_id")),
         ["tour_id"],
@@ -133,7 +144,10 @@ def duration_by_tour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """See whether picks get faster or slower as an order goes on."""
+    """Compare first, second and later picks of an order by mean and median duration.
+
+    Orders with a single pick form the row with number -1.
+    """
     picks = read_valid_picks(spark, data_dir).select("los_order_id", "los_pick_id", START, DURATION)
     numbered = materialize(with_serial_number(picks, tie_breakers=[DURATION]).select(SERIAL_NUMBER, DURATION))
     return summaries.mean_and_median_duration(numbered, [SERIAL_NUMBER])
@@ -142,9 +156,11 @@ def duration_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_driver_report(
     spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, count: int = 10
 ) -> DataFrame:
-    """Show the median pick time at the lowest and highest values of everything that may influence it.
+    """Contrast the two ends of each column that may influence pick time.
 
-    Weight and volume are rounded so that they form groups. For weight the mean is given as well.
+    For the ``count`` lowest and highest values of each, this gives the median duration in one year; for
+    weight also the mean. Weight and volume are rounded so that they form groups, and tiny tours are pooled
+    as -1.
     """
     picks = in_year(read_valid_picks(spark, data_dir), year).dropna(subset=list(ID_COLUMNS))
     collapsed = collapse_rare_ids(with_frequencies(picks, ["tour_id"]), columns=["tour_id"])

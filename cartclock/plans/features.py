@@ -29,51 +29,78 @@ log = logging.getLogger(__name__)
 def feature_table(
     spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, rarity: Rarity = Rarity()
 ) -> DataFrame:
-    """Give a year's picks their id frequencies and volume-weight product, with rare ids collapsed."""
+    """Enrich one year's valid picks with everything that the models learn from.
+
+    Each pick gets the size of its order, the popularity of its article, the size of its tour and the
+    product of volume and weight. Picks that lack one of the three ids are dropped, and ids that ``rarity``
+    deems too rare to learn from become -1.
+    """
     return build_features(in_year(read_valid_picks(spark, data_dir), year).select(*SNAPSHOT_COLUMNS), rarity)
 
 
 def id_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the picks of every order, article and tour."""
+    """List every order, article and tour with its number of valid picks.
+
+    Each id column is counted by itself, whatever the other two hold.
+    """
     return frequencies.count_ids(read_valid_picks(spark, data_dir))
 
 
 def id_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach order, article and tour frequencies to the picks of all years, keeping the original ids."""
+    """Show the three frequencies of ``feature_table`` for all years, next to the uncollapsed ids."""
     return frequencies.with_frequencies(read_valid_picks(spark, data_dir).select("los_pick_id", *ID_COLUMNS))
 
 
 def rare_id_summary(spark: SparkSession, data_dir: str, rarity: Rarity = Rarity()) -> DataFrame:
-    """Show how many ids the rarity thresholds collapse, and how many picks that affects."""
+    """Weigh up the rarity thresholds: per id column, the ids and the rows that they would set to -1."""
     return frequencies.summarise_rare_ids(id_frequencies(spark, data_dir), rarity)
 
 
 def pick_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each pick within its order by start time; an order's only pick gets -1."""
+    """Tell whether a pick was the first, second or a later one of its order.
+
+    Picks are ordered by start, then by pick id, across tours and dates. An order's only pick gets -1.
+    """
     picks = read_valid_picks(spark, data_dir).select("los_order_id", "los_pick_id", START)
     return with_serial_number(picks).select("los_order_id", SERIAL_NUMBER, "los_pick_id", START)
 
 
 def top_id_categories(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """Keep the most picked articles and the largest tours as categories, and map all others to -1."""
+    """Reduce articles and tours to few enough values to serve as categories.
+
+    ``top_art_id`` and ``top_tour_id`` repeat the id if it is among the ``count`` most frequent, and are -1
+    otherwise.
+    """
     columns = ["art_id", "tour_id"]
     picks = read_valid_picks(spark, data_dir).select("los_pick_id", *columns)
     return frequencies.with_top_categories(picks, frequencies.top_ids(picks, columns, count))
 
 
 def rounded_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round every logged pick's weight and volume into group keys, and derive their products."""
+    """Turn weight and volume of every logged row into whole numbers, so that they can form groups.
+
+    Halves go to the even number. The product is given twice: rounded after multiplying, and from the
+    rounded factors.
+    """
     return with_rounded_measures(read_table(spark, data_dir, "picks").select("los_pick_id", "weight", "volume"))
 
 
 def duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every pick with its duration band and that band's edges."""
+    """Place each valid pick in one of ten bands, which are narrow where most picks lie.
+
+    A band includes its upper edge. The last one holds the outbursts, up to the longest duration rounded
+    down to tens. Zero and anything above that have no band.
+    """
     picks = read_valid_picks(spark, data_dir).select("los_pick_id", DURATION)
     return distributions.with_duration_band(picks, distributions.band_edges(picks))
 
 
 def box_type_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode box types as 0/1 indicators, whose names are logged and kept in the column's metadata."""
+    """Spell out each pick's box type as a list of 0/1 flags, one for every type that occurs.
+
+    The flags are in code point order. Their names are logged, and kept under ``names`` in the column's
+    metadata.
+    """
     picks = read_valid_picks(spark, data_dir)
     encoder = Encoder.fit(picks, ["box_type"])
     log.info("The indicators are %s", encoder.feature_names)
@@ -82,13 +109,19 @@ def box_type_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each pick date to training or test, once for each of the two usual splits."""
+    """Show where the line between training and test dates falls.
+
+    ``side`` takes 70% of 70% of the dates for training, as the models do; ``side_half`` takes half of half.
+    """
     splits = {"side": splitting.STUDY_SPLIT, "side_half": splitting.HALF_SPLIT}
     return splitting.date_sides(read_valid_picks(spark, data_dir), splits)
 
 
 def train_test_tables(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
-    """Return a year's numeric training and test tables one below the other, told apart by ``side``."""
+    """Prepare a year's features for an outside learner: all numeric, without nulls, split by date.
+
+    The two tables of ``model_tables`` are returned one below the other, told apart by ``side``.
+    """
     tables = model_tables(staged_features(read_table(spark, data_dir, "picks"), year))
     log.info("The features are %s", tables.feature_names)
     train = tables.train.select(F.lit("train").alias("side"), "*")
@@ -96,7 +129,11 @@ def train_test_tables(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
 
 
 def train_only_features(spark: SparkSession, data_dir: str, rarity: Rarity = Rarity()) -> DataFrame:
-    """Apply article frequencies and box types that were learned from the training dates to all picks."""
+    """Derive article and box-type features the way a deployed model would have to: from the past alone.
+
+    ``art_amount`` counts training rows only. An article that was rare then is -1, and a box type that was
+    unknown then is null.
+    """
     picks = read_valid_picks(spark, data_dir)
     is_training = splitting.Calendar.of(picks).is_early()
     applied = TrainingHistory.fit(picks.where(is_training)).apply(picks, rarity)

@@ -17,14 +17,17 @@ from cartclock.workspace import fresh_folder
 
 @empty_if_nothing_trains("los_pick_id bigint, pick_date date, true_seconds double, predicted_seconds double")
 def predict_durations(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
-    """Train a forest of 300 trees on a year's earlier dates, and predict the picks of its later ones."""
+    """Predict each pick of a year's later dates, with 300 trees that have seen only the earlier ones.
+
+    The forest learns the log duration from ``feature_table``. The true time stands beside each prediction.
+    """
     forest, _, test = study.fit_on_early_dates(study.staged_features(read_table(spark, data_dir, "picks"), year))
     return study.predictions_beside_truth(forest, test)
 
 
 @empty_if_nothing_trains(IMPORTANCE_SCHEMA)
 def forest_feature_importance(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
-    """Rank the features by how much the forest of ``predict_durations`` relies on them."""
+    """Explain the forest of ``predict_durations``: each feature's share of the error that its splits remove."""
     forest, _, _ = study.fit_on_early_dates(study.staged_features(read_table(spark, data_dir, "picks"), year))
     return forest.importances(spark)
 
@@ -36,7 +39,11 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, year: int = ST
 def pick_time_study(
     spark: SparkSession, data_dir: str, folder: str | None = None, year: int = STUDY_YEAR
 ) -> DataFrame:
-    """Run the whole study: clean, build features, flag outliers, split by date, fit, predict and score."""
+    """Answer how well pick time can be predicted, starting from the uncleaned log.
+
+    One row per margin, with the forest's scores on the test dates and the error of a constant guess. The
+    predictions and the leading features are published along with the scores.
+    """
     return study.run_study(read_table(spark, data_dir, "picks"), year, folder or fresh_folder(spark, "study"))
 
 
@@ -45,7 +52,10 @@ def pick_time_study(
     "box_type string, predicted_seconds double"
 )
 def predict_open_picks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Train on all finished picks, save the model, and estimate the picks that have no end yet."""
+    """Estimate how long the picks without an end will take.
+
+    The forest is saved and then loaded again for this, just as the separate train and predict commands do.
+    """
     folder = folder or fresh_folder(spark, "open-picks")
     pick_log = read_table(spark, data_dir, "picks")
     serving.train_and_save(pick_log, f"{folder}/model")
@@ -54,7 +64,10 @@ def predict_open_picks(spark: SparkSession, data_dir: str, folder: str | None =
 
 @empty_if_nothing_trains("tour_id bigint, pick_count bigint, true_seconds double, predicted_seconds double")
 def forecast_tour_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each later tour's total picking time by adding up its predicted pick times."""
+    """Plan at the level of tours: the summed predictions of each tour on the test dates, beside its true total.
+
+    A prediction is a typical time, not a mean, so totals tend to fall a little short.
+    """
     train, test = split_by_date(with_positive_duration(read_valid_picks(spark, data_dir)))
     predicted = serving.fit_pick_forest(train).predict(test.where(F.isnotnull("tour_id")))
     return predicted.groupBy("tour_id").agg(
@@ -66,23 +79,35 @@ def forecast_tour_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_if_nothing_trains(experiments.LINEAR_SCHEMA)
 def log_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a readable linear model of log pick time on the earlier dates, as a yardstick for the forest."""
+    """Explain the log duration by five coefficients, and report what that simplicity costs on the test dates.
+
+    There are no rows if the training picks don't determine the coefficients.
+    """
     return experiments.fit_log_linear(read_valid_picks(spark, data_dir))
 
 
 @empty_if_nothing_trains(experiments.TUNING_SCHEMA)
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the forest's depth and feature share on validation dates, then test the winner on later ones."""
+    """Search a small grid of depths and feature shares, with one row for each forest tried.
+
+    The choice is made on validation dates. Only the chosen forest ever sees the test dates.
+    """
     return experiments.tune(read_valid_picks(spark, data_dir))
 
 
 @empty_if_nothing_trains(experiments.FEATURE_SET_SCHEMA)
 def compare_feature_sets(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
-    """Test whether a pick's position in its order and the top articles and tours improve the forest."""
+    """Fit the same forest with and without extra features, to see whether they earn their keep.
+
+    'extended' adds the serial number of ``pick_sequence`` and the categories of ``top_id_categories``.
+    """
     return experiments.compare_features(in_year(read_valid_picks(spark, data_dir), year))
 
 
 @empty_if_nothing_trains(comparison.COMPARISON_SCHEMA)
 def compare_model_families(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
-    """Compare the forest and the cluster-based flags with other regressors and anomaly detectors."""
+    """Let six regressors and four anomaly detectors compete on one year's date split.
+
+    One row per task, model and measure.
+    """
     return comparison.compare_families(in_year(read_valid_picks(spark, data_dir), year))

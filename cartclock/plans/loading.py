@@ -17,13 +17,21 @@ from cartclock.workspace import fresh_folder
 
 
 def file_layout_check(spark: SparkSession, data_dir: str, exports_folder: str = "data") -> DataFrame:
-    """Check the header and line shapes of each archived export against the expected layout."""
+    """Spot exports whose layout has drifted, before a load turns the drift into nulls.
+
+    One row per archived file: the log columns that its header lacks, the names it adds, whether it is the
+    standard header, and how many lines have fewer or more fields than it.
+    """
     archive = read_table(spark, data_dir, "log_lines")
     return exports.check_layouts(exports.archived_export_lines(archive, exports_folder))
 
 
 def export_snapshot_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Save the valid picks as comma-separated files, and return what reading them back gives."""
+    """Hand the valid picks to other tools as comma-separated files.
+
+    Returns the files as read back, so the result shows what a recipient gets. Nothing is lost, except that
+    a box type spelled like a missing value comes back null.
+    """
     folder = folder or fresh_folder(spark, "csv-snapshot")
     csv_snapshot.write_csv_snapshot(read_valid_picks(spark, data_dir), folder)
     return csv_snapshot.read_csv_snapshot(spark, folder)
@@ -32,45 +40,70 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str, folder: str | None =
 def load_study_year(
     spark: SparkSession, data_dir: str, folder: str | None = None, year: int = STUDY_YEAR
 ) -> DataFrame:
-    """Rebuild the snapshot of all years, then reuse it to hand on the picks of one."""
+    """Build the snapshot of all years, then read one year back from it as a later session would.
+
+    A pick belongs to the year in which it starts.
+    """
     folder = folder or fresh_folder(spark, "snapshot")
     load_year(spark, folder, year, rebuild=True, pick_log=read_table(spark, data_dir, "picks"))
     return load_year(spark, folder, year)
 
 
 def parse_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each delivered row's time texts beside their readings, which are null where unreadable."""
+    """Put each delivered time text next to the timestamp it was read as.
+
+    No row is dropped, which makes this the place to look when times come out null.
+    """
     parsed = cleaning.parse_beside_text(read_table(spark, data_dir, "pick_feed"))
     return parsed.select("los_pick_id", "start_text", "end_text", START, END)
 
 
 def clean_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the delivered times and drop rows in which one is missing or before 2001."""
+    """Keep the delivered rows whose two times are readable and later than the placeholder years.
+
+    Durations are not looked at yet, so an end before its start stays.
+    """
     parsed = cleaning.parse_times(read_table(spark, data_dir, "pick_feed"))
     return cleaning.drop_implausible_times(parsed).select(*LOG_COLUMNS)
 
 
 def pick_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every logged pick's duration and its parts, and mark those that last under a day."""
+    """Break down end minus start for every row of the log, valid or not.
+
+    Days are rounded down and the seconds are what remains, so minus one second is -1 day and 86,399
+    seconds. ``under_one_day`` tells which durations cleaning would accept.
+    """
     parts = ["total_microseconds", "pick_diff_days", DURATION, SUBSECOND, "under_one_day"]
     return cleaning.with_duration_parts(read_table(spark, data_dir, "picks")).select("los_pick_id", START, END, *parts)
 
 
 def rejected_picks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the delivery's accepted and rejected rows apart, and return the rejected with their reason."""
+    """Sort a delivery into accepted and rejected rows, store both, and return the rejected.
+
+    They keep their original time texts and carry the first reason that applies, so that the sender can
+    correct them.
+    """
     delivery = read_table(spark, data_dir, "pick_feed")
     _, rejected = deliveries.quarantine(delivery, folder or fresh_folder(spark, "quarantine"))
     return rejected
 
 
 def strict_export_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Load each day's export all or nothing, and report which were accepted."""
+    """Load only those daily exports in which every time can be read.
+
+    One row per export date: its rows, how many have an unreadable time, whether it was accepted, and how
+    many rows the target table now holds for it.
+    """
     delivery = read_table(spark, data_dir, "pick_feed")
     return deliveries.load_whole_exports(delivery, folder or fresh_folder(spark, "loaded-exports"))
 
 
 def upsert_pick_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Merge the delivery into the table of each pick's latest version, which the pick log fills at first."""
+    """Maintain a table with one row per pick id, in which corrections supersede what they correct.
+
+    The pick log fills the table the first time; then the delivery is merged in. The latest export wins, and
+    ``source`` tells where the winning row came from.
+    """
     latest = deliveries.LatestPicks(spark, folder or fresh_folder(spark, "latest-picks"))
     if not latest.table.exists():
         latest.initialise(read_table(spark, data_dir, "picks"))
@@ -81,7 +114,11 @@ def upsert_pick_feed(spark: SparkSession, data_dir: str, folder: str | None = No
 def refresh_daily_medians(
     spark: SparkSession, data_dir: str, folder: str | None = None, delivery: str = "pick_feed"
 ) -> DataFrame:
-    """Append the delivery to the stored picks, and return the daily summary with its dates refreshed."""
+    """Keep each day's median pick time right when a delivery brings late rows.
+
+    The pick log fills the snapshot the first time; then the delivery is appended and only its dates are
+    summarised again. ``added_rows`` counts a date's rows that came by delivery.
+    """
     daily = DailyMedians(spark, folder or fresh_folder(spark, "daily-medians"))
     if not daily.summary.exists():
         daily.initialise(read_valid_picks(spark, data_dir))

@@ -56,7 +56,7 @@ FROM timed"""
 
 REJECTED_PICKS = f"""
 WITH {PARSED_FEED},
-judged AS (
+tested AS (
     SELECT *, CASE WHEN start_text IS NULL OR end_text IS NULL THEN 'missing_time'
                    WHEN pick_start_date IS NULL OR pick_end_date IS NULL THEN 'unreadable_time'
                    WHEN year(pick_start_date) <= 2000 OR year(pick_end_date) <= 2000 THEN 'early_year'
@@ -64,7 +64,7 @@ judged AS (
                    WHEN {MICROS} >= 86400000000 THEN 'day_or_longer' END AS reason
     FROM parsed)
 SELECT * EXCLUDE (start_text, end_text) REPLACE (start_text AS pick_start_date, end_text AS pick_end_date)
-FROM judged WHERE reason IS NOT NULL"""
+FROM tested WHERE reason IS NOT NULL"""
 
 STRICT_EXPORT_LOAD = f"""
 WITH {PARSED_FEED}

@@ -27,19 +27,26 @@ TREND_LIMIT = 1800.0
 def profile_report(
     spark: SparkSession, data_dir: str, folder: str | None = None, year: int = STUDY_YEAR
 ) -> DataFrame:
-    """Publish the full data profile of a year's picks, and return all its figures as one long table."""
+    """Get to know a year's data at one go: every profile below, plus alerts on what looks wrong.
+
+    Each section is published as a Parquet table. The result lists all their figures as section,
+    column_name, item, measure and value.
+    """
     picks = profiling.profiled_columns(in_year(read_valid_picks(spark, data_dir), year))
     return as_one_table(write_profile(picks, folder or fresh_folder(spark, "profile")))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each column: missing, distinct and zero counts, range, quantiles and moments."""
+    """Describe each column in one row, from its nulls and distinct values to its quantiles and skewness.
+
+    All figures are exact. The box type, being text, has only the first two.
+    """
     picks = profiling.profiled_columns(read_valid_picks(spark, data_dir))
     return profiling.column_statistics(materialize(profiling.count_values(picks)), picks.schema)
 
 
 def frequent_values(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the most frequent values of each profiled column."""
+    """Reveal dominant and default values: the ``count`` commonest of each profiled column."""
     picks = profiling.profiled_columns(read_valid_picks(spark, data_dir))
     return profiling.most_frequent(profiling.count_values(picks), count)
 
@@ -51,13 +58,16 @@ def extreme_values(spark: SparkSession, data_dir: str, count: int = 5) -> DataFr
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the profile's overview: rows, columns, missing cells and duplicate rows."""
+    """Size up the valid picks in one row, with the share of null cells and of repeated rows.
+
+    Rows count as repeats if they agree in the profiled columns, whatever their pick ids and times.
+    """
     picks = profiling.profiled_columns(read_valid_picks(spark, data_dir))
     return profiling.overview(profiling.count_copies(picks))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which columns of the uncleaned log go missing together."""
+    """Count the logged rows by which set of columns they lack. Empty text stands for complete rows."""
     return profiling.missing_together(read_table(spark, data_dir, "picks").select(*LOG_COLUMNS))
 
 
@@ -67,12 +77,18 @@ def missing_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_pick_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find picks that were delivered more than once, and tell plain copies from conflicting versions."""
+    """List the pick ids that occur in several logged rows, and the span of exports that brought them.
+
+    A ``version_count`` above 1 means that the rows contradict each other.
+    """
     return repeated_ids(read_table(spark, data_dir, "picks"))
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank numeric columns and box-type indicators by their correlation with pick time."""
+    """Order the log's columns by how strongly they move with the duration, in either direction.
+
+    Each box type enters as a 0/1 indicator. The coefficient is Pearson's, and null for a constant column.
+    """
     picks = read_valid_picks(spark, data_dir).withColumn(PRODUCT, volume_weight_product())
     numbers = ["los_pick_id", *ID_COLUMNS, *MEASURES, PRODUCT, DURATION]
     return correlation.rank_by_correlation(picks, DURATION, numbers, ["box_type"])
@@ -92,17 +108,20 @@ def category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every pair of numeric columns and flag the highly correlated ones."""
+    """Expose redundant columns: Pearson's coefficient for each numeric pair, flagged beyond 0.9."""
     return correlation.correlate_all(read_valid_picks(spark, data_dir), profiling.PROFILED_NUMBERS)
 
 
 def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate each measure to pick time by rank correlation, which the long tail doesn't swamp."""
+    """Give Spearman's coefficient between each measure and the duration.
+
+    A few picks that last for hours push Pearson's coefficient towards zero, but hardly change the ranks.
+    """
     return correlation.spearman(read_valid_picks(spark, data_dir), DURATION, MEASURES)
 
 
 def linear_trend(spark: SparkSession, data_dir: str, below_seconds: float = TREND_LIMIT) -> DataFrame:
-    """Fit a straight line of pick time on the volume-weight product, leaving out the longest picks."""
+    """Estimate by least squares how many seconds each unit of volume times weight adds to a pick."""
     return _trend(spark, data_dir, below_seconds).select("pair_count", "slope", "intercept")
 
 
@@ -120,7 +139,11 @@ def _trend(spark: SparkSession, data_dir: str, below_seconds: float) -> DataFram
 def seeded_sample(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (10_000, 1_000), seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Draw repeatable random samples of exact sizes for plotting. Each lies within the larger ones."""
+    """Thin the valid picks out to sizes that a scatter plot can show.
+
+    Each sample has exactly its size, lies within the larger ones, and is the same however the log is
+    stored.
+    """
     columns = [*LOG_COLUMNS, DURATION]
     drawn = draw_sample(read_valid_picks(spark, data_dir).select(columns), max(sizes), seed)
     samples = drawn.withColumn("sample_size", F.explode(F.lit(list(sizes))))
@@ -130,14 +153,17 @@ def seeded_sample(
 def approx_duration_quantiles(
     spark: SparkSession, data_dir: str, fractions: Sequence[float] = (0.05, 0.25, 0.5, 0.75, 0.95)
 ) -> DataFrame:
-    """Estimate pick-time quantiles per box type in a single scan, to a rank error of 0.1%."""
+    """Sketch each box type's duration quantiles in a single scan, to within 0.1% of their rank."""
     picks = read_valid_picks(spark, data_dir).where(F.isnotnull("box_type"))
     quantiles = sketches.approximate_quantiles(picks, ["box_type"], DURATION, fractions)
     return quantiles.withColumnRenamed("estimate", "seconds")
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct orders, articles and tours of each month and of the whole log."""
+    """Sketch how many different orders, articles and tours each month saw, to within about 1%.
+
+    In the period 'all', an id that spans months counts once.
+    """
     month = F.substring_index(month_of(START).cast("string"), "-", 2)
     counted = {"order_count": "los_order_id", "article_count": "art_id", "tour_count": "tour_id"}
     picks = read_valid_picks(spark, data_dir).withColumn("period", month)
@@ -145,5 +171,8 @@ def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_articles(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """Find the articles that make up at least a given share of all picks."""
+    """Name the fast movers: articles with at least ``share`` of the picks that have an article.
+
+    An estimate would do, but counting exactly takes no more than one scan here.
+    """
     return sketches.heavy_hitters(read_valid_picks(spark, data_dir), "art_id", share)

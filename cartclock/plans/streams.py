@@ -12,44 +12,47 @@ from cartclock.workspace import fresh_folder
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Clean arriving picks: store the valid ones with their durations, and quarantine the rest."""
+    """Split the arriving feed into a table of valid picks, which is returned, and a quarantine."""
     feed = stream_table(spark, data_dir, "pick_feed")
     return intake.clean_feed(feed, folder or fresh_folder(spark, "clean-feed")).wait()
 
 
 def stream_hourly_duration(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Monitor pick counts, pick time and outbursts hour by hour."""
+    """Maintain one row per clock hour with its picks, their durations and its outbursts.
+
+    A late pick revises the hour in which it started.
+    """
     picks = stream_table(spark, data_dir, "picks")
     return monitors.hourly_duration(picks, folder or fresh_folder(spark, "hourly-duration")).wait()
 
 
 def stream_article_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep article frequencies and the mapping of rare articles current."""
+    """Maintain one row per article with its picks so far. ``collapsed_art_id`` is -1 while it is rare."""
     picks = stream_table(spark, data_dir, "picks")
     return monitors.article_counts(picks, folder or fresh_folder(spark, "article-counts")).wait()
 
 
 def stream_order_progress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep each order's pick count, quantity and picking time current."""
+    """Maintain one row per order with what has been picked for it, even if its picks come weeks apart."""
     picks = stream_table(spark, data_dir, "picks")
     return monitors.order_progress(picks, folder or fresh_folder(spark, "order-progress")).wait()
 
 
 def stream_accuracy(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Track each estimator's daily accuracy as measured pick times come in."""
+    """Maintain one row of scores per estimator and day, so that a rule that goes stale is noticed."""
     estimates = stream_table(spark, data_dir, "time_estimates")
     return monitors.daily_accuracy(estimates, folder or fresh_folder(spark, "daily-accuracy")).wait()
 
 
 def stream_slow_pick_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Raise an alert for each arriving pick that takes more than twice its article's usual time."""
+    """Report arriving picks that took over twice as long as their article does in the pick log."""
     feed, history = _feed_and_history(spark, data_dir)
     return scoring.slow_pick_alerts(feed, history, folder or fresh_folder(spark, "slow-picks")).wait()
 
 
 @empty_if_nothing_trains("los_pick_id bigint, true_seconds double, predicted_seconds double")
 def stream_predict_durations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply a saved forest to arriving picks, giving expected beside actual time."""
+    """Set each arriving pick's true time beside the prediction of a forest trained on the pick log."""
     feed, history = _feed_and_history(spark, data_dir)
     return scoring.expected_durations(feed, history, folder or fresh_folder(spark, "expected-durations")).wait()
 
@@ -59,7 +62,7 @@ def stream_predict_durations(spark: SparkSession, data_dir: str, folder: str | N
     "cluster int, score double, threshold double, outlier int"
 )
 def stream_flag_outliers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Flag unusual arriving picks against clusters and a threshold learned from history."""
+    """Score every arriving row with the model that ``scaled_outliers`` learns from the pick log."""
     feed, history = _feed_and_history(spark, data_dir)
     return scoring.outlier_flags(feed, history, folder or fresh_folder(spark, "outlier-stream")).wait()
 

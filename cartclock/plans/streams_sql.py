@@ -31,8 +31,8 @@ FROM (SELECT *, 1 AS margin FROM pairs) WHERE pick_date IS NOT NULL GROUP BY est
 STREAM_SLOW_PICK_ALERTS = f"""
 WITH {VALID}, {VALID_FEED},
 articles AS (SELECT art_id, avg(pick_diff_seconds) AS own FROM valid GROUP BY art_id HAVING count(*) > 50),
-judged AS (
+compared AS (
     SELECT los_pick_id, art_id, pick_start_date, pick_diff_seconds,
            coalesce(own, (SELECT avg(pick_diff_seconds) FROM valid)) AS usual_seconds
     FROM valid_feed LEFT JOIN articles USING (art_id))
-SELECT * FROM judged WHERE pick_diff_seconds > 2 * usual_seconds"""
+SELECT * FROM compared WHERE pick_diff_seconds > 2 * usual_seconds"""

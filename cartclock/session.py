@@ -26,6 +26,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, "500000"))
 
 
+def part_rows(spark: SparkSession) -> int:
+    """Return the size of the parts that a large group is cut into. Hashing may give one task several."""
+    return max(1, task_rows(spark) // 4)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """Return the measured size up to which a lookup table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 1024**2)))

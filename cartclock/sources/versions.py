@@ -36,7 +36,7 @@ class Version(NamedTuple):
 
 def _list(spark: SparkSession, folder: str, containing: str = "") -> list[Version]:
     found = []
-    for match in files.matching(spark, folder, f"{VERSION_COLUMN}=*{containing}"):
+    for match in files.matching(spark, folder, f"{VERSION_COLUMN}=[0-9]*-*{containing}"):
         path = match.removesuffix(containing)
         number, _, label = path.rpartition("=")[2].partition("-")
         found.append(Version(int(number), label, path))

@@ -22,7 +22,8 @@ def watch_exports(
 ) -> StreamJob:
     """Add the valid picks of each export that appears in a folder to the snapshot, exactly once.
 
-    An export must appear whole: write it under another suffix, then rename it. The job's table is the
+    An export must appear whole: write it under another suffix, then rename it. The job knows only the
+    files it has loaded itself, not those of a batch ingest into the same snapshot. Its table is the
     snapshot with each pick's ``file_path``.
     """
     snapshot = Snapshot(spark, snapshot_folder)

@@ -1,4 +1,4 @@
-"""Judging arriving picks against what was learned from history.
+"""Measuring arriving picks against what was learned from history.
 
 Each job learns once and saves the result in ``model`` within its folder. A restart loads that and
 ignores ``history``, so equal rows get equal results however long the job runs.
@@ -48,8 +48,8 @@ def slow_pick_alerts(
 
     def store(picks: DataFrame, delivery: str) -> None:
         own_or_overall = F.coalesce("usual_seconds", F.lit(overall))
-        judged = lookup(picks, usual, ["art_id"]).withColumn("usual_seconds", own_or_overall)
-        alerts.append(judged.where(F.col(DURATION) > factor * F.col("usual_seconds")), delivery)
+        compared = lookup(picks, usual, ["art_id"]).withColumn("usual_seconds", own_or_overall)
+        alerts.append(compared.where(F.col(DURATION) > factor * F.col("usual_seconds")), delivery)
 
     arriving = valid_picks(parse_times(feed)).select("los_pick_id", "art_id", START, DURATION)
     return StreamJob([deliver_batches(arriving, store, folder, every)], alerts.read_or_empty)

@@ -15,10 +15,13 @@ from tests import samples
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with clock changes, so that any time which passes through it shows up as a failure.
         "spark.sql.session.timeZone": "Europe/Berlin",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -52,6 +55,13 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), files=3, **samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward picks, but for the valid ones that last minutes to hours by pure chance."""
+    picks = [row for row in samples.awkward_tables()["picks"] if not samples.is_outburst(row)]
+    return samples.write_tables(tmp_path_factory.mktemp("learnable"), files=3, picks=picks)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"))

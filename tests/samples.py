@@ -24,6 +24,10 @@ def pick(seconds: float = 5.0, start: datetime = MONDAY, **columns: object) -> d
     return {**usual, "box_position_on_cart": 3.0, "box_type": "RED", **times, **columns}
 
 
+def is_outburst(row: dict) -> bool:
+    return bool(row[START] and row[END]) and timedelta(minutes=10) <= row[END] - row[START] < timedelta(days=1)
+
+
 def delivered(row: dict) -> dict:
     """Return a row as a feed delivers it, with its times as log text."""
     texts = {name: f"{row[name]:%Y-%m-%d-%H.%M.%S.%f}" for name in (START, END) if isinstance(row[name], datetime)}

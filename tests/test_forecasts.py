@@ -1,4 +1,4 @@
-"""Models are judged on held-out dates, and everything around them is recomputed independently."""
+"""Models are measured on held-out dates, and everything around them is recomputed independently."""
 
 import logging
 from datetime import timedelta
@@ -24,6 +24,11 @@ from tests.samples import MONDAY, frame, pick, values, write_tables
 FEW_TREES = ForestSettings(trees=3)
 
 
+@pytest.fixture(params=["medium_data", "learnable_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def _sides(data_dir, source=f"{POSITIVE}, features AS (FROM valid)"):
     rows = connect(data_dir).sql(f"WITH {source} SELECT *, {IS_TRAINING} AS training FROM features").df()
     return rows[rows.training], rows[~rows.training]
@@ -94,21 +99,21 @@ def test_a_saved_forest_predicts_as_before(spark, small_data, tmp_path):
     assert Forest.load(spark, str(tmp_path)).predict(picks).collect() == forest.predict(picks).collect()
 
 
-def test_open_picks_get_plausible_estimates(spark, medium_data):
-    estimates = forecasts.predict_open_picks(spark, medium_data)
+def test_open_picks_get_plausible_estimates(spark, data_dir):
+    estimates = forecasts.predict_open_picks(spark, data_dir)
     open_picks = f"SELECT los_pick_id, {', '.join(PICK_FEATURES)} FROM picks WHERE {END} IS NULL"
-    assert_matches_sql(estimates.drop(PREDICTED_SECONDS), open_picks, medium_data)
-    result, finished = estimates.toPandas(), pd.concat(_sides(medium_data))
+    assert_matches_sql(estimates.drop(PREDICTED_SECONDS), open_picks, data_dir)
+    result, finished = estimates.toPandas(), pd.concat(_sides(data_dir))
     assert abs(np.log(result.predicted_seconds).mean() - _logs(finished).mean()) < np.log(1.5)
     assert result.query("to_pick >= 3").predicted_seconds.mean() > result.query("to_pick == 1").predicted_seconds.mean()
 
 
-def test_the_study_scores_what_it_wrote_and_survives_a_stop(spark, medium_data, tmp_path):
+def test_the_study_scores_what_it_wrote_and_survives_a_stop(spark, data_dir, tmp_path):
     (tmp_path / "version=0000000001-full" / "predictions").mkdir(parents=True)
-    scores = forecasts.pick_time_study(spark, medium_data, str(tmp_path))
+    scores = forecasts.pick_time_study(spark, data_dir, str(tmp_path))
     (complete,) = (marker.parent for marker in tmp_path.glob("*/_COMPLETE"))
 
-    train, test = _sides(medium_data, FEATURES)
+    train, test = _sides(data_dir, FEATURES)
     usual = train[train[DURATION] > 0][DURATION].median()
     recomputed = f"""
         SELECT margin, {len(train)}::BIGINT AS train_rows, {len(test)}::BIGINT AS test_rows,
@@ -117,14 +122,14 @@ def test_the_study_scores_what_it_wrote_and_survives_a_stop(spark, medium_data,
         FROM (SELECT true_seconds AS t, predicted_seconds AS p, unnest([1, 1.5, 2, 3, 5]::DOUBLE[]) AS margin
               FROM '{complete}/predictions/*.parquet')
         GROUP BY margin"""
-    assert_matches_sql(scores, recomputed, medium_data)
+    assert_matches_sql(scores, recomputed, data_dir)
     assert scores.first().median_ape <= 0.9 * scores.first().baseline_median_ape
     assert sorted(values(spark.read.parquet(str(complete / "top_features")), "place")) == list(range(1, 11))
 
 
-def test_tour_forecasts_beat_a_constant_pick_time(spark, medium_data):
-    train, test = _sides(medium_data)
-    tours = forecasts.forecast_tour_times(spark, medium_data).toPandas().set_index("tour_id").sort_index()
+def test_tour_forecasts_beat_a_constant_pick_time(spark, data_dir):
+    train, test = _sides(data_dir)
+    tours = forecasts.forecast_tour_times(spark, data_dir).toPandas().set_index("tour_id").sort_index()
     totals = test.groupby("tour_id")[DURATION].agg(["size", "sum"])
     np.testing.assert_allclose(tours[["pick_count", "true_seconds"]], totals)
 
@@ -158,9 +163,9 @@ def test_a_linear_model_that_is_not_unique_gives_no_rows(spark, tmp_path, volume
     assert forecasts.log_linear_model(spark, write_tables(tmp_path, picks=rows)).isEmpty()
 
 
-def test_tuning_chooses_on_validation_dates_and_tests_only_the_winner(spark, medium_data):
-    trials = forecasts.tune_forest(spark, medium_data).toPandas()
-    train, later = _sides(medium_data)
+def test_tuning_chooses_on_validation_dates_and_tests_only_the_winner(spark, data_dir):
+    trials = forecasts.tune_forest(spark, data_dir).toPandas()
+    train, later = _sides(data_dir)
     dates = sorted(set(pd.concat([train, later]).pick_start_date.dt.date))
     validation = later[later.pick_start_date.dt.date < dates[int(len(dates) * 0.7)]]
     assert list(zip(trials.max_depth, trials.feature_share)) == [(5, 0.5), (5, 1), (10, 0.5), (10, 1)]
@@ -172,9 +177,9 @@ def test_tuning_chooses_on_validation_dates_and_tests_only_the_winner(spark, med
     assert trials.validation_error.min() <= 0.8 * trials.baseline_error[0]
 
 
-def test_both_feature_sets_beat_the_mean(spark, medium_data):
-    train, test = map(_logs, _sides(medium_data, FEATURES))
-    results = forecasts.compare_feature_sets(spark, medium_data).collect()
+def test_both_feature_sets_beat_the_mean(spark, data_dir):
+    train, test = map(_logs, _sides(data_dir, FEATURES))
+    results = forecasts.compare_feature_sets(spark, data_dir).collect()
     assert [row.feature_set for row in results] == ["base", "extended"]
     for _, train_rows, test_rows, baseline, error in results:
         assert (train_rows, test_rows) == (len(train), len(test))
@@ -192,6 +197,13 @@ def test_every_model_family_learns_something(spark, medium_data):
     assert (detectors.flagged_slowdown > 1).all()
 
 
+def test_every_model_family_copes_with_awkward_rows(spark, learnable_data):
+    results = forecasts.compare_model_families(spark, learnable_data).toPandas()
+    errors = results.query("measure == 'squared_log_error'").set_index("model").value
+    assert results.model.nunique() == 10 and np.isfinite(results.value).all()
+    assert errors.idxmax() == "geometric_mean"
+
+
 @pytest.mark.parametrize(
     "query",
     [
