@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,14 +158,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parse(argv: Sequence[str] | None) -> Arguments:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.run is _query:
+        _, _, *accepted = inspect.signature(named_queries()[args.name]).parameters
+        if any(name not in accepted for name, _ in args.set):
+            parser.error(f"the parameters of {args.name} are: {', '.join(accepted) or 'none'}")
+    return args
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    args = _parser().parse_args(argv)
+    args = _parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartclock").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (versions.NotPublishedError, NothingToLearnError) as error:
+    except (AnalysisException, NothingToLearnError, versions.NotPublishedError) as error:
         log.error("%s", error)
         return 1
     if getattr(args, "output", None):

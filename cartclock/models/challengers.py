@@ -45,8 +45,8 @@ def model_inputs(train: DataFrame) -> Scorer:
 
 
 def _vectorised(train: DataFrame) -> Scorer:
-    features = Encoder.fit(train, [*_SMOOTH, "box_type"]).vector()
-    return lambda picks: picks.withColumns({"features": features, "label": F.log(DURATION)})
+    add_vector = Encoder.fit(train, [*_SMOOTH, "box_type"]).vectoriser(train)
+    return lambda picks: add_vector(picks).withColumn("label", F.log(DURATION))
 
 
 def _from_log(model: Model, prepare: Scorer) -> Scorer:

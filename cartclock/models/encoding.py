@@ -1,11 +1,12 @@
 """Turning columns into numeric model inputs: numbers with 0 for null, and one indicator per category."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -18,6 +19,8 @@ from cartclock.schema import DURATION
 # it is an id or free text, and no category is ever dropped to make it fit.
 MAX_CATEGORIES = 10_000
 
+VECTOR = "features"
+
 _ROWS_PER_FITTING_TASK = 250_000
 
 
@@ -42,7 +45,7 @@ class Encoder:
 
     @property
     def feature_names(self) -> list[str]:
-        """The name of each entry of ``vector``: the numbers, then ``<column>_<value>`` per indicator."""
+        """The name of each entry of a feature vector: the numbers, then ``<column>_<value>`` per indicator."""
         indicators = (f"{name}_{value}" for name, values in self.categories.items() for value in values)
         return [*self.numbers, *indicators]
 
@@ -60,10 +63,34 @@ class Encoder:
         from_code_zero = F.concat(F.array_repeat(zero, code), F.lit([1]), F.array_repeat(zero, size - code))
         return F.slice(from_code_zero, 2, size)
 
-    def vector(self) -> Column:
-        """Return all inputs as one MLlib vector."""
-        numbers = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in self.numbers]
-        return array_to_vector(F.concat(F.array(*numbers).cast("array<double>"), *map(self.flags, self.categories)))
+    def vectoriser(self, like: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """Return a function that adds all inputs as one MLlib vector, ``VECTOR``, to rows such as ``like``.
+
+        The vector is sparse where that is smaller, so its cost doesn't grow with the number of categories.
+        """
+        numbers = {f"_number_{n}": F.coalesce(name, F.lit(0.0)) for n, name in enumerate(self.numbers)}
+        known = [name for name, values in self.categories.items() if values]
+        indexes = [self._index(name, f"_index_{n}") for n, name in enumerate(known)]
+        flags = [f"_flags_{n}" for n in range(len(known))]
+        stages = [VectorAssembler(inputCols=[*numbers, *flags], outputCol=VECTOR)]
+        if known:
+            # The sizes are in the columns' metadata, so this fit reads no rows.
+            indexed = like.select(indexes)
+            stages.insert(0, OneHotEncoder(inputCols=indexed.columns, outputCols=flags).fit(indexed))
+        # Left marked as categorical, the flags would make MLlib's trees refuse a single training row.
+        vector = F.col(VECTOR).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(self.feature_names)}})
+
+        def add_vector(rows: DataFrame) -> DataFrame:
+            prepared = rows.withColumns(numbers).select("*", *indexes)
+            return PipelineModel(stages).transform(prepared).select(*rows.columns, vector)
+
+        return add_vector
+
+    def _index(self, column: str, name: str) -> Column:
+        """Return the code as MLlib wants it: from 0, with the last index, which gets no flag, for unknown."""
+        size = len(self.categories[column]) + 1
+        index = F.pmod(self.code(column) - 1, F.lit(size))
+        return index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
 
 
 def _vocabulary(rows: DataFrame, column: str) -> list:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartclock.models import NothingToLearnError
-from cartclock.models.encoding import Encoder, fitting_tasks, in_canonical_layout
+from cartclock.models.encoding import VECTOR, Encoder, fitting_tasks, in_canonical_layout
 from cartclock.operators.cleaning import with_positive_duration
 from cartclock.schema import DURATION, PREDICTED_SECONDS
 from cartclock.session import run_together
@@ -83,12 +83,14 @@ class TrainingSet:
         duration = F.col(DURATION)
         positive = F.when(duration > 0, duration)
         content = F.xxhash64(*encoder.columns, DURATION)
-        distinct, *statistics = picks.agg(
+        distinct, rows, zero_rows, shortest, longest, mean_log = picks.agg(
             F.approx_count_distinct(content),
-            *(F.count(positive), F.count_if(duration <= 0), F.min(positive), F.max(positive)),
+            F.count(positive),
+            F.count_if(duration <= 0),
+            F.min(positive),
+            F.max(positive),
             F.avg(F.log(positive)),
         ).first()
-        rows, zero_rows = statistics[:2]
         log.info("Training on %d picks; %d with a duration of zero are left out", rows, zero_rows)
         if rows == 0:
             raise NothingToLearnError("No training pick has a positive duration")
@@ -102,11 +104,11 @@ class TrainingSet:
         examples = stage(merged.withColumn("fold", F.col("lot") % fold_count), "fold")
 
         sizes = examples.groupBy("fold").agg(F.count("*"), F.sum("copies")).collect()
-        folds = []
+        folds, add_vector = [], encoder.vectoriser(examples)
         for number, size, copies in sorted(sizes):
-            fold = examples.where(F.col("fold") == number).drop("fold")
-            folds.append(Fold(in_canonical_layout(fold, fitting_tasks(size, at_least=1)), size, copies))
-        return cls(encoder, folds, *statistics)
+            fold = in_canonical_layout(examples.where(F.col("fold") == number), fitting_tasks(size, at_least=1))
+            folds.append(Fold(add_vector(fold), size, copies))
+        return cls(encoder, folds, rows, zero_rows, shortest, longest, mean_log)
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,6 @@ class Forest:
         if settings.trees < len(training.folds):
             raise ValueError(f"{len(training.folds)} folds need at least as many trees, not {settings.trees}")
         count = max(len(training.folds), min(_USUAL_GROVES, settings.trees))
-        features = training.encoder.vector()
 
         def grow_grove(number: int) -> RandomForestRegressionModel:
             fold = training.folds[number % len(training.folds)]
@@ -141,10 +142,10 @@ class Forest:
                 minWeightFractionPerNode=min(settings.min_leaf_rows / fold.rows, 0.01),
                 bootstrap=fold.size >= _MIN_BOOTSTRAP_EXAMPLES,
                 seed=settings.seed * settings.trees + number,
-                featuresCol="_features",
+                featuresCol=VECTOR,
                 weightCol="copies",
                 predictionCol=f"_grove_{number}",
-            ).fit(fold.examples.withColumn("_features", features))
+            ).fit(fold.examples)
 
         spark = training.folds[0].examples.sparkSession
         groves = run_together(spark, (partial(grow_grove, number) for number in range(count)))
@@ -157,7 +158,7 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, e raised to the forest's output, to a table or a stream."""
-        voted = rows.withColumn("_features", self.encoder.vector())
+        voted = self.encoder.vectoriser(rows)(rows)
         for grove in self.groves:
             voted = grove.transform(voted)
         output = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves) / self.trees

@@ -11,13 +11,7 @@ from cartclock.models.encoding import Encoder, model_tables
 from cartclock.models.history import TrainingHistory
 from cartclock.operators import distributions, frequencies, splitting
 from cartclock.operators.cleaning import in_year
-from cartclock.operators.features import (
-    PRODUCT,
-    SERIAL_NUMBER,
-    build_features,
-    with_rounded_measures,
-    with_serial_number,
-)
+from cartclock.operators.features import SERIAL_NUMBER, build_features, with_rounded_measures, with_serial_number
 from cartclock.operators.frequencies import Rarity
 from cartclock.plans.inputs import STUDY_YEAR, read_valid_picks
 from cartclock.schema import DURATION, ID_COLUMNS, SNAPSHOT_COLUMNS, START

@@ -88,10 +88,8 @@ def parse_lines(lines: DataFrame, separator: str, schema: StructType) -> DataFra
     line = F.col("line_text")
     kind = F.when(line == "", "empty").when(line == F.col("_header"), "header").otherwise("data")
     split = laid_out.withColumns({"line_kind": kind, "_fields": split_fields(line, separator)})
-    fields = split.select(
-        *("file_path", "line_text", "line_kind"),
-        *(F.get("_fields", F.col(place).cast("int") - 1).alias(name) for name, place in places.items()),
-    )
+    texts = (F.get("_fields", F.col(place).cast("int") - 1).alias(name) for name, place in places.items())
+    fields = split.select("file_path", "line_text", "line_kind", *texts)
     return convert_columns(fields, {field.name: _PARSERS[field.dataType] for field in schema})
 
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -12,11 +13,15 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Return the sorted paths below ``folder`` that match a glob pattern; none if it doesn't exist."""
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Yield the paths below ``folder`` that match a glob pattern, in descending order.
+
+    Each path costs calls into the JVM, so a caller that needs only the last names can stop early.
+    """
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    for status in reversed(system.globStatus(location) or []):
+        yield status.getPath().toString()
 
 
 def encoded_location(spark: SparkSession, path: str) -> str:

@@ -41,6 +41,9 @@ class _StoredTable:
         """Return the table's rows, or none if no write has finished."""
         return self.read() if self.exists() else small_table(self.spark, [], self.schema)
 
+    def _newest(self, label: str) -> int:
+        return versions.newest_number(self.spark, self.folder, label)
+
     def _write(self, rows: DataFrame, label: str) -> None:
         with versions.publish(self.spark, self.folder, label) as path:
             rows.write.partitionBy(list(self.partition_by)).parquet(path)
@@ -61,7 +64,7 @@ class AppendTable(_StoredTable):
     def append(self, rows: DataFrame, delivery: str) -> bool:
         """Add ``rows`` unless this delivery is stored already, and tell whether they were added."""
         label = f"add-{delivery}"
-        if any(part.label == label for part in versions.live_versions(self.spark, self.folder)):
+        if self._newest(label) > self._newest(FULL):
             return False
         self._write(rows, label)
         return True
@@ -87,7 +90,7 @@ class KeyedTable(_StoredTable):
             cleared = clearing.select(*self.key, F.lit(True).alias(_CLEARED))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         self._write(rows, _CHANGES)
-        if len(versions.live_versions(self.spark, self.folder)) > self.compact_after:
+        if versions.last_number(self.spark, self.folder) - self._newest(FULL) >= self.compact_after:
             self.replace(self.read())
 
     def _combine(self, parts: Sequence[Version]) -> DataFrame:

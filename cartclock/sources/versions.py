@@ -20,6 +20,7 @@ VERSION_COLUMN = "version"
 FULL = "full"
 
 _MARKER = "_COMPLETE"
+_DIGITS = 10
 
 
 class NotPublishedError(FileNotFoundError):
@@ -34,32 +35,44 @@ class Version(NamedTuple):
     path: str
 
 
-def _list(spark: SparkSession, folder: str, containing: str = "") -> list[Version]:
-    found = []
-    for match in files.matching(spark, folder, f"{VERSION_COLUMN}=[0-9]*-*{containing}"):
-        path = match.removesuffix(containing)
-        number, _, label = path.rpartition("=")[2].partition("-")
-        found.append(Version(int(number), label, path))
-    return found
+def _newest_first(spark: SparkSession, folder: str, label: str = "*", complete: bool = False) -> Iterator[Version]:
+    marker = f"/{_MARKER}" if complete else ""
+    for match in files.matching(spark, folder, f"{VERSION_COLUMN}={'[0-9]' * _DIGITS}-{label}{marker}"):
+        path = match.removesuffix(marker)
+        name = path.rpartition("=")[2]
+        yield Version(int(name[:_DIGITS]), name[_DIGITS + 1 :], path)
+
+
+def newest_number(spark: SparkSession, folder: str, label: str) -> int:
+    """Return the number of the newest complete version with a label, or 0."""
+    return next((version.number for version in _newest_first(spark, folder, _checked(label), complete=True)), 0)
+
+
+def last_number(spark: SparkSession, folder: str) -> int:
+    """Return the number of the last version that was begun, or 0."""
+    return next((version.number for version in _newest_first(spark, folder)), 0)
 
 
 def is_versioned(spark: SparkSession, folder: str) -> bool:
     """Tell whether anything has ever begun to be published in a folder."""
-    return bool(_list(spark, folder))
+    return last_number(spark, folder) > 0
 
 
 def live_versions(spark: SparkSession, folder: str) -> list[Version]:
     """Return the newest complete full version and the complete versions after it, oldest first."""
-    complete = _list(spark, folder, f"/{_MARKER}")
-    newest_full = max((version.number for version in complete if version.label == FULL), default=0)
-    return [version for version in complete if version.number >= newest_full]
+    live = []
+    for version in _newest_first(spark, folder, complete=True):
+        live.append(version)
+        if version.label == FULL:
+            break
+    return live[::-1]
 
 
 def require_versions(spark: SparkSession, folder: str) -> list[Version]:
     """Return the live versions, or say clearly that there are none."""
     live = live_versions(spark, folder)
     if not live:
-        state = "was only half written" if _list(spark, folder) else "has not been written"
+        state = "was only half written" if is_versioned(spark, folder) else "has not been written"
         raise NotPublishedError(f"{folder} {state}; run the job that builds it")
     return live
 
@@ -71,17 +84,20 @@ def current(spark: SparkSession, folder: str) -> str:
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:
     """Return the paths of replaced and abandoned versions, which a retention policy may delete."""
-    live = live_versions(spark, folder)
-    newest = live[-1].number if live else 0
-    return [old.path for old in _list(spark, folder) if old.number < newest and old not in live]
+    live = {version.number for version in live_versions(spark, folder)}
+    newest = max(live, default=0)
+    return sorted(old.path for old in _newest_first(spark, folder) if old.number < newest and old.number not in live)
 
 
 @contextmanager
 def publish(spark: SparkSession, folder: str, label: str = FULL) -> Iterator[str]:
     """Yield a new path to write to. It becomes visible to readers if the block ends without an error."""
-    if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
-        raise ValueError(f"A version label may hold only letters, digits, '_', '.' and '-': {label!r}")
-    number = 1 + max((version.number for version in _list(spark, folder)), default=0)
-    path = f"{folder}/{VERSION_COLUMN}={number:010d}-{label}"
+    path = f"{folder}/{VERSION_COLUMN}={last_number(spark, folder) + 1:0{_DIGITS}d}-{_checked(label)}"
     yield path
     files.write_text(spark, f"{path}/{_MARKER}", "")
+
+
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
+        raise ValueError(f"A version label may hold only letters, digits, '_', '.' and '-': {label!r}")
+    return label

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartclock.jobs.profile import write_profile
 from cartclock.models import encoding
-from cartclock.models.encoding import Encoder, model_tables
+from cartclock.models.encoding import VECTOR, Encoder, model_tables
 from cartclock.operators import correlation, distributions, frequencies, profiling, scoring
 from cartclock.operators.cleaning import valid_picks
 from cartclock.operators.features import NUMERIC_FEATURES, build_features
@@ -131,7 +131,7 @@ def test_indicators_cover_the_known_values_and_nothing_else(spark, monkeypatch):
     encoder = Encoder.fit(known, ["weight", "box_type"])
     assert encoder.feature_names == ["weight", "box_type_B", "box_type_b", "box_type_ä"]
     later = frame(spark, [pick(box_type="b"), pick(box_type="new", weight=None), pick(box_type=None)])
-    assert [list(vector) for vector in values(later.select(encoder.vector()))] == [
+    assert [list(vector) for vector in values(encoder.vectoriser(later)(later), VECTOR)] == [
         [0.5, 0, 1, 0],
         [0, 0, 0, 0],
         [0.5, 0, 0, 0],

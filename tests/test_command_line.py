@@ -43,6 +43,12 @@ def test_a_named_query_takes_parameters(spark, run, small_data, tmp_path):
     assert set(values(spark.read.parquet(str(tmp_path / "result")), "place")) == {1, 2}
 
 
+def test_an_unknown_parameter_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "slowest_picks", "anywhere", "--set", "size=2"])
+    assert "the parameters of slowest_picks are: count" in capsys.readouterr().err
+
+
 def test_a_missing_snapshot_is_an_error_message(spark, tmp_path, caplog):
     assert main(["year", str(tmp_path / "nowhere")]) == 1
     assert "has not been written" in caplog.text

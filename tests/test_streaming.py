@@ -52,6 +52,13 @@ def _run_in_two_deliveries(spark, tmp_path, query, streamed):
 def test_a_replayed_batch_and_late_rows_leave_the_right_table(spark, tmp_path, name, streamed):
     result, data_dir = _run_in_two_deliveries(spark, tmp_path, getattr(streams, name), streamed)
     assert_matches_sql(result, getattr(streams_sql, name.upper()), data_dir)
+
+
+def test_state_that_grows_with_the_data_is_kept_in_rocksdb(spark, small_data, tmp_path):
+    job = monitors.order_progress(stream_table(spark, small_data, "picks"), str(tmp_path))
+    job.wait()
+    (state,) = job.queries[0].lastProgress.stateOperators
+    assert "rocksdbPutCount" in state.customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
