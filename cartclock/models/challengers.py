@@ -12,10 +12,9 @@ from itertools import product
 import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartclock.functions.numbers import band_number
@@ -26,6 +25,7 @@ from cartclock.models.yardsticks import predict_by_medians
 from cartclock.operators.correlation import co_moments
 from cartclock.operators.distributions import BAND_EDGES, equal_bin_histogram
 from cartclock.operators.features import PICK_FEATURES
+from cartclock.operators.quantiles import exact_quantiles
 from cartclock.schema import DURATION, MEASURES, PREDICTED_SECONDS
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -78,7 +78,8 @@ def random_forest(train: DataFrame) -> Scorer:
 def boosted_trees(train: DataFrame) -> Scorer:
     """Fit shallow trees one after another, each to the errors that remain."""
     prepare = _vectorised(train)
-    return _from_log(GBTRegressor(maxIter=10, maxDepth=4, stepSize=0.5, seed=_SEED).fit(prepare(train)), prepare)
+    trees = GBTRegressor(maxIter=10, maxDepth=4, stepSize=0.5, minWeightFractionPerNode=0.01, seed=_SEED)
+    return _from_log(trees.fit(prepare(train)), prepare)
 
 
 def neural_network(train: DataFrame) -> Scorer:
@@ -114,20 +115,20 @@ def mahalanobis(train: DataFrame) -> Scorer:
     """Score by the distance from the mean, in units of the spread in that direction."""
     pairs = {(row.column_a, row.column_b): row for row in co_moments(train, product(_SMOOTH, repeat=2)).collect()}
     covariance = np.array([[pairs[a, b].products / pairs[a, b].pair_count for b in _SMOOTH] for a in _SMOOTH])
-    score = F.sqrt(_squared_mahalanobis([pairs[name, name].mean_a for name in _SMOOTH], _widened(covariance)))
+    # A little variance in every direction keeps the matrix invertible if a measure is constant.
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance + 1e-6 * np.eye(len(_SMOOTH))))
+    centred = [F.col(name) - pairs[name, name].mean_a for name in _SMOOTH]
+    axes = (sum(value * factor for value, factor in zip(centred, factors)) for factors in whitening.tolist())
+    score = F.sqrt(sum(axis**2 for axis in axes))
     return lambda picks: picks.withColumn("score", score)
 
 
-def gaussian_mixture(train: DataFrame) -> Scorer:
-    """Score by the negative log-likelihood under the best-fitting of three Gaussians."""
-    examples = train.select(array_to_vector(F.array(*_SMOOTH)).alias("features"))
-    mixture = GaussianMixture(k=3, maxIter=10, seed=_SEED).fit(examples)
-    surprises = []
-    for share, (mean, spread) in zip(mixture.weights, mixture.gaussiansDF.collect()):
-        covariance = _widened(spread.toArray())
-        constant = np.linalg.slogdet(covariance).logabsdet / 2 - math.log(share)
-        surprises.append(_squared_mahalanobis(mean.toArray(), covariance) / 2 + float(constant))
-    return lambda picks: picks.withColumn("score", F.least(*surprises))
+def quantile_fences(train: DataFrame) -> Scorer:
+    """Score by the one measure that lies furthest from its median, in units of its 10% to 90% range."""
+    measures = train.unpivot([], _SMOOTH, "name", "value")
+    fences = exact_quantiles(measures, ["name"], "value", {"low": 0.1, "median": 0.5, "high": 0.9}).collect()
+    score = F.greatest(*(F.abs(F.col(name) - median) / (high - low or 1.0) for name, low, median, high in fences))
+    return lambda picks: picks.withColumn("score", score)
 
 
 def histogram_based(train: DataFrame, bins: int = 20) -> Scorer:
@@ -143,18 +144,6 @@ def histogram_based(train: DataFrame, bins: int = 20) -> Scorer:
     return lambda picks: picks.withColumn("score", sum(surprises))
 
 
-def _widened(covariance: np.ndarray) -> np.ndarray:
-    """Add a little variance in every direction, so that constant measures leave the matrix invertible."""
-    return covariance + 1e-6 * np.eye(len(covariance))
-
-
-def _squared_mahalanobis(mean: Sequence[float], covariance: np.ndarray) -> Column:
-    centred = [F.col(name) - float(middle) for name, middle in zip(_SMOOTH, mean)]
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
-    axes = [sum(value * factor for value, factor in zip(centred, factors)) for factors in whitening]
-    return sum(axis * axis for axis in axes)
-
-
 REGRESSORS: Sequence[Family] = (
     random_forest,
     boosted_trees,
@@ -163,4 +152,4 @@ REGRESSORS: Sequence[Family] = (
     group_medians,
     geometric_mean,
 )
-DETECTORS: Sequence[Family] = (cluster_based, mahalanobis, gaussian_mixture, histogram_based)
+DETECTORS: Sequence[Family] = (cluster_based, mahalanobis, quantile_fences, histogram_based)
