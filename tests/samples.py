@@ -139,7 +139,7 @@ def _awkward_pick(chance: random.Random, number: int) -> dict:
         weight=chance.choice([0.5, 1.5, 2.5, -0.2, round(chance.expovariate(0.2), 3)]),
         volume=chance.choice([1.0, 3.0, 0.0, round(chance.expovariate(0.002), 2)]),
         box_position_on_cart=float(chance.randrange(1, 25)),
-        box_type=chance.choice(["RED", "RED", "red", " RED", "GRÜN", "GRÜN", 'a;"b",c.d`', "", "NA"]),
+        box_type=chance.choice(["RED", "RED", "red", " RED", "GRÜN", "GRU\u0308N", 'a;"b",c.d`', "", "NA"]),
     )
     return {name: None if name in LOG_COLUMNS and chance.random() < 0.02 else value for name, value in row.items()}
 

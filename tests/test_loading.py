@@ -26,7 +26,7 @@ def _feed(spark, *rows):
 def test_ingest_aligns_layouts_and_accounts_for_every_line(spark, tmp_path, caplog):
     folder, other_order = tmp_path / "in 50% ü", ["aisle", *reversed(LOG_COLUMNS)]
     unreadable = export_line(pick(pick_end_date="soon"))
-    write_lines(folder / "a 1+1%.csv", ["﻿" + HEADER, export_line(pick(1)), "", unreadable, HEADER])
+    write_lines(folder / "a 1+1%.csv", ["\ufeff" + HEADER, export_line(pick(1)), "", unreadable, HEADER])
     write_lines(folder / "b.csv", [";".join(other_order), export_line(pick(2, box_type='x;"y'), other_order)], "\r\n")
     write_lines(folder / "c.csv", [HEADER])
     for stray in ("d.CSV", "e.csv.tmp", "old/f.csv", "year=2020/g.csv", "folder.csv/h.csv"):
@@ -81,7 +81,7 @@ def test_a_year_is_loaded_from_the_snapshot_alone_once_it_is_built(spark, tmp_pa
 
 
 def test_a_csv_snapshot_comes_back_without_loss(spark, tmp_path):
-    texts = [None, " a ", 'say "hi", twice', '"', "back\\slash\\", "#1", "GRÜN", "two\nlines", "c\r\nr\r", "na"]
+    texts = [None, " a ", 'say "hi", twice', '"', "back\\slash\\", "#1", "GRU\u0308N", "two\nlines", "c\r\nr\r", "na"]
     rows = [pick(0.000001, datetime(2020, 3, 29, 2, 30), los_pick_id=2**63 - 1, box_type=text) for text in texts]
     picks = valid_picks(frame(spark, [*rows, pick(weight=1e-7, volume=0.1 + 0.2, art_id=None)]))
     csv_snapshot.write_csv_snapshot(valid_picks(frame(spark, [pick(9)])), str(tmp_path))

@@ -31,7 +31,7 @@ LOG_TIMES = {
             *(None, "", "2020-01-06", "2020-01-06 13:31:34.467040", "2020-01-06-13.31.34.5-", "2020-01-06-a.b.c.d"),
             *("2020-02-30-00.00.00.000000", "2020-2-30-", "2020-01-06-24.00.00.000000", "2020-1-6-24.0.0.0"),
             *("2020-01-06-13.31.60.000000", "2020-01-06-13.31.34.1000000", "2020-01-06-13.31.34.", "10000-1-1-"),
-            *("0000-01-01-00.00.00.000000", "+2020-1-6-", "2020-1-6-1.2.3.4\n", "\t2020-1-6-", "٢020-1-6-"),
+            *("0000-01-01-00.00.00.000000", "+2020-1-6-", "2020-1-6-1.2.3.4\n", "\t2020-1-6-", "\u0662020-1-6-"),
         ]
     ),
 }
