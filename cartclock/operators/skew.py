@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from cartclock.session import broadcast_bytes, part_rows, task_rows
 
@@ -83,7 +83,19 @@ def lookup(
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
-    row_size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-    return table.agg(F.sum(row_size)).first()[0] or 0
+    fields = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return table.agg(F.sum(sum(fields, F.lit(_BYTES_PER_ROW)))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """Return about how much room a value takes in one of Spark's rows."""
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = F.array_size(value).cast("long") * _BYTES_PER_FIELD
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content.cast("long"), lambda total, x: total + _value_bytes(x, kind.elementType))
+    return F.coalesce(content.cast("long"), F.lit(0)) + _BYTES_PER_FIELD
