@@ -1,5 +1,7 @@
 """The Spark session and the two size limits that decide how operators handle large data."""
 
+import time
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,7 +12,8 @@ from pyspark.sql import SparkSession
 TASK_ROWS_SETTING = "spark.cartclock.taskRows"
 BROADCAST_BYTES_SETTING = "spark.cartclock.broadcastBytes"
 
-_CONCURRENT_JOBS = 16
+_HELPERS = ThreadPoolExecutor(16, thread_name_prefix="cartclock")
+_SECONDS_BETWEEN_CANCELS = 0.1
 
 Result = TypeVar("Result")
 
@@ -37,7 +40,36 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    """Run independent Spark actions side by side and return their results in order.
+
+    If one fails, the Spark jobs of the others are cancelled, and its error is raised once they have all
+    stopped. Calls may nest: they share one pool of helper threads, and each caller works through its own
+    actions too, so none ever waits for a free helper.
+    """
+    context, tag = spark.sparkContext, f"cartclock-{uuid.uuid4().hex}"
+    numbered = list(enumerate(actions))
+    waiting, running, results, failures = iter(numbered), set(), {}, []
+
+    def work() -> None:
+        context.addJobTag(tag)
+        for number, action in waiting:
+            running.add(number)
+            try:
+                if not failures:
+                    results[number] = action()
+            except BaseException as error:
+                failures.append(error)
+            running.remove(number)
+        context.removeJobTag(tag)
+        # An action that is between two jobs just now is caught by a later call.
+        while failures and running:
+            context.cancelJobsWithTag(tag)
+            time.sleep(_SECONDS_BETWEEN_CANCELS)
+
+    helpers = [_HELPERS.submit(inheritable_thread_target(spark)(work)) for _ in numbered[1:]]
+    work()
+    for helper in [helper for helper in helpers if not helper.cancel()]:
+        helper.result()
+    if failures:
+        raise failures[0]
+    return [results[number] for number, _ in numbered]
