@@ -13,6 +13,7 @@ VALUE_TYPES = {"id_value": "bigint", "number_value": "double", "text_value": "st
 VALUE_COLUMNS = tuple(VALUE_TYPES)
 
 _COPIES_PER_CHUNK = 100_000
+_INLINED_CONVERTERS = 2
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -32,18 +33,21 @@ def convert_columns(rows: DataFrame, converters: Mapping[str, Callable[[Column],
 
     Spark pushes a filter below a projection by copying the projected expressions into it, once for
     each mention. It doesn't do so below a generator, so the results come from one that yields one row.
-    Columns with the same converter share one copy of its expression, which keeps the generated code
-    small enough for the JVM to compile.
+    The JVM doesn't compile a generated method that holds many such expressions. So beyond a few columns,
+    those with the same converter share one copy of it, as a lambda.
     """
-    shared = defaultdict(list)
-    for name, converter in converters.items():
-        shared[converter].append(name)
-    arrays = (F.transform(F.array(*names), converter).alias(names[0]) for converter, names in shared.items())
-    generated = rows.withColumn("_converted", F.explode(F.array(F.struct(*arrays))))
-    results = {
-        name: F.col("_converted")[names[0]][index] for names in shared.values() for index, name in enumerate(names)
-    }
-    return generated.withColumns(results).drop("_converted")
+    if len(converters) <= _INLINED_CONVERTERS:
+        fields = [converter(F.col(name)).alias(name) for name, converter in converters.items()]
+        results = {name: F.col("_converted")[name] for name in converters}
+    else:
+        shared = defaultdict(list)
+        for name, converter in converters.items():
+            shared[converter].append(name)
+        fields = [F.transform(F.array(*names), converter).alias(names[0]) for converter, names in shared.items()]
+        results = {
+            name: F.col("_converted")[names[0]][index] for names in shared.values() for index, name in enumerate(names)
+        }
+    return rows.withColumn("_converted", F.explode(F.array(F.struct(*fields)))).withColumns(results).drop("_converted")
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -33,11 +33,13 @@ def exact_quantiles(
     fractions: Mapping[str, float],
     weight: str | None = None,
     count_as: str | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Return one row per group that has a non-null value, with one column per entry of ``fractions``.
 
     Quantile q lies at position q*(n-1) among the n sorted values, interpolating linearly. ``weight``
     names a column that tells how often each value occurs; ``count_as`` adds n under that name.
+    ``sizes`` may hold each group's ``GROUP_ROWS``, which saves the scan that looks for large groups.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"Quantile fractions must lie between 0 and 1: {dict(fractions)}")
@@ -46,7 +48,7 @@ def exact_quantiles(
         F.col(value).cast("double").alias("_value"),
         (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("_weight"),
     )
-    large = large_groups(values, keys)
+    large = large_groups(values, keys) if sizes is None else large_groups(sizes, keys, GROUP_ROWS)
     if large is not None:
         values = _condense(values, large, keys, list(fractions.values()))
     count = [F.sum("_weight").alias(count_as)] if count_as else []
@@ -64,8 +66,8 @@ def summarise(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], *aggregates: Column
 ) -> DataFrame:
     """Return one row per group: ordinary aggregates, followed by exact quantiles of ``value``."""
-    quantiles = exact_quantiles(rows, keys, value, fractions)
-    return side_by_side(keys, rows.groupBy(*keys).agg(*aggregates), quantiles)
+    groups = materialize(rows.groupBy(*keys).agg(*aggregates, F.count(value).alias(GROUP_ROWS)))
+    return side_by_side(keys, groups.drop(GROUP_ROWS), exact_quantiles(rows, keys, value, fractions, sizes=groups))
 
 
 def _with_positions(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

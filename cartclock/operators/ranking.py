@@ -55,9 +55,12 @@ def with_place(rows: DataFrame, order: Order) -> DataFrame:
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """Keep each group's first ``count`` rows and number them in ``place``.
 
-    For a count under 1,000 Spark applies the limit in every task before the shuffle, so the size of a
-    group doesn't matter.
+    For a small count Spark applies the limit in every task before the shuffle, so the size of a group
+    doesn't matter. For a larger one, large groups are numbered by several tasks.
     """
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = row_numbers(rows, keys, order, "place").where(F.col("place") <= count)
+        return numbered.withColumn("place", F.col("place").cast("int"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 

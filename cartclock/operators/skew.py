@@ -70,7 +70,10 @@ def lookup(
     """
     if _size_in_bytes(table) <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
-    large = large_groups(table, keys, count_column) if count_column else large_groups(rows, keys)
+    if count_column:
+        large = large_groups(table, keys, count_column)
+    else:
+        large = None if rows.isStreaming else large_groups(rows, keys)
     if large is None:
         return rows.join(table, list(keys), how)
 

@@ -12,7 +12,7 @@ from cartclock.operators.quantiles import exact_quantiles, summarise
 from cartclock.operators.ranking import top_per_group
 from cartclock.schema import DURATION, START, extended
 from cartclock.sources.tables import small_table
-from cartclock.workspace import materialize
+from cartclock.workspace import stage
 
 MEDIAN = {"median_seconds": 0.5}
 
@@ -52,7 +52,7 @@ def duration_at_extremes(picks: DataFrame, columns: Sequence[str], count: int =
     Rows are in stacked form, and ``place`` numbers a column's kept values in ascending order. The
     values are chosen first, so that medians are computed for those few groups only.
     """
-    picks = materialize(picks.select(*columns, DURATION))
+    picks = stage(picks.select(*columns, DURATION))
     values = stack_columns(picks, columns).where(has_value()).distinct()
     lowest = top_per_group(values, ["column_name"], VALUE_COLUMNS, count)
     highest = top_per_group(values, ["column_name"], [F.desc(name) for name in VALUE_COLUMNS], count)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartclock.operators.frames import repeat_rows, side_by_side, union_all
 from cartclock.operators.quantiles import exact_quantiles, quantile_of
-from cartclock.operators.ranking import row_numbers, running_totals
+from cartclock.operators.ranking import row_numbers, running_totals, top_per_group
 from cartclock.operators.skew import GROUP_ROWS, large_groups, lookup
 from cartclock.session import TASK_ROWS_SETTING
 from cartclock.sources.tables import small_table
@@ -90,6 +90,13 @@ def test_a_group_of_exact_copies_is_numbered_by_many_tasks(spark):
         assert _largest_partition(numbered) <= 4_000
 
 
+def test_a_long_top_list_of_a_large_group_is_numbered_by_many_tasks(spark):
+    with settings(spark, {TASK_ROWS_SETTING: "1000", **UNCOALESCED}):
+        top = top_per_group(spark.range(8_000).withColumn("key", F.col("id") * 0), ["key"], [F.desc("id")], 6_000)
+        assert sorted(values(top, "place", "id")) == [(place, 8_000 - place) for place in range(1, 6_001)]
+        assert _largest_partition(top) <= 3_000
+
+
 def test_sampling_finds_the_hot_key_among_many_small_ones(spark):
     rows = spark.range(3_000_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     ((key, size),) = values(large_groups(rows, ["key"]), "key", GROUP_ROWS)
