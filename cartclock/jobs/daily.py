@@ -8,7 +8,7 @@ from cartclock.functions.times import day_of, month_of
 from cartclock.operators.quantiles import summarise
 from cartclock.operators.summaries import MEDIAN, pick_count
 from cartclock.schema import DURATION, SNAPSHOT, SNAPSHOT_COLUMNS, START, extended
-from cartclock.sources.stored import AppendTable, KeyedTable
+from cartclock.sources.stored import AppendTable, KeyedTable, date_range
 
 _PICKS = extended(SNAPSHOT, delivery=StringType(), pick_date=DateType(), pick_month=DateType())
 _SUMMARY = extended(
@@ -25,7 +25,9 @@ class DailyMedians:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.picks = AppendTable(spark, f"{folder}/picks", _PICKS, partition_by=["pick_month"])
-        self.summary = KeyedTable(spark, f"{folder}/summary", _SUMMARY, key=["pick_date"])
+        self.summary = KeyedTable(
+            spark, f"{folder}/summary", _SUMMARY, key=["pick_date"], key_range=date_range("pick_date")
+        )
 
     def initialise(self, picks: DataFrame) -> None:
         """Store valid picks and their summary, in place of anything earlier."""
@@ -36,7 +38,7 @@ class DailyMedians:
         """Add a delivery of valid picks and refresh the summary rows of the dates it touches.
 
         After a stop, call this again with the same name: the picks are stored only once, and the
-        refresh works from what is stored.
+        refresh works from what is stored. Other picks under a used name raise ``DeliveryConflictError``.
         """
         self.picks.append(_stored(picks, delivery), delivery)
         stored = self.picks.read()

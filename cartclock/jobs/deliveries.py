@@ -13,7 +13,7 @@ from cartclock.operators.skew import lookup
 from cartclock.schema import SNAPSHOT, TABLES, extended
 from cartclock.session import run_together
 from cartclock.sources import versions
-from cartclock.sources.stored import KeyedTable
+from cartclock.sources.stored import KeyedTable, date_range, id_range
 from cartclock.sources.tables import write_table
 from cartclock.workspace import materialize, stage
 
@@ -41,7 +41,8 @@ def quarantine(delivery: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def loaded_exports(spark: SparkSession, folder: str) -> KeyedTable:
     """Return the table that ``load_whole_exports`` fills."""
-    return KeyedTable(spark, folder, extended(SNAPSHOT, export_date=DateType()), key=["export_date"])
+    schema = extended(SNAPSHOT, export_date=DateType())
+    return KeyedTable(spark, folder, schema, key=["export_date"], key_range=date_range("export_date"))
 
 
 def load_whole_exports(delivery: DataFrame, folder: str) -> DataFrame:
@@ -62,7 +63,7 @@ def load_whole_exports(delivery: DataFrame, folder: str) -> DataFrame:
     approved_rows = lookup(delivery, approved, ["export_date"], "left_semi")
     table.upsert(cleaning.valid_picks(cleaning.parse_times(approved_rows)), clearing=approved)
 
-    loaded = table.read().groupBy("export_date").agg(F.count("*").alias("loaded_rows"))
+    loaded = table.read_keys(exports).groupBy("export_date").agg(F.count("*").alias("loaded_rows"))
     return exports.join(loaded, "export_date", "left").fillna({"loaded_rows": 0})
 
 
@@ -70,7 +71,8 @@ class LatestPicks:
     """A stored table with the latest valid version of each pick, and the ``source`` it came from."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, extended(TABLES["picks"], source=StringType()), key=["los_pick_id"])
+        schema = extended(TABLES["picks"], source=StringType())
+        self.table = KeyedTable(spark, folder, schema, key=["los_pick_id"], key_range=id_range("los_pick_id"))
 
     def initialise(self, pick_log: DataFrame) -> None:
         """Fill the table from a pick log with parsed times."""
@@ -79,9 +81,7 @@ class LatestPicks:
     def merge(self, delivery: DataFrame) -> None:
         """Insert a delivery's new picks and replace older versions. Only the picks it names are written."""
         arrived = stage(self._candidates(cleaning.parse_times(delivery), FEED_SOURCE))
-        ids = arrived.select("los_pick_id").distinct()
-        rivals = lookup(self.table.read_or_empty(), ids, ["los_pick_id"], "left_semi")
-        self.table.upsert(self._winners(rivals.unionByName(arrived)))
+        self.table.upsert(self._winners(self.table.read_keys(arrived).unionByName(arrived)))
 
     def _candidates(self, rows: DataFrame, source: str) -> DataFrame:
         return cleaning.valid_picks(rows).withColumn("source", F.lit(source)).select(*self.table.schema.names)

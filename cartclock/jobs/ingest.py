@@ -21,11 +21,13 @@ def ingest_exports(spark: SparkSession, exports_folder: str, snapshot_folder: st
     All other lines are set aside with their reason. Each file's counts and the total are logged.
     """
     snapshot = Snapshot(spark, snapshot_folder)
-    snapshot.replace_with_lines(exports.triage_lines(exports.export_lines(spark, exports_folder)))
-    report = sorted(exports.file_counts(snapshot.lines()).select("file_path", "data_lines", "kept_rows").collect())
-    for file in report:
+    snapshot.replace_with_lines(exports.triage_lines(exports.export_folder(spark, exports_folder).read()))
+    report = exports.file_counts(snapshot.lines()).select("file_path", "data_lines", "kept_rows").orderBy("file_path")
+    picks = files = 0
+    for file in report.toLocalIterator():
         log.info("Read %s: %d data lines, %d picks kept", *file)
-    log.info("The snapshot holds %d picks from %d files", sum(file.kept_rows for file in report), len(report))
+        picks, files = picks + file.kept_rows, files + 1
+    log.info("The snapshot holds %d picks from %d files", picks, files)
     return snapshot.picks()
 
 

@@ -12,6 +12,7 @@ from cartclock.functions.text import null_if_missing
 from cartclock.functions.times import duration_text, elapsed_microseconds
 from cartclock.schema import CSV_SNAPSHOT, END, START
 from cartclock.sources import delimited, versions
+from cartclock.sources.text_files import TextFolder
 
 # Spark's defaults would cut times to milliseconds, trim blanks and escape quotes with a backslash.
 _FORMAT = {
@@ -26,11 +27,15 @@ _FORMAT = {
 
 
 def write_csv_snapshot(picks: DataFrame, folder: str) -> str:
-    """Publish valid picks as the folder's snapshot, in place of any earlier one, and return its path."""
+    """Publish valid picks as the folder's snapshot, in place of any earlier one, and return its path.
+
+    Other tools know nothing of versions, so earlier snapshots are shelved where their readers don't look.
+    """
     rows = picks.withColumn("pick_diff", duration_text(elapsed_microseconds(START, END)))
     indexed = rows.select(F.monotonically_increasing_id().alias(""), *CSV_SNAPSHOT.names)
     with versions.publish(picks.sparkSession, folder) as path:
         indexed.write.options(**_FORMAT).csv(path)
+    versions.shelve_superseded(picks.sparkSession, folder)
     return path
 
 
@@ -48,4 +53,4 @@ def parse_saved_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     folder that ``write_csv_snapshot`` keeps, only the current version is read.
     """
     path = versions.current(spark, folder) if versions.is_versioned(spark, folder) else folder
-    return delimited.parse_lines(delimited.read_lines(spark, path, recursive=True), ",", CSV_SNAPSHOT)
+    return delimited.parse_lines(TextFolder(spark, path, recursive=True).read(), ",", CSV_SNAPSHOT)

@@ -1,77 +1,32 @@
 """Delimited text files whose layout differs from file to file.
 
 Spark's CSV reader binds one schema to all files by position. Here the files are read as lines instead,
-so large files are still split over many tasks; a first scan finds each file's header, and every line
-is then cut up by the positions that its own header gives.
+so large files are still split over many tasks, and every line is cut up by the positions that the header
+of its own file gives.
 """
 
-import logging
 from collections.abc import Sequence
-from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from cartclock.functions.text import null_if_missing, number, split_fields, whole_number
 from cartclock.functions.times import iso_time
 from cartclock.operators.frames import convert_columns, repeat_rows
 from cartclock.operators.skew import lookup
-from cartclock.sources import files
+from cartclock.sources.text_files import TextFiles
 from cartclock.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
-
 _PARSERS = {
     LongType(): whole_number,
     DoubleType(): number,
     TimestampNTZType(): iso_time,
     StringType(): null_if_missing,
 }
-_LATER_SPLIT = 2**63 - 1
-
-
-def scan_text(spark: SparkSession, reader: Reader, folder: str, pattern: str, recursive: bool) -> DataFrame:
-    """Return file_path, split_start and line_text for the files in ``folder`` whose names match a glob.
-
-    ``file_path`` starts with the folder's own name. ``reader`` is a batch or a stream reader.
-    """
-    for hidden in files.matching(spark, folder, f"_{pattern}"):
-        if not hidden.endswith(("/_SUCCESS", "/_COMPLETE")):
-            log.warning("Spark takes %s for a marker file and won't read it; rename it to load it", hidden)
-    location = files.encoded_location(spark, folder)
-    uri = F.col("_metadata.file_path")
-    below_folder = F.substr(uri, F.instr(uri, f"{location}/") + len(location) + 1)
-    encoded_path = F.concat(F.lit(f"{location.rpartition('/')[2]}/"), below_folder)
-
-    # Looking up recursively keeps Spark from taking subfolders for partitions. The filter then
-    # prunes whole files before they are opened.
-    text = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern, lineSep="\n").text(folder)
-    if not recursive:
-        text = text.where(~below_folder.contains("/"))
-    line = F.col("value")
-    return text.select(
-        F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
-    )
-
-
-def in_file_order(text: DataFrame) -> DataFrame:
-    """Give unshuffled rows of ``scan_text`` a ``line_no`` that is lowest on each file's first line."""
-    line_no = F.when(F.col("split_start") == 0, F.monotonically_increasing_id()).otherwise(_LATER_SPLIT)
-    return text.select("file_path", line_no.alias("line_no"), "line_text")
-
-
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
-    """Read a folder of text files as file_path, line_no and line_text."""
-    return in_file_order(scan_text(spark, spark.read, folder, pattern, recursive))
 
 
-def parse_lines(lines: DataFrame, separator: str, schema: StructType) -> DataFrame:
+def parse_lines(text: TextFiles, separator: str, schema: StructType) -> DataFrame:
     """Return every line as file_path, line_text, line_kind and the columns of ``schema``.
 
     Columns are matched by exact name; where a header has a name twice, the first counts. A field is null
@@ -79,14 +34,12 @@ def parse_lines(lines: DataFrame, separator: str, schema: StructType) -> DataFra
     for the first line and its repetitions, or 'data'.
     """
     places = {name: f"_place_of_{name}" for name in schema.names}
-    beginnings = lines.where(F.col("line_no") < _LATER_SPLIT)
-    headers = beginnings.groupBy("file_path").agg(F.min_by("line_text", "line_no").alias("_header"))
-    named = headers.withColumn("_names", split_fields(F.col("_header"), separator))
+    named = text.headers.withColumn("_names", split_fields(F.col("header"), separator))
     layouts = named.withColumns({place: F.array_position("_names", name) for name, place in places.items()})
-    laid_out = lookup(lines.select("file_path", "line_text"), materialize(layouts.drop("_names")), ["file_path"])
+    laid_out = lookup(text.lines.select("file_path", "line_text"), materialize(layouts.drop("_names")), ["file_path"])
 
     line = F.col("line_text")
-    kind = F.when(line == "", "empty").when(line == F.col("_header"), "header").otherwise("data")
+    kind = F.when(line == "", "empty").when(line == F.col("header"), "header").otherwise("data")
     split = laid_out.withColumns({"line_kind": kind, "_fields": split_fields(line, separator)})
     texts = (F.get("_fields", F.col(place).cast("int") - 1).alias(name) for name, place in places.items())
     fields = split.select("file_path", "line_text", "line_kind", *texts)

@@ -9,20 +9,15 @@ from cartclock.functions.text import split_fields
 from cartclock.operators.cleaning import triage
 from cartclock.schema import LOG_COLUMNS, RAW_LOG, START
 from cartclock.sources import delimited
-from cartclock.sources.tables import file_stream
+from cartclock.sources.text_files import TextFiles, TextFolder
 
 SEPARATOR = ";"
 SUFFIX = ".csv"
 
 
-def export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the lines of a folder's exports."""
-    return delimited.read_lines(spark, folder, f"*{SUFFIX}")
-
-
-def stream_export_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Watch a folder for exports. A batch holds whole files, and ``in_file_order`` turns it into lines."""
-    return delimited.scan_text(spark, file_stream(spark, files_per_batch), folder, f"*{SUFFIX}", recursive=False)
+def export_folder(spark: SparkSession, folder: str) -> TextFolder:
+    """Return a folder's exports, to be read or watched."""
+    return TextFolder(spark, folder, SUFFIX)
 
 
 def archived_export_lines(archive: DataFrame, folder: str) -> DataFrame:
@@ -30,16 +25,16 @@ def archived_export_lines(archive: DataFrame, folder: str) -> DataFrame:
     return archive.where(F.col("file_path").rlike(rf"\A{re.escape(folder)}/[^/]*{re.escape(SUFFIX)}\z"))
 
 
-def raw_picks(lines: DataFrame) -> DataFrame:
+def raw_picks(text: TextFiles) -> DataFrame:
     """Return one typed row per data line, with its ``file_path``. Times stay text and nothing is dropped."""
-    return delimited.data_lines(delimited.parse_lines(lines, SEPARATOR, RAW_LOG), ["file_path", *LOG_COLUMNS])
+    return delimited.data_lines(delimited.parse_lines(text, SEPARATOR, RAW_LOG), ["file_path", *LOG_COLUMNS])
 
 
-def triage_lines(lines: DataFrame) -> DataFrame:
+def triage_lines(text: TextFiles) -> DataFrame:
     """Parse every line, headers and empty lines too. ``reason`` is null exactly for the valid picks."""
     kind = F.col("line_kind")
-    reason = F.when(kind == "data", F.col("reason")).otherwise(kind)
-    return triage(delimited.parse_lines(lines, SEPARATOR, RAW_LOG)).withColumn("reason", reason)
+    reason = F.coalesce("reason", F.when(kind != "data", kind))
+    return triage(delimited.parse_lines(text, SEPARATOR, RAW_LOG)).withColumn("reason", reason)
 
 
 def file_counts(triaged: DataFrame) -> DataFrame:

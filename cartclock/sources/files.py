@@ -1,29 +1,72 @@
 """The few file operations that DataFrames lack, on any Hadoop-compatible file system."""
 
+import codecs
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def escaped(path: str) -> str:
+    """Return a glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _statuses(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    system, location = _locate(spark, f"{escaped(folder)}/{pattern}")
+    return system.globStatus(location) or []
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """Yield the paths below ``folder`` that match a glob pattern, in descending order.
 
     Each path costs calls into the JVM, so a caller that needs only the last names can stop early.
     """
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    for status in reversed(system.globStatus(location) or []):
+    for status in reversed(_statuses(spark, folder, pattern)):
         yield status.getPath().toString()
 
 
+def names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Yield the names of the non-empty files directly in an existing folder that match a glob pattern."""
+    _existing(spark, folder)
+    for status in _statuses(spark, folder, pattern):
+        if status.isFile() and status.getLen():
+            yield status.getPath().getName()
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield the relative paths of all non-empty files below an existing folder."""
+    system, location = _existing(spark, folder)
+    root, statuses = system.makeQualified(location).toString().rstrip("/"), system.listFiles(location, True)
+    while statuses.hasNext():
+        if (status := statuses.next()).getLen():
+            yield status.getPath().toString().removeprefix(f"{root}/")
+
+
+def _existing(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        raise FileNotFoundError(f"{folder} does not exist")
+    return system, location
+
+
+def own_name(spark: SparkSession, path: str) -> str:
+    """Return the last step of a path, even if it is given as '.'."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).getName()
+
+
 def encoded_location(spark: SparkSession, path: str) -> str:
     """Return host and absolute path, percent-encoded as they are in ``_metadata.file_path``."""
     system, location = _locate(spark, path)
@@ -51,6 +94,41 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """Read a file up to its first line feed. Like Spark, decompress it and leave out a byte order mark."""
+    system, location = _locate(spark, path)
+    codec = _hadoop(spark, "io.compress.CompressionCodecFactory")(system.getConf()).getCodec(location)
+    stream, line = system.open(location), _hadoop(spark, "io.Text")()
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        _hadoop(spark, "util.LineReader")(stream, b"\n").readLine(line)
+    finally:
+        stream.close()
+    return bytes(line.copyBytes()).removeprefix(codecs.BOM_UTF8)
+
+
+def copy_once(spark: SparkSession, source: str, target: str, via: str) -> None:
+    """Copy a file unless ``target`` exists. It is written as ``via`` first, so the target appears whole."""
+    system, location = _locate(spark, target)
+    if not system.exists(location):
+        _hadoop(spark, "fs.FileUtil").copy(*_locate(spark, source), *_locate(spark, via), False, system.getConf())
+        move(spark, via, target)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or a folder a path that is not in use, on the same file system."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder in ``parent`` that lasts until the application ends."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"

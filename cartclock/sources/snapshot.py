@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType
 
 from cartclock.operators.cleaning import with_duration
 from cartclock.schema import LOG, SNAPSHOT, SNAPSHOT_COLUMNS, START, extended
-from cartclock.sources import versions
+from cartclock.sources import delimited, versions
 from cartclock.sources.stored import AppendTable
 
 _STORED = extended(
@@ -60,8 +60,9 @@ class Snapshot:
         return self._table.read_or_empty().where("kept").select("file_path", *SNAPSHOT_COLUMNS)
 
     def set_aside(self) -> DataFrame:
-        """Read file_path, line_text and reason of the lines that gave no valid pick."""
-        return self._table.read().where(~F.col("kept")).select("file_path", "line_text", "reason")
+        """Read file_path, line_text and reason of the data lines that gave no valid pick."""
+        rejected = self._table.read().where(~F.col("kept")).select("file_path", "line_text", "line_kind", "reason")
+        return delimited.data_lines(rejected, ["file_path", "line_text", "reason"])
 
     def lines(self) -> DataFrame:
         """Read one row for every line that was loaded, kept or not."""

@@ -1,21 +1,38 @@
 """Parquet tables that jobs replace, append to or update, one complete version at a time."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
 from cartclock.operators.skew import lookup
 from cartclock.schema import extended
-from cartclock.sources import versions
+from cartclock.sources import files, versions
 from cartclock.sources.tables import small_table
-from cartclock.sources.versions import FULL, VERSION_COLUMN, Version
+from cartclock.sources.versions import CHANGES, FOLDED, FULL, VERSION_COLUMN
 from cartclock.workspace import materialize
 
-_CHANGES = "changes"
 _CLEARED = "key_cleared"
+_PARTITION = "key_range"
+# Key ranges wrap around after this many, so that scattered keys can't make a folder each.
+_MAX_PARTITIONS = 1_024
+
+
+class DeliveryConflictError(ValueError):
+    """A delivery's name has been used before, for other rows."""
+
+
+def id_range(column: str) -> Column:
+    """Number the runs of about four million consecutive ids. Where ids rise with time, new ones share a run."""
+    return F.shiftright(column, 22)
+
+
+def date_range(column: str) -> Column:
+    """Number the runs of 64 consecutive days that the values of a date or time column lie in."""
+    return F.shiftright(F.unix_date(F.col(column).cast("date")), 6)
 
 
 @dataclass(frozen=True)
@@ -23,64 +40,88 @@ class _StoredTable:
     spark: SparkSession
     folder: str
     schema: StructType
-    partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Tell whether any write to the table has finished."""
         return bool(versions.live_versions(self.spark, self.folder))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._write(rows, FULL)
-
     def read(self) -> DataFrame:
         """Return the table's rows. Raises ``NotPublishedError`` if no write has finished."""
-        return self._combine(versions.require_versions(self.spark, self.folder)).select(*self.schema.names)
+        parts = versions.require_versions(self.spark, self.folder)
+        return self._scan(part.path for part in parts).select(*self.schema.names)
 
     def read_or_empty(self) -> DataFrame:
         """Return the table's rows, or none if no write has finished."""
         return self.read() if self.exists() else small_table(self.spark, [], self.schema)
 
-    def _newest(self, label: str) -> int:
-        return versions.newest_number(self.spark, self.folder, label)
-
-    def _write(self, rows: DataFrame, label: str) -> None:
+    def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str]) -> None:
         with versions.publish(self.spark, self.folder, label) as path:
-            rows.write.partitionBy(list(self.partition_by)).parquet(path)
+            rows.write.partitionBy(list(partition_by)).parquet(path)
 
-    def _scan(self, parts: Sequence[Version]) -> DataFrame:
-        stored = extended(self.schema, **{_CLEARED: BooleanType(), VERSION_COLUMN: StringType()})
-        reader = self.spark.read.schema(stored).option("basePath", self.folder)
-        return reader.parquet(*(part.path for part in parts))
-
-    def _combine(self, parts: Sequence[Version]) -> DataFrame:
-        return self._scan(parts)
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        stored, paths = extended(self.schema, **{_CLEARED: BooleanType(), VERSION_COLUMN: StringType()}), list(paths)
+        if not paths:
+            return small_table(self.spark, [], stored)
+        return self.spark.read.schema(stored).option("basePath", self.folder).parquet(*paths).select(*stored.names)
 
 
 @dataclass(frozen=True)
 class AppendTable(_StoredTable):
     """A table that grows by named deliveries, each of which is stored at most once."""
 
+    partition_by: Sequence[str] = ()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        self._write(rows, FULL, self.partition_by)
+
     def append(self, rows: DataFrame, delivery: str) -> bool:
-        """Add ``rows`` unless this delivery is stored already, and tell whether they were added."""
+        """Add ``rows`` unless this delivery is stored already, and tell whether they were added.
+
+        Raises ``DeliveryConflictError`` if what is stored under that name differs from ``rows``.
+        """
         label = f"add-{delivery}"
-        if self._newest(label) > self._newest(FULL):
-            return False
-        self._write(rows, label)
-        return True
+        earlier, base = (versions.newest(self.spark, self.folder, name) for name in (label, FULL))
+        if earlier is None or (base is not None and base.number > earlier.number):
+            self._write(rows, label, self.partition_by)
+            return True
+        if self._fingerprint(rows) != self._fingerprint(self._scan([earlier.path])):
+            raise DeliveryConflictError(f"{self.folder} holds other rows as delivery {delivery!r}; choose a new name")
+        return False
+
+    def _fingerprint(self, rows: DataFrame) -> tuple:
+        """Return the count and the summed hashes of rows. Spark's hashes skip nulls, hence the null flags."""
+        content = F.xxhash64(*self.schema.names, *map(F.isnull, self.schema.names))
+        return tuple(rows.to(self.schema).agg(F.count("*"), F.sum(content.cast("decimal(28,0)"))).first())
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(_StoredTable):
     """A table in which newer rows replace all older rows with the same non-null ``key``.
 
-    An update writes only the changed rows, and reading lays the changes over the rest. After
-    ``compact_after`` updates they are folded into one version, which keeps reads cheap.
+    It is partitioned by ``key_range``, a number computed from the key, such as ``id_range``. An update
+    writes only the changed rows. Reading lays the changes over their own partitions and scans all others
+    plainly. After ``compact_after`` updates, the changed partitions, and only those, are written anew.
     """
 
     key: Sequence[str]
+    key_range: Column
     compact_after: int = 50
 
+    def read(self) -> DataFrame:
+        """Return the table's rows. Raises ``NotPublishedError`` if no write has finished."""
+        versions.require_versions(self.spark, self.folder)
+        return self._read_partitions(range(_MAX_PARTITIONS))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """Return the stored rows, if any, of the keys in a stored table. Only their partitions are read."""
+        partitions = {number for (number,) in keys.select(self._partition()).distinct().collect()}
+        return lookup(self._read_partitions(partitions), keys.select(*self.key).distinct(), self.key, "left_semi")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        self._write_partitions(rows, FULL)
+
     def upsert(self, rows: DataFrame, clearing: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows``. Repeating the call changes nothing.
 
@@ -89,16 +130,44 @@ class KeyedTable(_StoredTable):
         if clearing is not None:
             cleared = clearing.select(*self.key, F.lit(True).alias(_CLEARED))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
-        self._write(rows, _CHANGES)
-        if versions.last_number(self.spark, self.folder) - self._newest(FULL) >= self.compact_after:
-            self.replace(self.read())
-
-    def _combine(self, parts: Sequence[Version]) -> DataFrame:
-        rows = self._scan(parts[:1])
-        if len(parts) > 1:
-            changes = self._scan(parts[1:])
-            newest = materialize(changes.groupBy(*self.key).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN)))
-            if len(parts) > 2:
-                changes = lookup(changes, newest, newest.columns, "left_semi")
-            rows = lookup(rows, newest.select(*self.key), self.key, "left_anti").unionByName(changes)
-        return rows.where(F.isnull(_CLEARED))
+        self._write_partitions(rows, CHANGES)
+        if sum(part.label == CHANGES for part in versions.live_versions(self.spark, self.folder)) >= self.compact_after:
+            settled, changes = self._layout(range(_MAX_PARTITIONS))
+            # The marks of cleared keys stay, so that a partition that has lost all its rows is replaced too.
+            self._write_partitions(self._overlay(settled, changes).drop(VERSION_COLUMN), FOLDED)
+
+    def _partition(self) -> Column:
+        return F.pmod(self.key_range, F.lit(_MAX_PARTITIONS))
+
+    def _write_partitions(self, rows: DataFrame, label: str) -> None:
+        # Rebalancing spares each task a file per partition, and still divides a large partition among tasks.
+        self._write(rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION), label, [_PARTITION])
+
+    def _layout(self, wanted: Collection[int]) -> tuple[dict[int, str], dict[int, list[str]]]:
+        """Return by partition the folder of its settled rows, and the folders of the changes since then."""
+        settled, changes = {}, defaultdict(list)
+        for version in versions.live_versions(self.spark, self.folder):
+            for path in files.matching(self.spark, version.path, f"{_PARTITION}=*"):
+                if (partition := int(path.rpartition("=")[2])) not in wanted:
+                    continue
+                if version.label == CHANGES:
+                    changes[partition].append(path)
+                else:
+                    settled[partition] = path
+        return settled, changes
+
+    def _read_partitions(self, wanted: Collection[int]) -> DataFrame:
+        settled, changes = self._layout(wanted)
+        rows = self._scan(path for partition, path in settled.items() if partition not in changes)
+        if changes:
+            rows = rows.unionByName(self._overlay(settled, changes))
+        return rows.where(F.isnull(_CLEARED)).select(*self.schema.names)
+
+    def _overlay(self, settled: dict[int, str], changes: dict[int, list[str]]) -> DataFrame:
+        """Return the current rows of the changed partitions."""
+        changed = self._scan(path for paths in changes.values() for path in paths)
+        newest = materialize(changed.groupBy(*self.key).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN)))
+        if any(len(paths) > 1 for paths in changes.values()):
+            changed = lookup(changed, newest, newest.columns, "left_semi")
+        older = self._scan(path for partition, path in settled.items() if partition in changes)
+        return lookup(older, newest.select(*self.key), self.key, "left_anti").unionByName(changed)

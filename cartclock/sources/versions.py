@@ -18,8 +18,12 @@ from cartclock.sources import files
 VERSION_COLUMN = "version"
 # The label of a version that replaces everything before it.
 FULL = "full"
+# The labels of a version with changed rows, and of one that takes the place of all such versions before it.
+CHANGES = "changes"
+FOLDED = "folded"
 
 _MARKER = "_COMPLETE"
+_SHELF = "_superseded"
 _DIGITS = 10
 
 
@@ -43,9 +47,9 @@ def _newest_first(spark: SparkSession, folder: str, label: str = "*", complete:
         yield Version(int(name[:_DIGITS]), name[_DIGITS + 1 :], path)
 
 
-def newest_number(spark: SparkSession, folder: str, label: str) -> int:
-    """Return the number of the newest complete version with a label, or 0."""
-    return next((version.number for version in _newest_first(spark, folder, _checked(label), complete=True)), 0)
+def newest(spark: SparkSession, folder: str, label: str) -> Version | None:
+    """Return the newest complete version with a label, if there is one."""
+    return next(_newest_first(spark, folder, _checked(label), complete=True), None)
 
 
 def last_number(spark: SparkSession, folder: str) -> int:
@@ -59,10 +63,12 @@ def is_versioned(spark: SparkSession, folder: str) -> bool:
 
 
 def live_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """Return the newest complete full version and the complete versions after it, oldest first."""
-    live = []
+    """Return the newest complete full version and the complete versions after it that still count, oldest first."""
+    live, is_folded = [], False
     for version in _newest_first(spark, folder, complete=True):
-        live.append(version)
+        is_folded |= version.label == FOLDED
+        if not (is_folded and version.label == CHANGES):
+            live.append(version)
         if version.label == FULL:
             break
     return live[::-1]
@@ -84,9 +90,19 @@ def current(spark: SparkSession, folder: str) -> str:
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:
     """Return the paths of replaced and abandoned versions, which a retention policy may delete."""
+    return sorted([*(old.path for old in _newest_first(spark, f"{folder}/{_SHELF}")), *_outdated(spark, folder)])
+
+
+def shelve_superseded(spark: SparkSession, folder: str) -> None:
+    """Keep replaced and abandoned versions in a subfolder that Spark, Hive and Arrow readers skip."""
+    for path in _outdated(spark, folder):
+        files.move(spark, path, f"{folder}/{_SHELF}/{path.rpartition('/')[2]}")
+
+
+def _outdated(spark: SparkSession, folder: str) -> list[str]:
     live = {version.number for version in live_versions(spark, folder)}
-    newest = max(live, default=0)
-    return sorted(old.path for old in _newest_first(spark, folder) if old.number < newest and old.number not in live)
+    last = max(live, default=0)
+    return [old.path for old in _newest_first(spark, folder) if old.number < last and old.number not in live]
 
 
 @contextmanager

@@ -7,9 +7,9 @@ from cartclock.operators import cleaning
 from cartclock.operators.summaries import pick_count
 from cartclock.schema import DURATION, START
 from cartclock.sources import exports
-from cartclock.sources.delimited import in_file_order
 from cartclock.sources.snapshot import Snapshot
 from cartclock.sources.tables import FILES_PER_BATCH
+from cartclock.sources.text_files import TextFiles, in_file_order
 from cartclock.streaming.sinks import StreamJob, append_rows, deliver_batches
 
 
@@ -24,15 +24,18 @@ def watch_exports(
 
     An export must appear whole: write it under another suffix, then rename it. The job knows only the
     files it has loaded itself, not those of a batch ingest into the same snapshot. Its table is the
-    snapshot with each pick's ``file_path``.
+    snapshot with each pick's ``file_path``. Exports whose names start with ``_`` or ``.`` are looked for at
+    the start, and then for as long as the job is waited for.
     """
-    snapshot = Snapshot(spark, snapshot_folder)
+    snapshot, folder = Snapshot(spark, snapshot_folder), exports.export_folder(spark, exports_folder)
+    mirror = f"{snapshot_folder}/mirror"
 
     def store(text: DataFrame, delivery: str) -> None:
-        snapshot.append_lines(exports.triage_lines(in_file_order(text)), delivery)
+        snapshot.append_lines(exports.triage_lines(TextFiles.of_lines(in_file_order(text))), delivery)
 
-    text = exports.stream_export_text(spark, exports_folder, files_per_batch)
-    return StreamJob([deliver_batches(text, store, snapshot_folder, every)], snapshot.picks_by_file)
+    folder.mirror_hidden(mirror)
+    query = deliver_batches(folder.stream(mirror, files_per_batch), store, snapshot_folder, every)
+    return StreamJob([query], snapshot.picks_by_file, meanwhile=lambda: folder.mirror_hidden(mirror))
 
 
 def loaded_per_file_and_day(picks: DataFrame) -> DataFrame:

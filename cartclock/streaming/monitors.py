@@ -16,6 +16,7 @@ from cartclock.operators.frequencies import Rarity
 from cartclock.operators.scoring import complete_pairs
 from cartclock.operators.summaries import pick_count
 from cartclock.schema import DURATION, END, PREDICTED_SECONDS, START, TRUE_SECONDS
+from cartclock.sources.stored import date_range, id_range
 from cartclock.streaming.sinks import StreamJob, state_on_disk, upsert_groups
 
 
@@ -28,7 +29,7 @@ def hourly_duration(pick_log: DataFrame, folder: str, every: str | None = None)
         F.max(DURATION).alias("max_seconds"),
         F.count_if(F.col(DURATION) > OUTBURST_SECONDS).alias("outburst_count"),
     )
-    return upsert_groups(summary, ["hour_start"], folder, every)
+    return upsert_groups(summary, ["hour_start"], date_range("hour_start"), folder, every)
 
 
 def article_counts(
@@ -39,7 +40,7 @@ def article_counts(
     counts = articles.agg(F.count("*").alias("art_amount"), F.max(START).alias("last_start"))
     mapping = counts.withColumn("collapsed_art_id", rarity.collapsed("art_id"))
     with state_on_disk(pick_log.sparkSession):
-        return upsert_groups(mapping, ["art_id"], folder, every)
+        return upsert_groups(mapping, ["art_id"], id_range("art_id"), folder, every)
 
 
 def order_progress(pick_log: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -53,7 +54,7 @@ def order_progress(pick_log: DataFrame, folder: str, every: str | None = None) -
         F.max(END).alias("last_end"),
     )
     with state_on_disk(pick_log.sparkSession):
-        return upsert_groups(progress, ["los_order_id"], folder, every)
+        return upsert_groups(progress, ["los_order_id"], id_range("los_order_id"), folder, every)
 
 
 def daily_accuracy(estimates: DataFrame, folder: str, every: str | None = None, margin: float = 1.0) -> StreamJob:
@@ -66,4 +67,4 @@ def daily_accuracy(estimates: DataFrame, folder: str, every: str | None = None,
         pooled_banded(true, predicted, margin).alias("accuracy"),
         F.avg(percentage_error(true, predicted)).alias("mape"),
     )
-    return upsert_groups(scores, key, folder, every)
+    return upsert_groups(scores, key, date_range("pick_date"), folder, every)

@@ -8,27 +8,29 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartclock.sources.stored import KeyedTable
 
+_SECONDS_BETWEEN_CHORES = 5
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Started streaming queries, and a way to read the table that they fill."""
+    """Started streaming queries, a way to read the table that they fill, and a chore to repeat while waiting."""
 
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
+    meanwhile: Callable[[], None] = lambda: None
 
     def wait(self) -> DataFrame:
         """Wait until the queries have ended and return the table. If one fails, all are stopped."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            while not all([query.awaitTermination(_SECONDS_BETWEEN_CHORES) for query in self.queries]):
+                self.meanwhile()
         finally:
             self.stop()
         return self.read()
@@ -51,12 +53,14 @@ def append_rows(stream: DataFrame, folder: str, every: str | None) -> StreamJob:
     return StreamJob([query], lambda: stream.sparkSession.read.schema(stream.schema).parquet(table))
 
 
-def upsert_groups(aggregated: DataFrame, key: Sequence[str], folder: str, every: str | None) -> StreamJob:
+def upsert_groups(
+    aggregated: DataFrame, key: Sequence[str], key_range: Column, folder: str, every: str | None
+) -> StreamJob:
     """Keep a table of a streaming aggregation current by writing the groups that each batch changes.
 
     The rows are running totals, not increments, so a batch that is replayed does no harm.
     """
-    table = KeyedTable(aggregated.sparkSession, f"{folder}/table", aggregated.schema, key=key)
+    table = KeyedTable(aggregated.sparkSession, f"{folder}/table", aggregated.schema, key=key, key_range=key_range)
     writer = _writer(aggregated, folder, every).outputMode("update")
     return StreamJob([writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()], table.read_or_empty)
 

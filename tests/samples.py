@@ -156,6 +156,8 @@ def _awkward_lines(picks: list[dict], feed: list[dict]) -> dict[str, list[dict]]
         "data/reordered.csv": [";".join(reordered), *(export_line(row, reordered) + ";x" for row in feed[100:250])],
         "data/only header.csv": [HEADER + ";"],
         "data/no header.csv": ["", export_line(feed[0]), ""],
+        "data/_late.csv": [HEADER, export_line(feed[1])],
+        "data/.dotted.csv": [HEADER, export_line(feed[2]), "1;2"],
         "data/old/plain.csv": [HEADER, export_line(feed[0])],
         "data/other.CSV": [HEADER, export_line(feed[0])],
     }

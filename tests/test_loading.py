@@ -1,5 +1,6 @@
 """Loading exports, snapshots and deliveries. The broken lines and times are made up for the tests."""
 
+import gzip
 import logging
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -12,7 +13,7 @@ from cartclock.operators.cleaning import valid_picks
 from cartclock.schema import DURATION, LOG_COLUMNS, SNAPSHOT_COLUMNS
 from cartclock.sources import csv_snapshot, exports, versions
 from cartclock.sources.snapshot import Snapshot
-from cartclock.sources.stored import KeyedTable
+from cartclock.sources.stored import DeliveryConflictError, KeyedTable
 from cartclock.sources.versions import NotPublishedError
 from tests.samples import HEADER, MONDAY, delivered, export_line, frame, pick, settings, values, write_lines
 
@@ -42,8 +43,10 @@ def test_ingest_aligns_layouts_and_accounts_for_every_line(spark, tmp_path, capl
         "The snapshot holds 2 picks from 3 files",
     ]
     set_aside = Snapshot(spark, str(tmp_path / "snapshot")).set_aside()
-    assert Counter(values(set_aside, "reason")) == {"header": 4, "empty": 1, "unreadable_time": 1}
-    assert values(set_aside.where("reason = 'unreadable_time'"), "line_text") == [unreadable]
+    assert Counter(values(set_aside, "reason")) == {"unreadable_time": 2}
+    assert set(values(set_aside, "line_text")) == {unreadable, HEADER}
+    stored = Snapshot(spark, str(tmp_path / "snapshot")).lines()
+    assert Counter(values(stored, "line_kind")) == {"header": 4, "empty": 1, "data": 3}
 
 
 def test_a_file_that_is_split_over_tasks_keeps_its_header(spark, tmp_path):
@@ -51,16 +54,38 @@ def test_a_file_that_is_split_over_tasks_keeps_its_header(spark, tmp_path):
     lines = [export_line(pick(los_pick_id=number), columns) for number in range(300)]
     write_lines(tmp_path / "long.csv", [";".join(columns), *lines, ";".join(columns)])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        read = exports.export_lines(spark, str(tmp_path))
-        assert read.rdd.getNumPartitions() > 10
+        read = exports.export_folder(spark, str(tmp_path)).read()
+        assert read.lines.rdd.getNumPartitions() > 10
         assert Counter(values(exports.raw_picks(read), "los_pick_id")) == Counter([*range(300), None])
-        assert values(exports.check_layouts(read), "header_fields", "missing_columns", "standard") == [(11, [], False)]
+        layouts = exports.check_layouts(read.lines)
+        assert values(layouts, "header_fields", "missing_columns", "standard") == [(11, [], False)]
 
 
-def test_a_file_that_spark_would_hide_is_reported(spark, tmp_path, caplog):
-    write_lines(tmp_path / "_late.csv", [HEADER])
-    assert exports.export_lines(spark, str(tmp_path)).isEmpty()
-    assert "_late.csv" in caplog.text
+@pytest.mark.parametrize("names", [["a.csv", "_b.csv", ".c.csv"], ["_x=1.csv", ".csv"]])
+def test_exports_that_spark_would_hide_are_loaded_too(spark, tmp_path, names):
+    folder = tmp_path / "in [1]"
+    for name in [*names, "_d.tmp", "_old.csv/e.csv"]:
+        write_lines(folder / name, [HEADER, export_line(pick())])
+    text, expected = exports.export_folder(spark, str(folder)).read(), sorted(f"in [1]/{name}" for name in names)
+    assert sorted(values(exports.raw_picks(text), "file_path")) == expected
+    counts = exports.file_counts(exports.triage_lines(text))
+    assert sorted(values(counts, "file_path", "kept_rows")) == [(path, 1) for path in expected]
+    assert ingest.ingest_exports(spark, str(folder), str(tmp_path / "snapshot")).count() == len(names)
+
+
+def test_saved_snapshots_that_spark_would_hide_are_loaded_too(spark, tmp_path):
+    for number, name in enumerate(["a.csv", "_b.csv", ".c.csv", "_old/d", "old/_e=1", "_temporary/0/unfinished"]):
+        write_lines(tmp_path / name, ["los_pick_id", str(number)])
+    (tmp_path / "f.gz").write_bytes(gzip.compress(b"los_pick_id\n9\n"))
+    assert sorted(values(ingest.reload_saved_snapshots(spark, str(tmp_path)), "los_pick_id")) == [0, 1, 2, 3, 4, 9]
+
+
+def test_the_subfolders_of_exports_are_not_listed_and_a_missing_folder_is_an_error(spark, tmp_path):
+    for name in ("a.csv", "old/b.csv"):
+        write_lines(tmp_path / name, [HEADER])
+    assert len(exports.export_folder(spark, str(tmp_path)).read().lines.inputFiles()) == 1
+    with pytest.raises(FileNotFoundError, match="does not exist"):
+        ingest.ingest_exports(spark, str(tmp_path / "misspelt"), str(tmp_path / "snapshot"))
 
 
 def test_a_second_ingest_replaces_the_first(spark, tmp_path):
@@ -99,6 +124,14 @@ def test_the_tolerant_reader_takes_only_the_current_csv_snapshot(spark, tmp_path
     assert values(reloaded, "box_type", "pick_diff", DURATION) == [(None, "0 days 00:01:07.250000000", 67.25)]
 
 
+def test_other_tools_see_only_the_latest_csv_snapshot_and_nothing_is_deleted(spark, tmp_path):
+    for seconds in (1, 2, 3):
+        csv_snapshot.write_csv_snapshot(valid_picks(frame(spark, [pick(seconds)])), str(tmp_path))
+    assert values(spark.read.csv(str(tmp_path), header=True), DURATION) == ["3.0"]
+    earlier = versions.superseded(spark, str(tmp_path))
+    assert [values(spark.read.csv(path, header=True), DURATION) for path in earlier] == [["1.0"], ["2.0"]]
+
+
 def test_quarantine_publishes_both_tables_only_if_they_add_up(spark, tmp_path, monkeypatch):
     delivery = _feed(spark, pick(0), pick(-1), pick(86400), pick(pick_end_date=None), pick(pick_end_date=""))
     accepted, rejected = deliveries.quarantine(delivery, str(tmp_path))
@@ -157,3 +190,5 @@ def test_an_append_that_stopped_before_the_refresh_can_be_repeated(spark, tmp_pa
     assert sorted(values(daily.summary.read())) == [(MONDAY.date(), 2, 1, 1.5), (TUESDAY.date(), 1, 0, 8.0)]
     rewritten = spark.read.parquet(versions.current(spark, daily.summary.folder))
     assert values(rewritten, "pick_date") == [MONDAY.date()]
+    with pytest.raises(DeliveryConflictError, match="week-2"):
+        daily.append(valid_picks(frame(spark, [pick(3)])), "week-2")

@@ -1,8 +1,13 @@
 """Properties of the physical plans that matter only on large data, where no result would reveal them."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartclock.jobs.ingest import ingest_exports
+from cartclock.operators import correlation, summaries
 from cartclock.plans import evaluation, exploration, features, loading, profiles
+from cartclock.schema import DURATION
+from tests.samples import HEADER, export_line, pick, write_lines
 
 
 @pytest.fixture
@@ -44,7 +49,9 @@ def test_one_year_of_the_snapshot_is_found_by_partition(plan):
 
 
 def test_times_are_parsed_once_although_a_filter_uses_them(plan):
-    assert plan(loading.clean_picks).count("lambdafunction") == 1
+    text = plan(loading.clean_picks)
+    assert sum("RLIKE" in line for line in text.splitlines()) == 1
+    assert "lambdafunction" not in text, "a lambda would keep the parser out of the generated code"
 
 
 def test_top_lists_are_cut_before_the_shuffle(plan):
@@ -58,3 +65,30 @@ def test_picks_are_not_shuffled_while_their_counts_fit_a_broadcast(plan):
 def test_counts_that_are_too_large_are_joined_with_salt(plan, as_if_huge):
     text = plan(features.feature_table)
     assert "SortMergeJoin" in text and "_salt" in text
+
+
+@pytest.fixture
+def passes_over(spark):
+    """Measure how many times an action reads a folder, by the bytes that Hadoop's file system counts."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+
+    def measure(folder, action):
+        before = statistics.get("file").getLong("bytesRead")
+        action()
+        read = statistics.get("file").getLong("bytesRead") - before
+        return round(read / sum(path.stat().st_size for path in folder.iterdir()))
+
+    return measure
+
+
+def test_an_ingest_reads_the_raw_text_once(spark, tmp_path, passes_over):
+    write_lines(tmp_path / "in" / "a.csv", [HEADER, *[export_line(pick())] * 30_000])
+    assert passes_over(tmp_path / "in", lambda: ingest_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))) == 1
+
+
+def test_a_summary_takes_two_scans_and_a_correlation_one(spark, tmp_path, passes_over):
+    written = spark.range(200_000).select((F.col("id") % 3).alias("key"), F.rand(0).alias(DURATION))
+    written.write.csv(str(tmp_path / "rows"))
+    rows = spark.read.schema(written.schema).csv(str(tmp_path / "rows"))
+    assert passes_over(tmp_path / "rows", lambda: summaries.describe(rows, ["key"]).collect()) == 2
+    assert passes_over(tmp_path / "rows", lambda: correlation.pearson(rows, [("key", DURATION)]).collect()) == 1

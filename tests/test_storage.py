@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cartclock import workspace
 from cartclock.sources import versions
-from cartclock.sources.stored import AppendTable, KeyedTable
+from cartclock.sources.stored import AppendTable, DeliveryConflictError, KeyedTable, id_range
 from cartclock.sources.tables import small_table
 from cartclock.sources.versions import NotPublishedError
 from tests.samples import settings, values
@@ -62,20 +62,48 @@ def test_a_delivery_is_appended_once(spark, tmp_path, rows, stop_midway):
     stop_midway(lambda partial: table.append(partial, "monday"))
     assert [table.append(rows((1, "a")), name) for name in ("monday", "monday", "tuesday")] == [True, False, True]
     assert values(table.read()) == [(1, "a"), (1, "a")]
+    for other in (rows((1, "b")), rows((1, "a"), (1, "a")), rows()):
+        with pytest.raises(DeliveryConflictError, match="monday"):
+            table.append(other, "monday")
     with pytest.raises(ValueError, match="label"):
         table.append(rows(), "../elsewhere")
 
 
 @pytest.mark.parametrize("compact_after", [2, 50])
 def test_newer_rows_replace_all_rows_of_their_key(spark, tmp_path, rows, stop_midway, compact_after):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], compact_after=compact_after)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], key_range=F.col("key") % 3, compact_after=compact_after)
     table.replace(rows((1, "a"), (1, "b"), (2, "a"), (3, "a"), (4, "a")))
     table.upsert(rows((1, "c"), (2, "c"), (5, "c")))
     stop_midway(table.upsert)
     for _ in range(2):
         table.upsert(rows((2, "d"), (2, "d")), clearing=rows((2, None), (3, None)))
     assert sorted(values(table.read())) == [(1, "c"), (2, "d"), (2, "d"), (4, "a"), (5, "c")]
-    assert len(versions.live_versions(spark, str(tmp_path))) <= compact_after
+    assert [part.label for part in versions.live_versions(spark, str(tmp_path))].count("changes") < compact_after
+
+
+def test_an_update_a_read_and_a_compaction_work_on_the_touched_partitions_only(spark, tmp_path, rows, as_if_huge):
+    def partitions(paths):
+        return {Path(path).parent.name for path in paths}
+
+    def shuffled_files(plan, below_exchange=False):
+        if plan.nodeName().startswith("Scan parquet"):
+            return list(plan.relation().location().inputFiles()) * below_exchange
+        children = (plan.children().apply(n) for n in range(plan.children().size()))
+        return [path for child in children for path in shuffled_files(child, below_exchange or plan.nodeName() == "Exchange")]
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], key_range=id_range("key"), compact_after=2)
+    keys = [(run << 22) + step for run in range(4) for step in range(2)]
+    table.replace(rows(*((key, "old") for key in keys)))
+    assert partitions(table.read_keys(rows((keys[4], None))).inputFiles()) == {"key_range=2"}
+
+    table.upsert(rows((keys[4], "new")))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert partitions(shuffled_files(table.read()._jdf.queryExecution().executedPlan())) == {"key_range=2"}
+
+    table.upsert(rows((keys[4], "newer")))
+    assert partitions(tmp_path.glob("*-changes/*/*.parquet")) == partitions(tmp_path.glob("*-folded/*/*.parquet"))
+    assert partitions(tmp_path.glob("*-folded/*/*.parquet")) == {"key_range=2"}
+    assert sorted(values(table.read())) == [(key, "newer" if key == keys[4] else "old") for key in keys]
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, rows):

@@ -87,6 +87,10 @@ def test_each_export_is_loaded_once_even_if_it_looks_old(spark, tmp_path):
     os.utime(exports / "copy of a.csv", (86_400, 86_400))
     assert catch_up() == catch_up() == [("in/a.csv", 1), ("in/copy of a.csv", 1)]
 
+    for name in ("_b.csv", ".c.csv"):
+        write_lines(exports / name, [HEADER, export_line(pick(2))])
+    assert catch_up() == catch_up() == [("in/.c.csv", 2), ("in/_b.csv", 2), ("in/a.csv", 1), ("in/copy of a.csv", 1)]
+
 
 def test_a_running_job_keeps_its_table_current(spark, tmp_path):
     add_file(tmp_path, "picks", [pick(1)])
