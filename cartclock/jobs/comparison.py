@@ -1,6 +1,6 @@
 """Comparing families of models: all learn from the same dates and inputs, and face the same test dates."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartclock.functions.accuracy import pooled_banded, squared_log_error
 from cartclock.functions.numbers import percent
 from cartclock.models import NothingToLearnError
-from cartclock.models.challengers import DETECTORS, REGRESSORS, Family, Scorer, model_inputs
+from cartclock.models.challengers import DETECTORS, Family, Scorer, model_inputs
 from cartclock.models.encoding import fitting_tasks
 from cartclock.operators.cleaning import with_positive_duration
 from cartclock.operators.features import PICK_FEATURES
@@ -29,8 +29,8 @@ Results = dict[str, dict[str, float]]
 
 def compare_families(
     picks: DataFrame,
-    regressors: Sequence[Family] = REGRESSORS,
-    detectors: Sequence[Family] = DETECTORS,
+    regressors: Mapping[str, Family],
+    detectors: Mapping[str, Family] = DETECTORS,
     outlier_fraction: float = 0.05,
 ) -> DataFrame:
     """Return one row per model and measure, for valid picks that are split by date."""
@@ -55,32 +55,33 @@ def compare_families(
     return small_table(spark, rows, COMPARISON_SCHEMA)
 
 
-def _compare_regressors(families: Sequence[Family], train: DataFrame, test: DataFrame) -> Results:
+def _compare_regressors(families: Mapping[str, Family], train: DataFrame, test: DataFrame) -> Results:
     true, predicted = F.col(TRUE_SECONDS), F.col(PREDICTED_SECONDS)
     error = F.avg(squared_log_error(true, predicted)).alias("squared_log_error")
     accuracy = pooled_banded(true, predicted, 2.0).alias("accuracy_at_two_seconds")
 
-    def trial(family: Family) -> tuple[str, dict[str, float]]:
+    def trial(family: Family) -> dict[str, float]:
         pairs = materialize(family(train)(test).select(F.col(DURATION).alias(TRUE_SECONDS), predicted))
-        return family.__name__, percentage_errors(pairs, [], error, accuracy).drop("pair_count").first().asDict()
+        return percentage_errors(pairs, [], error, accuracy).drop("pair_count").first().asDict()
 
-    return dict(run_together(train.sparkSession, (partial(trial, family) for family in families)))
+    trials = (partial(trial, family) for family in families.values())
+    return dict(zip(families, run_together(train.sparkSession, trials)))
 
 
-def _compare_detectors(families: Sequence[Family], train: DataFrame, test: DataFrame, fraction: float) -> Results:
+def _compare_detectors(families: Mapping[str, Family], train: DataFrame, test: DataFrame, fraction: float) -> Results:
     """Flag the test picks that score above all but ``fraction`` of the training picks.
 
     There is no ground truth for outliers. A detector is measured by how many picks it flags, how many
     times slower those are than the rest, and how far its flags overlap those of the first detector.
     """
 
-    def fit(family: Family) -> Scorer:
-        scorer = family(train)
+    def fit(name: str) -> Scorer:
+        scorer = families[name](train)
         flag = F.col("score") > quantile_of(materialize(scorer(train).select("score")), "score", 1 - fraction)
-        return lambda picks: scorer(picks).withColumn(family.__name__, flag).drop("score")
+        return lambda picks: scorer(picks).withColumn(name, flag).drop("score")
 
-    names = [family.__name__ for family in families]
-    for add_flag in run_together(train.sparkSession, (partial(fit, family) for family in families)):
+    names = list(families)
+    for add_flag in run_together(train.sparkSession, (partial(fit, name) for name in names)):
         test = add_flag(test)
 
     def measures(name: str) -> Column:

@@ -7,6 +7,7 @@ the training dates hold no usable pick.
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 from itertools import product
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartclock.functions.accuracy import squared_log_error
+from cartclock.functions.times import day_of
 from cartclock.models.encoding import Encoder
 from cartclock.models.forest import LIGHT_FOREST, Forest, ForestSettings, TrainingSet
 from cartclock.models.yardsticks import LinearModel
@@ -28,7 +30,7 @@ from cartclock.operators.features import (
 )
 from cartclock.operators.frequencies import top_ids, with_frequencies, with_top_categories
 from cartclock.operators.splitting import STUDY_SPLIT, Calendar, split_by_date
-from cartclock.schema import DURATION, MEASURES, PREDICTED_SECONDS
+from cartclock.schema import DURATION, END, MEASURES, PREDICTED_SECONDS, START
 from cartclock.session import run_together
 from cartclock.sources.tables import small_table
 from cartclock.workspace import stage
@@ -40,6 +42,10 @@ TUNING_SCHEMA = (
 FEATURE_SET_SCHEMA = (
     "feature_set string, train_rows bigint, test_rows bigint, baseline_error double, test_error double"
 )
+BACKTEST_SCHEMA = (
+    "quarter_start date, train_rows bigint, test_rows bigint, baseline_error double, test_error double, "
+    "stale_error double"
+)
 LINEAR_SCHEMA = "term string, coefficient double, train_rows bigint, test_rows bigint, test_error double"
 
 
@@ -65,7 +71,7 @@ def tune(
     calendar = Calendar.of(picks)
     is_training, is_development = calendar.is_early(STUDY_SPLIT), calendar.is_early(STUDY_SPLIT[:1])
     train, validation = picks.where(is_training), picks.where(is_development & ~is_training)
-    training = TrainingSet.prepare(train, Encoder.fit(train, PICK_FEATURES), settings.trees)
+    training = TrainingSet.prepare(train, Encoder.fit(train, PICK_FEATURES))
 
     def trial(depth: int, share: float) -> tuple[Forest, Errors]:
         forest = Forest.grow(training, replace(settings, max_depth=depth, feature_share=share))
@@ -91,7 +97,7 @@ def compare_features(picks: DataFrame, settings: ForestSettings = LIGHT_FOREST)
     train, test = split_by_date(features)
 
     def trial(name: str, columns: Sequence[str], categories: Sequence[str] = ()) -> tuple:
-        training = TrainingSet.prepare(train, Encoder.fit(features, columns, categories), settings.trees)
+        training = TrainingSet.prepare(train, Encoder.fit(features, columns, categories))
         return name, training.rows, *_errors(Forest.grow(training, settings), training, test)
 
     trials = [
@@ -101,6 +107,29 @@ def compare_features(picks: DataFrame, settings: ForestSettings = LIGHT_FOREST)
     return small_table(picks.sparkSession, run_together(picks.sparkSession, trials), FEATURE_SET_SCHEMA)
 
 
+def backtest(picks: DataFrame, settings: ForestSettings = LIGHT_FOREST) -> DataFrame:
+    """Test each calendar quarter with a forest of all picks that ended before it, and with the first such forest."""
+    spark, quarter = picks.sparkSession, F.trunc(day_of(START), "quarter").alias("quarter")
+    dated = stage(with_positive_duration(picks).select(*PICK_FEATURES, DURATION, END, quarter), "quarter")
+    first_end = dated.agg(F.min(day_of(END))).first()[0]
+    quarters = sorted(start for (start,) in dated.select("quarter").distinct().collect() if start > first_end)
+
+    def fit(start: date) -> tuple[Forest, TrainingSet]:
+        train = dated.where((F.col("quarter") < start) & (day_of(END) < start))
+        training = TrainingSet.prepare(train, Encoder.fit(train, PICK_FEATURES))
+        return Forest.grow(training, settings), training
+
+    fitted = dict(zip(quarters, run_together(spark, (partial(fit, start) for start in quarters))))
+
+    def assess(start: date) -> tuple:
+        (forest, training), test = fitted[start], dated.where(F.col("quarter") == start)
+        fresh = _errors(forest, training, test)
+        stale = fresh if start == quarters[0] else _errors(*fitted[quarters[0]], test)
+        return start, training.rows, *fresh, stale.forest
+
+    return small_table(spark, run_together(spark, (partial(assess, start) for start in quarters)), BACKTEST_SCHEMA)
+
+
 def _errors(forest: Forest, training: TrainingSet, held_out: DataFrame) -> Errors:
     guesses = (F.lit(math.exp(training.mean_log_seconds)), F.col(PREDICTED_SECONDS))
     errors = (F.avg(squared_log_error(F.col(DURATION), guess)) for guess in guesses)

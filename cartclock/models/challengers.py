@@ -5,8 +5,11 @@ picks: ``predicted_seconds`` for a regressor, ``score`` for a detector. Both kin
 that ``model_inputs`` adds.
 """
 
+import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cartclock.functions.numbers import band_number
 from cartclock.models.encoding import Encoder
-from cartclock.models.forest import LIGHT_FOREST, Forest
+from cartclock.models.forest import LIGHT_FOREST, Forest, ForestSettings
 from cartclock.models.outliers import OutlierSettings, detect
 from cartclock.models.yardsticks import predict_by_medians
 from cartclock.operators.correlation import co_moments
@@ -28,6 +31,8 @@ from cartclock.operators.features import PICK_FEATURES
 from cartclock.operators.quantiles import exact_quantiles
 from cartclock.schema import DURATION, MEASURES, PREDICTED_SECONDS
 
+log = logging.getLogger(__name__)
+
 Scorer = Callable[[DataFrame], DataFrame]
 Family = Callable[[DataFrame], Scorer]
 
@@ -35,6 +40,17 @@ _SMOOTH = [f"smooth_{name}" for name in MEASURES]
 _SEED = 0
 
 
+@dataclass(frozen=True)
+class TrainingBudget:
+    """How long the iterative regressors may train. By default boosting gets as many trees as the forest."""
+
+    forest: ForestSettings = LIGHT_FOREST
+    boosting_rounds: int = LIGHT_FOREST.trees
+    network_iterations: int = 100
+    network_tolerance: float = 1e-4
+    """The network stops early once its loss improves by less than this share."""
+
+
 def model_inputs(train: DataFrame) -> Scorer:
     """Learn to add each measure on a standardised log scale, which all models but trees need."""
     measures = (F.coalesce(name, F.lit(0.0)) for name in MEASURES)
@@ -45,8 +61,8 @@ def model_inputs(train: DataFrame) -> Scorer:
 
 
 def _vectorised(train: DataFrame) -> Scorer:
-    add_vector = Encoder.fit(train, [*_SMOOTH, "box_type"]).vectoriser(train)
-    return lambda picks: add_vector(picks).withColumn("label", F.log(DURATION))
+    encoder = Encoder.fit(train, [*_SMOOTH, "box_type"])
+    return lambda picks: encoder.add_vector(picks).withColumn("label", F.log(DURATION))
 
 
 def _from_log(model: Model, prepare: Scorer) -> Scorer:
@@ -70,19 +86,19 @@ def ridge_regression(train: DataFrame) -> Scorer:
     return _from_log(LinearRegression(regParam=1e-4, solver="normal").fit(prepare(train)), prepare)
 
 
-def random_forest(train: DataFrame) -> Scorer:
+def random_forest(train: DataFrame, budget: TrainingBudget) -> Scorer:
     """Fit the pick-time forest."""
-    return Forest.fit(train, Encoder.fit(train, PICK_FEATURES), LIGHT_FOREST).predict
+    return Forest.fit(train, Encoder.fit(train, PICK_FEATURES), budget.forest).predict
 
 
-def boosted_trees(train: DataFrame) -> Scorer:
+def boosted_trees(train: DataFrame, budget: TrainingBudget) -> Scorer:
     """Fit shallow trees one after another, each to the errors that remain."""
     prepare = _vectorised(train)
-    trees = GBTRegressor(maxIter=10, maxDepth=4, stepSize=0.5, minWeightFractionPerNode=0.01, seed=_SEED)
+    trees = GBTRegressor(maxIter=budget.boosting_rounds, maxDepth=4, seed=_SEED)
     return _from_log(trees.fit(prepare(train)), prepare)
 
 
-def neural_network(train: DataFrame) -> Scorer:
+def neural_network(train: DataFrame, budget: TrainingBudget) -> Scorer:
     """Fit a perceptron with one hidden layer.
 
     MLlib's network only classifies. It learns the duration band, and the prediction weighs each band's
@@ -93,7 +109,11 @@ def neural_network(train: DataFrame) -> Scorer:
     band_means = dict(train.groupBy(band).agg(F.avg(F.log(DURATION))).collect())
     examples = prepare(train).withColumn("label", band)
     layers = [len(examples.first().features), 8, len(BAND_EDGES)]
-    network = MultilayerPerceptronClassifier(layers=layers, maxIter=30, seed=_SEED).fit(examples)
+    network = MultilayerPerceptronClassifier(
+        layers=layers, maxIter=budget.network_iterations, tol=budget.network_tolerance, seed=_SEED
+    ).fit(examples)
+    if network.summary().totalIterations >= budget.network_iterations:
+        log.warning("The network was still improving after %d iterations", budget.network_iterations)
 
     chances = {number: F.col("chances")[number] for number in band_means}
     expected = sum(chances[number] * mean for number, mean in band_means.items()) / sum(chances.values())
@@ -144,12 +164,21 @@ def histogram_based(train: DataFrame, bins: int = 20) -> Scorer:
     return lambda picks: picks.withColumn("score", sum(surprises))
 
 
-REGRESSORS: Sequence[Family] = (
-    random_forest,
-    boosted_trees,
-    neural_network,
-    ridge_regression,
-    group_medians,
-    geometric_mean,
-)
-DETECTORS: Sequence[Family] = (cluster_based, mahalanobis, quantile_fences, histogram_based)
+def regressor_families(budget: TrainingBudget = TrainingBudget()) -> dict[str, Family]:
+    """Return the regressors by name."""
+    return {
+        "random_forest": partial(random_forest, budget=budget),
+        "boosted_trees": partial(boosted_trees, budget=budget),
+        "neural_network": partial(neural_network, budget=budget),
+        "ridge_regression": ridge_regression,
+        "group_medians": group_medians,
+        "geometric_mean": geometric_mean,
+    }
+
+
+DETECTORS: Mapping[str, Family] = {
+    "cluster_based": cluster_based,
+    "mahalanobis": mahalanobis,
+    "quantile_fences": quantile_fences,
+    "histogram_based": histogram_based,
+}

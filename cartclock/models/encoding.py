@@ -1,41 +1,66 @@
-"""Turning columns into numeric model inputs: numbers with 0 for null, and one indicator per category."""
+"""Turning columns into numeric model inputs: numbers with 0 for null, and one indicator per category.
 
+A column may have any number of categories. They are kept as a table and reach the rows by a join.
+"""
+
+import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cartclock.operators.features import STUDY_FEATURES
+from cartclock.operators.frames import union_all
+from cartclock.operators.ranking import row_numbers
+from cartclock.operators.skew import lookup
 from cartclock.operators.splitting import STUDY_SPLIT, split_by_date
 from cartclock.schema import DURATION
-
-# Every row carries one indicator per category. A column with more values than this is refused, since
-# it is an id or free text, and no category is ever dropped to make it fit.
-MAX_CATEGORIES = 10_000
+from cartclock.sources import files
+from cartclock.sources.tables import small_table
+from cartclock.workspace import materialize
 
 VECTOR = "features"
 
 _ROWS_PER_FITTING_TASK = 250_000
 
 
+class Vocabulary(NamedTuple):
+    """A column's known values: a table of ``value``, ``code`` (from 1, in ascending order) and ``rows``."""
+
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Vocabulary":
+        """Number the distinct non-null values of a column."""
+        counts = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+        table = materialize(row_numbers(materialize(counts), [], ["value"], "code"))
+        return cls(table, table.count())
+
+    def add_code(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the code of each row's value to a table or a stream; 0 for a null or unknown value."""
+        coded = lookup(rows, self.table.toDF(column, "_known_rows", name), [column], count_column="_known_rows")
+        return coded.select(*rows.columns, F.coalesce(name, F.lit(0)).cast("int").alias(name))
+
+
 @dataclass(frozen=True)
 class Encoder:
     """The numeric input columns of a model, and the known values of its categorical ones."""
 
     numbers: list[str]
-    categories: dict[str, list]
+    categories: dict[str, Vocabulary]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], as_categories: Sequence[str] = ()) -> "Encoder":
         """Learn the values of the text columns among ``columns``, and of those in ``as_categories``."""
         texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
-        categories = {name: _vocabulary(rows, name) for name in (*texts, *as_categories)}
+        categories = {name: Vocabulary.of(rows, name) for name in (*texts, *as_categories)}
         return cls([name for name in columns if name not in categories], categories)
 
     @property
@@ -44,60 +69,79 @@ class Encoder:
         return [*self.numbers, *self.categories]
 
     @property
-    def feature_names(self) -> list[str]:
-        """The name of each entry of a feature vector: the numbers, then ``<column>_<value>`` per indicator."""
-        indicators = (f"{name}_{value}" for name, values in self.categories.items() for value in values)
-        return [*self.numbers, *indicators]
-
-    def code(self, column: str) -> Column:
-        """Return the value's position among the known ones, from 1; 0 for a null or unknown value."""
-        values = self.categories[column]
-        if not values:
-            return F.lit(0)
-        return F.coalesce(F.array_position(F.lit(values), F.col(column)).cast("int"), F.lit(0))
-
-    def flags(self, column: str) -> Column:
-        """Return one 0/1 entry per known value; all zeros for a null or unknown value."""
-        code, size = self.code(column), len(self.categories[column])
-        zero = F.lit(0)
-        from_code_zero = F.concat(F.array_repeat(zero, code), F.lit([1]), F.array_repeat(zero, size - code))
-        return F.slice(from_code_zero, 2, size)
-
-    def vectoriser(self, like: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """Return a function that adds all inputs as one MLlib vector, ``VECTOR``, to rows such as ``like``.
+    def width(self) -> int:
+        """The number of entries in a feature vector: the numbers, then each category's indicators."""
+        return len(self.numbers) + sum(known.size for known in self.categories.values())
+
+    @property
+    def codes(self) -> dict[str, int]:
+        """The columns that ``add_codes`` adds, each with the position of its first indicator."""
+        starts = accumulate((known.size for known in self.categories.values()), initial=len(self.numbers))
+        return {f"_code_of_{name}": start for name, start in zip(self.categories, starts)}
+
+    def feature_names(self, spark: SparkSession) -> DataFrame:
+        """Return each vector entry's ``position``, from 0, and ``feature``: a number's name or ``<column>_<value>``."""
+        tables = [small_table(spark, enumerate(self.numbers), "position bigint, feature string")]
+        for (name, known), start in zip(self.categories.items(), self.codes.values()):
+            feature = F.concat(F.lit(f"{name}_"), F.col("value").cast("string"))
+            tables.append(known.table.select((F.col("code") + start - 1).alias("position"), feature.alias("feature")))
+        return union_all(tables).orderBy("position")
+
+    def add_codes(self, rows: DataFrame) -> DataFrame:
+        """Add one column of ``codes`` for each category."""
+        for (name, known), code in zip(self.categories.items(), self.codes):
+            rows = known.add_code(rows, name, code)
+        return rows
+
+    def add_flags(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add a list with one 0/1 entry per known value; all zeros for a null or unknown value."""
+        known, code, zero = self.categories[column], F.col(name), F.lit(0)
+        from_code_zero = F.concat(F.array_repeat(zero, code), F.lit([1]), F.array_repeat(zero, known.size - code))
+        return known.add_code(rows, column, name).withColumn(name, F.slice(from_code_zero, 2, known.size))
+
+    def add_vector(self, rows: DataFrame) -> DataFrame:
+        """Add all inputs as one MLlib vector, ``VECTOR``, to a table or a stream."""
+        return self.assemble(self.add_codes(rows), self.numbers).drop(*self.codes)
+
+    def assemble(self, coded: DataFrame, numbers: Sequence[str]) -> DataFrame:
+        """Add ``VECTOR`` to rows that have their codes, taking its numbers from the named columns.
 
         The vector is sparse where that is smaller, so its cost doesn't grow with the number of categories.
         """
-        numbers = {f"_number_{n}": F.coalesce(name, F.lit(0.0)) for n, name in enumerate(self.numbers)}
-        known = [name for name, values in self.categories.items() if values]
-        indexes = [self._index(name, f"_index_{n}") for n, name in enumerate(known)]
-        flags = [f"_flags_{n}" for n in range(len(known))]
-        stages = [VectorAssembler(inputCols=[*numbers, *flags], outputCol=VECTOR)]
-        if known:
-            # The sizes are in the columns' metadata, so this fit reads no rows.
-            indexed = like.select(indexes)
-            stages.insert(0, OneHotEncoder(inputCols=indexed.columns, outputCols=flags).fit(indexed))
+        filled = {f"_number_{n}": F.coalesce(name, F.lit(0.0)) for n, name in enumerate(numbers)}
+        sizes = {code: known.size + 1 for code, known in zip(self.codes, self.categories.values()) if known.size}
+        # MLlib counts from 0 and gives the last index no flag. Sizes in the metadata spare its fit a scan.
+        indexes = [
+            F.pmod(F.col(code) - 1, F.lit(size)).alias(
+                f"{code}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": size}}
+            )
+            for code, size in sizes.items()
+        ]
+        prepared, flags = coded.withColumns(filled).select("*", *indexes), [f"{code}_flags" for code in sizes]
+        if sizes:
+            one_hot = OneHotEncoder(inputCols=[f"{code}_index" for code in sizes], outputCols=flags)
+            prepared = one_hot.fit(prepared).transform(prepared)
+        assembled = VectorAssembler(inputCols=[*filled, *flags], outputCol=VECTOR).transform(prepared)
         # Left marked as categorical, the flags would make MLlib's trees refuse a single training row.
-        vector = F.col(VECTOR).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(self.feature_names)}})
-
-        def add_vector(rows: DataFrame) -> DataFrame:
-            prepared = rows.withColumns(numbers).select("*", *indexes)
-            return PipelineModel(stages).transform(prepared).select(*rows.columns, vector)
+        vector = F.col(VECTOR).alias(VECTOR, metadata={"ml_attr": {"num_attrs": self.width}})
+        return assembled.select(*coded.columns, vector)
 
-        return add_vector
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the encoder below a path that is being published."""
+        for number, known in enumerate(self.categories.values()):
+            known.table.write.parquet(f"{path}/vocabulary-{number}")
+        sizes = {name: known.size for name, known in self.categories.items()}
+        files.write_text(spark, f"{path}/encoder.json", json.dumps({"numbers": self.numbers, "categories": sizes}))
 
-    def _index(self, column: str, name: str) -> Column:
-        """Return the code as MLlib wants it: from 0, with the last index, which gets no flag, for unknown."""
-        size = len(self.categories[column]) + 1
-        index = F.pmod(self.code(column) - 1, F.lit(size))
-        return index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-
-
-def _vocabulary(rows: DataFrame, column: str) -> list:
-    values = rows.select(column).dropna().distinct().orderBy(column).limit(MAX_CATEGORIES + 1).collect()
-    if len(values) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has over {MAX_CATEGORIES:,} values, too many for one indicator each")
-    return [value for (value,) in values]
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Encoder":
+        """Read what ``save`` wrote."""
+        saved = json.loads(files.read_text(spark, f"{path}/encoder.json"))
+        categories = {
+            name: Vocabulary(spark.read.parquet(f"{path}/vocabulary-{number}"), size)
+            for number, (name, size) in enumerate(saved["categories"].items())
+        }
+        return cls(saved["numbers"], categories)
 
 
 def fitting_tasks(row_count: int, at_least: int = 8) -> int:
@@ -115,11 +159,11 @@ def in_canonical_layout(rows: DataFrame, partitions: int) -> DataFrame:
 
 
 class ModelTables(NamedTuple):
-    """Numeric training and test tables with equal columns, and the names of their features in order."""
+    """Numeric training and test tables with equal columns, and the table of ``Encoder.feature_names``."""
 
     train: DataFrame
     test: DataFrame
-    feature_names: list[str]
+    feature_names: DataFrame
 
 
 def model_tables(features: DataFrame, fractions: Sequence[float] = STUDY_SPLIT) -> ModelTables:
@@ -129,6 +173,7 @@ def model_tables(features: DataFrame, fractions: Sequence[float] = STUDY_SPLIT)
     duration as the target. The times and whatever else reveals the duration are left out.
     """
     encoder = Encoder.fit(features, STUDY_FEATURES)
-    columns = ["los_pick_id", *encoder.numbers, encoder.flags("box_type").alias("box_flags"), DURATION]
-    train, test = (side.select(columns).fillna(0, encoder.numbers) for side in split_by_date(features, fractions))
-    return ModelTables(train, test, encoder.feature_names)
+    columns = ["los_pick_id", *encoder.numbers, "box_flags", DURATION]
+    sides = (encoder.add_flags(side, "box_type", "box_flags") for side in split_by_date(features, fractions))
+    train, test = (side.select(columns).fillna(0, encoder.numbers) for side in sides)
+    return ModelTables(train, test, encoder.feature_names(features.sparkSession))

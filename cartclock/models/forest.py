@@ -1,16 +1,13 @@
 """A random forest that learns the logarithm of pick time, since durations have a long right tail.
 
-MLlib sends every row through every tree at every level, which is what makes a large forest slow. This
-forest is grown as several groves instead: the training rows are dealt into disjoint folds, and MLlib
-fits each grove to one fold, all side by side. Every row is used, but passes through only the trees of
-its own groves. The prediction is the mean over all trees, as in any forest.
+Every tree draws its bootstrap sample from all training rows. The trees are shared out among a few MLlib
+fits, the groves, which run side by side: one fit alone leaves the cluster idle between tree levels.
 """
 
 import json
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -19,36 +16,28 @@ from pyspark.sql import functions as F
 from cartclock.models import NothingToLearnError
 from cartclock.models.encoding import VECTOR, Encoder, fitting_tasks, in_canonical_layout
 from cartclock.operators.cleaning import with_positive_duration
+from cartclock.operators.frames import repeat_rows
+from cartclock.operators.ranking import with_place
 from cartclock.schema import DURATION, PREDICTED_SECONDS
 from cartclock.session import run_together
 from cartclock.sources import files, versions
 from cartclock.sources.tables import small_table
-from cartclock.workspace import stage
+from cartclock.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 IMPORTANCE_SCHEMA = "feature string, importance double, place int"
 
-# Up to eight folds are made as long as each keeps enough rows for a good tree, and more only for large
-# data. Every task writes a file per fold, which limits their number.
-_USUAL_GROVES = 8
-_MAX_GROVES = 64
-_MIN_FOLD_ROWS = 10_000
-_LARGE_FOLD_ROWS = 250_000
-# Rows with equal features merge into this many weighted examples per fold at most. One would be enough
-# to find the splits, but then a third of all bootstrap samples would miss those features entirely.
-_EXAMPLES_PER_FOLD = 8
-_MIN_BOOTSTRAP_EXAMPLES = 20
-
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The size of a forest. ``feature_share`` is the part of the features that each split may choose from."""
 
     trees: int = 300
-    max_depth: int = 8
+    max_depth: int = 10
     feature_share: float = 1.0
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 1
+    groves: int = 4
     seed: int = 0
 
 
@@ -57,20 +46,16 @@ STUDY_FOREST = ForestSettings()
 LIGHT_FOREST = ForestSettings(trees=32)
 
 
-class Fold(NamedTuple):
-    """Weighted examples, how many there are, and how many picks they stand for."""
-
-    examples: DataFrame
-    size: int
-    rows: int
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows, dealt into folds and stored once, so that several forests can be fitted to them."""
+    """One stored example per training pick, to which several forests can be fitted.
+
+    An example's label is its log duration less the mean of all. A tree whose bootstrap sample happens to
+    be empty predicts 0, and so the mean.
+    """
 
     encoder: Encoder
-    folds: list[Fold]
+    examples: DataFrame
     rows: int
     zero_rows: int
     min_seconds: float
@@ -78,78 +63,61 @@ class TrainingSet:
     mean_log_seconds: float
 
     @classmethod
-    def prepare(cls, picks: DataFrame, encoder: Encoder, trees: int) -> "TrainingSet":
-        """Prepare valid picks for forests of ``trees`` trees. Zero durations are left out and counted."""
+    def prepare(cls, picks: DataFrame, encoder: Encoder) -> "TrainingSet":
+        """Prepare valid picks for fitting. Zero durations are left out and counted."""
         duration = F.col(DURATION)
         positive = F.when(duration > 0, duration)
-        content = F.xxhash64(*encoder.columns, DURATION)
-        distinct, rows, zero_rows, shortest, longest, mean_log = picks.agg(
-            F.approx_count_distinct(content),
-            F.count(positive),
-            F.count_if(duration <= 0),
-            F.min(positive),
-            F.max(positive),
-            F.avg(F.log(positive)),
-        ).first()
+        # A decimal sum is exact, and so doesn't depend on the order of the rows.
+        log_sum = F.sum(F.log(positive).cast("decimal(16,14)")).cast("double")
+        measures = [F.count(positive), F.count_if(duration <= 0), F.min(positive), F.max(positive), log_sum]
+        rows, zero_rows, shortest, longest, log_total = picks.agg(*measures).first()
         log.info("Training on %d picks; %d with a duration of zero are left out", rows, zero_rows)
         if rows == 0:
             raise NothingToLearnError("No training pick has a positive duration")
 
-        wanted = max(1, min(_USUAL_GROVES, distinct // _MIN_FOLD_ROWS), distinct // _LARGE_FOLD_ROWS)
-        fold_count = min(trees, wanted, _MAX_GROVES)
-        lot = F.pmod(content, F.lit(fold_count * _EXAMPLES_PER_FOLD)).alias("lot")
-        # A decimal mean is exact, and so doesn't depend on the order of the rows.
-        label = F.avg(F.log(duration).cast("decimal(11,8)")).cast("double").alias("label")
-        merged = with_positive_duration(picks).groupBy(*encoder.columns, lot).agg(label, F.count("*").alias("copies"))
-        examples = stage(merged.withColumn("fold", F.col("lot") % fold_count), "fold")
-
-        sizes = examples.groupBy("fold").agg(F.count("*"), F.sum("copies")).collect()
-        folds, add_vector = [], encoder.vectoriser(examples)
-        for number, size, copies in sorted(sizes):
-            fold = in_canonical_layout(examples.where(F.col("fold") == number), fitting_tasks(size, at_least=1))
-            folds.append(Fold(add_vector(fold), size, copies))
-        return cls(encoder, folds, rows, zero_rows, shortest, longest, mean_log)
+        # Numbering a row's copies makes all rows distinct, so that even a great many copies spread evenly.
+        coded = encoder.add_codes(with_positive_duration(picks))
+        counted = coded.groupBy(*encoder.numbers, *encoder.codes, DURATION).agg(F.count("*").alias("_copies"))
+        numbered = repeat_rows(counted, F.col("_copies"), "_copy").drop("_copies")
+        laid_out = encoder.assemble(in_canonical_layout(numbered, fitting_tasks(rows, at_least=2)), encoder.numbers)
+        examples = materialize(laid_out.select(VECTOR, (F.log(duration) - log_total / rows).alias("label")))
+        return cls(encoder, examples, rows, zero_rows, shortest, longest, log_total / rows)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest, with the encoding of its inputs and the range of the durations it has seen."""
+    """A fitted forest, with the encoding of its inputs and the range and mean of the durations it has seen."""
 
     encoder: Encoder
     groves: list[RandomForestRegressionModel]
     min_seconds: float
     max_seconds: float
+    mean_log_seconds: float
 
     @classmethod
     def fit(cls, picks: DataFrame, encoder: Encoder, settings: ForestSettings = STUDY_FOREST) -> "Forest":
         """Fit a forest to valid picks. Raises ``NothingToLearnError`` if none has a positive duration."""
-        return cls.grow(TrainingSet.prepare(picks, encoder, settings.trees), settings)
+        return cls.grow(TrainingSet.prepare(picks, encoder), settings)
 
     @classmethod
     def grow(cls, training: TrainingSet, settings: ForestSettings) -> "Forest":
         """Fit a forest to prepared rows."""
-        if settings.trees < len(training.folds):
-            raise ValueError(f"{len(training.folds)} folds need at least as many trees, not {settings.trees}")
-        count = max(len(training.folds), min(_USUAL_GROVES, settings.trees))
+        count = min(settings.groves, settings.trees)
 
         def grow_grove(number: int) -> RandomForestRegressionModel:
-            fold = training.folds[number % len(training.folds)]
             return RandomForestRegressor(
                 numTrees=len(range(number, settings.trees, count)),
                 maxDepth=settings.max_depth,
-                featureSubsetStrategy=str(float(settings.feature_share)),
-                # With very few rows, full-sized leaves would allow no split, and a sample might be empty.
-                minWeightFractionPerNode=min(settings.min_leaf_rows / fold.rows, 0.01),
-                bootstrap=fold.size >= _MIN_BOOTSTRAP_EXAMPLES,
-                seed=settings.seed * settings.trees + number,
+                featureSubsetStrategy="all" if settings.feature_share == 1 else str(float(settings.feature_share)),
+                minInstancesPerNode=settings.min_leaf_rows,
+                # MLlib adds the partition's number to the seed, so the groves' seeds must lie far apart.
+                seed=(settings.seed * count + number) << 32,
                 featuresCol=VECTOR,
-                weightCol="copies",
                 predictionCol=f"_grove_{number}",
-            ).fit(fold.examples)
+            ).fit(training.examples)
 
-        spark = training.folds[0].examples.sparkSession
-        groves = run_together(spark, (partial(grow_grove, number) for number in range(count)))
-        return cls(training.encoder, groves, training.min_seconds, training.max_seconds)
+        groves = run_together(training.examples.sparkSession, (partial(grow_grove, number) for number in range(count)))
+        return cls(training.encoder, groves, training.min_seconds, training.max_seconds, training.mean_log_seconds)
 
     @property
     def trees(self) -> int:
@@ -158,10 +126,11 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, e raised to the forest's output, to a table or a stream."""
-        voted = self.encoder.vectoriser(rows)(rows)
+        voted = self.encoder.add_vector(rows)
         for grove in self.groves:
             voted = grove.transform(voted)
-        output = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves) / self.trees
+        votes = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves)
+        output = self.mean_log_seconds + votes / self.trees
         # A mean of training values can leave their range only by rounding.
         seconds = F.least(F.greatest(F.exp(output), F.lit(self.min_seconds)), F.lit(self.max_seconds))
         return voted.select(*rows.columns, seconds.alias(PREDICTED_SECONDS))
@@ -170,18 +139,16 @@ class Forest:
         """Return each feature's share of the error reduction by the forest's splits, and its place."""
         gains = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
         shares = gains / gains.sum() if gains.any() else gains
-        ranked = sorted(zip(self.encoder.feature_names, shares.tolist()), key=lambda pair: (-pair[1], pair[0]))
-        return small_table(spark, [(*pair, place) for place, pair in enumerate(ranked, 1)], IMPORTANCE_SCHEMA)
+        by_position = small_table(spark, enumerate(shares.tolist()), "position bigint, importance double")
+        named = self.encoder.feature_names(spark).join(by_position, "position").drop("position")
+        return with_place(named, [F.desc("importance"), "feature"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Publish the forest and its known categories as the folder's current model."""
-        description = {
-            "encoder": asdict(self.encoder),
-            "groves": len(self.groves),
-            "seconds": [self.min_seconds, self.max_seconds],
-        }
+        description = {"groves": len(self.groves), "seen": [self.min_seconds, self.max_seconds, self.mean_log_seconds]}
         with versions.publish(spark, folder) as path:
             run_together(spark, (partial(grove.save, f"{path}/grove-{n}") for n, grove in enumerate(self.groves)))
+            self.encoder.save(spark, path)
             files.write_text(spark, f"{path}/forest.json", json.dumps(description))
 
     @classmethod
@@ -191,4 +158,4 @@ class Forest:
         description = json.loads(files.read_text(spark, f"{path}/forest.json"))
         paths = [f"{path}/grove-{number}" for number in range(description["groves"])]
         groves = run_together(spark, (partial(RandomForestRegressionModel.load, grove) for grove in paths))
-        return cls(Encoder(**description["encoder"]), groves, *description["seconds"])
+        return cls(Encoder.load(spark, path), groves, *description["seen"])
