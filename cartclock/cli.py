@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cartclock.functions.accuracy import ACCURACY_MEASURES
 from cartclock.jobs import ingest, serving
+from cartclock.jobs.explore import explore
 from cartclock.jobs.profile import write_profile
-from cartclock.jobs.study import StudySettings, run_study
+from cartclock.jobs.study import StudySettings, run_study, staged_features, study_exports
 from cartclock.models import NothingToLearnError
 from cartclock.models.forest import LIGHT_FOREST, STUDY_FOREST
 from cartclock.operators.cleaning import in_year, valid_picks
@@ -25,7 +26,8 @@ from cartclock.schema import END
 from cartclock.session import build_session
 from cartclock.sources import exports, versions
 from cartclock.sources.csv_snapshot import write_csv_snapshot
-from cartclock.sources.snapshot import read_pick_log
+from cartclock.sources.snapshot import Snapshot, read_pick_log
+from cartclock.sources.stored import DeliveryConflictError
 from cartclock.streaming.intake import watch_exports
 
 log = logging.getLogger(__name__)
@@ -46,7 +48,7 @@ _PATHS = {
 
 def _check(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check the headers and line shapes of export files before loading them."""
-    return exports.check_layouts(exports.export_lines(spark, args.exports)).orderBy("file_path")
+    return exports.check_layouts(exports.export_folder(spark, args.exports).read().lines).orderBy("file_path")
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -54,6 +56,11 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     ingest.ingest_exports(spark, args.exports, args.snapshot)
 
 
+def _rejects(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the export lines that gave no valid pick, with their file and the reason."""
+    return Snapshot(spark, args.snapshot).set_aside()
+
+
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Add each new export's valid picks to the snapshot, exactly once."""
     picks = watch_exports(spark, args.exports, args.snapshot, args.every).wait()
@@ -82,10 +89,24 @@ def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     return write_profile(profiled_columns(picks), args.folder)["alerts"]
 
 
+def _explore(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run analyses of your choice on one year's feature table."""
+    return explore(staged_features(read_pick_log(spark, args.picks), args.year), args.analyses)
+
+
 def _study(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the whole pick-time study for one year, and show its scores."""
-    settings = StudySettings(forest=replace(STUDY_FOREST, trees=args.trees), measure=args.measure)
-    return run_study(read_pick_log(spark, args.picks), args.year, args.folder, settings)
+    return run_study(read_pick_log(spark, args.picks), args.year, args.folder, _study_settings(args))
+
+
+def _forecast(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Go from raw exports to predicted pick times in one run: ingest, then study."""
+    return study_exports(spark, args.exports, args.year, args.folder, _study_settings(args))
+
+
+def _study_settings(args: Arguments) -> StudySettings:
+    forest = replace(STUDY_FOREST, trees=args.trees)
+    return StudySettings(rounded=args.rounded, split=(args.split, args.split), forest=forest, measure=args.measure)
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -134,14 +155,25 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_check, "exports", table=True)
     add(_ingest, "exports", "snapshot")
+    add(_rejects, "snapshot", table=True)
     add(_watch, "exports", "snapshot").add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
     add(_year, "snapshot", year=True, table=True).add_argument("--rebuild-from", help="a pick log in Parquet")
     add(_export, "picks", "folder")
     add(_reload, "saved", table=True)
     add(_profile, "picks", "folder", year=True)
-    study = add(_study, "picks", "folder", year=True)
-    study.add_argument("--trees", type=int, default=STUDY_FOREST.trees)
-    study.add_argument("--measure", choices=ACCURACY_MEASURES, default=StudySettings.measure)
+    add(_explore, "picks", year=True, table=True).add_argument(
+        "analyses", type=json.loads, nargs="+", help="""each as JSON, e.g. '{"kind": "group", "column": "to_pick"}'"""
+    )
+    for study, rounded in [
+        (add(_study, "picks", "folder", year=True), False),
+        (add(_forecast, "exports", "folder", year=True, table=True), True),
+    ]:
+        study.add_argument("--trees", type=int, default=STUDY_FOREST.trees)
+        study.add_argument("--measure", choices=ACCURACY_MEASURES, default=StudySettings.measure)
+        study.add_argument("--split", type=float, default=0.7, help="this share of this share of the dates trains")
+        study.add_argument(
+            "--rounded", action=argparse.BooleanOptionalAction, default=rounded, help="round weight and volume first"
+        )
     add(_train, "picks", "model").add_argument("--trees", type=int, default=LIGHT_FOREST.trees)
     add(_predict, "picks", "model", "folder")
     add(_superseded, "folder")
@@ -175,7 +207,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cartclock").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (AnalysisException, NothingToLearnError, versions.NotPublishedError) as error:
+    except (AnalysisException, DeliveryConflictError, FileNotFoundError, NothingToLearnError) as error:
         log.error("%s", error)
         return 1
     if getattr(args, "output", None):

@@ -56,6 +56,12 @@ def with_rounded_measures(rows: DataFrame) -> DataFrame:
     )
 
 
+def round_measures(rows: DataFrame) -> DataFrame:
+    """Replace weight and volume by whole numbers, halves to even, and their product by that of those."""
+    rounded = rows.withColumns({name: round_even(F.col(name)) for name in ("weight", "volume")})
+    return rounded.withColumn(PRODUCT, volume_weight_product())
+
+
 def with_serial_number(picks: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Number the picks of each order from 1, by start, then pick id, then ``tie_breakers``.
 

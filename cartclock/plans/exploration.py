@@ -1,11 +1,13 @@
 """Queries that show how pick time is distributed and what it varies with."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartclock.functions.times import day_of, mean_seconds, month_of, total_seconds
+from cartclock.jobs.explore import Analysis, Correlations, GroupStatistic, Histogram, Shares, explore
+from cartclock.jobs.study import staged_features
 from cartclock.operators import distributions, summaries
 from cartclock.operators.cleaning import in_year
 from cartclock.operators.features import PRODUCT, SERIAL_NUMBER, with_rounded_measures, with_serial_number
@@ -17,8 +19,27 @@ from cartclock.operators.splitting import on_dates
 from cartclock.operators.summaries import MEDIAN, pick_count
 from cartclock.plans.inputs import STUDY_YEAR, read_valid_picks
 from cartclock.schema import DURATION, END, ID_COLUMNS, MEASURES, SNAPSHOT_COLUMNS, START
+from cartclock.sources.tables import read_table
 from cartclock.workspace import materialize
 
+FIRST_LOOK = (
+    GroupStatistic("pick_amount_in_order", "mean"),
+    GroupStatistic("pick_amount_in_order", "median"),
+    Shares("art_id", segment="box_type"),
+    Histogram("tour_amount", width=5),
+    Correlations((*MEASURES, "tour_id", "art_id", "box_type")),
+)
+
+
+def explore_columns(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, analyses: Sequence[Analysis | Mapping] = FIRST_LOOK
+) -> DataFrame:
+    """Run group statistics, shares, histograms and correlations on any columns of a year's feature table.
+
+    One row per analysis, segment and item, with the number of picks behind the figure.
+    """
+    return explore(staged_features(read_table(spark, data_dir, "picks"), year), analyses)
+
 
 def describe_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the years by the centre and spread of their pick times. The quartiles are exact."""

@@ -1,6 +1,6 @@
 """The results of the exploration queries, stated in DuckDB SQL."""
 
-from cartclock.plans.inputs_sql import BANDS, MICROS, VALID, VALID_IN_STUDY_YEAR
+from cartclock.plans.inputs_sql import BANDS, FEATURES, MICROS, VALID, VALID_IN_STUDY_YEAR
 
 _MONTH = "date_trunc('month', pick_start_date)::DATE"
 
@@ -156,3 +156,28 @@ SELECT driver, statistic,
        row_number() OVER (PARTITION BY driver, statistic ORDER BY key_text, key_number)::INTEGER AS place,
        key_text, key_number, seconds
 FROM kept"""
+
+EXPLORE_COLUMNS = f"""
+WITH {FEATURES},
+binned AS (SELECT min(tour_amount) OVER () AS lo, (tour_amount - lo) // 5 AS bin FROM features),
+bins AS (SELECT lo, unnest(range(max(bin) + 1)) AS bin FROM binned GROUP BY lo),
+cells AS (
+    SELECT feature, x, pick_diff_seconds AS y
+    FROM features UNPIVOT INCLUDE NULLS (x FOR feature IN (to_pick, weight, volume, tour_id, art_id, box_position_on_cart))
+    UNION ALL
+    SELECT 'box_type_' || known, (box_type IS NOT DISTINCT FROM known)::INTEGER, pick_diff_seconds
+    FROM features, (SELECT DISTINCT box_type AS known FROM features WHERE box_type IS NOT NULL))
+SELECT 'mean' AS analysis, '' AS segment, pick_amount_in_order::VARCHAR AS item, count(*) AS row_count,
+       avg(pick_diff_seconds) AS value
+FROM features GROUP BY pick_amount_in_order
+UNION ALL
+SELECT 'median', '', pick_amount_in_order::VARCHAR, count(*), median(pick_diff_seconds)
+FROM features GROUP BY pick_amount_in_order
+UNION ALL
+SELECT 'share', box_type, art_id::VARCHAR, count(*), 100 * count(*) / sum(count(*)) OVER (PARTITION BY box_type)
+FROM features WHERE box_type IS NOT NULL GROUP BY box_type, art_id
+UNION ALL
+SELECT 'histogram', '', bins.bin::VARCHAR, count(binned.bin), bins.lo + 5 * bins.bin
+FROM bins LEFT JOIN binned ON bins.bin = binned.bin GROUP BY bins.bin, bins.lo
+UNION ALL
+SELECT 'correlation', '', feature, count(x), nullif(abs(corr(x, y)), 'NaN') FROM cells GROUP BY feature"""

@@ -1,6 +1,6 @@
 """Queries that derive features and prepare them for learning."""
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,22 @@ from cartclock.models.encoding import Encoder, model_tables
 from cartclock.models.history import TrainingHistory
 from cartclock.operators import distributions, frequencies, splitting
 from cartclock.operators.cleaning import in_year
-from cartclock.operators.features import SERIAL_NUMBER, build_features, with_rounded_measures, with_serial_number
+from cartclock.operators.drift import column_drift
+from cartclock.operators.features import (
+    NUMERIC_FEATURES,
+    SERIAL_NUMBER,
+    STUDY_FEATURES,
+    build_features,
+    with_rounded_measures,
+    with_serial_number,
+)
 from cartclock.operators.frequencies import Rarity
+from cartclock.operators.history import with_history
 from cartclock.plans.inputs import STUDY_YEAR, read_valid_picks
-from cartclock.schema import DURATION, ID_COLUMNS, SNAPSHOT_COLUMNS, START
+from cartclock.schema import DURATION, END, ID_COLUMNS, SNAPSHOT_COLUMNS, START
+from cartclock.sources import versions
 from cartclock.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from cartclock.workspace import fresh_folder
 
 
 def feature_table(
@@ -89,17 +98,21 @@ def duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.with_duration_band(picks, distributions.band_edges(picks))
 
 
-def box_type_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_type_one_hot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Spell out each pick's box type as a list of 0/1 flags, one for every type that occurs.
 
-    The flags are in code point order. Their names are logged, and kept under ``names`` in the column's
-    metadata.
+    The flags are in code point order. A table of their positions and names is published in ``folder``.
     """
-    picks = read_valid_picks(spark, data_dir)
+    picks = read_valid_picks(spark, data_dir).select("los_pick_id", "box_type")
     encoder = Encoder.fit(picks, ["box_type"])
-    log.info("The indicators are %s", encoder.feature_names)
-    flags = encoder.flags("box_type").alias("box_flags", metadata={"names": encoder.feature_names})
-    return picks.select("los_pick_id", "box_type", flags)
+    _publish_names(encoder.feature_names(spark), folder)
+    return encoder.add_flags(picks, "box_type", "box_flags")
+
+
+def _publish_names(names: DataFrame, folder: str | None) -> None:
+    spark = names.sparkSession
+    with versions.publish(spark, folder or fresh_folder(spark, "feature-names")) as path:
+        names.write.parquet(path)
 
 
 def date_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +124,20 @@ def date_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.date_sides(read_valid_picks(spark, data_dir), splits)
 
 
-def train_test_tables(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def train_test_tables(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    year: int = STUDY_YEAR,
+    split: Sequence[float] = splitting.STUDY_SPLIT,
+) -> DataFrame:
     """Prepare a year's features for an outside learner: all numeric, without nulls, split by date.
 
-    The two tables of ``model_tables`` are returned one below the other, told apart by ``side``.
+    The two tables of ``model_tables`` are returned one below the other, told apart by ``side``. A table of
+    the features' positions and names is published in ``folder``.
     """
-    tables = model_tables(staged_features(read_table(spark, data_dir, "picks"), year))
-    log.info("The features are %s", tables.feature_names)
+    tables = model_tables(staged_features(read_table(spark, data_dir, "picks"), year), split)
+    _publish_names(tables.feature_names, folder)
     train = tables.train.select(F.lit("train").alias("side"), "*")
     return train.union(tables.test.select(F.lit("test"), "*"))
 
@@ -133,3 +153,23 @@ def train_only_features(spark: SparkSession, data_dir: str, rarity: Rarity = Rar
     applied = TrainingHistory.fit(picks.where(is_training)).apply(picks, rarity)
     date, side = day_of(START).alias("pick_date"), splitting.side_name(is_training).alias("side")
     return applied.select("los_pick_id", date, side, "art_id", "art_amount", "box_type")
+
+
+def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each valid pick the pace of its article and its tour so far, and the time since the tour's last pick.
+
+    Only picks that had ended when it started count, so a live system could compute the same figures.
+    """
+    picks = read_valid_picks(spark, data_dir).select("los_pick_id", "art_id", "tour_id", START, END, DURATION)
+    return with_history(picks).drop(END)
+
+
+def feature_drift(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, split: Sequence[float] = splitting.STUDY_SPLIT
+) -> DataFrame:
+    """Show which model inputs, and whether pick time itself, look different on the test dates than in training.
+
+    Ids that rise with time drift completely, which tells that a forest can learn nothing lasting from them.
+    """
+    features = staged_features(read_table(spark, data_dir, "picks"), year).fillna(0, list(NUMERIC_FEATURES))
+    return column_drift(features, splitting.Calendar.of(features).is_early(split), [*STUDY_FEATURES, DURATION])

@@ -87,3 +87,40 @@ learned AS (
 SELECT los_pick_id, pick_start_date::DATE AS pick_date, if(training, 'train', 'test') AS side,
        if(art_amount <= 50, -1, art_id) AS art_id, art_amount, if(known, box_type, NULL) AS box_type
 FROM learned"""
+
+_FINISHED_BY = """{0}_ends AS (
+    SELECT {0}_id, pick_end_date, sum(count(*)) OVER so_far AS picks, sum(sum(pick_diff_seconds)) OVER so_far AS seconds
+    FROM valid GROUP BY 1, 2 WINDOW so_far AS (PARTITION BY {0}_id ORDER BY pick_end_date))"""
+
+HISTORY_FEATURES = f"""
+WITH {VALID}, {_FINISHED_BY.format("art")}, {_FINISHED_BY.format("tour")}
+SELECT los_pick_id, v.art_id, v.tour_id, pick_start_date, pick_diff_seconds,
+       coalesce(a.picks, 0)::BIGINT AS art_prior_count, a.seconds / a.picks AS art_prior_seconds,
+       coalesce(t.picks, 0)::BIGINT AS tour_prior_count, t.seconds / t.picks AS tour_prior_seconds,
+       date_diff('microsecond', t.pick_end_date, pick_start_date) / 1e6 AS gap_seconds
+FROM valid v
+ASOF LEFT JOIN art_ends a ON v.art_id = a.art_id AND v.pick_start_date > a.pick_end_date
+ASOF LEFT JOIN tour_ends t ON v.tour_id = t.tour_id AND v.pick_start_date > t.pick_end_date"""
+
+FEATURE_DRIFT = f"""
+WITH {FEATURES},
+sided AS (SELECT *, {IS_TRAINING} AS training FROM features),
+sizes AS (SELECT count(*) FILTER (training) AS train_rows, count(*) FILTER (NOT training) AS test_rows FROM sided),
+numbers AS (
+    SELECT column_name, coalesce(x, 0) AS x, training
+    FROM sided UNPIVOT INCLUDE NULLS (x FOR column_name IN (
+        los_order_id, art_id, to_pick, weight, volume, tour_id, box_position_on_cart,
+        pick_amount_in_order, art_amount, tour_amount, volume_weight_product, pick_diff_seconds))),
+steps AS (
+    SELECT column_name,
+           count(*) FILTER (training) OVER below / train_rows - count(*) FILTER (NOT training) OVER below / test_rows AS gap,
+           x NOT BETWEEN min(x) FILTER (training) OVER whole AND max(x) FILTER (training) OVER whole AS outside
+    FROM numbers, sizes
+    WINDOW below AS (PARTITION BY column_name ORDER BY x), whole AS (PARTITION BY column_name)),
+types AS (SELECT count(*) FILTER (training) AS train, count(*) FILTER (NOT training) AS test FROM sided GROUP BY box_type),
+drift AS (
+    SELECT column_name, max(abs(gap)) AS distance, count(*) FILTER (outside) AS outside_rows FROM steps GROUP BY 1
+    UNION ALL
+    SELECT 'box_type', sum(abs(train / train_rows - test / test_rows)) / 2, sum(if(train = 0, test, 0))::BIGINT
+    FROM types, sizes)
+SELECT column_name, train_rows, test_rows, distance, outside_rows FROM drift, sizes WHERE train_rows > 0 AND test_rows > 0"""

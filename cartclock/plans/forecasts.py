@@ -1,13 +1,16 @@
 """Queries that learn to predict pick time, and that find out which model does it best."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartclock.functions.times import total_seconds
 from cartclock.jobs import comparison, experiments, serving, study
-from cartclock.models.forest import IMPORTANCE_SCHEMA
+from cartclock.models.challengers import TrainingBudget, regressor_families
+from cartclock.models.forest import IMPORTANCE_SCHEMA, Forest
 from cartclock.operators.cleaning import in_year, with_positive_duration
-from cartclock.operators.splitting import split_by_date
+from cartclock.operators.splitting import STUDY_SPLIT, split_by_date
 from cartclock.operators.summaries import pick_count
 from cartclock.plans.inputs import STUDY_YEAR, empty_if_nothing_trains, read_valid_picks
 from cartclock.schema import DURATION, END, PREDICTED_SECONDS, TRUE_SECONDS
@@ -16,35 +19,51 @@ from cartclock.workspace import fresh_folder
 
 
 @empty_if_nothing_trains("los_pick_id bigint, pick_date date, true_seconds double, predicted_seconds double")
-def predict_durations(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def predict_durations(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, split: Sequence[float] = STUDY_SPLIT
+) -> DataFrame:
     """Predict each pick of a year's later dates, with 300 trees that have seen only the earlier ones.
 
     The forest learns the log duration from ``feature_table``. The true time stands beside each prediction.
     """
-    forest, _, test = study.fit_on_early_dates(study.staged_features(read_table(spark, data_dir, "picks"), year))
+    forest, test = _study_forest(spark, data_dir, year, split)
     return study.predictions_beside_truth(forest, test)
 
 
 @empty_if_nothing_trains(IMPORTANCE_SCHEMA)
-def forest_feature_importance(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, split: Sequence[float] = STUDY_SPLIT
+) -> DataFrame:
     """Explain the forest of ``predict_durations``: each feature's share of the error that its splits remove."""
-    forest, _, _ = study.fit_on_early_dates(study.staged_features(read_table(spark, data_dir, "picks"), year))
+    forest, _ = _study_forest(spark, data_dir, year, split)
     return forest.importances(spark)
 
 
+def _study_forest(spark: SparkSession, data_dir: str, year: int, split: Sequence[float]) -> tuple[Forest, DataFrame]:
+    features = study.staged_features(read_table(spark, data_dir, "picks"), year)
+    forest, _, test = study.fit_on_early_dates(features, settings=study.StudySettings(split=split))
+    return forest, test
+
+
 @empty_if_nothing_trains(
     "margin double, train_rows bigint, test_rows bigint, accuracy double, mape double, median_ape double, "
     "baseline_median_ape double"
 )
 def pick_time_study(
-    spark: SparkSession, data_dir: str, folder: str | None = None, year: int = STUDY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    year: int = STUDY_YEAR,
+    split: Sequence[float] = STUDY_SPLIT,
+    rounded: bool = False,
 ) -> DataFrame:
     """Answer how well pick time can be predicted, starting from the uncleaned log.
 
     One row per margin, with the forest's scores on the test dates and the error of a constant guess. The
     predictions and the leading features are published along with the scores.
     """
-    return study.run_study(read_table(spark, data_dir, "picks"), year, folder or fresh_folder(spark, "study"))
+    settings = study.StudySettings(rounded=rounded, split=split)
+    return study.run_study(read_table(spark, data_dir, "picks"), year, folder or fresh_folder(spark, "study"), settings)
 
 
 @empty_if_nothing_trains(
@@ -63,12 +82,12 @@ def predict_open_picks(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 @empty_if_nothing_trains("tour_id bigint, pick_count bigint, true_seconds double, predicted_seconds double")
-def forecast_tour_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_tour_times(spark: SparkSession, data_dir: str, split: Sequence[float] = STUDY_SPLIT) -> DataFrame:
     """Plan at the level of tours: the summed predictions of each tour on the test dates, beside its true total.
 
     A prediction is a typical time, not a mean, so totals tend to fall a little short.
     """
-    train, test = split_by_date(with_positive_duration(read_valid_picks(spark, data_dir)))
+    train, test = split_by_date(with_positive_duration(read_valid_picks(spark, data_dir)), split)
     predicted = serving.fit_pick_forest(train).predict(test.where(F.isnotnull("tour_id")))
     return predicted.groupBy("tour_id").agg(
         pick_count(),
@@ -104,10 +123,26 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, year: int = STUDY_Y
     return experiments.compare_features(in_year(read_valid_picks(spark, data_dir), year))
 
 
+def backtest_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find out whether retraining pays, with one row per calendar quarter that has a past to learn from.
+
+    ``test_error`` is that of a forest trained just before the quarter, and ``stale_error`` that of the first
+    quarter's forest, never trained again.
+    """
+    return experiments.backtest(read_valid_picks(spark, data_dir))
+
+
 @empty_if_nothing_trains(comparison.COMPARISON_SCHEMA)
-def compare_model_families(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def compare_model_families(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    boosting_rounds: int = TrainingBudget.boosting_rounds,
+    network_iterations: int = TrainingBudget.network_iterations,
+) -> DataFrame:
     """Let six regressors and four anomaly detectors compete on one year's date split.
 
-    One row per task, model and measure.
+    One row per task, model and measure. See ``TrainingBudget`` for how long the iterative models train.
     """
-    return comparison.compare_families(in_year(read_valid_picks(spark, data_dir), year))
+    budget = TrainingBudget(boosting_rounds=boosting_rounds, network_iterations=network_iterations)
+    return comparison.compare_families(in_year(read_valid_picks(spark, data_dir), year), regressor_families(budget))

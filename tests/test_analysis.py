@@ -7,20 +7,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartclock.jobs.explore import Correlations, GroupStatistic, Shares, explore
 from cartclock.jobs.profile import write_profile
-from cartclock.models import encoding
 from cartclock.models.encoding import VECTOR, Encoder, model_tables
 from cartclock.operators import correlation, distributions, frequencies, profiling, scoring
 from cartclock.operators.cleaning import valid_picks
 from cartclock.operators.features import NUMERIC_FEATURES, build_features
 from cartclock.operators.sampling import draw_sample
 from cartclock.operators.splitting import HALF_SPLIT, STUDY_SPLIT, date_sides, split_by_date
-from cartclock.plans import exploration, features, profiles
+from cartclock.plans import anomalies, exploration, features, profiles
 from cartclock.plans.inputs_sql import VALID, VALID_IN_STUDY_YEAR
 from cartclock.schema import DURATION, ID_COLUMNS, LOG_COLUMNS
 from cartclock.sources.tables import small_table
 from tests.comparing import connect
-from tests.samples import MONDAY, frame, pick, values
+from tests.samples import MONDAY, frame, pick, values, write_tables
 
 PAIRS = [(2.0, 2.0), (5.0, 5.5), (10.0, 11.0), (15.0, 18.0), (15.0, 25.0), (21.0, 19.0), (40.0, 50.0), (None, 1.0)]
 
@@ -126,26 +126,65 @@ def test_the_profile_report_is_consistent_with_the_picks(spark, awkward_data):
     assert len(figures("alerts", "duplicate_rows")) == 1
 
 
-def test_indicators_cover_the_known_values_and_nothing_else(spark, monkeypatch):
+def test_a_profile_relates_columns_by_rank_and_by_category(spark, tmp_path):
+    rows = [(n, 2.0**n, "low" if n < 20 else "high") for n in range(40)]
+    sections = write_profile(small_table(spark, rows, "step long, power double, half string"), str(tmp_path))
+    assert values(sections["rank_correlations"]) == [("power", "step", 40, pytest.approx(1))]
+    assert sections["correlations"].first().correlation < 0.5
+    assert sorted(values(sections["associations"])) == [
+        (*pair, 40, pytest.approx(1)) for pair in [("half", "power"), ("half", "step"), ("power", "step")]
+    ]
+
+
+def test_a_caller_chooses_the_columns_to_explore(spark):
+    rows = [pick(1, weight=2.0), pick(2, weight=2.0), pick(9, weight=2.0), pick(4, weight=2.5, box_type="BIG")]
+    analyses = [GroupStatistic("weight"), Shares("box_type"), Correlations(["box_type"]), {"kind": "histogram", "column": DURATION}]
+    figures = values(explore(valid_picks(frame(spark, [*rows, pick(4, weight=None, box_type=None)])), analyses))
+    assert sorted(row for row in figures if row[0] != "histogram") == [
+        ("correlation", "", "box_type_BIG", 5, 0),
+        ("correlation", "", "box_type_RED", 5, 0),
+        ("median", "", "2", 3, 2),
+        ("median", "", "2.5", 1, 4),
+        ("share", "", "BIG", 1, 25),
+        ("share", "", "RED", 3, 75),
+    ]
+    assert [row[3] for row in sorted(figures) if row[0] == "histogram"] == [1, 1, 0, 2, 0, 0, 0, 0, 0, 1]
+    with pytest.raises(ValueError, match="Unknown statistic 'mode'"):
+        GroupStatistic("weight", "mode")
+
+
+def test_indicators_cover_the_known_values_and_nothing_else(spark):
     known = frame(spark, [pick(box_type=name) for name in ("b", "B", "ä", None)])
     encoder = Encoder.fit(known, ["weight", "box_type"])
-    assert encoder.feature_names == ["weight", "box_type_B", "box_type_b", "box_type_ä"]
+    assert values(encoder.feature_names(spark), "feature") == ["weight", "box_type_B", "box_type_b", "box_type_ä"]
     later = frame(spark, [pick(box_type="b"), pick(box_type="new", weight=None), pick(box_type=None)])
-    assert [list(vector) for vector in values(encoder.vectoriser(later)(later), VECTOR)] == [
+    assert [list(vector) for vector in values(encoder.add_vector(later), VECTOR)] == [
         [0.5, 0, 1, 0],
         [0, 0, 0, 0],
         [0.5, 0, 0, 0],
     ]
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="too many"):
-        Encoder.fit(known, ["box_type"])
+
+
+def test_any_number_of_box_types_is_encoded_and_none_enters_a_plan(spark, tmp_path):
+    types = 10_001
+    rows = [pick(los_pick_id=n, box_type=f"T{n:05d}", start=MONDAY + timedelta(n % 9), weight=n % 8.0) for n in range(types)]
+    data_dir = write_tables(tmp_path / "data", picks=rows)
+    one_hot = features.box_type_one_hot(spark, data_dir, str(tmp_path / "names"))
+    tables, flagged = features.train_test_tables(spark, data_dir), anomalies.detect_outliers(spark, data_dir)
+    for encoded in (one_hot, tables):
+        assert encoded.where(f"size(box_flags) = {types} AND array_position(box_flags, 1) = los_pick_id + 1").count() == types
+    assert sorted(values(spark.read.parquet(str(tmp_path / "names")), "position", "feature")) == [
+        (n, f"box_type_T{n:05d}") for n in range(types)
+    ]
+    assert flagged.where("score >= 0.99").count() >= types - 8
+    assert all(len(result._jdf.queryExecution().toString()) < 200_000 for result in (one_hot, tables, flagged))
 
 
 def test_model_tables_reveal_the_target_in_no_other_column(spark):
     picks = valid_picks(frame(spark, [pick(start=MONDAY + timedelta(days=day)) for day in range(5)]))
     train, test, names = model_tables(build_features(picks))
     assert train.columns == test.columns == ["los_pick_id", *NUMERIC_FEATURES, "box_flags", DURATION]
-    assert (train.count(), test.count(), names) == (2, 3, [*NUMERIC_FEATURES, "box_type_RED"])
+    assert (train.count(), test.count(), values(names, "feature")) == (2, 3, [*NUMERIC_FEATURES, "box_type_RED"])
 
 
 @pytest.mark.parametrize(
@@ -155,7 +194,10 @@ def test_model_tables_reveal_the_target_in_no_other_column(spark):
         (exploration.describe_duration, 0),
         (exploration.duration_band_counts, 9),
         (exploration.duration_driver_report, 0),
+        (exploration.explore_columns, 6),
         (exploration.histogram_by_width, 0),
+        (features.feature_drift, 0),
+        (features.history_features, 0),
         (features.rare_id_summary, 3),
         (features.train_test_tables, 0),
         (profiles.approx_distinct_ids, 1),

@@ -20,16 +20,20 @@ def run(spark, capsys):
 def test_from_export_files_to_predictions(spark, run, tmp_path):
     exports, snapshot, model = tmp_path / "exports", tmp_path / "snapshot", tmp_path / "model"
     picks = [pick(2 + n % 4, MONDAY + timedelta(n % 9), los_pick_id=n, to_pick=n % 4.0) for n in range(90)]
-    write_lines(exports / "a.csv", [HEADER, *map(export_line, picks)])
+    write_lines(exports / "a.csv", [HEADER, *map(export_line, picks), HEADER])
     add_file(tmp_path, "picks", [pick(to_pick=3.0, pick_end_date=None), pick()])
 
     assert "exports/a.csv" in run("check", exports)
     run("ingest", exports, snapshot)
+    assert "unreadable_time" in run("rejects", snapshot)
+    assert "median" in run("explore", snapshot, '{"kind": "group", "column": "to_pick"}')
     run("export", snapshot, tmp_path / "csv")
     run("reload", tmp_path / "csv", "--output", tmp_path / "reloaded")
     assert spark.read.parquet(str(tmp_path / "reloaded")).count() == 90
     assert "high_correlation" in run("profile", snapshot, tmp_path / "profile")
     assert "median_ape" in run("study", snapshot, tmp_path / "study", "--trees", 2, "--measure", "absolute")
+    run("forecast", exports, tmp_path / "forecast", "--trees", 2, "--split", 0.5, "--output", tmp_path / "sides")
+    assert spark.read.parquet(str(tmp_path / "sides")).where("side = 'train'").count() == 20
 
     for _ in range(2):
         run("train", snapshot, model, "--trees", 2)

@@ -1,25 +1,28 @@
 """Models are measured on held-out dates, and everything around them is recomputed independently."""
 
 import logging
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
-from cartclock.jobs import serving, study
-from cartclock.models import forest as forests
+from cartclock.jobs import experiments, serving, study
+from cartclock.models.challengers import TrainingBudget, model_inputs, regressor_families
 from cartclock.models.encoding import Encoder
-from cartclock.models.forest import Forest, ForestSettings, TrainingSet
+from cartclock.models.forest import Forest, ForestSettings
 from cartclock.operators.cleaning import valid_picks
 from cartclock.operators.features import NUMERIC_FEATURES, PICK_FEATURES
+from cartclock.operators.splitting import HALF_SPLIT
 from cartclock.plans import forecasts, streams
 from cartclock.plans.inputs import read_valid_picks
 from cartclock.plans.inputs_sql import FEATURES, IS_TRAINING, PERCENTAGE_ERROR, POOLED_ACCURACY, POSITIVE
 from cartclock.schema import DURATION, END, MEASURES, PREDICTED_SECONDS
 from cartclock.sources.tables import read_table
 from tests.comparing import assert_matches_sql, connect
-from tests.samples import MONDAY, frame, pick, values, write_tables
+from tests.samples import HEADER, MONDAY, export_line, frame, pick, values, write_lines, write_tables
 
 FEW_TREES = ForestSettings(trees=3)
 
@@ -74,17 +77,72 @@ def test_importance_goes_to_the_only_feature_that_varies(spark, tmp_path):
     assert values(ranked)[:2] == [("to_pick", 1.0, 1), ("art_amount", 0.0, 2)]
 
 
-def test_folds_hold_every_row_once_and_their_groves_still_learn(spark, medium_data, monkeypatch):
-    monkeypatch.setattr(forests, "_LARGE_FOLD_ROWS", 2_500)
-    picks = read_valid_picks(spark, medium_data).where(f"{DURATION} > 0")
-    training = TrainingSet.prepare(picks, Encoder.fit(picks, PICK_FEATURES), trees=25)
-    assert len(training.folds) > 8
-    assert sum(fold.rows for fold in training.folds) == training.rows == picks.count()
+def test_every_fit_receives_every_row_and_the_same_settings_at_any_size(spark, monkeypatch):
+    received, fit = [], RandomForestRegressor.fit
 
-    forest = Forest.grow(training, ForestSettings(trees=25))
-    predicted = forest.predict(picks).toPandas()
-    assert forest.trees == 25
-    assert (np.log(predicted[DURATION] / predicted[PREDICTED_SECONDS]) ** 2).mean() < 0.5 * _logs(predicted).var()
+    def recording_fit(regressor, examples):
+        rows = examples.agg(F.count("*"), F.count_distinct("label")).first()
+        received.append((*rows, {param.name: value for param, value in regressor.extractParamMap().items()}))
+        return fit(regressor, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recording_fit)
+    number = F.least("id", F.lit(29_999))
+    picks = spark.range(45_000).select(number.cast("double").alias("weight"), (number + 1.0).alias(DURATION))
+    for rows in (picks, picks.limit(3)):
+        assert Forest.fit(rows, Encoder(["weight"], {}), ForestSettings(trees=5, max_depth=2, groves=2)).trees == 5
+    assert [seen[:2] for seen in received] == [(45_000, 30_000)] * 2 + [(3, 3)] * 2
+    assert all(seen[2] in [large[2] for large in received[:2]] and seen[2]["bootstrap"] for seen in received)
+
+
+def test_a_tree_with_an_empty_sample_predicts_the_mean(spark):
+    forest = serving.fit_pick_forest(valid_picks(frame(spark, [pick(1_000), pick(4_000)])), ForestSettings(trees=200))
+    assert values(forest.predict(frame(spark, [pick()])), PREDICTED_SECONDS) == [pytest.approx(2_000, rel=0.15)]
+
+
+def test_the_split_is_a_parameter(spark, tmp_path):
+    data_dir = write_tables(tmp_path, picks=[pick(start=MONDAY + timedelta(day)) for day in range(20)])
+    assert forecasts.predict_durations(spark, data_dir, split=HALF_SPLIT).count() == 15
+
+
+def test_a_study_of_exports_lets_its_models_see_only_rounded_measures(spark, tmp_path):
+    rows = [pick(2 + 6 * (n % 2), MONDAY + timedelta(n // 8), weight=2.5 - n % 2, volume=0.5 + 3) for n in range(80)]
+    write_lines(tmp_path / "in" / "a.csv", [HEADER, *map(export_line, rows)])
+    settings = study.StudySettings(rounded=True, split=HALF_SPLIT, forest=FEW_TREES)
+    result = study.study_exports(spark, str(tmp_path / "in"), 2020, str(tmp_path / "out"), settings).toPandas()
+    assert result.side.value_counts().to_dict() == {"train": 16, "test": 64}
+    assert set(zip(result.weight, result.volume, result.volume_weight_product, result.outlier)) == {(2, 4, 8, 0)}
+    assert (result.predicted_seconds.isna() == (result.side == "train")).all()
+    assert result.predicted_seconds.nunique() == 1, "only the unrounded weight tells slow picks from fast ones"
+    published = {path.name for path in tmp_path.glob("out/study/*/*") if path.is_dir()}
+    assert published == {"predictions", "scores", "top_features"}
+
+
+def test_a_study_of_exports_keeps_its_rows_if_nothing_trains(spark, tmp_path):
+    write_lines(tmp_path / "in" / "a.csv", [HEADER, export_line(pick(3))])
+    result = study.study_exports(spark, str(tmp_path / "in"), 2020, str(tmp_path / "out"))
+    assert values(result, "side", "true_seconds", "outlier", PREDICTED_SECONDS) == [("test", 3, 0, None)]
+
+
+def test_a_backtest_trains_each_quarter_on_what_ended_before_it(spark):
+    across_quarters = pick(2, datetime(2020, 3, 31, 23, 59, 58))
+    rows = [pick(2), across_quarters, *[pick(8, datetime(2020, 5, 1))] * 98, pick(8, datetime(2020, 11, 1)), pick(0)]
+    second, fourth = values(experiments.backtest(valid_picks(frame(spark, rows)), FEW_TREES))
+    stale = pytest.approx(np.log(4) ** 2)
+    assert second == (date(2020, 4, 1), 1, 98, stale, stale, stale)
+    assert fourth == (date(2020, 10, 1), 100, 1, pytest.approx((np.log(4) / 50) ** 2), pytest.approx(0, abs=0.01), stale)
+
+
+def test_training_budgets_take_effect_and_running_out_is_reported(spark, small_data, caplog):
+    picks = read_valid_picks(spark, small_data).where(f"{DURATION} > 0")
+    train = model_inputs(picks)(picks)
+
+    def error(family, **budget):
+        predicted = regressor_families(TrainingBudget(**budget))[family](train)(train)
+        return predicted.agg(F.avg(F.log(F.col(DURATION) / F.col(PREDICTED_SECONDS)) ** 2)).first()[0]
+
+    assert error("boosted_trees", boosting_rounds=4) < error("boosted_trees", boosting_rounds=1)
+    assert error("neural_network", network_iterations=15) < error("neural_network", network_iterations=2)
+    assert "still improving after 2 iterations" in caplog.text
 
 
 def test_a_single_training_pick_is_predicted_for_everything(spark):
@@ -215,6 +273,7 @@ def test_every_model_family_copes_with_awkward_rows(spark, learnable_data):
         forecasts.log_linear_model,
         forecasts.tune_forest,
         forecasts.compare_feature_sets,
+        forecasts.backtest_forest,
         forecasts.compare_model_families,
         streams.stream_predict_durations,
         streams.stream_flag_outliers,
