@@ -59,9 +59,9 @@ def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array | Sequen
     return F.arrow_udf(apply, declared)(whole_text(text))
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Cut an array of non-null texts into runs of about equal size. No text is split."""
-    run = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // _SLICE_BYTES
+def text_slices(texts: pa.Array, nbytes: int = _SLICE_BYTES) -> list[slice]:
+    """Cut an array of non-null texts into runs of about ``nbytes``. No text is split."""
+    run = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // nbytes
     cuts = (np.flatnonzero(np.diff(run)) + 1).tolist()
     return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)])]
 

@@ -1,11 +1,14 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 import json
+import string
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,53 +27,61 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _MEMO_BYTES = 1 << 26
-_BYTES_PER_ENTRY = 130
-_WORDS_PER_CALL = 4_096
+_SLICE_BYTES = 1 << 22
+_WORDS_PER_CALL = 1_024
 
 
 class WordwiseEncoder:
     """Gives the same ids as a tokenizer, but asks it only once for each distinct word.
 
-    A plain byte-level tokenizer never joins a visible character with the space after it, so texts can be
-    cut there. Any other tokenizer gets whole texts.
+    A plain byte-level tokenizer never joins a visible character with the space after it, nor a letter with
+    the punctuation after it, so texts can be cut there. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cuts_at_spaces = _splits_before_spaces(json.loads(definition))
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._definition = definition
+        self._may_cut = _safe_cuts(json.loads(definition))
+        self._memo = pa.table({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of non-null texts, one after another, and the offset of each text's ids."""
         data, text_offsets = utf8_bytes(texts)
+        # A character of two bytes is known by its first.
+        before = data[:-1].astype(np.uint16)
+        np.copyto(before[1:], data[:-2], where=data[:-2] >> 5 == 0b110)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            # What surely is no white space: a visible ASCII character, or one from U+00C0 to U+07FF.
-            is_cut[1:] = (data > 0x20) & (data < 0x7F)
-            is_cut[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            is_cut[:-1] &= data == 0x20
+        is_cut[1:-1] = self._may_cut.ravel()[before << 8 | data[1:]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
+
         words = texts_from_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
-        _, byte_offsets, id_bytes = encoded.buffers()
+        _, byte_offsets, id_bytes = self._ids_of(words.dictionary).take(words.indices).buffers()
         offsets = np.frombuffer(byte_offsets, np.int64)[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         return np.frombuffer(id_bytes or b"", ID_TYPE, offsets[-1]), offsets
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo = self._memo
-        new = [word for word in words if word not in memo]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            asked = new[first : first + _WORDS_PER_CALL]
-            for word, encoding in zip(asked, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
-                memo[word] = ids = np.array(encoding.ids, ID_TYPE).tobytes()
-                self._memo_bytes += len(word) + len(ids) + _BYTES_PER_ENTRY
-        return [memo[word] for word in words]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Return the packed ids of distinct words. A full memo keeps its older half, which has the common words."""
+        while self._memo.nbytes > _MEMO_BYTES:
+            self._memo = self._memo.slice(0, self._memo.num_rows // 2)
+        places = np.full(len(words) + 1, -1)
+        places[pc.index_in(self._memo["word"], words).fill_null(-1).to_numpy()] = np.arange(self._memo.num_rows)
+        unknown = np.flatnonzero(places[:-1] < 0)
+        places[unknown] = self._memo.num_rows + np.arange(len(unknown))
+        portions = (words.take(unknown[first:][:_WORDS_PER_CALL]) for first in range(0, len(unknown), _WORDS_PER_CALL))
+        self._memo = pa.concat_tables([self._memo, *map(self._ask, portions)]).combine_chunks()
+        return self._memo["ids"].take(places[:-1]).combine_chunks()
+
+    def _ask(self, words: pa.Array) -> pa.Table:
+        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        return pa.table({"word": words, "ids": _packed(ids.values.to_numpy(), ids.offsets.to_numpy())})
 
 
 def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2_048, end_id: int = 0) -> DataFrame:
@@ -87,7 +98,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], _SLICE_BYTES):
                 ids, offsets = encoder.value.encode(batch["text"][part])
                 yield _cut(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
@@ -95,12 +106,27 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2
     return texts.mapInArrow(tokenize, _PIECE_SCHEMA)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _safe_cuts(definition: dict) -> np.ndarray:
+    """Tell by the first bytes of two characters whether a cut between them surely leaves the ids as they are."""
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    added = definition.get("added_tokens", [])
-    spans_space = any(" " in token["content"] or token["rstrip"] for token in added)
-    return plain and not spans_space and not definition.get("normalizer")
+    may_cut = np.zeros((256, 256), bool)
+    if plain and not definition.get("normalizer") and all(map(_is_plain_token, added)):
+        may_cut[np.ix_(list(string.ascii_letters.encode()), list(f"{string.punctuation}\n".encode()))] = True
+        # Visible ASCII, and U+00C0 to U+07FF, of which none is white space.
+        may_cut[[*range(0x21, 0x7F), *range(0xC3, 0xE0)], ord(" ")] = True
+        for token in added:
+            may_cut[:, list(token["content"].encode())] = False
+    return may_cut
+
+
+def _is_plain_token(token: dict) -> bool:
+    return not token["rstrip"] and not token["single_word"]
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets * ID_TYPE.itemsize), pa.py_buffer(ids.astype(ID_TYPE, copy=False))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -109,7 +135,6 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     piece = np.arange(len(owner)) - first_pieces[owner]
     end = ((sizes - 1) % capacity + 1)[owner] + piece * capacity
     length = np.minimum(end, capacity)
-    buffers = [None, pa.py_buffer(offsets_of(length) * ID_TYPE.itemsize), pa.py_buffer(ids)]
-    payload = pa.Array.from_buffers(pa.large_binary(), len(owner), buffers).cast(pa.binary())
+    payload = _packed(ids, offsets_of(length)).cast(pa.binary())
     columns = [doc_ids.take(owner), piece.astype(np.int32), end - length, length, payload]
     return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
