@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartclock.llm.batches import gather
+from cartclock.llm.tokens import PIECE_SCHEMA, piece_cutter, tokenizer_input
 from cartclock.operators.skew import lookup
 from cartclock.workspace import stage
 
@@ -51,11 +52,29 @@ def pack_pieces(pieces: DataFrame, settings: PackSettings = PackSettings()) -> D
     """
     carried = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"))
     schema = StructType([carried.schema["row"], *StructType.fromDDL(_PLACE_SCHEMA)])
+    return _finish(carried.mapInArrow(lambda batches: _pack_partition(batches, settings), schema), settings)
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, settings: PackSettings = PackSettings(), end_id: int = 0
+) -> DataFrame:
+    """Do ``tokenize_into_pieces`` and ``pack_pieces`` in one, so that the token ids pass through Python only once."""
+    cut = piece_cutter(docs.sparkSession, tokenizer_file, settings.capacity, end_id)
+
+    def cut_and_pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = (pa.record_batch({"row": part.to_struct_array(), "length": part["length"]}) for part in cut(batches))
+        return _pack_partition(carried, settings)
+
+    schema = f"row struct<{PIECE_SCHEMA}>, {_PLACE_SCHEMA}"
+    return _finish(tokenizer_input(docs).mapInArrow(cut_and_pack, schema), settings)
+
+
+def _finish(packed_locally: DataFrame, settings: PackSettings) -> DataFrame:
     # Stored, because which bin a piece lands in depends on the rows that happen to share its partition.
-    placed = stage(carried.mapInArrow(lambda batches: _pack_partition(batches, settings), schema))
-    packed = _follow_merges(placed, "row", settings)
-    names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return packed.select(*(F.col("row")[name].alias(name) for name in names), F.col("bin").alias("sequence_id"), "offset")
+    packed = _follow_merges(stage(packed_locally), "row", settings)
+    names = [name for name in packed.schema["row"].dataType.names if name.lower() not in ("sequence_id", "offset")]
+    carried = (F.col("row")[name].alias(name) for name in names)
+    return packed.select(*carried, F.col("bin").alias("sequence_id"), "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -47,10 +47,9 @@ def fit_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     return train_quality_model(docs, labels.where(~_is_held_out()))
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Cut documents into pieces of token ids, each with its ``ids_crc32``. The folder defaults to $TOKENIZER_DIR."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    return tokenize_into_pieces(docs, tokenizer_file, PACKING.capacity).withColumn("ids_crc32", F.crc32("ids"))
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """Return the path of the corpus's tokenizer in a folder, by default in $TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mix_sources(sized, SOURCE_WEIGHTS, MIX, size=F.col("size"))
     document = F.struct("doc_id", "source_key").alias("document")
     uses = mix.rows.groupBy(document).agg((F.max("epoch") + 1).alias("uses"))
-    counted = lookup(sized.drop("source"), mix.targets, ["source_key"]).select("*", document).join(uses, "document", "left")
+    targeted = lookup(sized.drop("source"), mix.targets, ["source_key"])
+    counted = targeted.select("*", document).join(uses, "document", "left")
     taken = F.col("size") * F.coalesce("uses", F.lit(0))
     return counted.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
 
@@ -117,8 +117,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Give each piece of each tokenized document its place in a sequence of 2,048 tokens, and a checksum of its ids."""
-    pieces = token_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
-    return pack_pieces(stage(pieces.drop("ids")), PACKING)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = tokenize_into_pieces(docs, tokenizer_file(tokenizer_dir), PACKING.capacity)
+    return pack_pieces(stage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), PACKING)
 
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return lambda finding: finding["kind"] == kind
 
     def listed(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(found, lambda finding: F.concat_ws(":", finding["kind"], finding["start"], finding["end"]))
+        return F.array_join(spans, ",")
 
     return scanned.select(
         "doc_id",

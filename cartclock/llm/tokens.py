@@ -2,14 +2,14 @@
 
 import json
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -24,8 +24,8 @@ from cartclock.llm.batches import (
 )
 
 ID_TYPE = np.dtype("<u4")
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
-_PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _MEMO_BYTES = 1 << 26
 _SLICE_BYTES = 1 << 22
 _WORDS_PER_CALL = 1_024
@@ -94,7 +94,20 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2
 
     ``tokenizer_file`` is a definition for the ``tokenizers`` package. Executors don't need to see it.
     """
-    encoder = once_per_worker(docs.sparkSession, WordwiseEncoder(Path(tokenizer_file).read_text("utf-8")))
+    cut = piece_cutter(docs.sparkSession, tokenizer_file, capacity, end_id)
+    return tokenizer_input(docs).mapInArrow(cut, PIECE_SCHEMA)
+
+
+def tokenizer_input(docs: DataFrame) -> DataFrame:
+    """Select the columns that ``piece_cutter`` reads."""
+    return docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+
+
+def piece_cutter(
+    spark: SparkSession, tokenizer_file: str, capacity: int, end_id: int
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Return the function that turns a task's batches of documents into batches of pieces."""
+    encoder = once_per_worker(spark, WordwiseEncoder(Path(tokenizer_file).read_text("utf-8")))
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,8 +115,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2
                 ids, offsets = encoder.value.encode(batch["text"][part])
                 yield _cut(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    return texts.mapInArrow(tokenize, _PIECE_SCHEMA)
+    return tokenize
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:

@@ -12,7 +12,7 @@ from cartclock.llm import queries
 from cartclock.llm.line_dedup import drop_repeated_lines
 from cartclock.llm.mixing import mix_sources
 from cartclock.llm.near_dedup import drop_near_duplicates
-from cartclock.llm.packing import pack_pieces
+from cartclock.llm.packing import pack_documents
 from cartclock.llm.quality import keep_good_documents
 from cartclock.workspace import stage
 
@@ -40,7 +40,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and return each piece with its token ``ids`` and its place in a sequence."""
-    return pack_pieces(queries.token_pieces(docs), queries.PACKING)
+    return pack_documents(docs, queries.tokenizer_file(), queries.PACKING).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _without_new_columns(result: DataFrame, docs: DataFrame) -> DataFrame:
