@@ -77,7 +77,7 @@ def search_shard(asked: pa.Table, shard: pa.Table, k: int, block_rows: int) -> t
     lists = TopLists(asked["vec_id"].to_numpy(), queries, shard["vec_id"].to_numpy(), vectors, k)
 
     offsets = np.append(np.arange(0, len(vectors), block_rows), len(vectors))
-    maxima, minima = (extreme.reduceat(vectors, offsets[:-1]).astype(np.float64) for extreme in (np.maximum, np.minimum))
+    maxima, minima = (extreme.reduceat(vectors, offsets[:-1]).astype(float) for extreme in (np.maximum, np.minimum))
     bounds = queries.clip(min=0) @ maxima.T + queries.clip(max=0) @ minima.T
     agenda = np.argsort(-bounds, axis=1)
     bounds = np.take_along_axis(bounds, agenda, axis=1)

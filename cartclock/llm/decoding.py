@@ -25,9 +25,8 @@ _UNICODE_ESCAPE = (
 )
 # Either alphabet, in one piece or wrapped into lines of 60 to 76 characters as in mails and PEM files.
 _BASE64_DIGIT = "[A-Za-z0-9+/_-]"
-_BASE64_RUN = re.compile(
-    rf"(?<!{_BASE64_DIGIT})(?:(?:(?:{_BASE64_DIGIT}{{4}}){{15,19}}\r?\n)+{_BASE64_DIGIT}+|{_BASE64_DIGIT}{{16,}})={{0,2}}"
-)
+_BASE64_LINE = rf"(?:{_BASE64_DIGIT}{{4}}){{15,19}}\r?\n"
+_BASE64_RUN = re.compile(rf"(?<!{_BASE64_DIGIT})(?:(?:{_BASE64_LINE})+{_BASE64_DIGIT}+|{_BASE64_DIGIT}{{16,}})={{0,2}}")
 _NOT_TEXT = re.compile("[\x00-\x08\x0e-\x1f\x7f\udc80-\udcff]")
 _MAX_NOT_TEXT_SHARE = 0.25
 

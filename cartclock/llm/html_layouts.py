@@ -100,7 +100,8 @@ class _PageWriter:
         return f"<{tag}>{self._repeat(2, 5, lambda: self._main(item, self._sentences(1, 14)))}</{tag}>"
 
     def _quote(self) -> str:
-        outer, inner = self._draw.choice((("blockquote", "p"), ("figure", "figcaption"), ("", "blockquote"), ("", "pre")))
+        nestings = (("blockquote", "p"), ("figure", "figcaption"), ("", "blockquote"), ("", "pre"))
+        outer, inner = self._draw.choice(nestings)
         quote = self._main(inner, self._sentences(3, 40))
         return f"<{outer}>{quote}</{outer}>" if outer else quote
 

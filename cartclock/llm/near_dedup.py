@@ -111,7 +111,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """Shingle the texts of ``nodes`` again, which is cheaper than storing the sets of the whole corpus."""
-    texts = lookup(docs.select("doc_id", _text_hash(), "text"), stage(nodes.select(*_ROW_KEY, "node")), _ROW_KEY, "inner")
+    wanted = stage(nodes.select(*_ROW_KEY, "node"))
+    texts = lookup(docs.select("doc_id", _text_hash(), "text"), wanted, _ROW_KEY, "inner")
     shingles = map_texts("text", lambda batch: shingle_sets(batch, settings.shingle_words), "array<long>")
     return texts.dropDuplicates(["node"]).select("node", shingles.alias("shingles"))
 
@@ -124,7 +125,7 @@ def _pivot_links(followers: DataFrame, sets: DataFrame, percent: int) -> DataFra
     pairs = stage(followers.select("node", "pivot").distinct())
     # A pivot may have any number of followers, but a node has at most one pivot per band.
     loaded = lookup(pairs, sets.toDF("pivot", "pivot_shingles"), ["pivot"], "inner").join(sets, "node")
-    return loaded.where(similar("shingles", "pivot_shingles")).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    return loaded.where(similar("shingles", "pivot_shingles")).select("node", "pivot").toDF("a", "b")
 
 
 def _links_between_components(
