@@ -104,7 +104,9 @@ def _from_mapping(kind: str, **fields: object) -> Analysis:
     return _KINDS[kind](**fields)
 
 
-def _figures(rows: DataFrame, analysis: str, item: str, count: str, value: str, segment: str | None = None) -> DataFrame:
+def _figures(
+    rows: DataFrame, analysis: str, item: str, count: str, value: str, segment: str | None = None
+) -> DataFrame:
     return rows.select(
         F.lit(analysis).alias("analysis"),
         (_label(rows, segment) if segment else F.lit("")).alias("segment"),

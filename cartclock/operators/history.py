@@ -1,6 +1,6 @@
 """Point-in-time features: what earlier picks say about a pick at the moment it starts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartclock.functions.times import MICROS_PER_SECOND, elapsed_microseconds
@@ -44,13 +44,13 @@ def _timeline(picks: DataFrame, key: str) -> DataFrame:
         elapsed_microseconds(START, END).cast("double").alias("micros"),
         F.stack(F.lit(2), F.lit(False), START, F.lit(True), END).alias("is_end", "time"),
     )
-    moments = stage(events.groupBy(key, "time", "is_end").agg(F.count("*").alias("picks"), F.sum("micros").alias("micros")))
+    moments = events.groupBy(key, "time", "is_end").agg(F.count("*").alias("picks"), F.sum("micros").alias("micros"))
     ending = F.col("is_end").cast("int")
     amounts = {"finished": ending * F.col("picks"), "spent": ending * F.col("micros")}
-    return stage(running_totals(moments, [key], ["time", "is_end"], amounts))
+    return stage(running_totals(stage(moments), [key], ["time", "is_end"], amounts))
 
 
-def _pace(prefix: str) -> list:
+def _pace(prefix: str) -> list[Column]:
     return [
         F.col("time").alias(START),
         F.col("picks").alias("_starting"),

@@ -163,7 +163,8 @@ binned AS (SELECT min(tour_amount) OVER () AS lo, (tour_amount - lo) // 5 AS bin
 bins AS (SELECT lo, unnest(range(max(bin) + 1)) AS bin FROM binned GROUP BY lo),
 cells AS (
     SELECT feature, x, pick_diff_seconds AS y
-    FROM features UNPIVOT INCLUDE NULLS (x FOR feature IN (to_pick, weight, volume, tour_id, art_id, box_position_on_cart))
+    FROM features UNPIVOT INCLUDE NULLS (x FOR feature IN (
+        to_pick, weight, volume, tour_id, art_id, box_position_on_cart))
     UNION ALL
     SELECT 'box_type_' || known, (box_type IS NOT DISTINCT FROM known)::INTEGER, pick_diff_seconds
     FROM features, (SELECT DISTINCT box_type AS known FROM features WHERE box_type IS NOT NULL))

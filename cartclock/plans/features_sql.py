@@ -113,14 +113,17 @@ numbers AS (
         pick_amount_in_order, art_amount, tour_amount, volume_weight_product, pick_diff_seconds))),
 steps AS (
     SELECT column_name,
-           count(*) FILTER (training) OVER below / train_rows - count(*) FILTER (NOT training) OVER below / test_rows AS gap,
+           count(*) FILTER (training) OVER below / train_rows
+               - count(*) FILTER (NOT training) OVER below / test_rows AS gap,
            x NOT BETWEEN min(x) FILTER (training) OVER whole AND max(x) FILTER (training) OVER whole AS outside
     FROM numbers, sizes
     WINDOW below AS (PARTITION BY column_name ORDER BY x), whole AS (PARTITION BY column_name)),
-types AS (SELECT count(*) FILTER (training) AS train, count(*) FILTER (NOT training) AS test FROM sided GROUP BY box_type),
+types AS (
+    SELECT count(*) FILTER (training) AS train, count(*) FILTER (NOT training) AS test FROM sided GROUP BY box_type),
 drift AS (
     SELECT column_name, max(abs(gap)) AS distance, count(*) FILTER (outside) AS outside_rows FROM steps GROUP BY 1
     UNION ALL
     SELECT 'box_type', sum(abs(train / train_rows - test / test_rows)) / 2, sum(if(train = 0, test, 0))::BIGINT
     FROM types, sizes)
-SELECT column_name, train_rows, test_rows, distance, outside_rows FROM drift, sizes WHERE train_rows > 0 AND test_rows > 0"""
+SELECT column_name, train_rows, test_rows, distance, outside_rows
+FROM drift, sizes WHERE train_rows > 0 AND test_rows > 0"""

@@ -73,7 +73,7 @@ class TextFolder:
         return TextFiles(in_file_order(union_all(parts)), found.select(self._file_path(F.col("name")), header))
 
     def stream(self, mirror: str, files_per_batch: int) -> DataFrame:
-        """Watch for files, the hidden ones as ``mirror_hidden`` finds them. ``in_file_order`` makes lines of a batch."""
+        """Watch the folder, and the mirror that ``mirror_hidden`` fills. ``in_file_order`` makes lines of a batch."""
         files.make_folder(self.spark, mirror)
         visible = self._visible_text(file_stream(self.spark, files_per_batch))
         return visible.union(self._mirrored_text(file_stream(self.spark, files_per_batch), mirror))

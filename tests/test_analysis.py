@@ -138,7 +138,8 @@ def test_a_profile_relates_columns_by_rank_and_by_category(spark, tmp_path):
 
 def test_a_caller_chooses_the_columns_to_explore(spark):
     rows = [pick(1, weight=2.0), pick(2, weight=2.0), pick(9, weight=2.0), pick(4, weight=2.5, box_type="BIG")]
-    analyses = [GroupStatistic("weight"), Shares("box_type"), Correlations(["box_type"]), {"kind": "histogram", "column": DURATION}]
+    analyses = [GroupStatistic("weight"), Shares("box_type"), Correlations(["box_type"])]
+    analyses.append({"kind": "histogram", "column": DURATION})
     figures = values(explore(valid_picks(frame(spark, [*rows, pick(4, weight=None, box_type=None)])), analyses))
     assert sorted(row for row in figures if row[0] != "histogram") == [
         ("correlation", "", "box_type_BIG", 5, 0),
@@ -167,12 +168,13 @@ def test_indicators_cover_the_known_values_and_nothing_else(spark):
 
 def test_any_number_of_box_types_is_encoded_and_none_enters_a_plan(spark, tmp_path):
     types = 10_001
-    rows = [pick(los_pick_id=n, box_type=f"T{n:05d}", start=MONDAY + timedelta(n % 9), weight=n % 8.0) for n in range(types)]
+    rows = [pick(5, MONDAY + timedelta(n % 9), los_pick_id=n, box_type=f"T{n:05d}", weight=n % 8) for n in range(types)]
     data_dir = write_tables(tmp_path / "data", picks=rows)
     one_hot = features.box_type_one_hot(spark, data_dir, str(tmp_path / "names"))
     tables, flagged = features.train_test_tables(spark, data_dir), anomalies.detect_outliers(spark, data_dir)
     for encoded in (one_hot, tables):
-        assert encoded.where(f"size(box_flags) = {types} AND array_position(box_flags, 1) = los_pick_id + 1").count() == types
+        right = encoded.where(f"size(box_flags) = {types} AND array_position(box_flags, 1) = los_pick_id + 1")
+        assert right.count() == types
     assert sorted(values(spark.read.parquet(str(tmp_path / "names")), "position", "feature")) == [
         (n, f"box_type_T{n:05d}") for n in range(types)
     ]

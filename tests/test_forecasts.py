@@ -129,7 +129,8 @@ def test_a_backtest_trains_each_quarter_on_what_ended_before_it(spark):
     second, fourth = values(experiments.backtest(valid_picks(frame(spark, rows)), FEW_TREES))
     stale = pytest.approx(np.log(4) ** 2)
     assert second == (date(2020, 4, 1), 1, 98, stale, stale, stale)
-    assert fourth == (date(2020, 10, 1), 100, 1, pytest.approx((np.log(4) / 50) ** 2), pytest.approx(0, abs=0.01), stale)
+    baseline = pytest.approx((np.log(4) / 50) ** 2)
+    assert fourth == (date(2020, 10, 1), 100, 1, baseline, pytest.approx(0, abs=0.01), stale)
 
 
 def test_training_budgets_take_effect_and_running_out_is_reported(spark, small_data, caplog):

@@ -19,7 +19,7 @@ def test_nested_calls_keep_their_order_and_share_a_bounded_pool(spark):
         threads.add(threading.current_thread())
         if count == 1:
             return [first]
-        parts = run_together(spark, (partial(numbers, start, count // 5) for start in range(first, first + count, count // 5)))
+        parts = run_together(spark, (partial(numbers, first + n * count // 5, count // 5) for n in range(5)))
         return [number for part in parts for number in part]
 
     assert numbers(0, 125) == list(range(125))

@@ -71,7 +71,8 @@ def test_a_delivery_is_appended_once(spark, tmp_path, rows, stop_midway):
 
 @pytest.mark.parametrize("compact_after", [2, 50])
 def test_newer_rows_replace_all_rows_of_their_key(spark, tmp_path, rows, stop_midway, compact_after):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], key_range=F.col("key") % 3, compact_after=compact_after)
+    thirds = F.col("key") % 3
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], key_range=thirds, compact_after=compact_after)
     table.replace(rows((1, "a"), (1, "b"), (2, "a"), (3, "a"), (4, "a")))
     table.upsert(rows((1, "c"), (2, "c"), (5, "c")))
     stop_midway(table.upsert)
@@ -89,7 +90,8 @@ def test_an_update_a_read_and_a_compaction_work_on_the_touched_partitions_only(s
         if plan.nodeName().startswith("Scan parquet"):
             return list(plan.relation().location().inputFiles()) * below_exchange
         children = (plan.children().apply(n) for n in range(plan.children().size()))
-        return [path for child in children for path in shuffled_files(child, below_exchange or plan.nodeName() == "Exchange")]
+        below_exchange |= plan.nodeName() == "Exchange"
+        return [path for child in children for path in shuffled_files(child, below_exchange)]
 
     table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["key"], key_range=id_range("key"), compact_after=2)
     keys = [(run << 22) + step for run in range(4) for step in range(2)]
