@@ -28,6 +28,8 @@ ROLE_WORDS = {
     "hidden": "hidden",
 }
 _ROLE_OF_WORD = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
+# Those of the words that are also recognised within a longer name, as in "topnav" or "commentbox".
+_STEM = re.compile("nav|menu|header|footer|sidebar|widget|related|cookie|advert|banner|sponsor|promo|comment(?!ary)")
 
 _ANCESTOR_TAGS = "article main nav header footer aside form section ul ol dl table blockquote figure".split()
 _OWN_TAGS = "p h1 h2 h3 h4 li td th div pre blockquote figcaption button label option body".split()
@@ -40,12 +42,13 @@ _NAMES = (
     *(f"words {level}" for level in range(len(_WORD_LIMITS) + 1)),
     *(f"links {level}" for level in range(len(_LINK_LIMITS) + 1)),
     *"sentence stock_phrase headline before_headline repeated_item box_of_links".split(),
-    *"core under_core after_core story story_core core_apart fenced_off inset".split(),
+    *"core under_core after_core story story_core core_apart fenced_off usual_style inset".split(),
 )
 _BIT = {name: 1 << place for place, name in enumerate(_NAMES)}
 FEATURE_COUNT = len(_NAMES)
 
 _BOILERPLATE_ROLES = sum(_BIT[f"role {role}"] for role in ROLE_WORDS if role != "content")
+_OWN_BOX = _BOILERPLATE_ROLES | _BIT["in article"] | _BIT["in main"]
 _WORD_BITS = [_BIT[f"words {level}"] for level in range(len(_WORD_LIMITS) + 1)]
 _LINK_BITS = [_BIT[f"links {level}"] for level in range(len(_LINK_LIMITS) + 1)]
 _OWN_TAG_BITS = {tag: _BIT[f"is {tag}"] for tag in _OWN_TAGS}
@@ -83,6 +86,10 @@ def block_features(page: Page) -> list[int]:
     headline = _headline(page)
     story = _story(page, headline, fences) if headline is not None else core
     core_bits = _BIT["core"] | _BIT["story_core" if story.holds(core) else "core_apart"]
+    styles: Counter[tuple] = Counter()
+    for text, _, element in page.blocks[core.first : core.stop]:
+        styles[_style(element, boxes[element])] += (boxes[element] is core) * (len(text) + _MIN_PROSE_LENGTH)
+    usual_style = max(styles, key=styles.get)
 
     features = []
     for number, block in enumerate(page.blocks):
@@ -96,8 +103,10 @@ def block_features(page: Page) -> list[int]:
             bits |= _BIT["after_core"]
         if story.first <= number < story.stop:
             bits |= _BIT["story"]
-            if block.element.tag not in _FLOW_TAGS and block.element.attributes:
-                bits |= _BIT["inset"]
+        if _style(block.element, box) == usual_style:
+            bits |= _BIT["usual_style"]
+        elif block.element.tag not in _FLOW_TAGS:
+            bits |= _BIT["inset"]
         if headline is not None and number <= headline:
             bits |= _BIT["headline" if number == headline else "before_headline"]
         if fence and not fence.holds(core):
@@ -156,7 +165,7 @@ def _ancestry(page: Page) -> tuple[dict[Element, int], _Fences, dict[Element, El
             bits |= _BIT["repeated_item"]
         inherited[element] = inherited[parent] | bits
         fences[element] = (element, min(fences[parent][1] + 1, 8)) if bits & _BOILERPLATE_ROLES else fences[parent]
-        is_box = element.tag not in _FLOW_TAGS and (size > 1 or bits)
+        is_box = element.tag not in _FLOW_TAGS and (size > 1 or bits & _OWN_BOX)
         boxes[element] = element if is_box else boxes[parent]
     return inherited, fences, boxes
 
@@ -165,12 +174,19 @@ def _markup_bits(tag: str, attributes: str) -> int:
     words = [tag]
     if attributes:
         words += [word.lower() for value in _NAMING.findall(attributes) for word in _NAME_WORD.findall(value)]
+        words += _STEM.findall(" ".join(words))
         words += ["hidden"] if _HIDING.search(attributes) else []
     roles = {_ROLE_OF_WORD[word] for word in words if word in _ROLE_OF_WORD}
     # In "comment-body" or "sidebar-content", the second word says nothing.
     return _BIT.get(f"in {tag}", 0) | sum(_BIT[f"role {role}"] for role in roles - {"content"} or roles)
 
 
+def _style(element: Element, box: Element) -> tuple:
+    """Return how a block is marked up: its element, and the one around that unless it is the box."""
+    wrapper = element.parent if box not in (element, element.parent) else None
+    return element.tag, element.attributes, wrapper and (wrapper.tag, wrapper.attributes)
+
+
 def _text_bits(block: Block) -> int:
     text = block.text
     bits = _WORD_BITS[bisect.bisect_left(_WORD_LIMITS, text.count(" ") + 1)]

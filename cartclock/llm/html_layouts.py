@@ -21,6 +21,14 @@ _SEMANTIC_TAGS = {
     "sidebar": ("aside",),
     "form": ("form",),
 }
+_PARAGRAPH_FORMS = (
+    '<p class="text">{}</p>',
+    "<div>{}</div>",
+    '<div class="para">{}</div>',
+    '<div class="text">{}</div>',
+    '<div class="block"><p>{}</p></div>',
+    "<section><p>{}</p></section>",
+)
 _STOCK_WORDING = {
     "notice": ("We use cookies.", "Read our privacy policy."),
     "advert": ("Advertisement", "Sponsored:"),
@@ -30,7 +38,7 @@ _STOCK_WORDING = {
 }
 
 
-def example_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 1_000, seed: int = 0) -> DataFrame:
     """Return ``count`` made-up pages as ``html`` and ``main_text``."""
     return small_table(spark, (example_page(seed, number) for number in range(count)), "html string, main_text string")
 
@@ -47,7 +55,7 @@ class _PageWriter:
         self._draw = draw
         self._naming = draw.choice(("tags", "tags", "classes", "classes", "none"))
         self._title = self._words(2, 10)
-        self._paragraph_tag = draw.choice(("p",) * 7 + ("div",))
+        self._paragraph_form = draw.choice(_PARAGRAPH_FORMS) if self._chance(0.35) else "<p>{}</p>"
 
     def page(self) -> str:
         before = self._some(0.6, self._notice, self._header, self._menu, self._advert)
@@ -58,16 +66,17 @@ class _PageWriter:
         if self._naming != "tags" and self._chance(0.15):
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         body = before + "".join(columns) + self._some(0.9, self._footer) + self._some(0.2, self._notice)
-        if self._chance(0.1):
-            body = self._draw.choice(('<div class="page has-sidebar">{}</div>', "<form>{}</form>")).format(body)
+        if self._chance(0.15):
+            feature = self._draw.choice(("sidebar", "comments", "ads", "menu", "header", "footer"))
+            body = f"<form>{body}</form>" if self._chance(0.2) else f'<div class="page has-{feature}">{body}</div>'
         title = self._draw.choice((self._title, f"{self._title} | {self._words(1, 2)}", self._words(1, 4)))
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
 
     def _article(self) -> str:
-        heading = self._main(self._draw.choice(("h1",) * 5 + ("h2",)), self._title) if self._chance(0.9) else ""
+        heading = self._main(self._draw.choice(("h1",) * 5 + ("h2",)), self._title) if self._chance(0.8) else ""
         heading += self._some(0.25 * (self._naming != "none"), lambda: self._remark("byline", 2, 6))
-        if self._naming == "tags" and self._chance(0.25):
-            heading = f"<header>{heading}</header>"
+        if self._chance(0.25):
+            heading = self._part("header", heading)
         if self._chance(0.12):
             tag = "section" if self._naming == "tags" else "div"
             body = self._repeat(2, 4, lambda: f"<{tag}>{self._subheading()}{self._repeat(1, 3, self._passage)}</{tag}>")
@@ -75,7 +84,8 @@ class _PageWriter:
             body = self._paragraph() + self._repeat(0, self._draw.choice((2, 6, 14)), self._passage)
         if self._chance(0.3):
             body = self._named("div", "content", body)
-        return self._part("content", heading + body + self._some(0.12, self._teasers, self._footer, self._comments))
+        article = heading + body + self._some(0.12, self._teasers, self._footer, self._comments)
+        return self._part("content", article) if self._chance(0.93) else article
 
     def _passage(self) -> str:
         extras = (self._subheading, self._list, self._quote, self._table, self._inset, self._inset)
@@ -87,7 +97,7 @@ class _PageWriter:
         if len(words) > 3 and self._chance(0.3):
             first = self._draw.randrange(len(words) - 1)
             words[first : first + 2] = [f'<a href="/">{words[first]} {words[first + 1]}</a>']
-        return f"<{self._paragraph_tag}>{' '.join(words)}</{self._paragraph_tag}>"
+        return self._paragraph_form.format(" ".join(words))
 
     def _stock_phrase(self) -> str:
         return f" {self._draw.choice(_STOCK_WORDING['notice'])}"
@@ -128,11 +138,14 @@ class _PageWriter:
         return self._part("menu", self._links(1, 2))
 
     def _teasers(self) -> str:
+        tag, heading = self._draw.choice(("div", "article")), self._draw.choice(("h2", "h3"))
+
         def card() -> str:
-            return f"<div><h3>{self._link(3, 9)}</h3>{self._text(8, 30)}</div>"
+            return f"<{tag}><{heading}>{self._link(3, 9)}</{heading}>{self._text(8, 30)}</{tag}>"
 
-        entries = self._repeat(2, 4, card) if self._chance(0.3) else self._links(1, 9)
-        return self._part("teasers", self._some(0.6, self._caption) + entries)
+        entries = self._repeat(2, 4, card) if self._chance(0.35) else self._links(1, 9)
+        entries = self._some(0.6, self._caption) + entries
+        return self._part("teasers", entries) if self._chance(0.7) else f"<div>{entries}</div>"
 
     def _sidebar(self) -> str:
         widgets = self._some(0.5, self._caption, lambda: self._text(8, 60), self._teasers, self._advert)

@@ -35,6 +35,9 @@ LAYOUTS = {
         <div class=a4>{f"<div><div>Kim</div><p>{OTHER}</p></div>" * 3}</div><div class=a5>&copy; 2020 Site</div>""",
     "table": f"""<TABLE><TR><TD>{LINKS}<TD><H1>{TITLE}</H1><P>{FIRST}<P>{SECOND}<P>{THIRD}<TD>{LINKS}
         <TR><TD colspan=3>All rights reserved.</TABLE>""",
+    "divs only": f"""<div id=topnav>{LINKS}</div><div class=cookiebar>{OTHER}</div><div id=content><h1>{TITLE}</h1>
+        <div class=para>{FIRST}</div><div class=para>{SECOND}</div><div class=ad>{OTHER}</div>
+        <div class=para>{THIRD}</div><div id=commentbox><div class=c><p>{OTHER}</p></div></div></div>""",
     "bare": f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>",
 }
 
