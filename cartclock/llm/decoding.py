@@ -10,22 +10,23 @@ import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from urllib.parse import unquote_plus
 
 import zstandard
 
 Span = tuple[int, int]
 
-# One percent-encoded UTF-8 character.
-_URL_ESCAPE = r"%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|%[0-9A-Fa-f]{2}"
+# One percent-encoded UTF-8 character. A plus sign beside it stands for a space, as in form data.
+_URL_ESCAPE = r"\+?(?:%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|%[0-9A-Fa-f]{2})\+?"
 # Backslash escapes, character references, full-width forms and characters without width.
 _UNICODE_ESCAPE = (
     r"""\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|\\[\\/"']"""
     r"|&#[0-9]{1,7};|&#[Xx][0-9A-Fa-f]{1,6};|&(?:quot|apos|amp|equals|colon);"
     "|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff]"
 )
-# Either alphabet, in one piece or wrapped into lines of 60 to 76 characters as in mails and PEM files.
+# Either alphabet, in one piece or wrapped into lines of 60 to 80 characters as in mails and PEM files.
 _BASE64_DIGIT = "[A-Za-z0-9+/_-]"
-_BASE64_LINE = rf"(?:{_BASE64_DIGIT}{{4}}){{15,19}}\r?\n"
+_BASE64_LINE = rf"{_BASE64_DIGIT}{{60,80}}\r?\n"
 _BASE64_RUN = re.compile(rf"(?<!{_BASE64_DIGIT})(?:(?:{_BASE64_LINE})+{_BASE64_DIGIT}+|{_BASE64_DIGIT}{{16,}})={{0,2}}")
 _NOT_TEXT = re.compile("[\x00-\x08\x0e-\x1f\x7f\udc80-\udcff]")
 _MAX_NOT_TEXT_SHARE = 0.25
@@ -58,7 +59,7 @@ def decodings(text: str, max_length: int) -> Iterator[Decoded]:
     if inflated := _decompress(text, max_length):
         yield Decoded("compressed", _as_text(inflated), lambda start, end: (0, len(text)))
         return
-    yield from _substitute("url", text, _URL_ESCAPE, lambda escape: _as_text(bytes.fromhex(escape.replace("%", ""))))
+    yield from _substitute("url", text, _URL_ESCAPE, lambda escape: unquote_plus(escape, errors="surrogateescape"))
     yield from _substitute("unicode", text, _UNICODE_ESCAPE, _unescape)
     for run in _BASE64_RUN.finditer(text):
         yield from _from_base64(run)
