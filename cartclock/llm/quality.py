@@ -86,7 +86,7 @@ def train_quality_model(
     """
     lots = lot(seed, "doc_id")
     marks = labels.where(F.col("quality").isin(BAD, GOOD)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = bounded_sample(marks.join(docs.select("doc_id").distinct(), "doc_id"), max_documents, lots)
+    chosen = bounded_sample(stage(marks.join(docs.select("doc_id").distinct(), "doc_id")), max_documents, lots)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.col("text").rlike(r"\S"))
     distinct = texts.groupBy("doc_id", "quality").agg(F.max("text").alias("text"))
     described = stage(distinct.select("doc_id", "quality", map_texts("text", _flat_traits, "array<float>").alias("x")))
