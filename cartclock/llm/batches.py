@@ -59,14 +59,18 @@ def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array | Sequen
     return F.arrow_udf(apply, declared)(whole_text(text))
 
 
-def text_slices(texts: pa.Array, nbytes: int = _SLICE_BYTES) -> list[slice]:
-    """Cut an array of non-null texts into runs of about ``nbytes``. No text is split."""
-    run = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // nbytes
-    cuts = (np.flatnonzero(np.diff(run)) + 1).tolist()
-    return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)])]
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut an array of non-null texts into runs of about equal size. No text is split.
+
+    After each run Arrow hands back the memory that it has freed, which a long-lived worker would else keep.
+    """
+    run = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // _SLICE_BYTES
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
-def gather(batches: Iterable[pa.RecordBatch], rows: int, nbytes: int = 1 << 25) -> Iterator[pa.Table]:
+def gather(batches: Iterable[pa.RecordBatch], rows: int, nbytes: int = 1 << 24) -> Iterator[pa.Table]:
     """Join consecutive batches into tables, each of which ends once it has reached either size."""
     held: list[pa.RecordBatch] = []
     held_rows = held_bytes = 0

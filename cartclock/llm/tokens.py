@@ -1,6 +1,7 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 import json
+import os
 import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
@@ -26,8 +27,7 @@ from cartclock.llm.batches import (
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
-_MEMO_BYTES = 1 << 26
-_SLICE_BYTES = 1 << 22
+_MEMO_BYTES = 1 << 25
 _WORDS_PER_CALL = 1_024
 
 
@@ -45,6 +45,8 @@ class WordwiseEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core; further threads would only cost memory and time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -67,9 +69,9 @@ class WordwiseEncoder:
         return np.frombuffer(id_bytes or b"", ID_TYPE, offsets[-1]), offsets
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        """Return the packed ids of distinct words. A full memo keeps its older half, which has the common words."""
+        """Return the packed ids of distinct words. A full memo forgets its latest words, which are the rarest."""
         while self._memo.nbytes > _MEMO_BYTES:
-            self._memo = self._memo.slice(0, self._memo.num_rows // 2)
+            self._memo = self._memo.slice(0, self._memo.num_rows * 3 // 4)
         places = np.full(len(words) + 1, -1)
         places[pc.index_in(self._memo["word"], words).fill_null(-1).to_numpy()] = np.arange(self._memo.num_rows)
         unknown = np.flatnonzero(places[:-1] < 0)
@@ -111,7 +113,7 @@ def piece_cutter(
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], _SLICE_BYTES):
+            for part in text_slices(batch["text"]):
                 ids, offsets = encoder.value.encode(batch["text"][part])
                 yield _cut(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
