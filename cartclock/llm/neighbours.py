@@ -19,6 +19,7 @@ from cartclock.llm.batches import offsets_of, owners_of
 from cartclock.llm.projection_trees import ProjectionForest
 from cartclock.llm.samples import bounded_sample, lot
 from cartclock.llm.vectors import TopLists, as_matrix, distinct_vectors, rank_hits, search_tiles, squared_norm
+from cartclock.operators.frames import use_all_cores
 from cartclock.sources.tables import small_table
 from cartclock.workspace import stage
 
@@ -155,7 +156,7 @@ class ForestIndex:
                     yield copies.append_column("tile", pa.array(tiles)).append_column("leaves", pa.array(leaves))
 
         schema = f"{queries.schema.toDDL()}, tile long, leaves array<long>"
-        return queries.mapInArrow(route, schema)
+        return use_all_cores(queries).mapInArrow(route, schema)
 
 
 def _is_usable() -> Column:
