@@ -2,6 +2,9 @@
 
 Nothing else in cartclock imports this subpackage. Its code travels with the tasks that use it, so
 executors need the third-party packages but no installation of cartclock.
+
+Every operator reads whole texts of any length, and gives no rows for an empty table. Those that work on one
+row at a time are column expressions, so repeated rows get equal results and no other column can clash.
 """
 
 import sys

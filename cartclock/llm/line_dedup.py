@@ -25,8 +25,9 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3)
     largest of them, there as often as it occurs. Rows that share an id count as one document, and rows
     without an id take no part.
 
-    The columns are ``doc_id``, ``text_hash``, ``first_word`` and ``words``. Line ``i`` stays if bit
-    ``i % 64`` of ``words[i // 64 - first_word]`` is set. Words of all ones are left out at both ends.
+    The columns are ``doc_id``, ``text_hash``, the row's number of ``copies``, ``first_word`` and ``words``.
+    Line ``i`` stays if bit ``i % 64`` of ``words[i // 64 - first_word]`` is set. Words of all ones are left
+    out at both ends.
     """
     return _as_bitmaps(_later_occurrences(_line_hashes(docs, min_length), min_documents))
 
@@ -38,7 +39,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     one empty line and stays as it is; a text that loses all its lines becomes empty.
     """
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    joined = lookup(keyed, bitmaps, _ROW_KEY)
+    joined = lookup(keyed, bitmaps, _ROW_KEY, count_column="copies")
     text, words = F.col("row.text"), F.col("words")
 
     def is_kept(_: Column, position: Column) -> Column:
@@ -96,10 +97,11 @@ def _later_occurrences(hashes: DataFrame, min_documents: int) -> DataFrame:
 def _as_bitmaps(dropped: DataFrame) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % 64)
     masks = dropped.groupBy(*_ROW_KEY, F.shiftright("position", 6).alias("word")).agg(
-        F.bitwise_not(F.bit_or(bit)).alias("mask")
+        F.bitwise_not(F.bit_or(bit)).alias("mask"), (F.count("*") / F.bit_count(F.bit_or(bit))).alias("copies")
     )
     gap = F.col("word") - F.lag("word").over(Window.partitionBy(*_ROW_KEY).orderBy("word")) - 1
     untouched = F.array_repeat(F.lit(_ALL_KEPT).cast("long"), F.coalesce(gap, F.lit(0)))
     runs = masks.withColumn("run", F.array_append(untouched, F.col("mask")))
     words = F.flatten(F.sort_array(F.collect_list(F.struct("word", "run")))["run"])
-    return runs.groupBy(*_ROW_KEY).agg(F.min("word").alias("first_word"), words.alias("words"))
+    copies = F.max("copies").cast("long").alias("copies")
+    return runs.groupBy(*_ROW_KEY).agg(copies, F.min("word").alias("first_word"), words.alias("words"))

@@ -53,7 +53,8 @@ def find_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedu
 
     A text that is null or has no words is linked with nothing. So is a row without an id; it is kept and
     its component is null. Rows that share an id are each placed by their own text, so repeated rows share
-    one fate. Further columns are ignored.
+    one fate. Texts of any length are shingled whole, further columns are ignored, and an empty table
+    gives no rows.
     """
     sketches = stage(_sketch(docs, settings))
     first = F.min(F.struct(*_ROW_KEY, "buckets")).alias("first")
@@ -77,9 +78,9 @@ def find_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedu
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
     """Return the rows of ``docs`` that ``find_near_duplicates`` keeps, with all their columns."""
-    dropped = stage(find_near_duplicates(docs, settings).where(~F.col("kept")).select(*_ROW_KEY).distinct())
+    dropped = stage(find_near_duplicates(docs, settings).where(~F.col("kept")).groupBy(*_ROW_KEY).count())
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", _text_hash())
-    return lookup(keyed, dropped, _ROW_KEY, "left_anti").select("row.*")
+    return lookup(keyed, dropped, _ROW_KEY, "left_anti", "count").select("row.*")
 
 
 def _text_hash() -> Column:
@@ -111,8 +112,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """Shingle the texts of ``nodes`` again, which is cheaper than storing the sets of the whole corpus."""
-    wanted = stage(nodes.select(*_ROW_KEY, "node"))
-    texts = lookup(docs.select("doc_id", _text_hash(), "text"), wanted, _ROW_KEY, "inner")
+    wanted = stage(nodes.select(*_ROW_KEY, "node", "rows"))
+    texts = lookup(docs.select("doc_id", _text_hash(), "text"), wanted, _ROW_KEY, "inner", "rows")
     shingles = map_texts("text", lambda batch: shingle_sets(batch, settings.shingle_words), "array<long>")
     return texts.dropDuplicates(["node"]).select("node", shingles.alias("shingles"))
 

@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
 last return the columns of ``docs``; one that is named like an output of the stage's operator takes that
-output's values. Nulls, repeated rows and empty tables are treated as each operator documents.
+output's values. Texts of any length are processed whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +18,43 @@ from cartclock.workspace import stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labels in ``sf_dir`` rejects, null and blank texts among them."""
+    """Drop the documents that a model of the labels in ``sf_dir`` rejects.
+
+    Null and blank texts go too. Only the text decides, so repeated rows share one fate and ids may be null.
+    """
     return keep_good_documents(docs, queries.fit_quality_model(docs, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that three or more documents share from all but one, and update ``n_chars``. All rows stay."""
+    """Drop the lines that three or more documents share from all but one, and update ``n_chars``.
+
+    All rows stay. Repeated rows count as one document; null texts and rows without an id are left as they are.
+    """
     cleaned = drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
     return _without_new_columns(cleaned, docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their 5-word shingles."""
+    """Keep the smallest id of each group of documents that share 80% of their 5-word shingles.
+
+    Rows without words or without an id are like no other and stay. Repeated rows share one fate.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix. A document that it uses twice appears as two equal rows."""
+    """Draw the training mix. A document that it uses twice appears as two equal rows.
+
+    Null is a source of its own, a null text has no words, and rows that share an id or lack one are drawn together.
+    """
     return _without_new_columns(mix_sources(docs, queries.SOURCE_WEIGHTS, queries.MIX).rows, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return each piece with its token ``ids`` and its place in a sequence."""
+    """Tokenize every row, and return each piece with its token ``ids`` and its place in a sequence.
+
+    A null or empty text is one end-of-text token, and each of several equal rows is packed.
+    """
     return pack_documents(docs, queries.tokenizer_file(), queries.PACKING).withColumn("ids_crc32", F.crc32("ids"))
 
 
