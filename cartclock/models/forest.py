@@ -37,13 +37,13 @@ class ForestSettings:
     max_depth: int = 10
     feature_share: float = 1.0
     min_leaf_rows: int = 1
-    groves: int = 4
+    groves: int = 8
     seed: int = 0
 
 
 STUDY_FOREST = ForestSettings()
 # Nearly as accurate as the study's forest, for jobs that fit several forests or score a stream.
-LIGHT_FOREST = ForestSettings(trees=32)
+LIGHT_FOREST = ForestSettings(trees=32, groves=4)
 
 
 @dataclass(frozen=True)
@@ -110,6 +110,7 @@ class Forest:
                 maxDepth=settings.max_depth,
                 featureSubsetStrategy="all" if settings.feature_share == 1 else str(float(settings.feature_share)),
                 minInstancesPerNode=settings.min_leaf_rows,
+                cacheNodeIds=True,
                 # MLlib adds the partition's number to the seed, so the groves' seeds must lie far apart.
                 seed=(settings.seed * count + number) << 32,
                 featuresCol=VECTOR,
