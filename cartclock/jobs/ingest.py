@@ -22,9 +22,9 @@ def ingest_exports(spark: SparkSession, exports_folder: str, snapshot_folder: st
     """
     snapshot = Snapshot(spark, snapshot_folder)
     snapshot.replace_with_lines(exports.triage_lines(exports.export_folder(spark, exports_folder).read()))
-    report = exports.file_counts(snapshot.lines()).select("file_path", "data_lines", "kept_rows").orderBy("file_path")
+    report = exports.file_counts(snapshot.lines()).select("file_path", "data_lines", "kept_rows")
     picks = files = 0
-    for file in report.toLocalIterator():
+    for file in report.sortWithinPartitions("file_path").toLocalIterator():
         log.info("Read %s: %d data lines, %d picks kept", *file)
         picks, files = picks + file.kept_rows, files + 1
     log.info("The snapshot holds %d picks from %d files", picks, files)
