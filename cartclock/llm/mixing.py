@@ -43,6 +43,8 @@ class MixSettings:
     """No source is used more often than this."""
     block_size: int = 4_096
     blocks_per_shard: int = 256
+    max_shards: int = 100_000
+    """A mix that would have more shards gets larger ones."""
     seed: int = 0
 
 
@@ -51,7 +53,7 @@ class Mix:
     """A drawn mix, and the targets that it was drawn to."""
 
     rows: DataFrame
-    """Every use of a document: its columns, ``epoch`` (from 0) and ``shard``, shuffled within each shard."""
+    """Every use of a document: its columns, ``epoch`` (from 0) and ``shard``. Each shard is one shuffled partition."""
     targets: DataFrame
     """One row per ``source``, with ``source_key``, ``source_size``, ``weight`` and ``target``."""
 
@@ -113,8 +115,11 @@ def mix_sources(
     repeated = rows.where(uses > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), uses.cast("int") - 1)))
     block = F.col("epoch") * F.col("blocks") + F.floor(F.col("lot") * F.col("blocks"))
     slotted = repeated.select("row", "source_key", "lot", "epoch", (block * _STRIDE % F.col("quota")).alias("slot"))
-    dealt = lookup(slotted, stage(_deal_slots(quotas, settings)), ["source_key", "slot"], "inner")
-    shuffled = dealt.repartition("shard").sortWithinPartitions(F.col("shard"), F.xxhash64("lot", "epoch"))
+    blocks = quotas.agg(F.sum("quota")).first()[0] or 1
+    shards = min(math.ceil(blocks / settings.blocks_per_shard), settings.max_shards)
+    dealt = lookup(slotted, stage(_deal_slots(quotas, shards, settings.seed)), ["source_key", "slot"], "inner")
+    sharded = dealt.repartitionById(shards, F.col("shard").cast("int"))
+    shuffled = sharded.sortWithinPartitions(F.xxhash64("lot", "epoch"))
     carried = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("epoch", "shard")]
     return Mix(shuffled.select(*carried, "epoch", "shard"), targets)
 
@@ -168,16 +173,15 @@ def _cuts(lots: DataFrame, sources: DataFrame) -> DataFrame:
     return summed.groupBy("source_key").agg(F.min(cut).alias("cut"))
 
 
-def _deal_slots(quotas: DataFrame, settings: MixSettings) -> DataFrame:
+def _deal_slots(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Return the ``shard`` of each ``slot`` from 0 to its source's quota."""
-    shards = max(1, math.ceil((quotas.agg(F.sum("quota")).first()[0] or 0) / settings.blocks_per_shard))
     zero = F.lit(0).cast("long")
     nodes = quotas.select(zero, F.lit(shards).cast("long"), "source_key", zero, "quota").toDF(
         "first_shard", "shards", "source_key", "first_slot", "slots"
     )
 
     def descend(node: pa.Table) -> pa.Table:
-        return split_node(node, _LEVELS_PER_PASS, settings.seed)
+        return split_node(node, _LEVELS_PER_PASS, seed)
 
     for _ in range(0, (shards - 1).bit_length(), _LEVELS_PER_PASS):
         nodes = nodes.groupBy("first_shard").applyInArrow(descend, _NODE_SCHEMA)

@@ -44,7 +44,8 @@ def test_the_sample_corpus_meets_its_targets(spark, medium_data):
 def test_shards_are_equal_fair_shuffled_and_the_same_in_any_layout(spark, as_if_huge):
     docs = _sized(spark, [(n, "common" if n % 10 else "rare", 10) for n in range(12_000)])
     weights, layout = fixed_weights({"common": 3, "rare": 1}), MixSettings(0.6, block_size=20, blocks_per_shard=12)
-    mixed = mix_sources(docs, weights, layout, F.col("size")).rows.toPandas()
+    mixed = mix_sources(docs, weights, layout, F.col("size")).rows.withColumn("task", F.spark_partition_id()).toPandas()
+    assert (mixed.task == mixed.shard).all()
     assert Counter(mixed.source) == {"common": 5_400, "rare": 1_800}
     assert not mixed.duplicated(["doc_id", "epoch"]).any()
     assert 256 < mixed.shard.nunique() == mixed.shard.max() + 1
