@@ -137,15 +137,16 @@ def _links_between_components(
     placed = placed.select("bucket", "node", "collisions", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed"))
     undecided = stage(lookup(placed, stage(mixed.where("is_mixed").select("bucket")), ["bucket"], "left_semi"))
-    viable = stage(_viable_nodes(undecided, sets, settings.percent))
+    held = stage(lookup(sets, stage(undecided.select("node", "component").distinct()), ["node"], "inner"))
+    viable = stage(_viable_nodes(held, settings.percent))
     tiles = _tiles(lookup(undecided, viable, ["node"], "inner"), settings.block_shingles)
-    grouped = lookup(stage(tiles), sets, ["node"], "inner").groupBy("family", "low_block", "high_block")
+    loaded = lookup(stage(tiles), held.drop("component"), ["node"], "inner")
+    grouped = loaded.groupBy("family", "low_block", "high_block")
     return grouped.applyInArrow(lambda tile: _join_tile(tile, settings.percent), "a long, b long")
 
 
-def _viable_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _viable_nodes(held: DataFrame, percent: int) -> DataFrame:
     """Return ``node`` and ``n_shingles`` if ``percent`` of its shingles occur in other components, as a link needs."""
-    held = lookup(sets, stage(members.select("node", "component").distinct()), ["node"], "inner")
     entries = held.select("node", "component", F.explode("shingles").alias("shingle"))
     spread = entries.groupBy("shingle").agg(
         (F.min("component") != F.max("component")).alias("is_shared"), F.count("*").alias("holders")
