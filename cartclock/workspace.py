@@ -48,3 +48,8 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.mode("append").partitionBy(list(partition_by)).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stage_small(rows: DataFrame) -> DataFrame:
+    """Do ``stage`` for a table far smaller than the job's input, in a file per core and not per shuffle partition."""
+    return stage(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
