@@ -12,7 +12,7 @@ from cartclock.llm.batches import gather
 from cartclock.llm.minhash import scramble
 from cartclock.operators.skew import lookup
 from cartclock.session import task_rows
-from cartclock.workspace import stage
+from cartclock.workspace import stage, stage_small
 
 
 def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
@@ -30,12 +30,12 @@ def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
             yield _local_roots(held["a"].to_numpy(), held["b"].to_numpy(), level)
 
     stars = stage(links.select("a", "b").mapInArrow(join_up, "node long, root long, precedence long"))
-    merged = stage(stars.groupBy("node").agg(F.min_by("root", "precedence").alias("component")))
+    merged = stage_small(stars.groupBy("node").agg(F.min_by("root", "precedence").alias("component")))
     contracted = lookup(stars.where(F.col("node") != F.col("root")), merged.toDF("node", "a"), ["node"])
     contracted = lookup(contracted, merged.toDF("root", "b"), ["root"]).where(F.col("a") != F.col("b"))
     if contracted.isEmpty():
         return merged
-    remaining = stage(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    remaining = stage_small(contracted.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
     above = connected_components(remaining.coalesce(math.ceil(remaining.count() / limit)), level + 1)
     followed = lookup(merged, above.toDF("component", "final"), ["component"])
     return stage(followed.select("node", F.coalesce("final", "component").alias("component")))

@@ -22,7 +22,7 @@ from cartclock.llm.batches import map_texts, once_per_worker
 from cartclock.llm.components import connected_components
 from cartclock.llm.minhash import CirculantMinHash, are_similar, as_sets, shingle_sets, similar_partners
 from cartclock.operators.skew import lookup
-from cartclock.workspace import stage
+from cartclock.workspace import stage, stage_small
 
 _ROW_KEY = ("doc_id", "text_hash")
 _SKETCH_TYPE = "n_shingles long, fingerprint binary, buckets array<long>"
@@ -63,10 +63,11 @@ def find_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedu
 
     members = _shared_buckets(nodes)
     sets = stage(_full_sets(docs, nodes.join(members.select("node").distinct(), "node"), settings))
-    pivots = stage(members.groupBy("bucket", "size").agg(F.max(F.struct("collisions", "node"))["node"].alias("pivot")))
+    most_central = F.max(F.struct("collisions", "node"))["node"].alias("pivot")
+    pivots = stage_small(members.groupBy("bucket", "size").agg(most_central))
     followers = lookup(members.drop("size"), pivots, ["bucket"], "inner", "size").where(F.col("node") != F.col("pivot"))
-    components = connected_components(stage(_pivot_links(followers, sets, settings.percent)))
-    further = stage(_links_between_components(followers, components, sets, settings))
+    components = connected_components(stage_small(_pivot_links(followers, sets, settings.percent)))
+    further = stage_small(_links_between_components(followers, components, sets, settings))
     if not further.isEmpty():
         components = connected_components(further.unionByName(components.toDF("a", "b")))
 
@@ -78,7 +79,7 @@ def find_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedu
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
     """Return the rows of ``docs`` that ``find_near_duplicates`` keeps, with all their columns."""
-    dropped = stage(find_near_duplicates(docs, settings).where(~F.col("kept")).groupBy(*_ROW_KEY).count())
+    dropped = stage_small(find_near_duplicates(docs, settings).where(~F.col("kept")).groupBy(*_ROW_KEY).count())
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", _text_hash())
     return lookup(keyed, dropped, _ROW_KEY, "left_anti", "count").select("row.*")
 
@@ -105,14 +106,14 @@ def _sketch(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Return each ``node`` of each ``bucket`` with a ``size`` over 1, and the node's ``collisions`` in all buckets."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    shared = stage_small(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     members = lookup(entries, shared, ["bucket"], "inner", "size")
     return stage(members.withColumn("collisions", F.sum(F.col("size") - 1).over(Window.partitionBy("node"))))
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """Shingle the texts of ``nodes`` again, which is cheaper than storing the sets of the whole corpus."""
-    wanted = stage(nodes.select(*_ROW_KEY, "node", "rows"))
+    wanted = stage_small(nodes.select(*_ROW_KEY, "node", "rows"))
     texts = lookup(docs.select("doc_id", _text_hash(), "text"), wanted, _ROW_KEY, "inner", "rows")
     shingles = map_texts("text", lambda batch: shingle_sets(batch, settings.shingle_words), "array<long>")
     return texts.dropDuplicates(["node"]).select("node", shingles.alias("shingles"))
@@ -123,7 +124,7 @@ def _pivot_links(followers: DataFrame, sets: DataFrame, percent: int) -> DataFra
     def similar(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         return pa.array([are_similar(*pair, percent) for pair in zip(as_sets(firsts), as_sets(seconds))], pa.bool_())
 
-    pairs = stage(followers.select("node", "pivot").distinct())
+    pairs = stage_small(followers.select("node", "pivot").distinct())
     # A pivot may have any number of followers, but a node has at most one pivot per band.
     loaded = lookup(pairs, sets.toDF("pivot", "pivot_shingles"), ["pivot"], "inner").join(sets, "node")
     return loaded.where(similar("shingles", "pivot_shingles")).select("node", "pivot").toDF("a", "b")
@@ -136,9 +137,9 @@ def _links_between_components(
     placed = lookup(followers.where(F.col("size") > 2), components, ["node"])
     placed = placed.select("bucket", "node", "collisions", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed"))
-    undecided = stage(lookup(placed, stage(mixed.where("is_mixed").select("bucket")), ["bucket"], "left_semi"))
-    held = stage(lookup(sets, stage(undecided.select("node", "component").distinct()), ["node"], "inner"))
-    viable = stage(_viable_nodes(held, settings.percent))
+    undecided = stage(lookup(placed, stage_small(mixed.where("is_mixed").select("bucket")), ["bucket"], "left_semi"))
+    held = stage(lookup(sets, stage_small(undecided.select("node", "component").distinct()), ["node"], "inner"))
+    viable = stage_small(_viable_nodes(held, settings.percent))
     tiles = _tiles(lookup(undecided, viable, ["node"], "inner"), settings.block_shingles)
     loaded = lookup(stage(tiles), held.drop("component"), ["node"], "inner")
     grouped = loaded.groupBy("family", "low_block", "high_block")
@@ -151,7 +152,7 @@ def _viable_nodes(held: DataFrame, percent: int) -> DataFrame:
     spread = entries.groupBy("shingle").agg(
         (F.min("component") != F.max("component")).alias("is_shared"), F.count("*").alias("holders")
     )
-    marked = lookup(entries, stage(spread.where("is_shared")), ["shingle"], "left", "holders")
+    marked = lookup(entries, stage_small(spread.where("is_shared")), ["shingle"], "left", "holders")
     counted = marked.groupBy("node").agg(F.count("*").alias("n_shingles"), F.count("is_shared").alias("shared"))
     return counted.where(100 * F.col("shared") >= percent * F.col("n_shingles")).drop("shared")
 
@@ -166,8 +167,8 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     shares = members.groupBy("bucket", "component").agg(F.struct(F.count("*"), F.max("collisions")).alias("share"))
     largest = F.max(F.struct("share", "component"))["component"].alias("family")
     led = shares.groupBy("bucket").agg(largest, F.count("*").alias("components")).where(F.col("components") > 1)
-    joined = lookup(members, stage(led), ["bucket"], "inner")
-    families = stage(joined.select("family", "node", "component", "n_shingles").distinct())
+    joined = lookup(members, stage_small(led), ["bucket"], "inner")
+    families = stage_small(joined.select("family", "node", "component", "n_shingles").distinct())
 
     is_stray = F.col("component") != F.col("family")
 
@@ -178,7 +179,7 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     strays, own, draw = F.col("strays"), F.col("own"), F.xxhash64("node")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, own))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + own).otherwise(strays) - 1)
-    dealt = lookup(families, stage(sizes), ["family"], "inner").select(
+    dealt = lookup(families, stage_small(sizes), ["family"], "inner").select(
         "family", "node", "component", block.alias("block"), F.explode(partners).alias("partner")
     )
     ends = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
@@ -208,5 +209,5 @@ def _component_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
     grouped = joined.where(F.isnotnull("component") | (F.col("rows") > 1))
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("nodes"))
-    named = lookup(grouped, stage(smallest), ["component"], "inner", "nodes")
+    named = lookup(grouped, stage_small(smallest), ["component"], "inner", "nodes")
     return stage(named.select("fingerprint", "rows", "component_id"))
