@@ -143,7 +143,7 @@ def _links_between_components(
     tiles = _tiles(lookup(undecided, viable, ["node"], "inner"), settings.block_shingles)
     loaded = lookup(stage(tiles), held.drop("component"), ["node"], "inner")
     grouped = loaded.groupBy("family", "low_block", "high_block")
-    return grouped.applyInArrow(lambda tile: _join_tile(tile, settings.percent), "a long, b long")
+    return grouped.applyInArrow(lambda tile: join_tile(tile, settings.percent), "a long, b long")
 
 
 def _viable_nodes(held: DataFrame, percent: int) -> DataFrame:
@@ -186,8 +186,13 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     return dealt.withColumns(ends).drop("partner")
 
 
-def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Compare a tile's two blocks, and return one link for each time that two components become one."""
+def join_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Compare a tile's two blocks, and return one link for each time that two components become one.
+
+    Which links those are depends on the order of the rows, so they are sorted first. After the loss of an
+    executor, some readers get their links from a recomputed tile, and those must fit with the earlier ones.
+    """
+    tile = tile.sort_by("node")
     sets, labels, blocks = as_sets(tile["shingles"]), tile["component"].to_numpy().copy(), tile["block"].to_numpy()
     low, high = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("low_block", "high_block"))
     links = []
