@@ -1,6 +1,7 @@
 """Shingle sets, their circulant MinHash signatures (Li and Li, 2022), and exact comparisons of sets."""
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -46,9 +47,11 @@ def _distinct_runs(words: np.ndarray, width: int) -> np.ndarray:
 class CirculantMinHash:
     """All coordinates of a MinHash signature from just two permutations.
 
-    The first permutation scatters a set's elements. Coordinate ``k`` is the least value that the second
-    permutation, shifted circularly by ``k`` places, has at those elements. So the values of one element
+    The first permutation scatters a set's elements. Coordinate ``k`` is the element at which the second
+    permutation, shifted circularly by ``k`` places, has its least value. So the values of one element
     for all coordinates lie side by side in memory.
+
+    The least value itself would be near 0 for every long text, and put unrelated ones into one bucket.
     """
 
     def __init__(self, bands: int, band_rows: int, seed: int) -> None:
@@ -57,14 +60,29 @@ class CirculantMinHash:
         self._scatter = random.permutation(_UNIVERSE).astype(np.int32)
         self._circle = np.resize(random.permutation(_UNIVERSE).astype(np.int32), _UNIVERSE + bands * band_rows - 1)
 
+    @cached_property
+    def _place_of_value(self) -> np.ndarray:
+        places = np.empty(_UNIVERSE, np.int32)
+        places[self._circle[:_UNIVERSE]] = np.arange(_UNIVERSE)
+        return places
+
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
-        """Return a row of coordinates per set. Two rows agree in about the sets' Jaccard share of them."""
-        shifts = sliding_window_view(self._circle, self._shape[0] * self._shape[1])
-        signatures = np.full((len(sets), shifts.shape[1]), _UNIVERSE, np.int32)
+        """Return a row of coordinates per sorted set. Two rows agree in about the sets' Jaccard share of them.
+
+        Of several elements that are scattered to one place, the greatest counts. An empty set gives zeros.
+        """
+        steps = np.arange(self._shape[0] * self._shape[1])
+        shifts = sliding_window_view(self._circle, len(steps))
+        signatures, occupants = np.zeros((len(sets), len(steps)), np.int64), np.empty(_UNIVERSE, np.int64)
         for signature, shingles in zip(signatures, sets):
-            places = self._scatter[shingles & (_UNIVERSE - 1)]
-            for start in range(0, len(places), _SHINGLES_AT_ONCE):
-                np.minimum(signature, shifts[places[start : start + _SHINGLES_AT_ONCE]].min(axis=0), out=signature)
+            if not len(shingles):
+                continue
+            places = self._scatter[shingles & (_UNIVERSE - 1)].astype(np.intp)
+            least = shifts[places[:_SHINGLES_AT_ONCE]].min(axis=0)
+            for start in range(_SHINGLES_AT_ONCE, len(places), _SHINGLES_AT_ONCE):
+                np.minimum(least, shifts[places[start : start + _SHINGLES_AT_ONCE]].min(axis=0), out=least)
+            occupants[places] = shingles
+            occupants.take(self._place_of_value[least] - steps, mode="wrap", out=signature)
         return signatures
 
     def buckets(self, sets: list[np.ndarray]) -> np.ndarray:

@@ -5,12 +5,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartclock.llm import queries
 from cartclock.llm.components import connected_components
 from cartclock.llm.minhash import CirculantMinHash, are_similar, similar_partners
-from cartclock.llm.near_dedup import NearDedupSettings, drop_near_duplicates, find_near_duplicates
+from cartclock.llm.near_dedup import NearDedupSettings, drop_near_duplicates, find_near_duplicates, join_tile
 from cartclock.sources.tables import small_table
 from tests.llm.corpus import documents, prose, table, with_extra_columns, words
 from tests.samples import values
@@ -64,6 +65,16 @@ def test_groups_on_the_threshold_that_no_pivot_joins_up(spark, as_if_huge):
     assert sorted(values(found.drop("text_hash"))) == _by_all_pairs(enumerate(texts), 5)
 
 
+def test_a_recomputed_tile_gives_the_same_links_in_whatever_order_its_rows_arrive():
+    rows = [
+        {"node": n, "component": n, "shingles": list(range(n, n + 50)), "block": 0, "low_block": 0, "high_block": 0}
+        for n in range(30)
+    ]
+    arrivals = (pa.Table.from_pylist(random.Random(seed).sample(rows, len(rows))) for seed in range(2))
+    first, again = (join_tile(tile, 80) for tile in arrivals)
+    assert first.num_rows == 29 and first.equals(again)
+
+
 def test_nulls_short_and_long_texts_repeated_rows_and_clashing_columns(spark):
     long = prose(200_000, "long")
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two\tWords"), (6, " two words "), (7, "words two")]
@@ -87,6 +98,13 @@ def test_signatures_agree_in_the_jaccard_share(shared):
     assert (first == second).mean() == pytest.approx(shared / (2_000 - shared), abs=0.03)
 
 
+def test_unrelated_long_texts_share_no_bucket_but_near_copies_do():
+    chance = np.random.default_rng(0)
+    sets = [np.sort(chance.integers(-(2**63), 2**63 - 1, 1_000_000)) for _ in range(4)]
+    *unrelated, near_copy = CirculantMinHash(32, 4, seed=0).buckets([*sets, np.delete(sets[0], np.s_[::10])])
+    assert len(np.unique(unrelated)) == 4 * 32 and (near_copy == unrelated[0]).any()
+
+
 def test_comparing_through_the_majority_changes_no_answer():
     chance = np.random.default_rng(0)
     sets = [np.flatnonzero(chance.random(40) < share) for share in chance.choice([0.3, 0.9, 0.9], 120)]
