@@ -9,7 +9,8 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from contextlib import suppress
+from typing import Any, NamedTuple
 from urllib.parse import unquote_plus
 
 import zstandard
@@ -36,8 +37,16 @@ _DEFLATE_MAGIC = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda
 _BZIP2_MAGIC = b"BZh"
 _XZ_MAGIC = b"\xfd7zXZ\x00"
 _ZSTANDARD_MAGIC = b"\x28\xb5\x2f\xfd"
-_MAGIC = (*_DEFLATE_MAGIC, _BZIP2_MAGIC, _XZ_MAGIC, _ZSTANDARD_MAGIC)
 _MAX_DECODER_BYTES = 1 << 27
+_DECODERS = {
+    **dict.fromkeys(_DEFLATE_MAGIC, lambda: zlib.decompressobj(zlib.MAX_WBITS | 32)),
+    _BZIP2_MAGIC: bz2.BZ2Decompressor,
+    _XZ_MAGIC: lambda: lzma.LZMADecompressor(memlimit=_MAX_DECODER_BYTES),
+    _ZSTANDARD_MAGIC: lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
+_MAGIC = tuple(_DECODERS)
+# A decoder is fed so little at a time that it returns a block or two at most, and that an error loses next to nothing.
+_PORTION_BYTES = 8
 
 # A text that doesn't match this has nothing to decode.
 ENCODING_HINT = f"{_URL_ESCAPE}|{_UNICODE_ESCAPE}|{_BASE64_DIGIT}{{16}}"
@@ -58,7 +67,9 @@ def decodings(text: str, max_length: int) -> Iterator[Decoded]:
     """Yield every way of taking one layer off ``text``. Decompression stops after ``max_length`` bytes."""
     if inflated := _decompress(text, max_length):
         yield Decoded("compressed", _as_text(inflated), lambda start, end: (0, len(text)))
-        return
+        # Plain text may begin like a stream by chance, as "x^2" does.
+        if _NOT_TEXT.search(text):
+            return
     yield from _substitute("url", text, _URL_ESCAPE, lambda escape: unquote_plus(escape, errors="surrogateescape"))
     yield from _substitute("unicode", text, _UNICODE_ESCAPE, _unescape)
     for run in _BASE64_RUN.finditer(text):
@@ -134,17 +145,19 @@ def _base64_locator(run: re.Match, skipped: int, text: str) -> Callable[[int, in
 
 
 def _decompress(text: str, max_length: int) -> bytes:
-    """Return the content of a compressed stream, or nothing if ``text`` is none or is damaged."""
+    """Return the content of all the compressed streams that ``text`` begins with, as far as they are undamaged."""
     if not _as_bytes(text[: len(_XZ_MAGIC)]).startswith(_MAGIC):
         return b""
-    data = _as_bytes(text)
-    try:
-        if data.startswith(_ZSTANDARD_MAGIC):
-            return zstandard.ZstdDecompressor().stream_reader(data).read(max_length)
-        if data.startswith(_BZIP2_MAGIC):
-            return bz2.BZ2Decompressor().decompress(data, max_length)
-        if data.startswith(_XZ_MAGIC):
-            return lzma.LZMADecompressor(memlimit=_MAX_DECODER_BYTES).decompress(data, max_length)
-        return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, max_length)
-    except (OSError, lzma.LZMAError, zlib.error, zstandard.ZstdError):
-        return b""
+    data, content, read = _as_bytes(text), bytearray(), 0
+    with suppress(OSError, lzma.LZMAError, zlib.error, zstandard.ZstdError):
+        while len(content) < max_length and (decoder := _decoder_at(data, read)):
+            while len(content) < max_length and read < len(data) and not decoder.eof:
+                portion = data[read : read + _PORTION_BYTES]
+                content += decoder.decompress(portion)
+                read += len(portion) - len(decoder.unused_data)
+    del content[max_length:]
+    return bytes(content)
+
+
+def _decoder_at(data: bytes, position: int) -> Any | None:
+    return next((create() for magic, create in _DECODERS.items() if data.startswith(magic, position)), None)
