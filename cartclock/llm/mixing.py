@@ -100,11 +100,13 @@ def mix_sources(
     until all of its source have been used as often. The result depends on the rows and the seed alone.
 
     Null is a source like any other, and a null or negative size or weight counts as 0. Rows of a source
-    that share an id, or lack one, are drawn together like one document. Input columns named ``epoch`` or
-    ``shard`` are replaced. An empty table gives an empty mix.
+    that share an id are drawn together like one document. A row without an id is known by its text, or by
+    ``size`` if that is given. Input columns named ``epoch`` or ``shard`` are replaced. An empty table gives
+    an empty mix.
     """
+    stand_in = F.when(F.isnull("doc_id"), F.col("text") if size is None else size.cast("string"))
+    drawn = lot(settings.seed, "doc_id", stand_in).alias("lot")
     size = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")
-    drawn = lot(settings.seed, "doc_id").alias("lot")
     lots = stage(docs.select("source", source_key(), drawn, size.alias("size")))
     sizes = stage(lots.groupBy("source", "source_key").agg(F.sum("size").alias("source_size")))
     targets = _with_targets(stage(weighting(sizes).withColumn("weight", F.greatest("weight", F.lit(0.0)))), settings)

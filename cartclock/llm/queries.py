@@ -60,7 +60,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     sized = stage(docs.select("doc_id", "source", source_key(), word_count().alias("size")))
     mix = mix_sources(sized, SOURCE_WEIGHTS, MIX, size=F.col("size"))
-    document = F.struct("doc_id", "source_key").alias("document")
+    document = F.struct("doc_id", "source_key", "size").alias("document")
     uses = mix.rows.groupBy(document).agg((F.max("epoch") + 1).alias("uses"))
     targeted = lookup(sized.drop("source"), mix.targets, ["source_key"])
     counted = targeted.select("*", document).join(uses, "document", "left")

@@ -84,6 +84,14 @@ def test_nulls_empty_and_long_texts_repeated_rows_and_clashing_columns(spark):
     assert Counter(values(mix.rows, "doc_id")) == {1: 4, None: 2, 3: 2, 4: 2, 5: 2}
 
 
+def test_rows_without_ids_meet_their_target_and_spread_over_the_shards(spark):
+    rows = [(None, "web", f"page {n}") for n in range(600)]
+    docs = small_table(spark, rows, "doc_id long, source string, text string")
+    mix = mix_sources(docs, cycled_weights([1]), MixSettings(budget=0.5, block_size=20, blocks_per_shard=3))
+    rows_in_shard = Counter(values(mix.rows, "shard"))
+    assert rows_in_shard.total() == 300 and max(rows_in_shard.values()) < 60
+
+
 def test_a_source_without_weight_gives_nothing_and_an_empty_table_no_rows(spark):
     docs = _sized(spark, [(1, None, 10), (2, "unnamed", 10), (3, None, None)])
     mix = mix_sources(docs, fixed_weights({None: 1}), size=F.col("size"))
