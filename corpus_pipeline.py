@@ -45,7 +45,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the training mix. A document that it uses twice appears as two equal rows.
 
-    Null is a source of its own, a null text has no words, and rows that share an id or lack one are drawn together.
+    Null is a source of its own, and a null text has no words. Rows that share an id are drawn together, and so
+    are equal texts without one.
     """
     return _without_new_columns(mix_sources(docs, queries.SOURCE_WEIGHTS, queries.MIX).rows, docs)
 
