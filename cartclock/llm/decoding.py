@@ -10,6 +10,8 @@ import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from functools import cache
+from itertools import pairwise
 from typing import Any, NamedTuple
 from urllib.parse import unquote_plus
 
@@ -17,6 +19,8 @@ import zstandard
 
 Span = tuple[int, int]
 
+COMPRESSED = "compressed"
+
 # One percent-encoded UTF-8 character. A plus sign beside it stands for a space, as in form data.
 _URL_ESCAPE = r"\+?(?:%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|%[0-9A-Fa-f]{2})\+?"
 # Backslash escapes, character references, full-width forms and characters without width.
@@ -29,8 +33,7 @@ _UNICODE_ESCAPE = (
 _BASE64_DIGIT = "[A-Za-z0-9+/_-]"
 _BASE64_LINE = rf"{_BASE64_DIGIT}{{60,80}}\r?\n"
 _BASE64_RUN = re.compile(rf"(?<!{_BASE64_DIGIT})(?:(?:{_BASE64_LINE})+{_BASE64_DIGIT}+|{_BASE64_DIGIT}{{16,}})={{0,2}}")
-_NOT_TEXT = re.compile("[\x00-\x08\x0e-\x1f\x7f\udc80-\udcff]")
-_MAX_NOT_TEXT_SHARE = 0.25
+_MULTIBYTE = re.compile("[^\x00-\x7f\udc80-\udcff]")
 
 # The bytes that gzip, zlib, bzip2, xz and Zstandard streams begin with.
 _DEFLATE_MAGIC = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
@@ -44,7 +47,7 @@ _DECODERS = {
     _XZ_MAGIC: lambda: lzma.LZMADecompressor(memlimit=_MAX_DECODER_BYTES),
     _ZSTANDARD_MAGIC: lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
-_MAGIC = tuple(_DECODERS)
+_MAGIC = re.compile(b"|".join(map(re.escape, _DECODERS)))
 # A decoder is fed so little at a time that it returns a block or two at most, and that an error loses next to nothing.
 _PORTION_BYTES = 8
 
@@ -63,15 +66,30 @@ class Decoded(NamedTuple):
     locate: Callable[[int, int], Span]
 
 
+class _Stream(NamedTuple):
+    """Adjoining compressed streams: their span in a text, where the intact ones begin, and their content."""
+
+    span: Span
+    intact: list[int]
+    content: bytes
+
+
 def decodings(text: str, max_length: int) -> Iterator[Decoded]:
     """Yield every way of taking one layer off ``text``. Decompression stops after ``max_length`` bytes."""
-    if inflated := _decompress(text, max_length):
-        yield Decoded("compressed", _as_text(inflated), lambda start, end: (0, len(text)))
-        # Plain text may begin like a stream by chance, as "x^2" does.
-        if _NOT_TEXT.search(text):
-            return
-    yield from _substitute("url", text, _URL_ESCAPE, lambda escape: unquote_plus(escape, errors="surrogateescape"))
-    yield from _substitute("unicode", text, _UNICODE_ESCAPE, _unescape)
+    intact: list[int] = []
+    for stream in _streams(text, max_length):
+        intact += stream.intact
+        if stream.content:
+            yield Decoded(COMPRESSED, _as_text(stream.content), lambda start, end, span=stream.span: span)
+    yield from _text_decodings(text, intact)
+
+
+def _text_decodings(text: str, intact_streams: list[int]) -> Iterator[Decoded]:
+    # Compressed bytes look like escapes by chance. Without its magic, a stream isn't read again in garbled form.
+    bounds = pairwise([-1, *sorted(set(intact_streams)), len(text)])
+    rest = "\x00".join(text[magic + 1 : end] for magic, end in bounds)
+    yield from _substitute("url", rest, _URL_ESCAPE, lambda escape: unquote_plus(escape, errors="surrogateescape"))
+    yield from _substitute("unicode", rest, _UNICODE_ESCAPE, _unescape)
     for run in _BASE64_RUN.finditer(text):
         yield from _from_base64(run)
 
@@ -122,19 +140,20 @@ def _substitute(encoding: str, text: str, pattern: str, convert: Callable[[str],
 
 
 def _from_base64(run: re.Match) -> Iterator[Decoded]:
-    """Decode a run from each of its first four digits, as it may be glued to a path or a name before it."""
+    """Decode a run from each of its first four digits, as it may be glued to a path or a name before it.
+
+    All four results count, however little of them is text: archives and databases hold secrets too.
+    """
     digits = "".join(run[0].split()).rstrip("=")
     for skipped in range(4):
         usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
-        data = base64.urlsafe_b64decode(digits[skipped:usable] + "==")
-        text = _as_text(data)
-        if data.startswith(_MAGIC) or len(_NOT_TEXT.findall(text)) <= _MAX_NOT_TEXT_SHARE * len(text):
-            yield Decoded("base64", text, _base64_locator(run, skipped, text))
+        text = _as_text(base64.urlsafe_b64decode(digits[skipped:usable] + "=="))
+        yield Decoded("base64", text, _base64_locator(run, skipped, text))
 
 
 def _base64_locator(run: re.Match, skipped: int, text: str) -> Callable[[int, int], Span]:
     _, in_run = _replace(run[0], r"\r?\n", lambda _: "")
-    surplus = [wide.start() for wide in re.finditer(r"[^\x00-\x7f]", text) for _ in _as_bytes(wide[0])[1:]]
+    surplus = [wide.start() for wide in _MULTIBYTE.finditer(text) for _ in _as_bytes(wide[0])[1:]]
 
     def locate(start: int, end: int) -> Span:
         first_byte, last_byte = (position + bisect.bisect_left(surplus, position) for position in (start, end))
@@ -144,19 +163,52 @@ def _base64_locator(run: re.Match, skipped: int, text: str) -> Callable[[int, in
     return locate
 
 
-def _decompress(text: str, max_length: int) -> bytes:
-    """Return the content of all the compressed streams that ``text`` begins with, as far as they are undamaged."""
-    if not _as_bytes(text[: len(_XZ_MAGIC)]).startswith(_MAGIC):
-        return b""
-    data, content, read = _as_bytes(text), bytearray(), 0
+def _streams(text: str, max_length: int) -> Iterator[_Stream]:
+    """Yield the compressed streams of a text, wherever they begin."""
+    data, surplus = _as_bytes(text), cache(lambda: _continuation_bytes(text))
+
+    def in_text(position: int) -> int:
+        return position - bisect.bisect_left(surplus(), position)
+
+    visited: set[int] = set()
+    start = -1
+    while magic := _MAGIC.search(data, start + 1):
+        start = magic.start()
+        if start in visited:
+            continue
+        content, members = bytearray(), {}
+        for portion, member, end, is_intact in _inflate(data, start):
+            members[member] = is_intact
+            content += portion
+            if len(content) >= max_length:
+                break
+        if members:
+            visited.update(members)
+            intact = [in_text(member) for member, is_intact in members.items() if is_intact]
+            yield _Stream((in_text(start), in_text(end)), intact, bytes(content[:max_length]))
+
+
+def _continuation_bytes(text: str) -> list[int]:
+    """Return the positions of those bytes of a text that don't begin a character."""
+    positions: list[int] = []
+    for wide in _MULTIBYTE.finditer(text):
+        first = wide.start() + len(positions)
+        positions += range(first + 1, first + len(_as_bytes(wide[0])))
+    return positions
+
+
+def _inflate(data: bytes, read: int) -> Iterator[tuple[bytes, int, int, bool]]:
+    """Decompress the adjoining streams from ``read`` on, as far as they are undamaged.
+
+    With each portion of content come its stream's start, the position reached, and whether the stream ends there.
+    """
     with suppress(OSError, lzma.LZMAError, zlib.error, zstandard.ZstdError):
-        while len(content) < max_length and (decoder := _decoder_at(data, read)):
-            while len(content) < max_length and read < len(data) and not decoder.eof:
+        while decoder := _decoder_at(data, member := read):
+            while read < len(data) and not decoder.eof:
                 portion = data[read : read + _PORTION_BYTES]
-                content += decoder.decompress(portion)
+                content = decoder.decompress(portion)
                 read += len(portion) - len(decoder.unused_data)
-    del content[max_length:]
-    return bytes(content)
+                yield content, member, read, decoder.eof
 
 
 def _decoder_at(data: bytes, position: int) -> Any | None:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from cartclock.llm.batches import map_texts
-from cartclock.llm.decoding import ENCODING_HINT, Span, decodings
+from cartclock.llm.decoding import COMPRESSED, ENCODING_HINT, Span, decodings
 
 UNSCANNED = "unscanned"
 
@@ -94,12 +94,12 @@ def find_secrets(text: str, rules: Sequence[Rule] = RULES, spare_length: int = 1
     text's length plus ``spare_length``. What doesn't fit is reported as a span of the kind ``UNSCANNED``.
     """
     room = 32 * len(text) + spare_length
-    found: dict[tuple[str, int, int], Finding] = {}
+    found: dict[tuple, Finding] = {}
     worklist, seen = deque([_Layer(text)]), {(text, 0, len(text))}
     while worklist:
         layer = worklist.popleft()
         for finding in _matches(layer, rules):
-            found.setdefault(finding[:3], finding)
+            found.setdefault(_place(finding), finding)
         # A character takes at most four bytes, so a stream that is cut short here surely exceeds the room.
         for encoding, decoded, locate in decodings(layer.text, 4 * room + 4):
             inner = _Layer(decoded, encoding, locate, layer)
@@ -117,6 +117,11 @@ def find_secrets(text: str, rules: Sequence[Rule] = RULES, spare_length: int = 1
     return sorted(found.values(), key=lambda finding: (finding.start, order.get(finding.kind, len(rules)), finding.end))
 
 
+def _place(finding: Finding) -> tuple:
+    """Tell findings apart. A stream goes by its start, as each reading of a damaged one may end elsewhere."""
+    return finding[:2] if COMPRESSED in finding.layers else finding[:3]
+
+
 def _matches(layer: _Layer, rules: Sequence[Rule]) -> Iterator[Finding]:
     for rule in rules:
         for match in re.finditer(rule.pattern, layer.text, re.ASCII):
