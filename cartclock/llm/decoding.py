@@ -3,12 +3,13 @@
 import base64
 import bisect
 import bz2
+import hashlib
 import html
 import lzma
 import re
 import unicodedata
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import cache
 from itertools import pairwise
@@ -50,6 +51,11 @@ _DECODERS = {
 _MAGIC = re.compile(b"|".join(map(re.escape, _DECODERS)))
 # A decoder is fed so little at a time that it returns a block or two at most, and that an error loses next to nothing.
 _PORTION_BYTES = 8
+# Longer content is handed on in windows, which share this many characters besides spaces in each of their layers.
+_WINDOW_BYTES = 1 << 24
+_OVERLAP = 1 << 18
+# More than a line of wrapped base64, which is recognized only from the start of a line.
+_LEAD_IN = 128
 
 # A text that doesn't match this has nothing to decode.
 ENCODING_HINT = f"{_URL_ESCAPE}|{_UNICODE_ESCAPE}|{_BASE64_DIGIT}{{16}}"
@@ -71,19 +77,27 @@ class _Stream(NamedTuple):
 
     span: Span
     intact: list[int]
-    content: bytes
+    content: Iterable[bytes]
 
 
-def decodings(text: str, max_length: int) -> Iterator[Decoded]:
-    """Yield every way of taking one layer off ``text``. Decompression stops after ``max_length`` bytes."""
+def decodings(text: str, max_length: float) -> Iterator[Decoded]:
+    """Yield every way of taking one layer off ``text``. Decompression stops after ``max_length`` bytes, if finite.
+
+    A long stream comes as overlapping windows, each inflated only when it is asked for.
+    """
     intact: list[int] = []
     for stream in _streams(text, max_length):
         intact += stream.intact
-        if stream.content:
-            yield Decoded(COMPRESSED, _as_text(stream.content), lambda start, end, span=stream.span: span)
+        for window in _windows(stream.content, max_length):
+            yield Decoded(COMPRESSED, window, lambda start, end, span=stream.span: span)
     yield from _text_decodings(text, intact)
 
 
+def fingerprint(text: str) -> bytes:
+    """Return a digest by which a layer is recognized without keeping its text."""
+    return hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()
+
+
 def _text_decodings(text: str, intact_streams: list[int]) -> Iterator[Decoded]:
     # Compressed bytes look like escapes by chance. Without its magic, a stream isn't read again in garbled form.
     bounds = pairwise([-1, *sorted(set(intact_streams)), len(text)])
@@ -163,7 +177,7 @@ def _base64_locator(run: re.Match, skipped: int, text: str) -> Callable[[int, in
     return locate
 
 
-def _streams(text: str, max_length: int) -> Iterator[_Stream]:
+def _streams(text: str, max_length: float) -> Iterator[_Stream]:
     """Yield the compressed streams of a text, wherever they begin."""
     data, surplus = _as_bytes(text), cache(lambda: _continuation_bytes(text))
 
@@ -177,15 +191,54 @@ def _streams(text: str, max_length: int) -> Iterator[_Stream]:
         if start in visited:
             continue
         content, members = bytearray(), {}
-        for portion, member, end, is_intact in _inflate(data, start):
+        for portion, member, end, is_intact in _inflate(data, start, max_length):
             members[member] = is_intact
-            content += portion
-            if len(content) >= max_length:
-                break
+            if len(content) < _WINDOW_BYTES:
+                content += portion
         if members:
             visited.update(members)
             intact = [in_text(member) for member, is_intact in members.items() if is_intact]
-            yield _Stream((in_text(start), in_text(end)), intact, bytes(content[:max_length]))
+            # Of a long stream, the first pass has only found the end.
+            again = (portion for portion, *_ in _inflate(data, start, max_length))
+            yield _Stream((in_text(start), in_text(end)), intact, [content] if len(content) < _WINDOW_BYTES else again)
+
+
+def _windows(content: Iterable[bytes], max_length: float) -> Iterator[str]:
+    """Join portions of content into windows, each of which begins with what the one before left unfinished."""
+    held, enough = bytearray(), _WINDOW_BYTES
+    for portion in filter(None, content):
+        if len(held) >= enough:
+            yield (window := _as_text(held))
+            held = bytearray(_as_bytes(_unfinished(window, max_length)))
+            enough = max(_WINDOW_BYTES, 2 * len(held))
+        held += portion
+    if held:
+        yield _as_text(held)
+
+
+def _unfinished(window: str, max_length: float) -> str:
+    """Return the end of a window that holds the overlap of each of its layers, and every stream that reaches it."""
+    tail = re.compile(f"(?: *+[^ ]){{0,{_OVERLAP}}}+")
+    keep_from, has_stream = len(window), False
+    worklist, seen = [(window, ())], set()
+    while worklist:
+        text, locators = worklist.pop()
+        start = overlap = len(text) - max(1, tail.match(text[::-1]).end())
+        intact: list[int] = []
+        for stream in _streams(text, max_length):
+            intact += stream.intact
+            if stream.span[1] > overlap:
+                start, has_stream = min(start, stream.span[0]), True
+        for locate in locators:
+            start = max(0, locate(start, start + 1)[0] - _LEAD_IN)
+        keep_from = min(keep_from, start)
+        for encoding, inner, locate in _text_decodings(text, intact):
+            goes_on = encoding != "base64" or locate(0, len(inner))[1] > overlap
+            if goes_on and (identity := fingerprint(inner)) not in seen:
+                seen.add(identity)
+                worklist.append((inner, (locate, *locators)))
+    # Shortening very long runs of spaces keeps them from piling up, but would damage a stream.
+    return window[keep_from:] if has_stream else re.sub("  +", lambda run: run[0][:_OVERLAP], window[keep_from:])
 
 
 def _continuation_bytes(text: str) -> list[int]:
@@ -197,17 +250,18 @@ def _continuation_bytes(text: str) -> list[int]:
     return positions
 
 
-def _inflate(data: bytes, read: int) -> Iterator[tuple[bytes, int, int, bool]]:
+def _inflate(data: bytes, read: int, max_length: float) -> Iterator[tuple[bytes, int, int, bool]]:
     """Decompress the adjoining streams from ``read`` on, as far as they are undamaged.
 
     With each portion of content come its stream's start, the position reached, and whether the stream ends there.
     """
     with suppress(OSError, lzma.LZMAError, zlib.error, zstandard.ZstdError):
-        while decoder := _decoder_at(data, member := read):
-            while read < len(data) and not decoder.eof:
+        while max_length > 0 and (decoder := _decoder_at(data, member := read)):
+            while max_length > 0 and read < len(data) and not decoder.eof:
                 portion = data[read : read + _PORTION_BYTES]
                 content = decoder.decompress(portion)
                 read += len(portion) - len(decoder.unused_data)
+                max_length -= len(content)
                 yield content, member, read, decoder.eof
 
 

@@ -4,6 +4,7 @@ A worklist starts with the text itself. Each layer is scanned, and every way of
 list, until nothing new turns up. What is found in a layer is mapped back to the characters of the text.
 """
 
+import math
 import re
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from cartclock.llm.batches import map_texts
-from cartclock.llm.decoding import COMPRESSED, ENCODING_HINT, Span, decodings
+from cartclock.llm.decoding import COMPRESSED, ENCODING_HINT, Span, decodings, fingerprint
 
 UNSCANNED = "unscanned"
 
@@ -23,6 +24,7 @@ class Rule(NamedTuple):
     """A kind of secret. Matches of ``pattern`` count if their ``group`` has at least ``min_length`` characters.
 
     ``hint`` is an RE2 pattern that matches every text with such a secret; it lets most texts skip the scan.
+    To be found between two windows of a long stream, a secret must match within 2**18 characters besides spaces.
     """
 
     kind: str
@@ -55,7 +57,6 @@ class Finding(NamedTuple):
 
 
 class _Layer(NamedTuple):
-    text: str
     encoding: str = ""
     locate: Callable[[int, int], Span] | None = None
     outer: "_Layer | None" = None
@@ -70,7 +71,7 @@ class _Layer(NamedTuple):
         return Finding(kind, start, end, tuple(reversed(encodings)))
 
 
-def scan_secrets(text: Column | str = "text", rules: Sequence[Rule] = RULES) -> Column:
+def scan_secrets(text: Column | str = "text", rules: Sequence[Rule] = RULES, spare_length: float = math.inf) -> Column:
     """Return the array of each whole text's findings (``kind``, ``start``, ``end``, ``layers``).
 
     See ``find_secrets``. A null or empty text has none. Each row is scanned by itself, whatever its length.
@@ -79,51 +80,69 @@ def scan_secrets(text: Column | str = "text", rules: Sequence[Rule] = RULES) ->
 
     def scan(texts: pa.Array) -> list[list[Finding]]:
         suspects = pc.if_else(pc.match_substring_regex(texts, hint), texts, None)
-        return [find_secrets(text, rules) if text else [] for text in suspects.to_pylist()]
+        return [find_secrets(text, rules, spare_length) if text else [] for text in suspects.to_pylist()]
 
     return map_texts(text, scan, "array<struct<kind string, start long, end long, layers array<string>>>")
 
 
-def find_secrets(text: str, rules: Sequence[Rule] = RULES, spare_length: int = 1 << 24) -> list[Finding]:
+def find_secrets(text: str, rules: Sequence[Rule] = RULES, spare_length: float = math.inf) -> list[Finding]:
     """Return a text's secrets by start, then in the order of the rules, then by end.
 
     In each layer, each rule takes its leftmost matches that don't overlap. A span is reported once, with
     the fewest layers that reveal it, so the findings without layers are those of the plain text.
 
-    There is no limit on depth. Against decompression bombs, all layers together may have 32 times the
-    text's length plus ``spare_length``. What doesn't fit is reported as a span of the kind ``UNSCANNED``.
+    There is no limit on depth or size: long compressed content is scanned in overlapping windows as it inflates.
+    To bound the time that a decompression bomb can take, give a ``spare_length``. All layers together may then
+    have that plus 32 times the text's length, and what doesn't fit is reported as a span of the kind ``UNSCANNED``.
     """
-    room = 32 * len(text) + spare_length
     found: dict[tuple, Finding] = {}
-    worklist, seen = deque([_Layer(text)]), {(text, 0, len(text))}
-    while worklist:
-        layer = worklist.popleft()
-        for finding in _matches(layer, rules):
-            found.setdefault(_place(finding), finding)
-        # A character takes at most four bytes, so a stream that is cut short here surely exceeds the room.
-        for encoding, decoded, locate in decodings(layer.text, 4 * room + 4):
-            inner = _Layer(decoded, encoding, locate, layer)
-            whole = inner.trace(UNSCANNED, 0, len(decoded))
-            # The same text from the same place is a cycle, or the same layers taken off in another order.
-            if (identity := (decoded, whole.start, whole.end)) in seen:
-                continue
-            if len(decoded) > room:
-                found.setdefault(whole[:3], whole)
-            else:
-                room -= len(decoded)
-                seen.add(identity)
-                worklist.append(inner)
+    for finding in _search(text, rules, 32 * len(text) + spare_length):
+        place = _place(finding)
+        if place not in found or len(finding.layers) < len(found[place].layers):
+            found[place] = finding
     order = {rule.kind: place for place, rule in enumerate(rules)}
     return sorted(found.values(), key=lambda finding: (finding.start, order.get(finding.kind, len(rules)), finding.end))
 
 
+def _search(text: str, rules: Sequence[Rule], room: float) -> Iterator[Finding]:
+    """Yield the findings of all layers. Each inflated window has a worklist of its own, which is finished first."""
+    yield from _matches(text, _Layer(), rules)
+    # A character takes at most four bytes, so a stream that is cut short here surely exceeds the room.
+    worklists = [(deque([(_Layer(), iter(decodings(text, 4 * room + 4)))]), {})]
+    inflated: dict[tuple, int] = {}
+    while worklists:
+        worklist, decoded = worklists[-1]
+        if not worklist:
+            worklists.pop()
+            continue
+        outer, ways = worklist[0]
+        if (inner := next(ways, None)) is None:
+            worklist.popleft()
+            continue
+        layer = _Layer(inner.encoding, inner.locate, outer)
+        whole = layer.trace(UNSCANNED, 0, len(inner.text))
+        if len(inner.text) > room:
+            yield whole
+            continue
+        room -= len(inner.text)
+        # The same text from the same place is a cycle, or the same layers taken off in another order.
+        identity = fingerprint(inner.text), whole.start, whole.end
+        depths = inflated if inner.encoding == COMPRESSED else decoded
+        if len(whole.layers) < depths.get(identity, math.inf):
+            depths[identity] = len(whole.layers)
+            yield from _matches(inner.text, layer, rules)
+            if inner.encoding == COMPRESSED:
+                worklists.append((worklist := deque(), {}))
+            worklist.append((layer, iter(decodings(inner.text, 4 * room + 4))))
+
+
 def _place(finding: Finding) -> tuple:
     """Tell findings apart. A stream goes by its start, as each reading of a damaged one may end elsewhere."""
     return finding[:2] if COMPRESSED in finding.layers else finding[:3]
 
 
-def _matches(layer: _Layer, rules: Sequence[Rule]) -> Iterator[Finding]:
+def _matches(text: str, layer: _Layer, rules: Sequence[Rule]) -> Iterator[Finding]:
     for rule in rules:
-        for match in re.finditer(rule.pattern, layer.text, re.ASCII):
+        for match in re.finditer(rule.pattern, text, re.ASCII):
             if len(match[rule.group]) >= rule.min_length:
                 yield layer.trace(rule.kind, *match.span())

@@ -103,6 +103,21 @@ def test_bins_that_can_never_merge_do_not_pile_up_at_the_root(spark):
     assert _count_sequences(pack_pieces(pieces, PackSettings(capacity=100, group_items=16, fan_in=2)), 100) == 400
 
 
+def test_every_underfull_bin_can_be_topped_up_from_other_partitions(spark):
+    long = spark.range(16, numPartitions=1).selectExpr("60L AS length")
+    short = spark.range(16, numPartitions=16).selectExpr("40L AS length")
+    packed = pack_pieces(long.union(short), PackSettings(capacity=100, group_items=32, fan_in=16))
+    assert _count_sequences(packed, 100) == 16
+
+
+def test_merging_goes_on_until_no_two_sequences_fit_together(spark):
+    long = spark.range(40, numPartitions=1).selectExpr("55 + id AS length")
+    short = spark.range(8, numPartitions=8).selectExpr("20 + 3 * id AS length")
+    packed = pack_pieces(long.union(short), PackSettings(capacity=100, group_items=6, fan_in=2))
+    fills = sorted(values(packed.groupBy("sequence_id").sum("length"), "sum(length)"))
+    assert packed.count() == 48 and _count_sequences(packed, 100) == len(fills) and fills[0] + fills[1] > 100
+
+
 def test_lengths_that_fit_nowhere_clashing_columns_and_an_empty_table(spark):
     pieces = with_extra_columns(small_table(spark, zip([None, 0, 11, 10]), "length int"), "bin", "row", "OFFSET", "a.b")
     packed = pack_pieces(pieces, PackSettings(capacity=10))
