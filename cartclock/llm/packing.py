@@ -2,7 +2,8 @@
 
 Each partition packs its own pieces by best fit, longest first, without a shuffle. Bins that are nearly
 full are done. The underfull ones become the items of a further best-fit round among several partitions,
-and so on up a tree, until one group is left.
+and so on up a tree, until one group is left. An underfull bin leaves the tree early only when not even the
+emptiest bin of its round fits into it.
 """
 
 import bisect
@@ -36,7 +37,7 @@ class PackSettings:
     group_items: int = 100_000
     """One task packs about this many items at a time."""
     fan_in: int = 8
-    """This many groups of one round make one group of the next."""
+    """About this many groups of one merging round, at most, make one group of the next."""
 
     def __post_init__(self) -> None:
         if self.capacity < 1 or not 2 <= self.fan_in <= self.group_items:
@@ -122,17 +123,11 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _place(names: np.ndarray, lengths: np.ndarray, settings: PackSettings) -> pa.Table:
-    """Pack one group of items. A bin takes the name of its first item.
-
-    Only a group's emptiest bins stay open, which keeps the next round's groups as small as this one.
-    Little is lost: best fit leaves at most one bin half empty, and no two of its bins fit together.
-    """
+    """Pack one group of items. A bin takes the name of its first item, and stays open unless it is nearly full."""
     openers, offsets = best_fit(lengths, settings.capacity)
-    fills = np.bincount(openers, lengths, len(lengths)).astype(np.int64)
-    underfull = np.flatnonzero((fills > 0) & (fills < settings.nearly_full * settings.capacity))
-    emptiest = underfull[np.argsort(fills[underfull], kind="stable")[: settings.group_items // settings.fan_in]]
-    places = {"bin": names[openers], "offset": offsets, "fill": fills[openers], "is_open": np.isin(openers, emptiest)}
-    return pa.table(places)
+    fills = np.bincount(openers, lengths, len(lengths)).astype(np.int64)[openers]
+    underfull = fills < settings.nearly_full * settings.capacity
+    return pa.table({"bin": names[openers], "offset": offsets, "fill": fills, "is_open": underfull})
 
 
 def _pack_partition(batches: Iterable[pa.RecordBatch], settings: PackSettings) -> Iterator[pa.RecordBatch]:
@@ -146,10 +141,13 @@ def _pack_partition(batches: Iterable[pa.RecordBatch], settings: PackSettings) -
         yield from aligned.add_column(0, group.field("row"), group["row"]).to_batches()
 
 
-def _follow_merges(placed: DataFrame, item: str, settings: PackSettings) -> DataFrame:
+def _follow_merges(placed: DataFrame, item: str, settings: PackSettings, level: int = 0, groups: int = 1) -> DataFrame:
     """Merge the open bins of one round in the rounds above, and return each item's final ``bin`` and ``offset``."""
-    is_open = F.col("is_open").eqNullSafe(True)
-    moves = _merge_bins(placed.where(is_open & (F.col("offset") == 0)).select("bin", "fill"), settings)
+    emptiest = placed.where("is_open").agg(F.min("fill")).first()[0] or settings.capacity
+    # Bins only grow, so one without room for the emptiest will never merge with any.
+    is_open = (F.col("is_open") & (F.col("fill") <= settings.capacity - emptiest)).eqNullSafe(True)
+    bins = placed.where(is_open & (F.col("offset") == 0)).select("bin", "fill")
+    moves = _merge_bins(bins, settings, level + 1, groups // settings.fan_in)
     renamed = moves.select(F.col("item").alias("bin"), F.col("bin").alias("new_bin"), F.col("offset").alias("shift"))
     moved = lookup(placed.where(is_open), renamed, ["bin"], "inner").select(
         item, F.col("new_bin").alias("bin"), (F.col("offset") + F.col("shift")).alias("offset")
@@ -157,7 +155,7 @@ def _follow_merges(placed: DataFrame, item: str, settings: PackSettings) -> Data
     return placed.where(~is_open).select(item, "bin", "offset").unionByName(moved)
 
 
-def _merge_bins(bins: DataFrame, settings: PackSettings) -> DataFrame:
+def _merge_bins(bins: DataFrame, settings: PackSettings, level: int, min_groups: int) -> DataFrame:
     """Pack underfull bins as items, and return for each such ``item`` its final ``bin`` and ``offset``."""
 
     def pack_group(group: pa.Table) -> pa.Table:
@@ -165,7 +163,8 @@ def _merge_bins(bins: DataFrame, settings: PackSettings) -> DataFrame:
         places = _place(group["bin"].to_numpy(), group["fill"].to_numpy(), settings)
         return places.add_column(0, "item", group["bin"])
 
-    groups = max(1, math.ceil(bins.count() / settings.group_items))
-    grouped = bins.withColumn("group", F.pmod(F.xxhash64("bin"), F.lit(groups))).groupBy("group")
+    groups = max(1, min_groups, math.ceil(bins.count() / settings.group_items))
+    # The emptiest bin fits every other, and is dealt new company at each level, so the merging comes to an end.
+    grouped = bins.withColumn("group", F.pmod(F.xxhash64("bin", F.lit(level)), F.lit(groups))).groupBy("group")
     placed = stage(grouped.applyInArrow(pack_group, f"item long, {_PLACE_SCHEMA}"))
-    return placed if groups == 1 else stage(_follow_merges(placed, "item", settings))
+    return placed if groups == 1 else stage(_follow_merges(placed, "item", settings, level, groups))
