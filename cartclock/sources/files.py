@@ -61,6 +61,19 @@ def _existing(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]
     return system, location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or a folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Follow mount points, and return the URI of the store that holds an existing path, and the path in there."""
+    system, location = _locate(spark, path)
+    uri = system.resolvePath(location).toUri()
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}/", uri.getPath()
+
+
 def own_name(spark: SparkSession, path: str) -> str:
     """Return the last step of a path, even if it is given as '.'."""
     system, location = _locate(spark, path)

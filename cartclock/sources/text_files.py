@@ -4,7 +4,6 @@ Spark's readers skip every name that starts with ``_`` or ``.``. Such files are
 under names that Spark accepts, and their lines keep the original path.
 """
 
-import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cartclock.operators.frames import union_all
 from cartclock.sources import files
+from cartclock.sources.copying import copy_missing
 from cartclock.sources.tables import file_stream, small_table
 from cartclock.workspace import scratch_folder
 
@@ -87,9 +87,10 @@ class TextFolder:
         return (name for name in found if fnmatchcase(name, f"*{self.suffix}") and _UNFINISHED not in name.split("/"))
 
     def _copy(self, names: list[str], mirror: str) -> None:
-        for name in names:
-            target = "/".join([mirror, *(_MIRROR_PREFIX + step for step in name.split("/"))])
-            files.copy_once(self.spark, f"{self.path}/{name}", target, via=f"{mirror}/_{uuid.uuid4().hex}")
+        def target(name: str) -> str:
+            return "/".join([mirror, *(_MIRROR_PREFIX + step for step in name.split("/"))])
+
+        copy_missing(self.spark, {f"{self.path}/{name}": target(name) for name in names}, via=mirror)
 
     def _visible_text(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         name = self._name_below(self.path)

@@ -80,6 +80,34 @@ def test_saved_snapshots_that_spark_would_hide_are_loaded_too(spark, tmp_path):
     assert sorted(values(ingest.reload_saved_snapshots(spark, str(tmp_path)), "los_pick_id")) == [0, 1, 2, 3, 4, 9]
 
 
+@pytest.mark.parametrize("mounted", [False, True])
+def test_hidden_exports_are_copied_by_tasks_and_only_once(spark, tmp_path, caplog, mounted):
+    context, names = spark.sparkContext, ["_a 50% ü.csv", ".b.csv"]
+    for number, name in enumerate(names):
+        write_lines(tmp_path / "in" / name, [HEADER, export_line(pick(number))])
+    context._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./all", tmp_path.as_uri())
+    folder = exports.export_folder(spark, "viewfs://exports/all/in" if mounted else str(tmp_path / "in"))
+
+    def mirroring_runs_a_job():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        earlier = set(context.statusTracker().getJobIdsForGroup())
+        folder.mirror_hidden(str(tmp_path / "mirror"))
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return not earlier.issuperset(context.statusTracker().getJobIdsForGroup())
+
+    assert mirroring_runs_a_job() and not mirroring_runs_a_job()
+    assert "could not copy" not in caplog.text
+    copies = {copy.name: copy.read_bytes() for copy in (tmp_path / "mirror").iterdir()}
+    assert copies == {f"x{name}": (tmp_path / "in" / name).read_bytes() for name in names}
+
+
+def test_hidden_exports_in_a_store_that_only_hadoop_opens_are_loaded_too(spark, tmp_path, caplog, monkeypatch):
+    write_lines(tmp_path / "_a.csv", [HEADER, export_line(pick())])
+    monkeypatch.setattr("cartclock.sources.files.resolve", lambda spark, path: ("other://store/", path))
+    assert exports.raw_picks(exports.export_folder(spark, str(tmp_path)).read()).count() == 1
+    assert "could not copy" in caplog.text
+
+
 def test_the_subfolders_of_exports_are_not_listed_and_a_missing_folder_is_an_error(spark, tmp_path):
     for name in ("a.csv", "old/b.csv"):
         write_lines(tmp_path / name, [HEADER])
