@@ -79,8 +79,9 @@ def scan_secrets(text: Column | str = "text", rules: Sequence[Rule] = RULES, spa
     hint = "|".join([ENCODING_HINT, *(rule.hint for rule in rules)])
 
     def scan(texts: pa.Array) -> list[list[Finding]]:
-        suspects = pc.if_else(pc.match_substring_regex(texts, hint), texts, None)
-        return [find_secrets(text, rules, spare_length) if text else [] for text in suspects.to_pylist()]
+        # Masking with pc.if_else would garble the texts of an array that is a slice of a longer one.
+        marked = zip(texts, pc.match_substring_regex(texts, hint).to_pylist())
+        return [find_secrets(text.as_py(), rules, spare_length) if is_suspect else [] for text, is_suspect in marked]
 
     return map_texts(text, scan, "array<struct<kind string, start long, end long, layers array<string>>>")
 
