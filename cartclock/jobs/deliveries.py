@@ -1,6 +1,7 @@
 """Taking in deliveries: rows with the log columns and an ``export_date``, whose times are still text."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,16 +77,15 @@ class LatestPicks:
 
     def initialise(self, pick_log: DataFrame) -> None:
         """Fill the table from a pick log with parsed times."""
-        self.table.replace(self._winners(self._candidates(pick_log, INITIAL_SOURCE)))
+        self.table.replace_by_best(self._candidates(pick_log, INITIAL_SOURCE), self._winners)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Insert a delivery's new picks and replace older versions. Only the picks it names are written."""
-        arrived = stage(self._candidates(cleaning.parse_times(delivery), FEED_SOURCE))
-        self.table.upsert(self._winners(self.table.read_keys(arrived).unionByName(arrived)))
+        """Insert a delivery's new picks and replace older versions. Only the id ranges it names are touched."""
+        self.table.merge(stage(self._candidates(cleaning.parse_times(delivery), FEED_SOURCE)), self._winners)
 
     def _candidates(self, rows: DataFrame, source: str) -> DataFrame:
         return cleaning.valid_picks(rows).withColumn("source", F.lit(source)).select(*self.table.schema.names)
 
     @staticmethod
-    def _winners(candidates: DataFrame) -> DataFrame:
-        return latest_versions(candidates, [INITIAL_SOURCE, FEED_SOURCE])
+    def _winners(candidates: DataFrame, within: Sequence[str]) -> DataFrame:
+        return latest_versions(candidates, [INITIAL_SOURCE, FEED_SOURCE], within)

@@ -1,7 +1,7 @@
 """A random forest that learns the logarithm of pick time, since durations have a long right tail.
 
-Every tree draws its bootstrap sample from all training rows. The trees are shared out among a few MLlib
-fits, the groves, which run side by side: one fit alone leaves the cluster idle between tree levels.
+Every tree draws its bootstrap sample from all training rows. MLlib fits training sets up to ``task_rows``. As it
+keeps several copies of every row in memory, larger ones get the same kind of trees from ``models.binned``.
 """
 
 import json
@@ -9,17 +9,20 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartclock.models import NothingToLearnError
+from cartclock.models.binned import OUTPUT, BinnedRows, BinnedTrees
 from cartclock.models.encoding import VECTOR, Encoder, fitting_tasks, in_canonical_layout
+from cartclock.models.trees import SplitRules
 from cartclock.operators.cleaning import with_positive_duration
 from cartclock.operators.frames import repeat_rows
 from cartclock.operators.ranking import with_place
 from cartclock.schema import DURATION, PREDICTED_SECONDS
-from cartclock.session import run_together
+from cartclock.session import run_together, task_rows
 from cartclock.sources import files, versions
 from cartclock.sources.tables import small_table
 from cartclock.workspace import materialize
@@ -55,7 +58,7 @@ class TrainingSet:
     """
 
     encoder: Encoder
-    examples: DataFrame
+    examples: DataFrame | BinnedRows
     rows: int
     zero_rows: int
     min_seconds: float
@@ -75,33 +78,28 @@ class TrainingSet:
         if rows == 0:
             raise NothingToLearnError("No training pick has a positive duration")
 
-        # Numbering a row's copies makes all rows distinct, so that even a great many copies spread evenly.
-        coded = encoder.add_codes(with_positive_duration(picks))
-        counted = coded.groupBy(*encoder.numbers, *encoder.codes, DURATION).agg(F.count("*").alias("_copies"))
-        numbered = repeat_rows(counted, F.col("_copies"), "_copy").drop("_copies")
-        laid_out = encoder.assemble(in_canonical_layout(numbered, fitting_tasks(rows, at_least=2)), encoder.numbers)
-        examples = materialize(laid_out.select(VECTOR, (F.log(duration) - log_total / rows).alias("label")))
-        return cls(encoder, examples, rows, zero_rows, shortest, longest, log_total / rows)
+        coded, label = encoder.add_codes(with_positive_duration(picks)), F.log(duration) - log_total / rows
+        store = BinnedRows.of if rows > task_rows(picks.sparkSession) else _as_vectors
+        return cls(encoder, store(coded, encoder, label, rows), rows, zero_rows, shortest, longest, log_total / rows)
 
 
-@dataclass(frozen=True)
-class Forest:
-    """A fitted forest, with the encoding of its inputs and the range and mean of the durations it has seen."""
+def _as_vectors(coded: DataFrame, encoder: Encoder, label: Column, rows: int) -> DataFrame:
+    # Numbering a row's copies makes all rows distinct, so that even a great many copies spread evenly.
+    counted = coded.groupBy(*encoder.numbers, *encoder.codes, DURATION).agg(F.count("*").alias("_copies"))
+    numbered = repeat_rows(counted, F.col("_copies"), "_copy").drop("_copies")
+    laid_out = encoder.assemble(in_canonical_layout(numbered, fitting_tasks(rows, at_least=2)), encoder.numbers)
+    return materialize(laid_out.select(VECTOR, label.alias("label")))
 
-    encoder: Encoder
-    groves: list[RandomForestRegressionModel]
-    min_seconds: float
-    max_seconds: float
-    mean_log_seconds: float
 
-    @classmethod
-    def fit(cls, picks: DataFrame, encoder: Encoder, settings: ForestSettings = STUDY_FOREST) -> "Forest":
-        """Fit a forest to valid picks. Raises ``NothingToLearnError`` if none has a positive duration."""
-        return cls.grow(TrainingSet.prepare(picks, encoder), settings)
+@dataclass(frozen=True)
+class Groves:
+    """Trees shared out among MLlib fits that run side by side, as one alone leaves the cluster idle between levels."""
+
+    models: list[RandomForestRegressionModel]
 
     @classmethod
-    def grow(cls, training: TrainingSet, settings: ForestSettings) -> "Forest":
-        """Fit a forest to prepared rows."""
+    def grow(cls, examples: DataFrame, settings: ForestSettings) -> "Groves":
+        """Fit every grove to all examples."""
         count = min(settings.groves, settings.trees)
 
         def grow_grove(number: int) -> RandomForestRegressionModel:
@@ -115,30 +113,77 @@ class Forest:
                 seed=(settings.seed * count + number) << 32,
                 featuresCol=VECTOR,
                 predictionCol=f"_grove_{number}",
-            ).fit(training.examples)
+            ).fit(examples)
+
+        return cls(run_together(examples.sparkSession, (partial(grow_grove, number) for number in range(count))))
+
+    def __len__(self) -> int:
+        return sum(grove.getNumTrees for grove in self.models)
+
+    def add_output(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
+        """Add ``OUTPUT``, the mean of the trees' predictions."""
+        voted = encoder.add_vector(rows)
+        for grove in self.models:
+            voted = grove.transform(voted)
+        votes = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.models)
+        return voted.withColumn(OUTPUT, votes / len(self))
+
+    def gains(self) -> np.ndarray:
+        """Return each feature's share of a tree's error reduction, summed over the trees."""
+        return sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.models)
+
+    def save(self, spark: SparkSession, path: str) -> dict:
+        """Write the groves below a path that is being published, and return what ``load`` must be told."""
+        run_together(spark, (partial(grove.save, f"{path}/grove-{n}") for n, grove in enumerate(self.models)))
+        return {"groves": len(self.models)}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, description: dict) -> "Groves":
+        """Read what ``save`` wrote."""
+        paths = [f"{path}/grove-{number}" for number in range(description["groves"])]
+        return cls(run_together(spark, (partial(RandomForestRegressionModel.load, grove) for grove in paths)))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A fitted forest, with the encoding of its inputs and the range and mean of the durations it has seen."""
+
+    encoder: Encoder
+    ensemble: Groves | BinnedTrees
+    min_seconds: float
+    max_seconds: float
+    mean_log_seconds: float
 
-        groves = run_together(training.examples.sparkSession, (partial(grow_grove, number) for number in range(count)))
-        return cls(training.encoder, groves, training.min_seconds, training.max_seconds, training.mean_log_seconds)
+    @classmethod
+    def fit(cls, picks: DataFrame, encoder: Encoder, settings: ForestSettings = STUDY_FOREST) -> "Forest":
+        """Fit a forest to valid picks. Raises ``NothingToLearnError`` if none has a positive duration."""
+        return cls.grow(TrainingSet.prepare(picks, encoder), settings)
+
+    @classmethod
+    def grow(cls, training: TrainingSet, settings: ForestSettings) -> "Forest":
+        """Fit a forest to prepared rows."""
+        if isinstance(training.examples, BinnedRows):
+            rules = SplitRules(settings.max_depth, settings.feature_share, settings.min_leaf_rows, settings.seed)
+            ensemble = BinnedTrees.grow(training.examples, settings.trees, rules)
+        else:
+            ensemble = Groves.grow(training.examples, settings)
+        return cls(training.encoder, ensemble, training.min_seconds, training.max_seconds, training.mean_log_seconds)
 
     @property
     def trees(self) -> int:
-        """The number of trees in all groves together."""
-        return sum(grove.getNumTrees for grove in self.groves)
+        """The number of trees."""
+        return len(self.ensemble)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, e raised to the forest's output, to a table or a stream."""
-        voted = self.encoder.add_vector(rows)
-        for grove in self.groves:
-            voted = grove.transform(voted)
-        votes = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves)
-        output = self.mean_log_seconds + votes / self.trees
+        output = self.mean_log_seconds + F.col(OUTPUT)
         # A mean of training values can leave their range only by rounding.
         seconds = F.least(F.greatest(F.exp(output), F.lit(self.min_seconds)), F.lit(self.max_seconds))
-        return voted.select(*rows.columns, seconds.alias(PREDICTED_SECONDS))
+        return self.ensemble.add_output(rows, self.encoder).select(*rows.columns, seconds.alias(PREDICTED_SECONDS))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Return each feature's share of the error reduction by the forest's splits, and its place."""
-        gains = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        gains = self.ensemble.gains()
         shares = gains / gains.sum() if gains.any() else gains
         by_position = small_table(spark, enumerate(shares.tolist()), "position bigint, importance double")
         named = self.encoder.feature_names(spark).join(by_position, "position").drop("position")
@@ -146,9 +191,9 @@ class Forest:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Publish the forest and its known categories as the folder's current model."""
-        description = {"groves": len(self.groves), "seen": [self.min_seconds, self.max_seconds, self.mean_log_seconds]}
+        seen = [self.min_seconds, self.max_seconds, self.mean_log_seconds]
         with versions.publish(spark, folder) as path:
-            run_together(spark, (partial(grove.save, f"{path}/grove-{n}") for n, grove in enumerate(self.groves)))
+            description = {**self.ensemble.save(spark, path), "seen": seen}
             self.encoder.save(spark, path)
             files.write_text(spark, f"{path}/forest.json", json.dumps(description))
 
@@ -157,6 +202,5 @@ class Forest:
         """Load the folder's current model."""
         path = versions.current(spark, folder)
         description = json.loads(files.read_text(spark, f"{path}/forest.json"))
-        paths = [f"{path}/grove-{number}" for number in range(description["groves"])]
-        groves = run_together(spark, (partial(RandomForestRegressionModel.load, grove) for grove in paths))
-        return cls(Encoder.load(spark, path), groves, *description["seen"])
+        kind = Groves if "groves" in description else BinnedTrees
+        return cls(Encoder.load(spark, path), kind.load(spark, path, description), *description["seen"])

@@ -1,13 +1,12 @@
 """Point-in-time features: what earlier picks say about a pick at the moment it starts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartclock.functions.times import MICROS_PER_SECOND, elapsed_microseconds
+from cartclock.operators.frames import union_all
 from cartclock.operators.ranking import running_totals
-from cartclock.operators.skew import lookup
 from cartclock.schema import END, START
-from cartclock.session import run_together
 from cartclock.workspace import stage
 
 
@@ -18,42 +17,27 @@ def with_history(picks: DataFrame) -> DataFrame:
     article, and the ``tour_prior`` columns likewise. ``gap_seconds`` is the time since the last of the
     tour's ended. A null id matches nothing; without a match the count is 0 and the other figures are null.
     """
-    articles, tours = run_together(
-        picks.sparkSession, [lambda: _timeline(picks, "art_id"), lambda: _timeline(picks, "tour_id")]
-    )
-    # The count of finished picks names the end that raised it to that number, which is the latest so far.
-    ends = tours.where("is_end").select("tour_id", "finished", F.col("time").alias("last_end"))
-    resumed = lookup(tours.where(~F.col("is_end")), ends, ["tour_id", "finished"], "inner")
-    gap = (elapsed_microseconds("last_end", "time") / MICROS_PER_SECOND).alias("gap_seconds")
-
-    by_article = articles.where(~F.col("is_end") & (F.col("finished") > 0)).select("art_id", *_pace("art"))
-    enriched = lookup(picks, by_article, ["art_id", START], count_column="_starting").drop("_starting")
-    by_tour = stage(resumed.select("tour_id", *_pace("tour"), gap))
-    enriched = lookup(enriched, by_tour, ["tour_id", START], count_column="_starting").drop("_starting")
-    added = [name for name in enriched.columns if name not in picks.columns]
-    return enriched.select(*picks.columns, *added).fillna(0, ["art_prior_count", "tour_prior_count"])
+    by_article = stage(_with_pace(picks, "art_id", "art").drop("_last_end"))
+    gap = elapsed_microseconds("_last_end", START) / MICROS_PER_SECOND
+    return _with_pace(by_article, "tour_id", "tour").withColumn("gap_seconds", gap).drop("_last_end")
 
 
-def _timeline(picks: DataFrame, key: str) -> DataFrame:
-    """Return each key's distinct starts and ends, with the number and total time of the picks finished by then.
+def _with_pace(picks: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Add the count, the mean duration and the ``_last_end`` of the finished picks with the same key.
 
-    At equal times a start comes before an end.
+    The picks themselves are sorted in among their key's ends, so nothing has to be joined back. Only an end has
+    ``_micros``, which puts it after the starts of the same time.
     """
-    events = picks.where(F.isnotnull(key)).select(
-        key,
-        elapsed_microseconds(START, END).cast("double").alias("micros"),
-        F.stack(F.lit(2), F.lit(False), START, F.lit(True), END).alias("is_end", "time"),
+    ends = picks.where(F.isnotnull(key)).select(
+        key, F.col(END).alias(START), elapsed_microseconds(START, END).cast("double").alias("_micros")
+    )
+    is_end = F.isnotnull("_micros")
+    amounts = {"_finished": is_end.cast("int"), "_spent": F.coalesce("_micros", F.lit(0.0))}
+    peaks = {"_last_end": F.when(is_end, F.col(START))}
+    timeline = running_totals(union_all([picks, ends]), [key], [START, "_micros"], amounts, peaks=peaks)
+    return timeline.where(~is_end).select(
+        *picks.columns,
+        F.coalesce("_finished", F.lit(0)).alias(f"{prefix}_prior_count"),
+        F.try_divide(F.col("_spent") / MICROS_PER_SECOND, "_finished").alias(f"{prefix}_prior_seconds"),
+        "_last_end",
     )
-    moments = events.groupBy(key, "time", "is_end").agg(F.count("*").alias("picks"), F.sum("micros").alias("micros"))
-    ending = F.col("is_end").cast("int")
-    amounts = {"finished": ending * F.col("picks"), "spent": ending * F.col("micros")}
-    return stage(running_totals(stage(moments), [key], ["time", "is_end"], amounts))
-
-
-def _pace(prefix: str) -> list[Column]:
-    return [
-        F.col("time").alias(START),
-        F.col("picks").alias("_starting"),
-        F.col("finished").alias(f"{prefix}_prior_count"),
-        F.try_divide(F.col("spent") / MICROS_PER_SECOND, "finished").alias(f"{prefix}_prior_seconds"),
-    ]

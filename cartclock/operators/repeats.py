@@ -25,14 +25,16 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
     return ids.where(F.col("row_count") > 1)
 
 
-def latest_versions(rows: DataFrame, sources: Sequence[str]) -> DataFrame:
+def latest_versions(rows: DataFrame, sources: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Keep one row per non-null pick id: the one with the latest ``export_date``.
 
     Ties go to the ``source`` listed last in ``sources``, then to the later end, the later start and the
     greater value in the other log columns. As that orders all versions, the winner doesn't depend on
-    how the rows arrive or how often.
+    how the rows arrive or how often. Rows that are partitioned by ``within``, columns that follow from the
+    pick id, need no further shuffle.
     """
     others = [name for name in LOG_COLUMNS if name not in ("los_pick_id", START, END)]
     source_rank = F.array_position(F.lit(list(sources)), F.col("source"))
     precedence = [F.desc_nulls_last(column) for column in ("export_date", source_rank, END, START, *others)]
-    return top_per_group(rows.where(F.isnotnull("los_pick_id")), ["los_pick_id"], precedence, 1).drop("place")
+    identified = rows.where(F.isnotnull("los_pick_id"))
+    return top_per_group(identified, [*within, "los_pick_id"], precedence, 1).drop("place")

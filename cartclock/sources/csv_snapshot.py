@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cartclock.functions.text import null_if_missing
 from cartclock.functions.times import duration_text, elapsed_microseconds
 from cartclock.schema import CSV_SNAPSHOT, END, START
+from cartclock.session import task_rows
 from cartclock.sources import delimited, versions
 from cartclock.sources.text_files import TextFolder
 
@@ -34,7 +35,8 @@ def write_csv_snapshot(picks: DataFrame, folder: str) -> str:
     rows = picks.withColumn("pick_diff", duration_text(elapsed_microseconds(START, END)))
     indexed = rows.select(F.monotonically_increasing_id().alias(""), *CSV_SNAPSHOT.names)
     with versions.publish(picks.sparkSession, folder) as path:
-        indexed.write.options(**_FORMAT).csv(path)
+        # A field may hold a line break, so no reader can split a file, and each must be small enough for one task.
+        indexed.write.options(**_FORMAT, maxRecordsPerFile=task_rows(picks.sparkSession)).csv(path)
     versions.shelve_superseded(picks.sparkSession, folder)
     return path
 

@@ -1,15 +1,16 @@
 """Parquet tables that jobs replace, append to or update, one complete version at a time."""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
-from cartclock.operators.skew import lookup
+from cartclock.operators.skew import GROUP_ROWS, fits_broadcast, large_groups, lookup, mark_large
 from cartclock.schema import extended
+from cartclock.session import task_rows
 from cartclock.sources import files, versions
 from cartclock.sources.tables import small_table
 from cartclock.sources.versions import CHANGES, FOLDED, FULL, VERSION_COLUMN
@@ -20,6 +21,9 @@ _PARTITION = "key_range"
 # Key ranges wrap around after this many, so that scattered keys can't make a folder each.
 _MAX_PARTITIONS = 1_024
 
+# Keeps the best of each key's rows, grouping also by the named columns, which follow from the key.
+Chooser = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class DeliveryConflictError(ValueError):
     """A delivery's name has been used before, for other rows."""
@@ -115,13 +119,29 @@ class KeyedTable(_StoredTable):
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """Return the stored rows, if any, of the keys in a stored table. Only their partitions are read."""
-        partitions = {number for (number,) in keys.select(self._partition()).distinct().collect()}
-        return lookup(self._read_partitions(partitions), keys.select(*self.key).distinct(), self.key, "left_semi")
+        stored = self._read_partitions(self._partitions_of(keys))
+        return lookup(stored, keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self._write_partitions(rows, FULL)
 
+    def replace_by_best(self, rows: DataFrame, choose: Chooser) -> None:
+        """Make the best of each key's ``rows`` the table's whole content."""
+        self._write_best(rows, choose, FULL)
+
+    def merge(self, rows: DataFrame, choose: Chooser) -> None:
+        """Keep the best of each key's stored rows and its ``rows``, which should be stored too.
+
+        If the keys are too many to broadcast, every later read would have to shuffle their partitions to lay the
+        changes over them. So these partitions are then written anew.
+        """
+        if fits_broadcast(rows.select(*self.key).distinct()):
+            self.upsert(choose(self.read_keys(rows).unionByName(rows), []))
+            return
+        self._compact()
+        self._write_best(self._read_partitions(self._partitions_of(rows)).unionByName(rows), choose, FOLDED)
+
     def upsert(self, rows: DataFrame, clearing: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows``. Repeating the call changes nothing.
 
@@ -132,13 +152,36 @@ class KeyedTable(_StoredTable):
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         self._write_partitions(rows, CHANGES)
         if sum(part.label == CHANGES for part in versions.live_versions(self.spark, self.folder)) >= self.compact_after:
-            settled, changes = self._layout(range(_MAX_PARTITIONS))
+            self._compact()
+
+    def _compact(self) -> None:
+        settled, changes = self._layout(range(_MAX_PARTITIONS))
+        if changes:
             # The marks of cleared keys stay, so that a partition that has lost all its rows is replaced too.
             self._write_partitions(self._overlay(settled, changes).drop(VERSION_COLUMN), FOLDED)
 
     def _partition(self) -> Column:
         return F.pmod(self.key_range, F.lit(_MAX_PARTITIONS))
 
+    def _partitions_of(self, keys: DataFrame) -> set[int]:
+        return {number for (number,) in keys.select(self._partition()).distinct().collect()}
+
+    def _write_best(self, rows: DataFrame, choose: Chooser, label: str) -> None:
+        """Choose and write after one shuffle, in which a large partition is divided among tasks by key."""
+        rows = rows.dropna(subset=list(self.key))
+        if (hot := large_groups(rows, self.key)) is not None:
+            marked = mark_large(rows, hot, self.key)
+            thinned = choose(marked.where(F.isnotnull(GROUP_ROWS)), [])
+            rows = marked.where(F.isnull(GROUP_ROWS)).unionByName(thinned).drop(GROUP_ROWS)
+        placed, within = rows.withColumn(_PARTITION, self._partition()), [_PARTITION]
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if (large := large_groups(placed, within)) is not None:
+            parts = F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / task_rows(self.spark))
+            placed = mark_large(placed, large, within).withColumn("_part", F.pmod(F.xxhash64(*self.key), parts))
+            within, tasks = [_PARTITION, "_part"], max(tasks, large.agg(F.sum(parts)).first()[0])
+        best = choose(placed.drop(GROUP_ROWS).repartition(tasks, *within), within)
+        self._write(best.drop("_part"), label, [_PARTITION])
+
     def _write_partitions(self, rows: DataFrame, label: str) -> None:
         # Rebalancing spares each task a file per partition, and still divides a large partition among tasks.
         self._write(rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION), label, [_PARTITION])
