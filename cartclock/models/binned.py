@@ -2,7 +2,8 @@
 
 The method is MLlib's: 32 bins per number, a Poisson bootstrap of all rows, and splits by squared error. Each level
 is one Spark job. Its tasks stream rows into histograms per node, which are shuffled by tree, summed and reduced
-to the best splits. Only those reach the driver.
+to the best splits. Only those reach the driver. Just the lighter side of a split is tallied; the other follows from
+the stored histogram of their parent.
 """
 
 import math
@@ -19,7 +20,20 @@ from pyspark.sql import functions as F
 
 from cartclock.models.blocks import packed, unpacked
 from cartclock.models.encoding import Encoder
-from cartclock.models.trees import NODE, SPLIT, Bins, SplitRules, best_splits, bootstrap, extended, leaves, route, tally
+from cartclock.models.trees import (
+    NODE,
+    SPLIT,
+    Bins,
+    Paths,
+    Router,
+    SplitRules,
+    best_splits,
+    bootstrap,
+    extended,
+    leaves,
+    tally,
+    with_siblings,
+)
 from cartclock.operators.frames import repeat_rows, union_all
 from cartclock.operators.ranking import running_totals
 from cartclock.session import task_rows
@@ -34,6 +48,8 @@ _LABEL_UNIT = 2.0**-20
 _HISTOGRAM_BYTES_PER_TASK = 1 << 26
 # A task only streams its rows, so it takes this many times ``task_rows``. Fewer tasks shuffle fewer histograms.
 _STREAMING_FACTOR = 8
+# A task's tallies have no splits. A finished level has its splits, and the histograms of the nodes that they divide.
+_LEVEL_SCHEMA = "tree long, splits binary, sums binary"
 
 
 @dataclass(frozen=True)
@@ -48,10 +64,14 @@ class BinnedRows:
         """Bin all ``rows`` rows of a table that has its codes. Lots follow the content, and each copy has its own."""
         bins = Bins(_edges(coded, encoder.numbers, rows), [known.size for known in encoder.categories.values()])
         binned = coded.select(*_bin_columns(encoder, bins), F.rint(label / _LABEL_UNIT).cast("int").alias("label"))
-        counted = binned.groupBy(*binned.columns).agg(F.count("*").alias("_copies"))
+        counted = stage(binned.groupBy(*binned.columns).agg(F.count("*").alias("_copies")))
         numbered = counted.withColumn("_copy", F.lit(-1)).union(repeat_rows(counted, F.col("_copies") - 1, "_copy"))
         lot = F.xxhash64(*binned.columns, "_copy").alias("lot")
         shards = max(2, math.ceil(rows / task_rows(coded.sparkSession) / _STREAMING_FACTOR))
+        cores = coded.sparkSession.sparkContext.defaultParallelism
+        # A divisor or a multiple of the cores leaves none of them idle in a level's last wave of tasks.
+        while cores % shards and shards % cores:
+            shards += 1
         return cls(materialize(packed(numbered.select(*binned.columns, lot)).repartition(shards)), bins)
 
 
@@ -68,21 +88,24 @@ class BinnedTrees:
         """Grow ``count`` trees level by level, each from its own bootstrap of all examples."""
         spark, shards, bins = examples.table.sparkSession, examples.table, examples.bins
         groups_to_fill_cores = math.ceil(spark.sparkContext.defaultParallelism / shards.rdd.getNumPartitions())
-        trees, open_nodes = [leaves(np.zeros(1))] * count, dict.fromkeys(range(count), 1)
+        trees, tallied = [leaves(np.zeros(1))] * count, dict.fromkeys(range(count), np.zeros(1, np.intp))
+        parents = []
         for depth in range(max(1, rules.max_depth)):
-            growing = [(number, trees[number], nodes) for number, nodes in open_nodes.items() if nodes]
+            growing = [(number, trees[number], nodes) for number, nodes in tallied.items() if len(nodes)]
             if not growing:
                 break
-            size = sum(open_nodes.values()) * bins.starts[-1] * np.dtype(complex).itemsize
+            size = sum(map(len, tallied.values())) * bins.starts[-1] * np.dtype(complex).itemsize
             groups = groups_to_fill_cores * math.ceil(size / _HISTOGRAM_BYTES_PER_TASK / groups_to_fill_cores)
             shares = filter(None, (growing[first::groups] for first in range(groups)))
             tallies = (partial(_histograms, share, bins, rules, depth) for share in shares)
-            histograms = union_all(shards.mapInArrow(task, "tree long, sums binary") for task in tallies)
+            histograms = union_all([*(shards.mapInArrow(task, _LEVEL_SCHEMA) for task in tallies), *parents])
             by_tree = histograms.repartition("tree").sortWithinPartitions("tree")
-            chosen = by_tree.mapInArrow(partial(_choose_splits, bins, rules, depth), "tree long, splits binary")
-            for number, splits in chosen.collect():
-                grown = extended(trees[number], np.frombuffer(splits, SPLIT), bins)
-                trees[number], open_nodes[number] = grown, len(grown) - len(trees[number])
+            parents = [materialize(by_tree.mapInArrow(partial(_choose_splits, bins, rules, depth), _LEVEL_SCHEMA))]
+            for number, chosen in parents[0].select("tree", "splits").collect():
+                splits = np.frombuffer(chosen, SPLIT)
+                lighter = splits["lighter"][splits["gain"] > 0]
+                tallied[number] = len(trees[number]) + 2 * np.arange(len(lighter)) + lighter
+                trees[number] = extended(trees[number], splits, bins)
         return cls(trees, bins, rules.max_depth)
 
     def __len__(self) -> int:
@@ -90,11 +113,11 @@ class BinnedTrees:
 
     def add_output(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
         """Add ``OUTPUT``, the mean of the trees' predictions, to a table or a stream."""
-        trees, bins, depth = self.trees, self.bins, self.depth
+        bins, trees = self.bins, [(tree["value"].copy(), Paths(tree, self.bins, self.depth)) for tree in self.trees]
 
         def vote(*columns: pa.Array) -> pa.Array:
-            binned = _as_matrix(columns, bins)
-            return pa.array(sum(tree["value"].take(route(tree, binned, depth)) for tree in trees) / len(trees))
+            router = Router(_as_matrix(columns, bins), bins)
+            return pa.array(sum(values.take(router.nodes(paths)) for values, paths in trees) / len(trees))
 
         return encoder.add_codes(rows).withColumn(OUTPUT, F.arrow_udf(vote, "double")(*_bin_columns(encoder, bins)))
 
@@ -159,33 +182,47 @@ def _as_matrix(columns: Sequence[pa.Array], bins: Bins) -> np.ndarray:
 
 
 def _histograms(
-    growing: list[tuple[int, np.ndarray, int]],
+    growing: list[tuple[int, np.ndarray, np.ndarray]],
     bins: Bins,
     rules: SplitRules,
     depth: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Tally a task's rows for the open nodes of some trees. An extra first line takes the rows of finished leaves."""
-    starts = bins.starts
-    sums = {number: np.zeros((nodes + 1, starts[-1]), complex) for number, _, nodes in growing}
+    """Tally a task's rows for the listed nodes of some trees."""
+    starts, work = bins.starts, []
+    for number, tree, nodes in growing:
+        line_of = np.full(len(tree), -1, np.int32)
+        line_of[nodes] = np.arange(len(nodes))
+        work.append((number, Paths(tree, bins, depth), line_of, np.zeros((len(nodes), starts[-1]), complex)))
     for batch in unpacked(batches):
         binned, lots = _as_matrix(batch.columns[:-2], bins), batch["lot"].to_numpy().view(np.uint64)
-        once = 1 + 1j * _LABEL_UNIT * batch["label"].to_numpy()
-        for number, tree, nodes in growing:
-            draws = bootstrap(lots, rules.seed, number)
+        router, once = Router(binned, bins), 1 + 1j * _LABEL_UNIT * batch["label"].to_numpy()
+        by_row = binned.T.copy()
+        for number, paths, line_of, sums in work:
+            lines = line_of.take(router.nodes(paths))
+            rows = np.flatnonzero(lines >= 0)
+            draws = bootstrap(lots.take(rows), rules.seed, number)
             drawn = np.flatnonzero(draws > 0)
-            sample = binned.take(drawn, axis=1)
-            lines = np.maximum(route(tree, sample, depth) - (len(tree) - nodes - 1), 0)
-            tally(sums[number], starts, lines, sample, once.take(drawn) * draws.take(drawn))
-    for number, lines in sums.items():
-        yield pa.record_batch({"tree": [number], "sums": [lines[1:].tobytes()]})
+            rows = rows.take(drawn)
+            tally(sums, starts, lines.take(rows), by_row.take(rows, axis=0).T, once.take(rows) * draws.take(drawn))
+    for number, _, _, sums in work:
+        yield pa.record_batch({"tree": [number], "splits": [b""], "sums": [sums.tobytes()]})
 
 
 def _choose_splits(
     bins: Bins, rules: SplitRules, depth: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    parts = ((number.as_py(), sums) for batch in batches for number, sums in zip(*batch.columns))
+    parts = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
     for number, own in groupby(parts, itemgetter(0)):
-        histograms = sum(np.frombuffer(sums.as_py(), complex) for _, sums in own).reshape(-1, bins.starts[-1])
+        histograms, above = 0, None
+        for _, earlier, sums in own:
+            lines = np.frombuffer(sums, complex).reshape(-1, bins.starts[-1])
+            if earlier:
+                above = lines, np.frombuffer(earlier, SPLIT)
+            else:
+                histograms += lines
+        if above:
+            histograms = with_siblings(histograms, *above)
         splits = best_splits(histograms, bins, rules, np.random.default_rng([rules.seed % 2**64, number, depth + 1]))
-        yield pa.record_batch({"tree": [number], "splits": [splits.tobytes()]})
+        divided = histograms[(splits["gain"] > 0) & (depth + 1 < rules.max_depth)]
+        yield pa.record_batch({"tree": [number], "splits": [splits.tobytes()], "sums": [divided.tobytes()]})

@@ -12,7 +12,10 @@ _DRAWS = np.searchsorted(
 
 # A row goes to the node after ``left`` if its bin in ``column`` is from ``low`` to ``high``. A leaf is its own left.
 NODE = np.dtype([("column", "i4"), ("low", "i4"), ("high", "i4"), ("left", "i8"), ("value", "f8"), ("gain", "f8")])
-SPLIT = np.dtype([("bin", "i8"), ("gain", "f8"), ("mean", "f8"), ("sides", "f8", 2)])
+SPLIT = np.dtype([("bin", "i8"), ("gain", "f8"), ("mean", "f8"), ("sides", "f8", 2), ("lighter", "i8")])
+
+# Routing by bit masks costs twice as much with every level. Below this many, following each row is cheaper.
+_MASKED_LEVELS = 10
 
 
 class SplitRules(NamedTuple):
@@ -58,18 +61,54 @@ def leaves(values: np.ndarray, first: int = 0) -> np.ndarray:
     return nodes
 
 
-def route(tree: np.ndarray, binned: np.ndarray, depth: int) -> np.ndarray:
-    """Return the node that each row ends in. ``binned`` has one line per column."""
+def route(tree: np.ndarray, binned: np.ndarray, depth: int, node: np.ndarray | int = 0) -> np.ndarray:
+    """Return the node that each row ends in, ``depth`` levels below ``node``. ``binned`` has one line per column."""
     rows = np.arange(binned.shape[1])
     offset, left = tree["column"].astype(np.intp) * len(rows), tree["left"].copy()
     low, high = tree["low"].astype(binned.dtype), tree["high"].astype(binned.dtype)
-    node = np.zeros(1, np.intp)
     for _ in range(depth):
         value = binned.take(offset.take(node) + rows)
         node = left.take(node) + ((value >= low.take(node)) & (value <= high.take(node)))
     return np.broadcast_to(node, len(rows))
 
 
+class Paths:
+    """A tree's upper levels by path, a number with one bit per turn: the bins tested, and the nodes reached."""
+
+    def __init__(self, tree: np.ndarray, bins: Bins, depth: int) -> None:
+        self.tree, self.lower_levels = tree, max(0, depth - _MASKED_LEVELS)
+        self.tests, self.ends = [], np.zeros(1, np.intp)
+        tested = bins.starts[tree["column"]] + tree["low"] * (tree["gain"] > 0)
+        for _ in range(depth - self.lower_levels):
+            self.tests.append(tested[self.ends])
+            left = tree["left"][self.ends]
+            self.ends = np.concatenate([left, left + (tree["gain"][self.ends] > 0)])
+
+
+class Router:
+    """Sends one batch through many trees. Each possible split is evaluated once, as a mask with a bit per row."""
+
+    def __init__(self, binned: np.ndarray, bins: Bins) -> None:
+        comparisons = [np.greater_equal] * len(bins.edges) + [np.equal] * len(bins.categories)
+        columns = zip(comparisons, binned, np.diff(bins.starts))
+        self.binned = binned
+        self.passing = np.array([np.packbits(test(values, n)) for test, values, size in columns for n in range(size)])
+        self.reaching = np.empty((1 << _MASKED_LEVELS, self.passing.shape[1]), np.uint8)
+
+    def nodes(self, paths: Paths) -> np.ndarray:
+        """Return the node that each row ends in."""
+        path = np.zeros(self.binned.shape[1], np.uint16)
+        self.reaching[0] = 0xFF
+        for tests in paths.tests:
+            left, right = self.reaching[: len(tests)], self.reaching[len(tests) : 2 * len(tests)]
+            self.passing.take(tests, axis=0, out=right, mode="clip")
+            right &= left
+            left ^= right
+            path += np.unpackbits(np.bitwise_or.reduce(right), count=len(path)) * np.uint16(len(tests))
+        reached = paths.ends.take(path)
+        return route(paths.tree, self.binned, paths.lower_levels, reached) if paths.lower_levels else reached
+
+
 def bootstrap(lots: np.ndarray, seed: int, tree_number: int) -> np.ndarray:
     """Return how often a tree draws each row. That follows from the row's lot, a random 64-bit number."""
     multiplier = np.random.SeedSequence([seed % 2**64, tree_number]).generate_state(1, np.uint64)[0] | 1
@@ -100,9 +139,18 @@ def best_splits(histograms: np.ndarray, bins: Bins, rules: SplitRules, chance: n
     splits, best = np.zeros(len(total), SPLIT), (np.arange(len(total)), gains.argmax(axis=1))
     splits["bin"], splits["gain"], splits["mean"] = best[1], gains[best], mean[:, 0]
     splits["sides"] = np.column_stack([left_mean[best], right_mean[best]])
+    splits["lighter"] = right.real[best] < left.real[best]
     return splits
 
 
+def with_siblings(lighter: np.ndarray, parents: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """Return the histograms of both sides of each split. The heavier side's is the parent's less the lighter's."""
+    side = splits["lighter"][splits["gain"] > 0]
+    both, left = np.empty((2 * len(side), parents.shape[1]), complex), 2 * np.arange(len(side))
+    both[left + side], both[left + 1 - side] = lighter, parents - lighter
+    return both
+
+
 def extended(tree: np.ndarray, splits: np.ndarray, bins: Bins) -> np.ndarray:
     """Return the tree with the ``splits`` of its newest nodes applied. The new leaves come last."""
     useful = splits[splits["gain"] > 0]

@@ -12,7 +12,7 @@ from cartclock.jobs import experiments
 from cartclock.models.blocks import unpacked
 from cartclock.models.encoding import Encoder
 from cartclock.models.forest import Forest, ForestSettings, TrainingSet
-from cartclock.models.trees import bootstrap, route
+from cartclock.models.trees import SPLIT, Bins, Paths, Router, bootstrap, extended, leaves, route
 from cartclock.operators.cleaning import valid_picks
 from cartclock.schema import DURATION, PREDICTED_SECONDS
 from cartclock.session import TASK_ROWS_SETTING
@@ -73,3 +73,16 @@ def test_a_backtest_streams_its_large_quarters(spark, streamed):
     error = pytest.approx(np.log(4) ** 2)
     result = experiments.backtest(valid_picks(frame(spark, rows)), SHALLOW)
     assert values(result) == [(date(2020, 4, 1), 50, 3, error, error, error)]
+
+
+@pytest.mark.parametrize("depth", [0, 3, 10, 13])
+def test_routing_by_masks_ends_where_following_each_row_does(depth):
+    chance, bins = np.random.default_rng(depth), Bins([list(range(31)), []], [300])
+    binned = np.array([chance.integers(size, size=1_001) for size in np.diff(bins.starts)], np.uint16)
+    tree, newest = leaves(np.zeros(1)), 1
+    for level in range(depth):
+        splits = np.zeros(newest, SPLIT)
+        splits["bin"] = chance.choice([*range(1, 32), 34, 333], newest)
+        splits["gain"] = (chance.random(newest) < 0.8) | (level < 2)
+        tree, newest = extended(tree, splits, bins), 2 * np.count_nonzero(splits["gain"])
+    np.testing.assert_array_equal(Router(binned, bins).nodes(Paths(tree, bins, depth)), route(tree, binned, depth))
