@@ -141,6 +141,11 @@ class BinnedTrees:
         return cls(trees, Bins(*description["bins"]), description["depth"])
 
 
+def fit_bins(rows: DataFrame, numbers: list[str], count: int) -> dict[str, Column]:
+    """Learn bins from all ``count`` rows, and return each number's bin as a column."""
+    return dict(zip(numbers, _bin_columns(Encoder(numbers, {}), Bins(_edges(rows, numbers, count), []))))
+
+
 def _edges(rows: DataFrame, numbers: Sequence[str], count: int) -> list[list[float]]:
     """Return thresholds that cut each number into about equally full bins, or a bin per value if it has few."""
     if not numbers:

@@ -17,12 +17,14 @@ from pyspark.ml import Model
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartclock.functions.numbers import band_number
+from cartclock.models.binned import fit_bins
 from cartclock.models.encoding import Encoder
 from cartclock.models.forest import LIGHT_FOREST, Forest, ForestSettings
+from cartclock.models.network import StreamedNetwork
 from cartclock.models.outliers import OutlierSettings, detect
 from cartclock.models.yardsticks import predict_by_medians
 from cartclock.operators.correlation import co_moments
@@ -30,6 +32,8 @@ from cartclock.operators.distributions import BAND_EDGES, equal_bin_histogram
 from cartclock.operators.features import PICK_FEATURES
 from cartclock.operators.quantiles import exact_quantiles
 from cartclock.schema import DURATION, MEASURES, PREDICTED_SECONDS
+from cartclock.session import task_rows
+from cartclock.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +42,7 @@ Family = Callable[[DataFrame], Scorer]
 
 _SMOOTH = [f"smooth_{name}" for name in MEASURES]
 _SEED = 0
+_NETWORK_LAYERS = (8, len(BAND_EDGES))
 
 
 @dataclass(frozen=True)
@@ -92,10 +97,19 @@ def random_forest(train: DataFrame, budget: TrainingBudget) -> Scorer:
 
 
 def boosted_trees(train: DataFrame, budget: TrainingBudget) -> Scorer:
-    """Fit shallow trees one after another, each to the errors that remain."""
-    prepare = _vectorised(train)
+    """Fit shallow trees one after another, each to the errors that remain.
+
+    Trees can't tell apart rows that fall into the same bins. Beyond ``task_rows`` such rows are merged into their
+    weighted mean, which leaves every split's gain as it is, and the many passes no longer grow with the rows.
+    """
+    prepare, rows = _vectorised(train), train.count()
     trees = GBTRegressor(maxIter=budget.boosting_rounds, maxDepth=4, seed=_SEED)
-    return _from_log(trees.fit(prepare(train)), prepare)
+    if rows <= task_rows(train.sparkSession):
+        return _from_log(trees.fit(prepare(train)), prepare)
+    bins, typical = fit_bins(train, _SMOOTH, rows), F.exp(F.avg(F.log(DURATION))).alias(DURATION)
+    cells = train.withColumns(bins).groupBy(*_SMOOTH, "box_type").agg(typical, F.count("*").alias("rows"))
+    model = trees.setWeightCol("rows").fit(materialize(prepare(cells)))
+    return _from_log(model, lambda picks: prepare(picks.withColumns(bins)))
 
 
 def neural_network(train: DataFrame, budget: TrainingBudget) -> Scorer:
@@ -104,25 +118,37 @@ def neural_network(train: DataFrame, budget: TrainingBudget) -> Scorer:
     MLlib's network only classifies. It learns the duration band, and the prediction weighs each band's
     mean log duration by its probability.
     """
-    prepare = _vectorised(train)
     band = band_number(F.col(DURATION), (*BAND_EDGES, math.inf)) - 1
     band_means = dict(train.groupBy(band).agg(F.avg(F.log(DURATION))).collect())
+    fit = _streamed_network if train.count() > task_rows(train.sparkSession) else _cached_network
+    add_chances, iterations = fit(train, band, budget)
+    if iterations >= budget.network_iterations:
+        log.warning("The network was still improving after %d iterations", budget.network_iterations)
+
+    chances = {number: F.col("chances")[number] for number in band_means}
+    expected = sum(chances[number] * mean for number, mean in band_means.items()) / sum(chances.values())
+    return lambda picks: add_chances(picks).withColumn(PREDICTED_SECONDS, F.exp(expected))
+
+
+def _cached_network(train: DataFrame, band: Column, budget: TrainingBudget) -> tuple[Scorer, int]:
+    prepare = _vectorised(train)
     examples = prepare(train).withColumn("label", band)
-    layers = [len(examples.first().features), 8, len(BAND_EDGES)]
+    layers = [len(examples.first().features), *_NETWORK_LAYERS]
     network = MultilayerPerceptronClassifier(
         layers=layers, maxIter=budget.network_iterations, tol=budget.network_tolerance, seed=_SEED
     ).fit(examples)
-    if network.summary().totalIterations >= budget.network_iterations:
-        log.warning("The network was still improving after %d iterations", budget.network_iterations)
 
-    chances = {number: F.col("chances")[number] for number in band_means}
-    expected = sum(chances[number] * mean for number, mean in band_means.items()) / sum(chances.values())
+    def add_chances(picks: DataFrame) -> DataFrame:
+        return network.transform(prepare(picks)).withColumn("chances", vector_to_array("probability"))
+
+    return add_chances, network.summary().totalIterations
 
-    def predict(picks: DataFrame) -> DataFrame:
-        classified = network.transform(prepare(picks)).withColumn("chances", vector_to_array("probability"))
-        return classified.withColumn(PREDICTED_SECONDS, F.exp(expected))
 
-    return predict
+def _streamed_network(train: DataFrame, band: Column, budget: TrainingBudget) -> tuple[Scorer, int]:
+    examples, encoder = train.withColumn("label", band), Encoder.fit(train, [*_SMOOTH, "box_type"])
+    limits = budget.network_iterations, budget.network_tolerance
+    network = StreamedNetwork.fit(examples, encoder, _NETWORK_LAYERS, *limits, _SEED)
+    return network.add_chances, network.iterations
 
 
 def cluster_based(train: DataFrame) -> Scorer:
