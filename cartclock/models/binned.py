@@ -7,7 +7,7 @@ the stored histogram of their parent.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartclock.models.blocks import packed, unpacked
+from cartclock.models.blocks import as_block, packed, unpacked
 from cartclock.models.encoding import Encoder
 from cartclock.models.trees import (
     NODE,
@@ -48,6 +48,8 @@ _LABEL_UNIT = 2.0**-20
 _HISTOGRAM_BYTES_PER_TASK = 1 << 26
 # A task only streams its rows, so it takes this many times ``task_rows``. Fewer tasks shuffle fewer histograms.
 _STREAMING_FACTOR = 8
+# Merged rows carry a sum per tree. A block is merged only if that needs at most this many sums per original row.
+_MAX_SUMS_PER_ROW = 8
 # A task's tallies have no splits. A finished level has its splits, and the histograms of the nodes that they divide.
 _LEVEL_SCHEMA = "tree long, splits binary, sums binary"
 
@@ -72,7 +74,9 @@ class BinnedRows:
         # A divisor or a multiple of the cores leaves none of them idle in a level's last wave of tasks.
         while cores % shards and shards % cores:
             shards += 1
-        return cls(materialize(packed(numbered.select(*binned.columns, lot)).repartition(shards)), bins)
+        cell = F.xxhash64(*binned.columns[:-1]).alias("_cell")
+        examples = numbered.select(*binned.columns, lot, cell).sortWithinPartitions("_cell").drop("_cell")
+        return cls(materialize(packed(examples).repartition(shards)), bins)
 
 
 @dataclass(frozen=True)
@@ -86,7 +90,8 @@ class BinnedTrees:
     @classmethod
     def grow(cls, examples: BinnedRows, count: int, rules: SplitRules) -> "BinnedTrees":
         """Grow ``count`` trees level by level, each from its own bootstrap of all examples."""
-        spark, shards, bins = examples.table.sparkSession, examples.table, examples.bins
+        spark, bins = examples.table.sparkSession, examples.bins
+        shards = materialize(examples.table.mapInArrow(partial(_merge_alike, count, rules.seed), examples.table.schema))
         groups_to_fill_cores = math.ceil(spark.sparkContext.defaultParallelism / shards.rdd.getNumPartitions())
         trees, tallied = [leaves(np.zeros(1))] * count, dict.fromkeys(range(count), np.zeros(1, np.intp))
         parents = []
@@ -186,6 +191,41 @@ def _as_matrix(columns: Sequence[pa.Array], bins: Bins) -> np.ndarray:
     return np.array([column.to_numpy() for column in columns], np.min_scalar_type(np.diff(bins.starts).max()))
 
 
+def _drawn_once(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Return the rows' lots, and what one draw of each adds to a histogram."""
+    return rows["lot"].to_numpy().view(np.uint64), 1 + 1j * _LABEL_UNIT * rows["label"].to_numpy()
+
+
+def _merge_alike(trees: int, seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace neighbouring rows with equal bins, which no split can part, by the ``sums`` of each tree's draws."""
+    for rows in unpacked(batches):
+        bins = rows.drop_columns(["label", "lot"])
+        firsts = np.flatnonzero(np.append(True, np.diff([column.to_numpy() for column in bins.columns]).any(axis=0)))
+        if len(firsts) * trees > _MAX_SUMS_PER_ROW * len(rows):
+            yield as_block(rows)
+            continue
+        lots, once = _drawn_once(rows)
+        sums = np.column_stack([np.add.reduceat(once * bootstrap(lots, seed, tree), firsts) for tree in range(trees)])
+        lists = pa.FixedSizeListArray.from_arrays(sums.reshape(-1).view(float), 2 * trees)
+        yield as_block(bins.take(firsts).append_column("sums", lists))
+
+
+def _drawing(block: pa.Table, seed: int) -> Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """Return a function that tells which of some rows a tree draws, and what they add to its histograms."""
+    if "sums" in block.column_names:
+        sums = block["sums"].combine_chunks().flatten().to_numpy().view(complex).reshape(len(block), -1)
+        return lambda tree, rows: (rows, sums[rows, tree])
+    lots, once = _drawn_once(block)
+
+    def draw(tree: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        draws = bootstrap(lots.take(rows), seed, tree)
+        drawn = np.flatnonzero(draws > 0)
+        rows = rows.take(drawn)
+        return rows, once.take(rows) * draws.take(drawn)
+
+    return draw
+
+
 def _histograms(
     growing: list[tuple[int, np.ndarray, np.ndarray]],
     bins: Bins,
@@ -200,16 +240,12 @@ def _histograms(
         line_of[nodes] = np.arange(len(nodes))
         work.append((number, Paths(tree, bins, depth), line_of, np.zeros((len(nodes), starts[-1]), complex)))
     for batch in unpacked(batches):
-        binned, lots = _as_matrix(batch.columns[:-2], bins), batch["lot"].to_numpy().view(np.uint64)
-        router, once = Router(binned, bins), 1 + 1j * _LABEL_UNIT * batch["label"].to_numpy()
-        by_row = binned.T.copy()
+        binned = _as_matrix(batch.columns[: len(starts) - 1], bins)
+        router, draw, by_row = Router(binned, bins), _drawing(batch, rules.seed), binned.T.copy()
         for number, paths, line_of, sums in work:
             lines = line_of.take(router.nodes(paths))
-            rows = np.flatnonzero(lines >= 0)
-            draws = bootstrap(lots.take(rows), rules.seed, number)
-            drawn = np.flatnonzero(draws > 0)
-            rows = rows.take(drawn)
-            tally(sums, starts, lines.take(rows), by_row.take(rows, axis=0).T, once.take(rows) * draws.take(drawn))
+            rows, amounts = draw(number, np.flatnonzero(lines >= 0))
+            tally(sums, starts, lines.take(rows), by_row.take(rows, axis=0).T, amounts)
     for number, _, _, sums in work:
         yield pa.record_batch({"tree": [number], "splits": [b""], "sums": [sums.tobytes()]})
 

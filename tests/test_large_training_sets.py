@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from cartclock.jobs import experiments
+from cartclock.models import binned
 from cartclock.models.blocks import unpacked
 from cartclock.models.encoding import Encoder
 from cartclock.models.forest import Forest, ForestSettings, TrainingSet
@@ -78,11 +79,20 @@ def test_a_backtest_streams_its_large_quarters(spark, streamed):
 @pytest.mark.parametrize("depth", [0, 3, 10, 13])
 def test_routing_by_masks_ends_where_following_each_row_does(depth):
     chance, bins = np.random.default_rng(depth), Bins([list(range(31)), []], [300])
-    binned = np.array([chance.integers(size, size=1_001) for size in np.diff(bins.starts)], np.uint16)
+    rows = np.array([chance.integers(size, size=1_001) for size in np.diff(bins.starts)], np.uint16)
     tree, newest = leaves(np.zeros(1)), 1
     for level in range(depth):
         splits = np.zeros(newest, SPLIT)
         splits["bin"] = chance.choice([*range(1, 32), 34, 333], newest)
         splits["gain"] = (chance.random(newest) < 0.8) | (level < 2)
         tree, newest = extended(tree, splits, bins), 2 * np.count_nonzero(splits["gain"])
-    np.testing.assert_array_equal(Router(binned, bins).nodes(Paths(tree, bins, depth)), route(tree, binned, depth))
+    np.testing.assert_array_equal(Router(rows, bins).nodes(Paths(tree, bins, depth)), route(tree, rows, depth))
+
+
+def test_rows_with_equal_bins_are_merged_without_changing_a_tree(picks, streamed, monkeypatch):
+    training = TrainingSet.prepare(picks, Encoder.fit(picks, ["to_pick", "box_type"]))
+    stored = training.examples.table.toArrow().to_batches()
+    assert max(map(len, unpacked(binned._merge_alike(3, 0, stored)))) <= 7 * 4
+    merged = Forest.grow(training, SHALLOW).ensemble.trees
+    monkeypatch.setattr(binned, "_MAX_SUMS_PER_ROW", 0)
+    assert list(map(bytes, Forest.grow(training, SHALLOW).ensemble.trees)) == list(map(bytes, merged))
