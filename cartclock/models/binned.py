@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartclock.functions.numbers import compiled_apart
 from cartclock.models.blocks import as_block, packed, unpacked
 from cartclock.models.encoding import Encoder
 from cartclock.models.trees import (
@@ -183,7 +184,7 @@ def _bin_columns(encoder: Encoder, bins: Bins) -> list[Column]:
             return f"if({value} > {edges[half]!r}D, {upper}, {lower})"
         return f"if({value} <= {edges[half]!r}D, {lower}, {upper})"
 
-    numbers = (F.expr(search(f"`{name}`", edges, 0)) for name, edges in zip(encoder.numbers, bins.edges))
+    numbers = (F.expr(compiled_apart(search(f"`{name}`", edges, 0))) for name, edges in zip(encoder.numbers, bins.edges))
     return [column.alias(f"_bin_{n}") for n, column in enumerate([*numbers, *map(F.col, encoder.codes)])]
 
 
