@@ -40,3 +40,8 @@ def _assert_exact(predictions, rows):
 def test_importance_goes_to_the_only_feature_that_matters(spark, streamed):
     shares = dict(values(forecasts.forest_feature_importance(spark, streamed), "feature", "importance"))
     assert shares.pop("to_pick") == 1 and list(shares.values()) == [0] * 11
+
+
+def test_the_study_scores_every_test_row(spark, streamed):
+    scores = values(forecasts.pick_time_study(spark, streamed), "train_rows", "test_rows", "accuracy", "mape")
+    assert scores == [(160, 240, 100, pytest.approx(0, abs=1e-3))] * 5
