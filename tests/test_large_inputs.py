@@ -45,3 +45,8 @@ def test_importance_goes_to_the_only_feature_that_matters(spark, streamed):
 def test_the_study_scores_every_test_row(spark, streamed):
     scores = values(forecasts.pick_time_study(spark, streamed), "train_rows", "test_rows", "accuracy", "mape")
     assert scores == [(160, 240, 100, pytest.approx(0, abs=1e-3))] * 5
+
+
+def test_tuning_chooses_the_smallest_exact_forest(spark, streamed):
+    chosen = values(forecasts.tune_forest(spark, streamed).where("chosen"), "max_depth", "feature_share", "test_error")
+    assert chosen == [(5, 1.0, pytest.approx(0, abs=1e-9))]
