@@ -50,3 +50,8 @@ def test_the_study_scores_every_test_row(spark, streamed):
 def test_tuning_chooses_the_smallest_exact_forest(spark, streamed):
     chosen = values(forecasts.tune_forest(spark, streamed).where("chosen"), "max_depth", "feature_share", "test_error")
     assert chosen == [(5, 1.0, pytest.approx(0, abs=1e-9))]
+
+
+def test_both_feature_sets_learn_from_all_rows(spark, streamed):
+    errors = values(forecasts.compare_feature_sets(spark, streamed), "train_rows", "test_error")
+    assert errors == [(160, pytest.approx(0, abs=1e-9))] * 2
