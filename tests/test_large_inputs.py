@@ -55,3 +55,7 @@ def test_tuning_chooses_the_smallest_exact_forest(spark, streamed):
 def test_both_feature_sets_learn_from_all_rows(spark, streamed):
     errors = values(forecasts.compare_feature_sets(spark, streamed), "train_rows", "test_error")
     assert errors == [(160, pytest.approx(0, abs=1e-9))] * 2
+
+
+def test_a_saved_large_forest_scores_a_stream(spark, streamed):
+    _assert_exact(streams.stream_predict_durations(spark, streamed), rows=2)
