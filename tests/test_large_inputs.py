@@ -59,3 +59,8 @@ def test_both_feature_sets_learn_from_all_rows(spark, streamed):
 
 def test_a_saved_large_forest_scores_a_stream(spark, streamed):
     _assert_exact(streams.stream_predict_durations(spark, streamed), rows=2)
+
+
+def test_a_saved_large_forest_estimates_open_picks(spark, streamed):
+    (estimate,) = forecasts.predict_open_picks(spark, streamed).collect()
+    assert estimate[PREDICTED_SECONDS] == pytest.approx(8, rel=1e-5)
