@@ -64,3 +64,8 @@ def test_a_saved_large_forest_scores_a_stream(spark, streamed):
 def test_a_saved_large_forest_estimates_open_picks(spark, streamed):
     (estimate,) = forecasts.predict_open_picks(spark, streamed).collect()
     assert estimate[PREDICTED_SECONDS] == pytest.approx(8, rel=1e-5)
+
+
+def test_the_outlier_contrast_counts_every_row(spark, streamed):
+    contrast = anomalies.outlier_contrast(spark, streamed)
+    assert values(contrast, "outlier", "pick_count", "total_seconds") == [(0, 400, 2_000)]
