@@ -69,3 +69,7 @@ def test_a_saved_large_forest_estimates_open_picks(spark, streamed):
 def test_the_outlier_contrast_counts_every_row(spark, streamed):
     contrast = anomalies.outlier_contrast(spark, streamed)
     assert values(contrast, "outlier", "pick_count", "total_seconds") == [(0, 400, 2_000)]
+
+
+def test_the_outlier_sample_has_its_size(spark, streamed):
+    assert anomalies.outlier_sample(spark, streamed, size=30).count() == 30
