@@ -73,3 +73,7 @@ def test_the_outlier_contrast_counts_every_row(spark, streamed):
 
 def test_the_outlier_sample_has_its_size(spark, streamed):
     assert anomalies.outlier_sample(spark, streamed, size=30).count() == 30
+
+
+def test_a_tour_forecast_adds_up_its_picks(spark, streamed):
+    _assert_exact(forecasts.forecast_tour_times(spark, streamed), rows=1)
