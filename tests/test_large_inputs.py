@@ -77,3 +77,11 @@ def test_the_outlier_sample_has_its_size(spark, streamed):
 
 def test_a_tour_forecast_adds_up_its_picks(spark, streamed):
     _assert_exact(forecasts.forecast_tour_times(spark, streamed), rows=1)
+
+
+def test_all_rank_correlations_share_one_ranking(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "running_totals", ranking := Mock(wraps=correlation.running_totals))
+    rows = spark.range(60).selectExpr("id AS a", "id % 7 AS b", "nullif(id % 5, 0) AS c", "nullif(id % 11, 3) AS d")
+    found, expected = correlation.spearman_all(rows, rows.columns).collect(), rows.toPandas().corr("spearman")
+    assert [row.correlation for row in found] == pytest.approx([expected[row.column_a][row.column_b] for row in found])
+    assert (len(found), ranking.call_count) == (6, 1)
