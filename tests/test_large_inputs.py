@@ -85,3 +85,10 @@ def test_all_rank_correlations_share_one_ranking(spark, monkeypatch):
     found, expected = correlation.spearman_all(rows, rows.columns).collect(), rows.toPandas().corr("spearman")
     assert [row.correlation for row in found] == pytest.approx([expected[row.column_a][row.column_b] for row in found])
     assert (len(found), ranking.call_count) == (6, 1)
+
+
+def test_no_snapshot_file_exceeds_one_tasks_rows(spark, tmp_path):
+    with settings(spark, {TASK_ROWS_SETTING: "150"}):
+        write_csv_snapshot(valid_picks(frame(spark, PICKS)).coalesce(1), str(tmp_path))
+    assert sorted(file.read_text().count("\n") - 1 for file in tmp_path.rglob("*.csv")) == [100, 150, 150]
+    assert read_csv_snapshot(spark, str(tmp_path)).count() == 400
