@@ -92,3 +92,12 @@ def test_no_snapshot_file_exceeds_one_tasks_rows(spark, tmp_path):
         write_csv_snapshot(valid_picks(frame(spark, PICKS)).coalesce(1), str(tmp_path))
     assert sorted(file.read_text().count("\n") - 1 for file in tmp_path.rglob("*.csv")) == [100, 150, 150]
     assert read_csv_snapshot(spark, str(tmp_path)).count() == 400
+
+
+def test_history_needs_no_join_back_to_the_picks(spark, capsys):
+    picks = [pick(seconds, MONDAY + timedelta(seconds=start)) for start, seconds in [(0, 4), (4, 2), (9, 1)]]
+    history = with_history(valid_picks(frame(spark, picks)))
+    history.explain()
+    assert "Join" not in capsys.readouterr().out
+    found = values(history.orderBy(END), "art_prior_count", "tour_prior_seconds", "gap_seconds")
+    assert found == [(0, None, None), (0, None, None), (2, 3.0, 3.0)]
