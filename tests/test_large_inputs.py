@@ -101,3 +101,15 @@ def test_history_needs_no_join_back_to_the_picks(spark, capsys):
     assert "Join" not in capsys.readouterr().out
     found = values(history.orderBy(END), "art_prior_count", "tour_prior_seconds", "gap_seconds")
     assert found == [(0, None, None), (0, None, None), (2, 3.0, 3.0)]
+
+
+def test_a_large_merge_leaves_nothing_to_join_when_reading(spark, tmp_path, capsys):
+    latest = LatestPicks(spark, str(tmp_path))
+    latest.initialise(frame(spark, [pick(los_pick_id=number) for number in (1, 2, 1 << 23)]))
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        latest.merge(frame(spark, [delivered(pick(los_pick_id=number)) for number in (2, 3)], "pick_feed"))
+    stored = latest.table.read()
+    stored.explain()
+    assert "Join" not in capsys.readouterr().out
+    expected = [(1, "picks"), (2, "pick_feed"), (3, "pick_feed"), (1 << 23, "picks")]
+    assert sorted(values(stored, "los_pick_id", "source")) == expected
