@@ -7,6 +7,7 @@ the stored histogram of their parent.
 """
 
 import math
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -53,6 +54,8 @@ _STREAMING_FACTOR = 8
 _MAX_SUMS_PER_ROW = 8
 # A task's tallies have no splits. A finished level has its splits, and the histograms of the nodes that they divide.
 _LEVEL_SCHEMA = "tree long, splits binary, sums binary"
+# Compressed histograms start with their number of nodes, of bins per node, and of filled bins.
+_SIZES = "<3q"
 
 
 @dataclass(frozen=True)
@@ -248,7 +251,29 @@ def _histograms(
             rows, amounts = draw(number, np.flatnonzero(lines >= 0))
             tally(sums, starts, lines.take(rows), by_row.take(rows, axis=0).T, amounts)
     for number, _, _, sums in work:
-        yield pa.record_batch({"tree": [number], "splits": [b""], "sums": [sums.tobytes()]})
+        yield pa.record_batch({"tree": [number], "splits": [b""], "sums": [_compressed(sums)]})
+
+
+def _compressed(histograms: np.ndarray) -> bytes:
+    """Encode the filled bins without loss, as whole numbers whose bytes of equal rank lie together."""
+    filled = histograms != 0
+    sums = histograms[filled]
+    whole = np.concatenate([sums.real, sums.imag / _LABEL_UNIT]).astype(np.int64)
+    # With the sign in the lowest bit, a small number's upper bytes are all zero.
+    ranks = ((whole << 1) ^ (whole >> 63)).view(np.uint8).reshape(-1, 8).T
+    content = pa.compress(np.packbits(filled).tobytes() + ranks.copy().tobytes(), "zstd", asbytes=True)
+    return struct.pack(_SIZES, *histograms.shape, len(sums)) + content
+
+
+def _expanded(encoded: bytes) -> np.ndarray:
+    lines, width, count = struct.unpack_from(_SIZES, encoded)
+    body, mask_bytes = encoded[struct.calcsize(_SIZES) :], math.ceil(lines * width / 8)
+    content = np.frombuffer(pa.decompress(body, mask_bytes + 16 * count, "zstd"), np.uint8)
+    whole = content[mask_bytes:].reshape(8, 2 * count).T.copy().view(np.int64)
+    weights, labels = ((whole >> 1) ^ -(whole & 1)).reshape(2, count)
+    histograms = np.zeros(lines * width, complex)
+    histograms[np.flatnonzero(np.unpackbits(content[:mask_bytes]).view(bool))] = weights + 1j * _LABEL_UNIT * labels
+    return histograms.reshape(lines, width)
 
 
 def _choose_splits(
@@ -258,7 +283,7 @@ def _choose_splits(
     for number, own in groupby(parts, itemgetter(0)):
         histograms, above = 0, None
         for _, earlier, sums in own:
-            lines = np.frombuffer(sums, complex).reshape(-1, bins.starts[-1])
+            lines = _expanded(sums)
             if earlier:
                 above = lines, np.frombuffer(earlier, SPLIT)
             else:
@@ -267,4 +292,4 @@ def _choose_splits(
             histograms = with_siblings(histograms, *above)
         splits = best_splits(histograms, bins, rules, np.random.default_rng([rules.seed % 2**64, number, depth + 1]))
         divided = histograms[(splits["gain"] > 0) & (depth + 1 < rules.max_depth)]
-        yield pa.record_batch({"tree": [number], "splits": [splits.tobytes()], "sums": [divided.tobytes()]})
+        yield pa.record_batch({"tree": [number], "splits": [splits.tobytes()], "sums": [_compressed(divided)]})

@@ -40,7 +40,7 @@ def forest_feature_importance(
 
 
 def _study_forest(spark: SparkSession, data_dir: str, year: int, split: Sequence[float]) -> tuple[Forest, DataFrame]:
-    features = study.staged_features(read_table(spark, data_dir, "picks"), year)
+    features = study.staged_features(read_table(spark, data_dir, "picks"), year, columns=study.STUDY_COLUMNS)
     forest, _, test = study.fit_on_early_dates(features, settings=study.StudySettings(split=split))
     return forest, test
 

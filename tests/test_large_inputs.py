@@ -8,12 +8,14 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import RandomForestRegressor
 
+from cartclock.jobs import study
 from cartclock.jobs.deliveries import LatestPicks
 from cartclock.operators import correlation
 from cartclock.operators.cleaning import valid_picks
+from cartclock.operators.features import STUDY_FEATURES
 from cartclock.operators.history import with_history
 from cartclock.plans import anomalies, forecasts, streams
-from cartclock.schema import END, PREDICTED_SECONDS, TRUE_SECONDS
+from cartclock.schema import DURATION, END, PREDICTED_SECONDS, START, TRUE_SECONDS
 from cartclock.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from cartclock.sources.csv_snapshot import read_csv_snapshot, write_csv_snapshot
 from tests.samples import MONDAY, delivered, frame, pick, settings, values, write_tables
@@ -113,3 +115,8 @@ def test_a_large_merge_leaves_nothing_to_join_when_reading(spark, tmp_path, caps
     assert "Join" not in capsys.readouterr().out
     expected = [(1, "picks"), (2, "pick_feed"), (3, "pick_feed"), (1 << 23, "picks")]
     assert sorted(values(stored, "los_pick_id", "source")) == expected
+
+
+def test_only_the_columns_that_the_study_reads_are_stored(spark):
+    stored = study.staged_features(frame(spark, PICKS), MONDAY.year, columns=study.STUDY_COLUMNS)
+    assert set(spark.read.parquet(*stored.inputFiles()).columns) == {"los_pick_id", *STUDY_FEATURES, START, DURATION}

@@ -96,3 +96,14 @@ def test_rows_with_equal_bins_are_merged_without_changing_a_tree(picks, streamed
     merged = Forest.grow(training, SHALLOW).ensemble.trees
     monkeypatch.setattr(binned, "_MAX_SUMS_PER_ROW", 0)
     assert list(map(bytes, Forest.grow(training, SHALLOW).ensemble.trees)) == list(map(bytes, merged))
+
+
+@pytest.mark.parametrize("nodes", [0, 1, 200])
+def test_histograms_travel_without_loss_in_a_fraction_of_their_size(nodes):
+    chance = np.random.default_rng(nodes)
+    weights = chance.poisson(1, (nodes, 333)) * chance.integers(50, size=(nodes, 333))
+    histograms = weights + 1j * weights * chance.integers(-(2**20), 2**20, weights.shape) / 2**20
+    histograms[:, 0] = 2**33 - 1j * (2**32 + 2**-20)
+    encoded = binned._compressed(histograms)
+    np.testing.assert_array_equal(binned._expanded(encoded), histograms, strict=True)
+    assert len(encoded) < 50 + histograms.nbytes / 4
