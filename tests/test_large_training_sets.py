@@ -9,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from cartclock.jobs import experiments
-from cartclock.models import binned
+from cartclock.models import binned, lloyd
 from cartclock.models.blocks import unpacked
 from cartclock.models.encoding import Encoder
 from cartclock.models.forest import Forest, ForestSettings, TrainingSet
@@ -107,3 +107,24 @@ def test_histograms_travel_without_loss_in_a_fraction_of_their_size(nodes):
     encoded = binned._compressed(histograms)
     np.testing.assert_array_equal(binned._expanded(encoded), histograms, strict=True)
     assert len(encoded) < 50 + histograms.nbytes / 4
+
+
+@pytest.mark.parametrize(
+    ("rows", "scales", "measured_share"),
+    [(20_001, [1e6, 1e3, 1], 0.1), (5_000, [1, 0.1], 1), (300, [], 1), (300, [0], 1), (1, [1], 1)],
+)
+def test_a_step_over_boxes_equals_one_over_single_points(rows, scales, measured_share, monkeypatch):
+    chance = np.random.default_rng(rows)
+    numbers, codes = chance.normal(size=(rows, len(scales))) * scales, chance.integers(4, size=rows)
+    points, weights = np.hstack([numbers, np.eye(4)[codes, 1:]]), chance.integers(1, 5, rows).astype(float)
+    centres = points[chance.integers(rows, size=5)] + chance.normal(0, 0.1, (5, points.shape[1]))
+    gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
+    expected = np.eye(5)[:, gaps.argmin(axis=1)] * weights @ np.column_stack([points, np.ones(rows), gaps.min(axis=1)])
+
+    axes = lloyd._Axes(np.zeros(points.shape[1]), [len(scales)])
+    batch = pa.record_batch({str(n): column for n, column in enumerate([*numbers.T, codes, weights])})
+    stored, measured, nearest = list(lloyd._pack_in_boxes(axes, [batch])), [], lloyd._Block.nearest
+    monkeypatch.setattr(lloyd._Block, "nearest", lambda block, to: measured.extend(block.weights) or nearest(block, to))
+    (found,) = lloyd._sum_by_centre(axes, {0: centres}, stored)
+    np.testing.assert_allclose(found["sums"][0].as_py(), expected.reshape(-1), rtol=1e-9)
+    assert len(measured) <= measured_share * rows
