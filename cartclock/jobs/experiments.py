@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
-from itertools import product
+from itertools import chain, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -73,8 +73,14 @@ def tune(
     train, validation = picks.where(is_training), picks.where(is_development & ~is_training)
     training = TrainingSet.prepare(train, Encoder.fit(train, PICK_FEATURES))
 
+    fits = (
+        partial(Forest.grow_each_depth, training, replace(settings, feature_share=share), depths)
+        for share in feature_shares
+    )
+    forests = dict(zip(product(feature_shares, depths), chain.from_iterable(run_together(picks.sparkSession, fits))))
+
     def trial(depth: int, share: float) -> tuple[Forest, Errors]:
-        forest = Forest.grow(training, replace(settings, max_depth=depth, feature_share=share))
+        forest = forests[share, depth]
         return forest, _errors(forest, training, validation)
 
     grid = sorted(product(depths, feature_shares))

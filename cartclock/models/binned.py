@@ -33,6 +33,7 @@ from cartclock.models.trees import (
     bootstrap,
     extended,
     leaves,
+    pruned,
     tally,
     with_siblings,
 )
@@ -120,6 +121,10 @@ class BinnedTrees:
     def __len__(self) -> int:
         return len(self.trees)
 
+    def up_to(self, depth: int) -> "BinnedTrees":
+        """Return the trees that would have grown with a lower limit on their depth."""
+        return BinnedTrees([pruned(tree, depth) for tree in self.trees], self.bins, depth)
+
     def add_output(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
         """Add ``OUTPUT``, the mean of the trees' predictions, to a table or a stream."""
         bins, trees = self.bins, [(tree["value"].copy(), Paths(tree, self.bins, self.depth)) for tree in self.trees]

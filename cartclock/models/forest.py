@@ -6,7 +6,8 @@ keeps several copies of every row in memory, larger ones get the same kind of tr
 
 import json
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -169,6 +170,15 @@ class Forest:
             ensemble = Groves.grow(training.examples, settings)
         return cls(training.encoder, ensemble, training.min_seconds, training.max_seconds, training.mean_log_seconds)
 
+    @classmethod
+    def grow_each_depth(cls, training: TrainingSet, settings: ForestSettings, depths: Sequence[int]) -> list["Forest"]:
+        """Fit one forest per depth. Streamed trees grow only once, as their upper levels are the shallower trees."""
+        if not isinstance(training.examples, BinnedRows):
+            fits = (partial(cls.grow, training, replace(settings, max_depth=depth)) for depth in depths)
+            return run_together(training.examples.sparkSession, fits)
+        deepest = cls.grow(training, replace(settings, max_depth=max(depths, default=0)))
+        return [replace(deepest, ensemble=deepest.ensemble.up_to(depth)) for depth in depths]
+
     @property
     def trees(self) -> int:
         """The number of trees."""

@@ -61,6 +61,14 @@ def leaves(values: np.ndarray, first: int = 0) -> np.ndarray:
     return nodes
 
 
+def pruned(tree: np.ndarray, depth: int) -> np.ndarray:
+    """Return the tree as it was when it had ``depth`` levels of splits."""
+    first, end = 0, 1
+    for _ in range(depth):
+        first, end = end, end + 2 * np.count_nonzero(tree["gain"][first:end])
+    return np.concatenate([tree[:first], leaves(tree["value"][first:end], first)])
+
+
 def route(tree: np.ndarray, binned: np.ndarray, depth: int, node: np.ndarray | int = 0) -> np.ndarray:
     """Return the node that each row ends in, ``depth`` levels below ``node``. ``binned`` has one line per column."""
     rows = np.arange(binned.shape[1])

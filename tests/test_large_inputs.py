@@ -10,6 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from cartclock.jobs import study
 from cartclock.jobs.deliveries import LatestPicks
+from cartclock.models.binned import BinnedTrees
 from cartclock.operators import correlation
 from cartclock.operators.cleaning import valid_picks
 from cartclock.operators.features import STUDY_FEATURES
@@ -120,3 +121,9 @@ def test_a_large_merge_leaves_nothing_to_join_when_reading(spark, tmp_path, caps
 def test_only_the_columns_that_the_study_reads_are_stored(spark):
     stored = study.staged_features(frame(spark, PICKS), MONDAY.year, columns=study.STUDY_COLUMNS)
     assert set(spark.read.parquet(*stored.inputFiles()).columns) == {"los_pick_id", *STUDY_FEATURES, START, DURATION}
+
+
+def test_tuning_grows_only_the_deepest_forests(spark, streamed, monkeypatch):
+    monkeypatch.setattr(BinnedTrees, "grow", grow := Mock(wraps=BinnedTrees.grow))
+    assert forecasts.tune_forest(spark, streamed).count() == 4
+    assert [call.args[2].max_depth for call in grow.call_args_list] == [10, 10]

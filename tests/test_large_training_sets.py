@@ -128,3 +128,10 @@ def test_a_step_over_boxes_equals_one_over_single_points(rows, scales, measured_
     (found,) = lloyd._sum_by_centre(axes, {0: centres}, stored)
     np.testing.assert_allclose(found["sums"][0].as_py(), expected.reshape(-1), rtol=1e-9)
     assert len(measured) <= measured_share * rows
+
+
+def test_the_upper_levels_of_deep_trees_are_the_shallow_trees(picks, streamed):
+    training = TrainingSet.prepare(picks, Encoder.fit(picks, INPUTS))
+    halved = ForestSettings(trees=3, max_depth=2, feature_share=0.5)
+    cut, _ = Forest.grow_each_depth(training, halved, [2, 4])
+    assert list(map(bytes, cut.ensemble.trees)) == list(map(bytes, Forest.grow(training, halved).ensemble.trees))
