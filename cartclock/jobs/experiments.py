@@ -30,7 +30,7 @@ from cartclock.operators.features import (
 )
 from cartclock.operators.frequencies import top_ids, with_frequencies, with_top_categories
 from cartclock.operators.splitting import STUDY_SPLIT, Calendar, split_by_date
-from cartclock.schema import DURATION, END, MEASURES, PREDICTED_SECONDS, START
+from cartclock.schema import DURATION, END, ID_COLUMNS, MEASURES, PREDICTED_SECONDS, START
 from cartclock.session import run_together
 from cartclock.sources.tables import small_table
 from cartclock.workspace import stage
@@ -97,9 +97,11 @@ def tune(
 
 def compare_features(picks: DataFrame, settings: ForestSettings = LIGHT_FOREST) -> DataFrame:
     """Test whether a pick's serial number and the top articles and tours, as categories, help the forest."""
-    counted = stage(with_frequencies(picks))
+    counted = stage(with_frequencies(picks.select("los_pick_id", *ID_COLUMNS, *PICK_FEATURES, START, DURATION)))
     top = top_ids(counted, ["art_id", "tour_id"])
-    features = stage(finish_features(with_top_categories(with_serial_number(counted), top)))
+    numbered = finish_features(with_top_categories(with_serial_number(counted), top))
+    # Once the picks are numbered only their dates matter, which take far less room than their times.
+    features = stage(numbered.drop("los_pick_id").withColumn(START, day_of(START).cast("timestamp_ntz")))
     train, test = split_by_date(features)
 
     def trial(name: str, columns: Sequence[str], categories: Sequence[str] = ()) -> tuple:

@@ -8,9 +8,10 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import RandomForestRegressor
 
-from cartclock.jobs import study
+from cartclock.jobs import experiments, study
 from cartclock.jobs.deliveries import LatestPicks
 from cartclock.models.binned import BinnedTrees
+from cartclock.models.forest import ForestSettings
 from cartclock.operators import correlation
 from cartclock.operators.cleaning import valid_picks
 from cartclock.operators.features import STUDY_FEATURES
@@ -127,3 +128,12 @@ def test_tuning_grows_only_the_deepest_forests(spark, streamed, monkeypatch):
     monkeypatch.setattr(BinnedTrees, "grow", grow := Mock(wraps=BinnedTrees.grow))
     assert forecasts.tune_forest(spark, streamed).count() == 4
     assert [call.args[2].max_depth for call in grow.call_args_list] == [10, 10]
+
+
+def test_comparing_features_stores_neither_unread_columns_nor_clock_times(spark, monkeypatch):
+    monkeypatch.setattr(experiments, "stage", stage := Mock(wraps=experiments.stage))
+    picks = [pick(2, MONDAY + timedelta(day, second)) for day in range(4) for second in range(3)]
+    compared = experiments.compare_features(valid_picks(frame(spark, picks)), ForestSettings(trees=1, max_depth=1))
+    assert values(compared, "train_rows", "test_rows") == [(3, 9)] * 2
+    counted, features = (call.args[0] for call in stage.call_args_list)
+    assert END not in counted.columns and features.select(START).distinct().count() == 4
