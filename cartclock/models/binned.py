@@ -11,7 +11,7 @@ import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -45,7 +45,8 @@ from cartclock.workspace import materialize, stage
 
 OUTPUT = "_output"
 
-_MAX_BINS = 32
+_BIN_BITS = 5
+_MAX_BINS = 2**_BIN_BITS
 # Labels are whole multiples of this, so that their sums are exact and don't depend on the order of the rows.
 _LABEL_UNIT = 2.0**-20
 _HISTOGRAM_BYTES_PER_TASK = 1 << 26
@@ -71,7 +72,7 @@ class BinnedRows:
         """Bin all ``rows`` rows of a table that has its codes. Lots follow the content, and each copy has its own."""
         bins = Bins(_edges(coded, encoder.numbers, rows), [known.size for known in encoder.categories.values()])
         binned = coded.select(*_bin_columns(encoder, bins), F.rint(label / _LABEL_UNIT).cast("int").alias("label"))
-        counted = stage(binned.groupBy(*binned.columns).agg(F.count("*").alias("_copies")))
+        counted = _count_copies(binned, len(bins.edges))
         numbered = counted.withColumn("_copy", F.lit(-1)).union(repeat_rows(counted, F.col("_copies") - 1, "_copy"))
         lot = F.xxhash64(*binned.columns, "_copy").alias("lot")
         shards = max(2, math.ceil(rows / task_rows(coded.sparkSession) / _STREAMING_FACTOR))
@@ -160,6 +161,25 @@ def fit_bins(rows: DataFrame, numbers: list[str], count: int) -> dict[str, Colum
     return dict(zip(numbers, _bin_columns(Encoder(numbers, {}), Bins(_edges(rows, numbers, count), []))))
 
 
+def _count_copies(binned: DataFrame, numbers: int) -> DataFrame:
+    """Return the distinct rows with their ``_copies``. The first ``numbers`` columns are bins of numbers.
+
+    Spark gives every column of a row eight bytes, so these bins share words while they are shuffled and stored.
+    """
+    small, others = binned.columns[:numbers], binned.columns[numbers:]
+    words, restored = [], []
+    for number, names in enumerate(batched(small, 63 // _BIN_BITS)):
+        word, shifts = f"_word_{number}", {name: place * _BIN_BITS for place, name in enumerate(names)}
+        words.append(sum(F.shiftleft(F.col(name).cast("long"), shift) for name, shift in shifts.items()).alias(word))
+        restored += [
+            F.shiftright(word, shift).bitwiseAND(2**_BIN_BITS - 1).cast("tinyint").alias(name)
+            for name, shift in shifts.items()
+        ]
+    narrow = binned.select(*words, *others)
+    counted = stage(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("_copies")))
+    return counted.select(*restored, *others, "_copies")
+
+
 def _edges(rows: DataFrame, numbers: Sequence[str], count: int) -> list[list[float]]:
     """Return thresholds that cut each number into about equally full bins, or a bin per value if it has few."""
     if not numbers:

@@ -1,6 +1,7 @@
 """Training sets beyond one task's limit are streamed from storage, and give models as good as MLlib's."""
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -135,3 +136,12 @@ def test_the_upper_levels_of_deep_trees_are_the_shallow_trees(picks, streamed):
     halved = ForestSettings(trees=3, max_depth=2, feature_share=0.5)
     cut, _ = Forest.grow_each_depth(training, halved, [2, 4])
     assert list(map(bytes, cut.ensemble.trees)) == list(map(bytes, Forest.grow(training, halved).ensemble.trees))
+
+
+@pytest.mark.parametrize(("numbers", "words"), [(0, 0), (12, 1), (13, 2)])
+def test_copies_are_counted_with_many_bins_to_a_word(spark, monkeypatch, numbers, words):
+    monkeypatch.setattr(binned, "stage", stage := Mock(wraps=binned.stage))
+    columns = (f"tinyint(31 - id * {number + 1} % 32) AS bin_{number}" for number in range(numbers))
+    rows = spark.range(200).selectExpr(*columns, "int(id % 2 * 900) AS code", "int(id % 3 - 1) AS label")
+    assert sorted(values(binned._count_copies(rows, numbers))) == sorted(values(rows.groupBy(rows.columns).count()))
+    assert len(stage.call_args.args[0].columns) == words + 3
