@@ -184,14 +184,14 @@ def _edges(rows: DataFrame, numbers: Sequence[str], count: int) -> list[list[flo
     """Return thresholds that cut each number into about equally full bins, or a bin per value if it has few."""
     if not numbers:
         return []
-    filled = rows.select(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in numbers))
-    values = filled.unpivot([], list(numbers), "name", "value").where(F.abs("value") < math.inf)
-    counts = stage(values.groupBy("name", "value").agg(F.count("*").alias("rows")))
-    ranked = running_totals(counts, ["name"], ["value"], {"through": F.col("rows")}, size_as="values")
+    filled = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in numbers))
+    values = rows.select(F.posexplode(filled).alias("place", "value")).where(F.abs("value") < math.inf)
+    counts = stage(values.groupBy("place", "value").agg(F.count("*").alias("rows")))
+    ranked = running_totals(counts, ["place"], ["value"], {"through": F.col("rows")}, size_as="values")
     by_share = F.floor((F.col("through") - F.col("rows") / 2) * _MAX_BINS / count)
-    bins = ranked.groupBy("name", F.when(F.col("values") > _MAX_BINS, by_share).otherwise(F.col("through")))
+    bins = ranked.groupBy("place", F.when(F.col("values") > _MAX_BINS, by_share).otherwise(F.col("through")))
     found = bins.agg(F.min("value").alias("low"), F.max("value").alias("high")).collect()
-    spans = (sorted((row.low, row.high) for row in found if row.name == name) for name in numbers)
+    spans = (sorted((row.low, row.high) for row in found if row.place == place) for place in range(len(numbers)))
     return [[_between(below, above) for (_, below), (above, _) in pairwise(column)] for column in spans]
 
 

@@ -145,3 +145,10 @@ def test_copies_are_counted_with_many_bins_to_a_word(spark, monkeypatch, numbers
     rows = spark.range(200).selectExpr(*columns, "int(id % 2 * 900) AS code", "int(id % 3 - 1) AS label")
     assert sorted(values(binned._count_copies(rows, numbers))) == sorted(values(rows.groupBy(rows.columns).count()))
     assert len(stage.call_args.args[0].columns) == words + 3
+
+
+def test_bin_edges_are_counted_without_a_text_in_every_row(spark, monkeypatch):
+    monkeypatch.setattr(binned, "stage", stage := Mock(wraps=binned.stage))
+    rows = spark.range(6).selectExpr("nullif(id % 3, 0) AS a", "if(id = 0, double('inf'), id % 2 * 4) AS b")
+    assert binned._edges(rows, ["b", "a"], 6) == [[2.0], [0.5, 1.5]]
+    assert "string" not in dict(stage.call_args.args[0].dtypes).values()
