@@ -137,3 +137,17 @@ def test_comparing_features_stores_neither_unread_columns_nor_clock_times(spark,
     assert values(compared, "train_rows", "test_rows") == [(3, 9)] * 2
     counted, features = (call.args[0] for call in stage.call_args_list)
     assert END not in counted.columns and features.select(START).distinct().count() == 4
+
+
+def _checkpointed_columns(spark, monkeypatch):
+    """Return a set that gathers the columns of all tables that are stored uncompressed from now on."""
+    kind, seen = type(spark.range(0)), set()
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: seen.update(rows.columns) or checkpoint(rows))
+    return seen
+
+
+def test_outlier_scores_are_not_stored_row_by_row(spark, streamed, monkeypatch):
+    checkpointed = _checkpointed_columns(spark, monkeypatch)
+    assert values(anomalies.outlier_contrast(spark, streamed), "all_count") == [(400,)]
+    assert checkpointed and "score" not in checkpointed
