@@ -157,3 +157,12 @@ def test_flagged_picks_are_not_stored_row_by_row_for_sampling(spark, streamed, m
     checkpointed = _checkpointed_columns(spark, monkeypatch)
     assert sorted(values(anomalies.outlier_sample(spark, streamed, size=3), "draw_number")) == [(1,), (2,), (3,)]
     assert checkpointed and "outlier" not in checkpointed
+
+
+def test_rows_are_not_sorted_to_look_up_their_ranks(spark, as_if_huge, capsys):
+    rows = spark.range(150).selectExpr("id AS a", "if(id % 3 = 0, NULL, id % 17) AS b", "nullif(id % 40, 3) AS c")
+    correlations, expected = correlation.spearman_all(rows, rows.columns), rows.toPandas().corr("spearman")
+    correlations.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    found = {(a, b): value for a, b, value in values(correlations, "column_a", "column_b", "correlation")}
+    assert found == pytest.approx({(a, b): expected[a][b] for a, b in ["ab", "ac", "bc"]})
