@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from cartclock.functions.times import MICROS_PER_SECOND, elapsed_microseconds
 from cartclock.operators.frames import union_all
-from cartclock.operators.ranking import running_totals
+from cartclock.operators.ranking import running_totals, totals_so_far
+from cartclock.operators.skew import GROUP_ROWS, large_groups, mark_large
 from cartclock.schema import END, START
+from cartclock.session import task_rows
 from cartclock.workspace import stage
 
 
@@ -17,24 +19,39 @@ def with_history(picks: DataFrame) -> DataFrame:
     article, and the ``tour_prior`` columns likewise. ``gap_seconds`` is the time since the last of the
     tour's ended. A null id matches nothing; without a match the count is 0 and the other figures are null.
     """
-    by_article = stage(_with_pace(picks, "art_id", "art").drop("_last_end"))
+    spark = picks.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), picks.count() // task_rows(spark) + 1)
+    by_article = stage(_with_pace(picks, "art_id", "art", tasks).drop("_last_end"))
     gap = elapsed_microseconds("_last_end", START) / MICROS_PER_SECOND
-    return _with_pace(by_article, "tour_id", "tour").withColumn("gap_seconds", gap).drop("_last_end")
+    return _with_pace(by_article, "tour_id", "tour", tasks).withColumn("gap_seconds", gap).drop("_last_end")
 
 
-def _with_pace(picks: DataFrame, key: str, prefix: str) -> DataFrame:
+def _starts_and_ends(picks: DataFrame, key: str) -> DataFrame:
+    """Follow each pick by a row for its end, which has only the key, that time and ``_micros``, the duration."""
+    start = {name: F.col(name) for name in picks.columns if name != key} | {"_micros": F.lit(None)}
+    micros = elapsed_microseconds(START, END).cast("double")
+    end = dict.fromkeys(start, F.lit(None)) | {START: F.col(END), "_micros": micros}
+    events = (F.struct(*(value.alias(name) for name, value in event.items())) for event in (start, end))
+    return picks.select(key, F.inline(F.array(*events)))
+
+
+def _with_pace(picks: DataFrame, key: str, prefix: str, tasks: int) -> DataFrame:
     """Add the count, the mean duration and the ``_last_end`` of the finished picks with the same key.
 
     The picks themselves are sorted in among their key's ends, so nothing has to be joined back. Only an end has
-    ``_micros``, which puts it after the starts of the same time.
+    ``_micros``, which puts it after the starts of the same time. Unless a key is too large for one task, its ends
+    are made only after the shuffle. Picks without the key stay where they are.
     """
-    ends = picks.where(F.isnotnull(key)).select(
-        key, F.col(END).alias(START), elapsed_microseconds(START, END).cast("double").alias("_micros")
-    )
-    is_end = F.isnotnull("_micros")
+    is_end, order = F.isnotnull("_micros"), [START, "_micros"]
     amounts = {"_finished": is_end.cast("int"), "_spent": F.coalesce("_micros", F.lit(0.0))}
     peaks = {"_last_end": F.when(is_end, F.col(START))}
-    timeline = running_totals(union_all([picks, ends]), [key], [START, "_micros"], amounts, peaks=peaks)
+    ordinary, parts = picks.where(F.isnotnull(key)), [picks.where(F.isnull(key))]
+    if (large := large_groups(ordinary, [key])) is not None:
+        marked, is_large = mark_large(ordinary, large, [key]), F.isnotnull(GROUP_ROWS)
+        ordinary, oversized = (marked.where(side).drop(GROUP_ROWS) for side in (~is_large, is_large))
+        parts.append(running_totals(_starts_and_ends(oversized, key), [key], order, amounts, peaks=peaks))
+    events = _starts_and_ends(ordinary.repartition(tasks, key), key)
+    timeline = union_all([events.withColumns(totals_so_far([key], order, amounts, peaks)), *parts])
     return timeline.where(~is_end).select(
         *picks.columns,
         F.coalesce("_finished", F.lit(0)).alias(f"{prefix}_prior_count"),

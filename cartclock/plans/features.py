@@ -10,7 +10,7 @@ from cartclock.jobs.study import staged_features
 from cartclock.models.encoding import Encoder, model_tables
 from cartclock.models.history import TrainingHistory
 from cartclock.operators import distributions, frequencies, splitting
-from cartclock.operators.cleaning import in_year
+from cartclock.operators.cleaning import in_year, with_duration
 from cartclock.operators.drift import column_drift
 from cartclock.operators.features import (
     NUMERIC_FEATURES,
@@ -160,8 +160,10 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only picks that had ended when it started count, so a live system could compute the same figures.
     """
-    picks = read_valid_picks(spark, data_dir).select("los_pick_id", "art_id", "tour_id", START, END, DURATION)
-    return with_history(picks).drop(END)
+    shown = ["los_pick_id", "art_id", "tour_id", START]
+    history = with_history(read_valid_picks(spark, data_dir).select(*shown, END))
+    # The duration follows from the two times, so it needn't travel with them.
+    return with_duration(history).select(*shown, DURATION, *history.drop(*shown, END).columns)
 
 
 def feature_drift(

@@ -166,3 +166,14 @@ def test_rows_are_not_sorted_to_look_up_their_ranks(spark, as_if_huge, capsys):
     assert "SortMergeJoin" not in capsys.readouterr().out
     found = {(a, b): value for a, b, value in values(correlations, "column_a", "column_b", "correlation")}
     assert found == pytest.approx({(a, b): expected[a][b] for a, b in ["ab", "ac", "bc"]})
+
+
+def test_history_shuffles_a_pick_without_its_end_into_tasks_of_bounded_size(spark, capsys):
+    picks = [pick(1, MONDAY + timedelta(minutes=n), art_id=n % 20, tour_id=n % 30 or None) for n in range(60)]
+    with settings(spark, {TASK_ROWS_SETTING: "10"}):
+        history = with_history(valid_picks(frame(spark, picks)))
+    history.explain()
+    after_shuffle, shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Generate" in after_shuffle and ", 7)" in shuffle.splitlines()[0]
+    found = values(history.orderBy(END), "art_prior_count", "tour_prior_count")
+    assert found == [(n // 20, int(n > 30)) for n in range(60)]
