@@ -149,7 +149,7 @@ def _checkpointed_columns(spark, monkeypatch):
 
 def test_outlier_scores_are_not_stored_row_by_row(spark, streamed, monkeypatch):
     checkpointed = _checkpointed_columns(spark, monkeypatch)
-    assert values(anomalies.outlier_contrast(spark, streamed), "all_count") == [(400,)]
+    assert values(anomalies.outlier_contrast(spark, streamed), "all_count") == [400]
     assert checkpointed and "score" not in checkpointed
 
 
