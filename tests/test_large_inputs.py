@@ -155,7 +155,7 @@ def test_outlier_scores_are_not_stored_row_by_row(spark, streamed, monkeypatch):
 
 def test_flagged_picks_are_not_stored_row_by_row_for_sampling(spark, streamed, monkeypatch):
     checkpointed = _checkpointed_columns(spark, monkeypatch)
-    assert sorted(values(anomalies.outlier_sample(spark, streamed, size=3), "draw_number")) == [(1,), (2,), (3,)]
+    assert sorted(values(anomalies.outlier_sample(spark, streamed, size=3), "draw_number")) == [1, 2, 3]
     assert checkpointed and "outlier" not in checkpointed
 
 
