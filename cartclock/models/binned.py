@@ -80,9 +80,8 @@ class BinnedRows:
         # A divisor or a multiple of the cores leaves none of them idle in a level's last wave of tasks.
         while cores % shards and shards % cores:
             shards += 1
-        cell = F.xxhash64(*binned.columns[:-1]).alias("_cell")
-        examples = numbered.select(*binned.columns, lot, cell).sortWithinPartitions("_cell").drop("_cell")
-        return cls(materialize(packed(examples).repartition(shards)), bins)
+        gathered = _gather_alike(numbered.drop("_copies"), len(bins.edges), max(shards, cores))
+        return cls(materialize(packed(gathered.select(*binned.columns, lot))).coalesce(shards), bins)
 
 
 @dataclass(frozen=True)
@@ -162,7 +161,24 @@ def fit_bins(rows: DataFrame, numbers: list[str], count: int) -> dict[str, Colum
 
 
 def _count_copies(binned: DataFrame, numbers: int) -> DataFrame:
-    """Return the distinct rows with their ``_copies``. The first ``numbers`` columns are bins of numbers.
+    """Return the distinct rows with their ``_copies``. The first ``numbers`` columns are bins of numbers."""
+    narrow, restored = _in_shared_words(binned, numbers)
+    counted = stage(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("_copies")))
+    return counted.select(*restored, "_copies")
+
+
+def _gather_alike(numbered: DataFrame, numbers: int, tasks: int) -> DataFrame:
+    """Make neighbours of all rows with equal bins. Once merged, they cost a level no more than a single row does.
+
+    The tasks get equally many rows: a very common combination of bins is cut by ``label`` and ``_copy``.
+    """
+    narrow, restored = _in_shared_words(numbered, numbers)
+    cell = F.xxhash64(*narrow.drop("label", "_copy").columns)
+    return narrow.repartitionByRange(tasks, cell, "label", "_copy").sortWithinPartitions(cell).select(*restored)
+
+
+def _in_shared_words(binned: DataFrame, numbers: int) -> tuple[DataFrame, list[Column | str]]:
+    """Return the rows with their first ``numbers`` bins packed, and the columns that restore them.
 
     Spark gives every column of a row eight bytes, so these bins share words while they are shuffled and stored.
     """
@@ -175,9 +191,7 @@ def _count_copies(binned: DataFrame, numbers: int) -> DataFrame:
             F.shiftright(word, shift).bitwiseAND(2**_BIN_BITS - 1).cast("tinyint").alias(name)
             for name, shift in shifts.items()
         ]
-    narrow = binned.select(*words, *others)
-    counted = stage(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("_copies")))
-    return counted.select(*restored, *others, "_copies")
+    return binned.select(*words, *others), [*restored, *others]
 
 
 def _edges(rows: DataFrame, numbers: Sequence[str], count: int) -> list[list[float]]:

@@ -152,3 +152,17 @@ def test_bin_edges_are_counted_without_a_text_in_every_row(spark, monkeypatch):
     rows = spark.range(6).selectExpr("nullif(id % 3, 0) AS a", "if(id = 0, double('inf'), id % 2 * 4) AS b")
     assert binned._edges(rows, ["b", "a"], 6) == [[2.0], [0.5, 1.5]]
     assert "string" not in dict(stage.call_args.args[0].dtypes).values()
+
+
+def test_more_rows_in_the_same_bins_leave_no_more_rows_to_tally(spark, picks):
+    with settings(spark, {TASK_ROWS_SETTING: "400", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        training = TrainingSet.prepare(picks.union(picks), Encoder.fit(picks, ["to_pick", "box_type"]))
+    merged = unpacked(binned._merge_alike(3, 0, training.examples.table.toArrow().to_batches()))
+    borders_between_tasks = max(2, spark.sparkContext.defaultParallelism) - 1
+    assert sum(map(len, merged)) <= 7 * 4 + borders_between_tasks
+
+
+def test_copies_of_one_row_are_gathered_by_several_tasks(spark):
+    copies = spark.range(1_000).selectExpr("3Y AS bin", "1 AS code", "0 AS label", "id AS _copy")
+    sizes = values(binned._gather_alike(copies, 1, 4).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 1_000 and max(sizes) < 400
