@@ -1,5 +1,6 @@
 """Parquet tables that jobs replace, append to or update, one complete version at a time."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
-from cartclock.operators.skew import GROUP_ROWS, fits_broadcast, large_groups, lookup, mark_large
+from cartclock.operators.skew import GROUP_ROWS, fits_broadcast, large_groups, lookup, mark_large, split_by_keys
 from cartclock.schema import extended
 from cartclock.session import task_rows
 from cartclock.sources import files, versions
@@ -58,9 +59,9 @@ class _StoredTable:
         """Return the table's rows, or none if no write has finished."""
         return self.read() if self.exists() else small_table(self.spark, [], self.schema)
 
-    def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str]) -> None:
+    def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str], **options: str) -> None:
         with versions.publish(self.spark, self.folder, label) as path:
-            rows.write.partitionBy(list(partition_by)).parquet(path)
+            rows.write.options(**options).partitionBy(list(partition_by)).parquet(path)
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         stored, paths = extended(self.schema, **{_CLEARED: BooleanType(), VERSION_COLUMN: StringType()}), list(paths)
@@ -128,19 +129,22 @@ class KeyedTable(_StoredTable):
 
     def replace_by_best(self, rows: DataFrame, choose: Chooser) -> None:
         """Make the best of each key's ``rows`` the table's whole content."""
-        self._write_best(rows, choose, FULL)
+        self._write_in_bulk(self._best(rows, choose), FULL)
 
     def merge(self, rows: DataFrame, choose: Chooser) -> None:
         """Keep the best of each key's stored rows and its ``rows``, which should be stored too.
 
         If the keys are too many to broadcast, every later read would have to shuffle their partitions to lay the
-        changes over them. So these partitions are then written anew.
+        changes over them. So these partitions are then written anew. Their rows are taken to be the best so far,
+        and those that ``rows`` can't replace are copied without a shuffle.
         """
         if fits_broadcast(rows.select(*self.key).distinct()):
             self.upsert(choose(self.read_keys(rows).unionByName(rows), []))
             return
         self._compact()
-        self._write_best(self._read_partitions(self._partitions_of(rows)).unionByName(rows), choose, FOLDED)
+        contested, kept = split_by_keys(self._read_partitions(self._partitions_of(rows)), rows, self.key)
+        best = self._best(contested.unionByName(rows), choose)
+        self._write_in_bulk(kept.withColumn(_PARTITION, self._partition()).unionByName(best), FOLDED)
 
     def upsert(self, rows: DataFrame, clearing: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows``. Repeating the call changes nothing.
@@ -166,21 +170,28 @@ class KeyedTable(_StoredTable):
     def _partitions_of(self, keys: DataFrame) -> set[int]:
         return {number for (number,) in keys.select(self._partition()).distinct().collect()}
 
-    def _write_best(self, rows: DataFrame, choose: Chooser, label: str) -> None:
-        """Choose and write after one shuffle, in which a large partition is divided among tasks by key."""
+    def _best(self, rows: DataFrame, choose: Chooser) -> DataFrame:
+        """Choose after one shuffle by partition, in which a large partition is divided among tasks by key.
+
+        The number of tasks follows the number of rows, so that their sorts don't spill as the table grows.
+        """
         rows = rows.dropna(subset=list(self.key))
         if (hot := large_groups(rows, self.key)) is not None:
             marked = mark_large(rows, hot, self.key)
             thinned = choose(marked.where(F.isnotnull(GROUP_ROWS)), [])
             rows = marked.where(F.isnull(GROUP_ROWS)).unionByName(thinned).drop(GROUP_ROWS)
         placed, within = rows.withColumn(_PARTITION, self._partition()), [_PARTITION]
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if (large := large_groups(placed, within)) is not None:
+        sizes = materialize(placed.groupBy(_PARTITION).count())
+        needed = math.ceil((sizes.agg(F.sum("count")).first()[0] or 0) / task_rows(self.spark))
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), needed)
+        if (large := large_groups(sizes, within, "count")) is not None:
             parts = F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / task_rows(self.spark))
             placed = mark_large(placed, large, within).withColumn("_part", F.pmod(F.xxhash64(*self.key), parts))
             within, tasks = [_PARTITION, "_part"], max(tasks, large.agg(F.sum(parts)).first()[0])
-        best = choose(placed.drop(GROUP_ROWS).repartition(tasks, *within), within)
-        self._write(best.drop("_part"), label, [_PARTITION])
+        return choose(placed.drop(GROUP_ROWS).repartition(tasks, *within), within).drop("_part")
+
+    def _write_in_bulk(self, placed: DataFrame, label: str) -> None:
+        self._write(placed, label, [_PARTITION], compression="zstd")
 
     def _write_partitions(self, rows: DataFrame, label: str) -> None:
         # Rebalancing spares each task a file per partition, and still divides a large partition among tasks.
