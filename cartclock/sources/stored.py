@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
-from cartclock.operators.skew import GROUP_ROWS, fits_broadcast, large_groups, lookup, mark_large, split_by_keys
+from cartclock.operators.skew import (
+    GROUP_ROWS,
+    fits_broadcast,
+    large_groups,
+    lookup,
+    mark_large,
+    measure_groups,
+    split_by_keys,
+)
 from cartclock.schema import extended
 from cartclock.session import task_rows
 from cartclock.sources import files, versions
@@ -175,16 +183,19 @@ class KeyedTable(_StoredTable):
 
         The number of tasks follows the number of rows, so that their sorts don't spill as the table grows.
         """
-        rows = rows.dropna(subset=list(self.key))
-        if (hot := large_groups(rows, self.key)) is not None:
+        rows, within = rows.dropna(subset=list(self.key)), [_PARTITION]
+        count, (hot, large) = measure_groups(rows.withColumn(_PARTITION, self._partition()), self.key, within)
+        if hot is not None:
             marked = mark_large(rows, hot, self.key)
             thinned = choose(marked.where(F.isnotnull(GROUP_ROWS)), [])
             rows = marked.where(F.isnull(GROUP_ROWS)).unionByName(thinned).drop(GROUP_ROWS)
-        placed, within = rows.withColumn(_PARTITION, self._partition()), [_PARTITION]
-        sizes = materialize(placed.groupBy(_PARTITION).count())
-        needed = math.ceil((sizes.agg(F.sum("count")).first()[0] or 0) / task_rows(self.spark))
-        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), needed)
-        if (large := large_groups(sizes, within, "count")) is not None:
+            # Once it is thinned, a hot key no longer makes its partition large.
+            removed = hot.select(self._partition(), -F.col(GROUP_ROWS))
+            sizes = large.union(removed).groupBy(_PARTITION).agg(F.sum(GROUP_ROWS).alias("count"))
+            large = large_groups(sizes, within, "count")
+        placed = rows.withColumn(_PARTITION, self._partition())
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(count / task_rows(self.spark)))
+        if large is not None:
             parts = F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / task_rows(self.spark))
             placed = mark_large(placed, large, within).withColumn("_part", F.pmod(F.xxhash64(*self.key), parts))
             within, tasks = [_PARTITION, "_part"], max(tasks, large.agg(F.sum(parts)).first()[0])

@@ -1,11 +1,11 @@
 """Fixtures that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartclock.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from tests import samples
@@ -39,6 +39,23 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def counting_passes(spark: SparkSession) -> Callable[[DataFrame], tuple[DataFrame, Callable[[], float]]]:
+    """Give a table's rows together with a function that tells how many times they have been read so far."""
+
+    def watch(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+        read, size = spark.sparkContext.accumulator(0), rows.count()
+
+        def count(batches: Iterator) -> Iterator:
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), lambda: read.value / size
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

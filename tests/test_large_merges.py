@@ -59,6 +59,39 @@ def test_many_small_id_ranges_are_sorted_by_as_many_tasks_as_their_rows_need(spa
     assert latest.table.read().count() == 400
 
 
+@pytest.mark.parametrize(("copies", "expected_passes"), [(2, 2), (100, 3)])
+def test_one_pass_over_the_log_sizes_the_first_write(spark, tmp_path, counting_passes, copies, expected_passes):
+    ids = [number << 16 for number in range(-50, 150)]
+    corrected = [pick(los_pick_id=number, weight=9.0, box_type=None) for number in (0, None)] * copies
+    log, passes = counting_passes(frame(spark, [*(pick(los_pick_id=number) for number in ids), *corrected]))
+    latest = LatestPicks(spark, str(tmp_path))
+    with settings(spark, {TASK_ROWS_SETTING: "40"}):
+        latest.initialise(log)
+    expected = [(number, "RED" if number else None) for number in ids]
+    assert sorted(values(latest.table.read(), "los_pick_id", "box_type")) == expected
+    assert passes() == expected_passes
+
+
+@pytest.mark.parametrize(("ids", "is_divided"), [([1] * 100 + [2], False), (range(100), True)])
+def test_an_id_range_is_divided_for_its_many_ids_but_not_for_copies(spark, tmp_path, monkeypatch, ids, is_divided):
+    latest = LatestPicks(spark, str(tmp_path))
+    monkeypatch.setattr(latest, "_winners", choose := Mock(wraps=latest._winners))
+    with settings(spark, {TASK_ROWS_SETTING: "40"}):
+        latest.initialise(frame(spark, [pick(los_pick_id=number) for number in ids]))
+    assert ("_part" in choose.call_args.args[1]) == is_divided
+    assert sorted(values(latest.table.read(), "los_pick_id")) == sorted(set(ids))
+
+
+def test_groupings_that_are_measured_together_stay_apart_even_with_null_keys(spark):
+    rows = spark.range(100).selectExpr("id", "if(id < 50, null, id) AS a", "if(id < 30, id, 7) AS b")
+    with settings(spark, {TASK_ROWS_SETTING: "40"}):
+        count, (by_id, by_a, by_b, by_both) = skew.measure_groups(rows, ["id"], ["a"], ["b"], ["b", "a"])
+        for few in (rows.where("id < 40"), rows.where("id < 0")):
+            assert skew.measure_groups(few, ["a"], ["b"]) == (0, [None, None])
+    assert (count, by_id, by_both) == (100, None, None)
+    assert (values(by_a), values(by_b)) == ([(None, 50)], [(7, 71)])
+
+
 @pytest.mark.parametrize(("limit", "most_passing"), [(0, 20_000), (1 << 20, 2_000)])
 def test_splitting_by_keys_loses_neither_a_row_nor_a_match(spark, limit, most_passing):
     rows = spark.range(20_000).selectExpr("id", "nullif(id - 10000, 0) AS key")
