@@ -127,9 +127,9 @@ class KeyedTable(_StoredTable):
         return self._read_partitions(range(_MAX_PARTITIONS))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """Return the stored rows, if any, of the keys in a stored table. Only their partitions are read."""
+        """Return the rows, if any, of ``keys``, a stored table with one row per key. Only their partitions are read."""
         stored = self._read_partitions(self._partitions_of(keys))
-        return lookup(stored, keys.select(*self.key).distinct(), self.key, "left_semi")
+        return lookup(stored, keys.select(*self.key), self.key, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -146,8 +146,9 @@ class KeyedTable(_StoredTable):
         changes over them. So these partitions are then written anew. Their rows are taken to be the best so far,
         and those that ``rows`` can't replace are copied without a shuffle.
         """
-        if fits_broadcast(rows.select(*self.key).distinct()):
-            self.upsert(choose(self.read_keys(rows).unionByName(rows), []))
+        keys = rows.select(*self.key)
+        if fits_broadcast(keys):
+            self.upsert(choose(self.read_keys(materialize(keys.distinct())).unionByName(rows), []))
             return
         self._compact()
         contested, kept = split_by_keys(self._read_partitions(self._partitions_of(rows)), rows, self.key)

@@ -72,6 +72,27 @@ def test_one_pass_over_the_log_sizes_the_first_write(spark, tmp_path, counting_p
     assert passes() == expected_passes
 
 
+def test_a_small_merge_gathers_the_delivered_ids_once(spark, latest, counting_passes):
+    candidates = frame(spark, [pick(los_pick_id=number) for number in [*DELIVERED_IDS, None] * 2])
+    rows, passes = counting_passes(candidates.withColumn("source", F.lit("pick_feed")))
+    with settings(spark, {BROADCAST_BYTES_SETTING: str(1 << 20)}):
+        latest.table.merge(rows, latest._winners)
+    _assert_merged(latest)
+    assert passes() == 3
+
+
+@pytest.mark.parametrize(("rows", "ids", "fits"), [(0, 1, True), (200_000, 30_000, True), (32_769, 32_769, False)])
+def test_only_distinct_keys_count_towards_the_broadcast_limit(spark, rows, ids, fits):
+    with settings(spark, {BROADCAST_BYTES_SETTING: str(1 << 20)}):
+        assert skew.fits_broadcast(spark.range(rows).selectExpr(f"nullif(id % {ids}, 0) AS key")) == fits
+
+
+@pytest.mark.parametrize("ids", [[], [None, None]])
+def test_a_delivery_without_ids_changes_nothing(spark, latest, ids):
+    latest.merge(frame(spark, [delivered(pick(los_pick_id=number)) for number in ids], "pick_feed"))
+    assert sorted(values(latest.table.read(), "los_pick_id", "source")) == [(number, "picks") for number in STORED_IDS]
+
+
 @pytest.mark.parametrize(("ids", "is_divided"), [([1] * 100 + [2], False), (range(100), True)])
 def test_an_id_range_is_divided_for_its_many_ids_but_not_for_copies(spark, tmp_path, monkeypatch, ids, is_divided):
     latest = LatestPicks(spark, str(tmp_path))
