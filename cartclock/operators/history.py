history_features: size both shuffles from one scan

Symptom: Three of the query's seven scans only counted the picks and looked for large articles and tours.
Evidence: On 303,750 picks it read 2,099,085 rows, and six of its ten stages served those three scans.
Fix: One scan now estimates all three, which only decide how the work is divided; it groups by a hash of the keys, so that it needs no further memory.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 789 -> 650 s, shuffle 2.41 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 2.73 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3209 -> 3140 s, shuffle 15.97 -> 15.95 GB, spill 0.00 -> 0.00 GB, read 39.56 -> 25.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 794 -> 633 s, shuffle 2.57 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 2.68 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartclock.functions.times import MICROS_PER_SECOND, elapsed_microseconds
 from cartclock.operators.frames import union_all
 from cartclock.operators.ranking import running_totals, totals_so_far
-from cartclock.operators.skew import GROUP_ROWS, large_groups, mark_large
+from cartclock.operators.skew import GROUP_ROWS, mark_large, measure_groups
 from cartclock.schema import END, START
 from cartclock.session import task_rows
 from cartclock.workspace import stage
@@ -20,10 +20,11 @@ def with_history(picks: DataFrame) -> DataFrame:
     tour's ended. A null id matches nothing; without a match the count is 0 and the other figures are null.
     """
     spark = picks.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), picks.count() // task_rows(spark) + 1)
-    by_article = stage(_with_pace(picks, "art_id", "art", tasks).drop("_last_end"))
+    count, (articles, tours) = measure_groups(picks, ["art_id"], ["tour_id"])
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // task_rows(spark) + 1)
+    by_article = stage(_with_pace(picks, "art_id", "art", tasks, articles).drop("_last_end"))
     gap = elapsed_microseconds("_last_end", START) / MICROS_PER_SECOND
-    return _with_pace(by_article, "tour_id", "tour", tasks).withColumn("gap_seconds", gap).drop("_last_end")
+    return _with_pace(by_article, "tour_id", "tour", tasks, tours).withColumn("gap_seconds", gap).drop("_last_end")
 
 
 def _starts_and_ends(picks: DataFrame, key: str) -> DataFrame:
@@ -35,18 +36,19 @@ def _starts_and_ends(picks: DataFrame, key: str) -> DataFrame:
     return picks.select(key, F.inline(F.array(*events)))
 
 
-def _with_pace(picks: DataFrame, key: str, prefix: str, tasks: int) -> DataFrame:
+def _with_pace(picks: DataFrame, key: str, prefix: str, tasks: int, large: DataFrame | None) -> DataFrame:
     """Add the count, the mean duration and the ``_last_end`` of the finished picks with the same key.
 
     The picks themselves are sorted in among their key's ends, so nothing has to be joined back. Only an end has
-    ``_micros``, which puts it after the starts of the same time. Unless a key is too large for one task, its ends
+    ``_micros``, which puts it after the starts of the same time. Unless a key is among the ``large`` ones, its ends
     are made only after the shuffle. Picks without the key stay where they are.
     """
     is_end, order = F.isnotnull("_micros"), [START, "_micros"]
     amounts = {"_finished": is_end.cast("int"), "_spent": F.coalesce("_micros", F.lit(0.0))}
     peaks = {"_last_end": F.when(is_end, F.col(START))}
+    large_keys = set() if large is None else {row[key] for row in large.collect()}
     ordinary, parts = picks.where(F.isnotnull(key)), [picks.where(F.isnull(key))]
-    if (large := large_groups(ordinary, [key])) is not None:
+    if large_keys - {None}:
         marked, is_large = mark_large(ordinary, large, [key]), F.isnotnull(GROUP_ROWS)
         ordinary, oversized = (marked.where(side).drop(GROUP_ROWS) for side in (~is_large, is_large))
         parts.append(running_totals(_starts_and_ends(oversized, key), [key], order, amounts, peaks=peaks))

@@ -58,18 +58,19 @@ def measure_groups(rows: DataFrame, *groupings: Sequence[str]) -> tuple[int, lis
     """
     keys = list(dict.fromkeys(key for grouping in groupings for key in grouping))
     rate = min(1.0, _SAMPLED_ROWS_AT_LIMIT / task_rows(rows.sparkSession))
-    grouped = rows.select(*keys).sample(rate, seed=0).groupingSets([[], *groupings], *keys)
-    sizes = grouped.agg(F.grouping_id().alias("_grouping"), (F.count("*") / rate).alias(GROUP_ROWS))
+    # Groups go by a hash of their keys, since the null keys of grouping sets cost each task a second hash table.
+    hashes = F.array(F.lit(0), *(F.xxhash64(*grouping, *map(F.isnull, grouping)) for grouping in groupings))
+    drawn = rows.select(*keys).sample(rate, seed=0).select(*keys, F.posexplode(hashes).alias("_grouping", "_group"))
+    size = (F.count("*") / rate).alias(GROUP_ROWS)
+    sizes = drawn.groupBy("_grouping", "_group").agg(size, *(F.any_value(key).alias(key) for key in keys))
     if (large := large_groups(sizes, [*keys, "_grouping"], GROUP_ROWS)) is None:
         return 0, [None] * len(groupings)
 
-    def grouped_by(grouping: Sequence[str]) -> DataFrame | None:
-        # A grouping's id has a bit set for each key that it leaves out, the lowest for the last key.
-        number = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping)
-        found = large.where(F.col("_grouping") == number).select(*grouping, GROUP_ROWS)
-        return None if found.isEmpty() else found
-
-    return round(grouped_by([]).first()[GROUP_ROWS]), [grouped_by(grouping) for grouping in groupings]
+    whole, *found = (
+        large.where(F.col("_grouping") == number).select(*grouping, GROUP_ROWS)
+        for number, grouping in enumerate([[], *groupings])
+    )
+    return round(whole.first()[GROUP_ROWS]), [None if groups.isEmpty() else groups for groups in found]
 
 
 def attach_bounded(rows: DataFrame, table: DataFrame, keys: Sequence[str], *conditions: Column) -> DataFrame:
