history_features: no extra scan for picks without an id

Symptom: All picks were scanned once more for each key, only to fetch those without an article or a tour.
Evidence: On 3.0 million picks, those two scans read 5,984,519 rows to find 35,306.
Fix: Such picks now go through the same shuffle, spread by start time and matching nothing; if they are too many for one task, they still bypass it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 789 -> 650 s, shuffle 2.41 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 2.73 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3209 -> 3140 s, shuffle 15.97 -> 15.95 GB, spill 0.00 -> 0.00 GB, read 39.56 -> 25.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 794 -> 633 s, shuffle 2.57 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 2.68 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -27,13 +27,13 @@ def with_history(picks: DataFrame) -> DataFrame:
     return _with_pace(by_article, "tour_id", "tour", tasks, tours).withColumn("gap_seconds", gap).drop("_last_end")
 
 
-def _starts_and_ends(picks: DataFrame, key: str) -> DataFrame:
-    """Follow each pick by a row for its end, which has only the key, that time and ``_micros``, the duration."""
-    start = {name: F.col(name) for name in picks.columns if name != key} | {"_micros": F.lit(None)}
+def _starts_and_ends(picks: DataFrame, *keys: str) -> DataFrame:
+    """Follow each pick by a row for its end, which has only the keys, that time and ``_micros``, the duration."""
+    start = {name: F.col(name) for name in picks.columns if name not in keys} | {"_micros": F.lit(None)}
     micros = elapsed_microseconds(START, END).cast("double")
     end = dict.fromkeys(start, F.lit(None)) | {START: F.col(END), "_micros": micros}
     events = (F.struct(*(value.alias(name) for name, value in event.items())) for event in (start, end))
-    return picks.select(key, F.inline(F.array(*events)))
+    return picks.select(*keys, F.inline(F.array(*events)))
 
 
 def _with_pace(picks: DataFrame, key: str, prefix: str, tasks: int, large: DataFrame | None) -> DataFrame:
@@ -41,19 +41,26 @@ def _with_pace(picks: DataFrame, key: str, prefix: str, tasks: int, large: DataF
 
     The picks themselves are sorted in among their key's ends, so nothing has to be joined back. Only an end has
     ``_micros``, which puts it after the starts of the same time. Unless a key is among the ``large`` ones, its ends
-    are made only after the shuffle. Picks without the key stay where they are.
+    are made only after the shuffle. Picks without the key go along, spread by their start and without ends, which
+    saves scanning for them. Only if they make a large group do they stay where they are.
     """
     is_end, order = F.isnotnull("_micros"), [START, "_micros"]
     amounts = {"_finished": is_end.cast("int"), "_spent": F.coalesce("_micros", F.lit(0.0))}
     peaks = {"_last_end": F.when(is_end, F.col(START))}
     large_keys = set() if large is None else {row[key] for row in large.collect()}
-    ordinary, parts = picks.where(F.isnotnull(key)), [picks.where(F.isnull(key))]
+    ordinary, parts = picks, []
+    if None in large_keys:
+        ordinary, parts = picks.where(F.isnotnull(key)), [picks.where(F.isnull(key))]
     if large_keys - {None}:
         marked, is_large = mark_large(ordinary, large, [key]), F.isnotnull(GROUP_ROWS)
         ordinary, oversized = (marked.where(side).drop(GROUP_ROWS) for side in (~is_large, is_large))
         parts.append(running_totals(_starts_and_ends(oversized, key), [key], order, amounts, peaks=peaks))
-    events = _starts_and_ends(ordinary.repartition(tasks, key), key)
-    timeline = union_all([events.withColumns(totals_so_far([key], order, amounts, peaks)), *parts])
+    spread = F.when(F.isnull(key), F.col(START))
+    shuffled = ordinary.repartition(tasks, key, spread).withColumn("_spread", spread)
+    events = _starts_and_ends(shuffled, key, "_spread").where(F.isnotnull(key) | ~is_end)
+    # A plain window skips nulls, so its sort needn't carry a second copy of the duration.
+    totals = totals_so_far([key, "_spread"], order, amounts | {"_spent": F.col("_micros")}, peaks)
+    timeline = union_all([events.withColumns(totals), *parts])
     return timeline.where(~is_end).select(
         *picks.columns,
         F.coalesce("_finished", F.lit(0)).alias(f"{prefix}_prior_count"),

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartclock.operators.history import with_history
 from cartclock.schema import END, START
@@ -43,5 +44,19 @@ def test_one_pass_measures_the_picks_and_both_their_keys(spark, counting_passes)
     assert passes() == 3
 
 
+def test_a_few_picks_without_a_key_need_no_pass_of_their_own(spark, counting_passes, capsys):
+    rows, passes = counting_passes(frame(spark, PICKS))
+    history = with_history(rows)
+    history.explain()
+    _assert_right(history, PICKS)
+    assert (passes(), capsys.readouterr().out.count("FileScan")) == (2, 1)
+
+
+def test_picks_without_a_key_do_not_meet_in_one_task(spark):
+    picks = [row | {"tour_id": None} for row in PICKS[:40]]
+    tasks = Counter(values(with_history(frame(spark, picks)).select(F.spark_partition_id())))
+    assert max(tasks.values()) <= 20
+
+
 def test_no_picks_have_no_history(spark):
     assert with_history(frame(spark, [])).isEmpty()
