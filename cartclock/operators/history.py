@@ -9,7 +9,7 @@ from cartclock.operators.ranking import running_totals, totals_so_far
 from cartclock.operators.skew import GROUP_ROWS, mark_large, measure_groups
 from cartclock.schema import END, START
 from cartclock.session import task_rows
-from cartclock.workspace import stage
+from cartclock.workspace import materialize, stage
 
 
 def with_history(picks: DataFrame) -> DataFrame:
@@ -19,12 +19,10 @@ def with_history(picks: DataFrame) -> DataFrame:
     article, and the ``tour_prior`` columns likewise. ``gap_seconds`` is the time since the last of the
     tour's ended. A null id matches nothing; without a match the count is 0 and the other figures are null.
     """
-    spark = picks.sparkSession
     count, (articles, tours) = measure_groups(picks, ["art_id"], ["tour_id"])
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // task_rows(spark) + 1)
-    by_article = stage(_with_pace(picks, "art_id", "art", tasks, articles).drop("_last_end"))
+    by_article = stage(_with_pace(picks, "art_id", "art", count, articles).drop("_last_end"))
     gap = elapsed_microseconds("_last_end", START) / MICROS_PER_SECOND
-    return _with_pace(by_article, "tour_id", "tour", tasks, tours).withColumn("gap_seconds", gap).drop("_last_end")
+    return _with_pace(by_article, "tour_id", "tour", count, tours).withColumn("gap_seconds", gap).drop("_last_end")
 
 
 def _starts_and_ends(picks: DataFrame, *keys: str) -> DataFrame:
@@ -36,7 +34,7 @@ def _starts_and_ends(picks: DataFrame, *keys: str) -> DataFrame:
     return picks.select(*keys, F.inline(F.array(*events)))
 
 
-def _with_pace(picks: DataFrame, key: str, prefix: str, tasks: int, large: DataFrame | None) -> DataFrame:
+def _with_pace(picks: DataFrame, key: str, prefix: str, count: int, large: DataFrame | None) -> DataFrame:
     """Add the count, the mean duration and the ``_last_end`` of the finished picks with the same key.
 
     The picks themselves are sorted in among their key's ends, so nothing has to be joined back. Only an end has
@@ -44,16 +42,21 @@ def _with_pace(picks: DataFrame, key: str, prefix: str, tasks: int, large: DataF
     are made only after the shuffle. Picks without the key go along, spread by their start and without ends, which
     saves scanning for them. Only if they make a large group do they stay where they are.
     """
+    spark = picks.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // task_rows(spark) + 1)
     is_end, order = F.isnotnull("_micros"), [START, "_micros"]
     amounts = {"_finished": is_end.cast("int"), "_spent": F.coalesce("_micros", F.lit(0.0))}
     peaks = {"_last_end": F.when(is_end, F.col(START))}
-    large_keys = set() if large is None else {row[key] for row in large.collect()}
+    large_sizes = {} if large is None else dict(large.collect())
     ordinary, parts = picks, []
-    if None in large_keys:
+    if large_sizes.pop(None, 0):
         ordinary, parts = picks.where(F.isnotnull(key)), [picks.where(F.isnull(key))]
-    if large_keys - {None}:
+    if large_sizes:
         marked, is_large = mark_large(ordinary, large, [key]), F.isnotnull(GROUP_ROWS)
         ordinary, oversized = (marked.where(side).drop(GROUP_ROWS) for side in (~is_large, is_large))
+        if sum(large_sizes.values()) < count / 2:
+            # Slicing reads them four times, so storing them pays unless they are most of the picks.
+            oversized = materialize(oversized)
         parts.append(running_totals(_starts_and_ends(oversized, key), [key], order, amounts, peaks=peaks))
     spread = F.when(F.isnull(key), F.col(START))
     shuffled = ordinary.repartition(tasks, key, spread).withColumn("_spread", spread)

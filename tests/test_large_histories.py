@@ -58,5 +58,16 @@ def test_picks_without_a_key_do_not_meet_in_one_task(spark):
     assert max(tasks.values()) <= 20
 
 
+@pytest.mark.parametrize(("hot_rows", "keyless_rows", "expected_passes"), [(45, 0, 3), (45, 45, 4), (100, 0, 6)])
+def test_a_hot_keys_picks_are_fetched_once_unless_they_are_the_majority(
+    spark, counting_passes, hot_rows, keyless_rows, expected_passes
+):
+    hot = [pick(2, MONDAY + timedelta(seconds=n // 3), art_id=9, tour_id=9) for n in range(hot_rows)]
+    picks = [*PICKS, *hot, *[pick(art_id=None, tour_id=None)] * keyless_rows]
+    rows, passes = counting_passes(frame(spark, picks))
+    _assert_right(with_history(rows), picks)
+    assert passes() == expected_passes
+
+
 def test_no_picks_have_no_history(spark):
     assert with_history(frame(spark, [])).isEmpty()
